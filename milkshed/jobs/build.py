@@ -126,11 +126,12 @@ class WarehouseBuild:
         }
 
 
-def check_warehouse(warehouse: Warehouse, extra: Suites | None = None) -> DataFrame:
-    """Check a published warehouse without changing its relations, and store the verdicts.
+def check_warehouse(spark: SparkSession, warehouse_dir: str, *, extra: Suites | None = None) -> DataFrame:
+    """Run all checks on a published warehouse without changing its relations, and store the verdicts.
 
-    ``extra`` adds checks of your own, by relation name.
+    From Python, ``extra`` adds checks of your own, by relation name.
     """
+    warehouse = Warehouse(spark, warehouse_dir)
     return warehouse.publish_table(check_relations(Published(warehouse), extra=extra), AUDIT, "quality_report")
 
 
@@ -138,7 +139,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """Rebuild all fifteen relations and run every check; one row per relation with its size and failures."""
     build = WarehouseBuild(Warehouse(spark, warehouse_dir), RawSource.parquet_tables(data_dir))
     build.run()
-    checks = check_warehouse(build.warehouse).groupBy("relation")
+    checks = check_warehouse(spark, build.warehouse.root).groupBy("relation")
     checks = checks.agg(F.count("*").alias("checks_run"), F.expr("count_if(status = 'fail') AS checks_failed"))
     described = [{"relation": name, "layer": one.layer, "stored_as": one.stored_as} for name, one in RELATIONS.items()]
     relations = literal_rows(spark, described, "relation string, layer string, stored_as string")
@@ -159,7 +160,7 @@ def resume_warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Finish a stopped build, reusing each finished relation whose input is unchanged; one row per relation."""
     build = WarehouseBuild(Warehouse(spark, warehouse_dir), RawSource.parquet_tables(data_dir))
     actions = [{"relation": name, "action": action} for name, action in build.run(reuse=True).items()]
-    check_warehouse(build.warehouse)
+    check_warehouse(spark, build.warehouse.root)
     return _with_row_counts(literal_rows(spark, actions, "relation string, action string"), build.published)
 
 
@@ -168,15 +169,10 @@ def quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
     Without ``warehouse_dir``, a scratch warehouse is first published from the raw tables.
     """
-    return check_warehouse(open_or_build(spark, data_dir, warehouse_dir))
-
-
-def open_or_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    """The warehouse at ``warehouse_dir`` as it is, or else a scratch one built from the raw tables."""
     warehouse = Warehouse(spark, warehouse_dir)
     if warehouse_dir is None:
         WarehouseBuild(warehouse, RawSource.parquet_tables(data_dir)).run()
-    return warehouse
+    return check_warehouse(spark, warehouse.root)
 
 
 def _with_row_counts(relations: DataFrame, published: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,10 +17,17 @@ from milkshed.sources.json_files import audit_json, export_json, scan_json
 from milkshed.sources.warehouse import Warehouse
 
 
-def export_marts(warehouse: Warehouse, export_dir: str) -> None:
-    """Replace one folder of JSON records per mart. If a mart is missing, nothing is written."""
-    marts = {name: warehouse.scan_table(MARTS, name) for name in MART_SCHEMAS}
-    _export_all(warehouse.spark, marts, export_dir)
+def export_marts(spark: SparkSession, warehouse_dir: str, export_dir: str) -> DataFrame:
+    """Replace one folder of JSON records per stored mart; one row per mart and column, measured on the files.
+
+    If a mart is missing, nothing is written.
+    """
+    marts = {name: Warehouse(spark, warehouse_dir).scan_table(MARTS, name) for name in MART_SCHEMAS}
+    _export_all(spark, marts, export_dir)
+    return stack(
+        audit_json(spark, f"{export_dir}/{name}", schema).selectExpr(f"'{name}' AS mart", "*")
+        for name, schema in MART_SCHEMAS.items()
+    )
 
 
 def load_marts(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
@@ -50,12 +57,8 @@ def export_marts_json(
 
     Without ``warehouse_dir``, the marts are first stored in a scratch warehouse from the raw tables.
     """
-    output_dir = output_dir or scratch_folder(spark, "export")
-    export_marts(_warehouse_with_marts(spark, data_dir, warehouse_dir), output_dir)
-    return stack(
-        audit_json(spark, f"{output_dir}/{name}", schema).selectExpr(f"'{name}' AS mart", "*")
-        for name, schema in MART_SCHEMAS.items()
-    )
+    warehouse = _warehouse_with_marts(spark, data_dir, warehouse_dir)
+    return export_marts(spark, warehouse.root, output_dir or scratch_folder(spark, "export"))
 
 
 def publish_dashboard_views(
@@ -66,7 +69,7 @@ def publish_dashboard_views(
     Without ``warehouse_dir``, the marts are first stored in a scratch warehouse from the raw tables.
     """
     output_dir = output_dir or scratch_folder(spark, "dashboard")
-    export_marts(_warehouse_with_marts(spark, data_dir, warehouse_dir), f"{output_dir}/marts")
+    export_marts(spark, _warehouse_with_marts(spark, data_dir, warehouse_dir).root, f"{output_dir}/marts")
     return write_dashboard_views(spark, f"{output_dir}/marts", f"{output_dir}/views")
 
 
@@ -80,7 +83,10 @@ def refresh_from_source(
     warehouse, output_dir = Warehouse(spark, warehouse_dir), output_dir or scratch_folder(spark, "refresh")
     ingest_source_series(spark, data_dir, f"{output_dir}/snapshots")
     WarehouseBuild(warehouse, snapshot_source(f"{output_dir}/snapshots")).run()
-    last_steps = [lambda: check_warehouse(warehouse), lambda: export_marts(warehouse, f"{output_dir}/marts")]
+    last_steps = [
+        lambda: check_warehouse(spark, warehouse.root),
+        lambda: export_marts(spark, warehouse.root, f"{output_dir}/marts"),
+    ]
     concurrently(spark, lambda step: step(), last_steps)
     scores = ("annual_milk_per_cow_lb", "n_states", "per_cow_zscore", "productivity_rank", "is_productivity_outlier")
     return load_marts(spark, f"{output_dir}/marts")["productivity_ranking"].selectExpr(*STATE, "year", *scores)

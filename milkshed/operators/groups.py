@@ -147,7 +147,7 @@ class SlicedGroups(Groups):
         )
         within = sliced.withColumn("_before", _sum_before(amount, Window.partitionBy(*slice_keys).orderBy(*order)))
         placed = join_null_safe(within, offsets, slice_keys)
-        return placed.withColumn("_before", F.expr("_offset + _before")).drop("_offset")
+        return placed.withColumn("_before", F.expr("_offset + _before")).drop("_offset", "_slice")
 
 
 def _sum_before(amount: ColumnOrName, window: WindowSpec) -> Column:
