@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milkshed.jobs.ingest import download_records
 from milkshed.jobs.tables import derive
 from milkshed.operators import checks
+from milkshed.operators.joins import stack
 from milkshed.plans import audits, profiling, quality, requests
 from milkshed.plans.relations import INTERMEDIATE, MARTS, RAW, STAGING, layer_names
 from milkshed.schemas import CELL
@@ -23,6 +24,12 @@ def _check_layer(spark: SparkSession, data_dir: str, layer: str, shared: Collect
     return quality.check_relations(derive(spark, data_dir, shared), layer_names(layer)).drop("layer")
 
 
+def _panel_of(spark: SparkSession, data_dir: str, suspects: DataFrame) -> DataFrame:
+    """The monthly panel of just the states or state years in which staging already shows an offence."""
+    keys = materialize(suspects.distinct())
+    return derive(spark, data_dir, narrow=lambda rows: rows.join(keys, keys.columns, "left_semi"))["monthly_panel"]
+
+
 def check_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on the four raw tables: null keys and repeated cells."""
     return _check_layer(spark, data_dir, RAW)
@@ -45,8 +52,9 @@ def check_mart_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_yield_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly yields outside the physically plausible band."""
-    offenders = quality.check_yield_band().offenders(derive(spark, data_dir)["monthly_panel"])
-    return offenders.select("state_alpha", "month_date", "milk_per_cow_lb")
+    check = quality.check_yield_band()
+    suspects = check.offenders(derive(spark, data_dir)["stage_yield"]).select("state_alpha", "year")
+    return check.offenders(_panel_of(spark, data_dir, suspects)).select("state_alpha", "month_date", "milk_per_cow_lb")
 
 
 def check_herd_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +73,9 @@ def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     relations = derive(spark, data_dir)
     months = ["min(month_date) AS first_month", "max(month_date) AS last_month"]
     check = checks.check_relationship("state_alpha", relations["stage_production"], details=months)
-    return check.offenders(relations["monthly_panel"]).withColumnRenamed("row_count", "orphan_rows")
+    suspects = check.offenders(stack([relations["stage_yield"], relations["stage_inventory"]]))
+    orphans = check.offenders(_panel_of(spark, data_dir, suspects.select("state_alpha")))
+    return orphans.withColumnRenamed("row_count", "orphan_rows")
 
 
 def check_accepted_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +118,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_raw_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one good row per raw cell, and set every other row aside with a reason; returns those set aside."""
     warehouse = Warehouse(spark, warehouse_dir)
-    judged = materialize(audits.validate_rows(read_raw(spark, data_dir)))
+    judged = audits.validate_rows(read_raw(spark, data_dir))
     parts = {
         "accepted_rows": judged.where("reason IS NULL").drop("reason"),
         "quarantined_rows": judged.where("reason IS NOT NULL"),

@@ -5,44 +5,85 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milkshed.operators.upserts import replace_keys
+from milkshed.jobs.build import RawSource, WarehouseBuild
+from milkshed.operators.upserts import overlay, replace_keys
 from milkshed.plans import revisions as plans
-from milkshed.plans.relations import MARTS, RAW, Derived
+from milkshed.plans.relations import MARTS, RAW, RAW_SERIES, Derived
 from milkshed.plans.staging import tag_series
-from milkshed.schemas import PERIOD, RAW_COLUMNS
-from milkshed.series import MONTHLY_SERIES, Series
+from milkshed.schemas import CELL, RAW_COLUMNS
+from milkshed.series import ALL_SERIES, MONTHLY_SERIES, Series
+from milkshed.session import concurrently
 from milkshed.sources.inputs import read_input, read_raw
 from milkshed.sources.tables import StoredTable
 from milkshed.sources.warehouse import Warehouse
 
 HISTORY = "history"
-# A release covers one period of a series for all states, so it falls into a single bucket.
-RELEASE = ("series", "year", PERIOD)
 
 
-def apply_revisions(table: StoredTable, batch: DataFrame) -> None:
-    """Merge one batch into the stored raw rows. All four series change together or not at all."""
-    table.merge(batch, lambda stored: plans.merge_revisions(stored, batch))
+class RevisedRawLayer:
+    """A warehouse's four raw tables as they take in revisions.
+
+    Corrections are scattered over all years, so writing each batch into the raw tables would rewrite
+    them every time. A batch therefore only updates a table of winning revisions, in one step for all
+    four series, and ``settle`` later writes any number of batches into the raw tables in one pass.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self.tables = {series: warehouse.table(RAW, series.raw_table) for series in ALL_SERIES}
+        self.winners = warehouse.table(RAW, "winning_revisions")
+
+    def apply(self, batch: DataFrame) -> None:
+        """Take in a batch. A revision that is older than its cell's stored winner changes nothing."""
+
+        def best_of(contenders: DataFrame) -> DataFrame:
+            return plans.winners(contenders).hint("rebalance", *plans.RELEASE)
+
+        if self.winners.exists():
+            self.winners.merge(batch, lambda stored: best_of(stored.union(batch.selectExpr(*stored.columns))))
+        else:
+            self.winners.replace(best_of(batch), bucket_by=plans.RELEASE)
+
+    def settle(self) -> None:
+        """Update and insert the winners in the raw tables, from where a resumed build carries them on."""
+        won = self.winners.read()
+
+        def rewrite(series: Series) -> None:
+            table = self.tables[series]
+            table.replace(plans.revise(table.read(), series, won), built_from=table.version().built_from)
+
+        concurrently(self.spark, rewrite, self.tables)
+
+    def read(self) -> DataFrame:
+        """Every row after the batches so far, settled or not, with its series and ``revision_id``."""
+        stored = plans.without_revision(tag_series({series: table.read() for series, table in self.tables.items()}))
+        if self.winners.exists():
+            won = self.winners.read()
+            stored = overlay(stored, won.select(*CELL), won)
+        return stored.selectExpr("series", *RAW_COLUMNS, "revision_id")
 
 
 def upsert_revisions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Merge the revisions into a stored copy of the raw tables, and return all of its rows.
+    """Merge published and corrected cells into the stored raw tables, and return all their rows.
 
-    The feed is applied in ``batches`` equal spans of arrival time. The copy is made on the first run.
+    The feed is applied in ``batches`` equal spans of arrival time. Raw tables that the warehouse lacks
+    are stored first.
     """
-    table = Warehouse(spark, warehouse_dir).table(RAW, "revised_series")
-    if not table.exists():
-        table.replace(plans.without_revision(tag_series(read_raw(spark, data_dir))), bucket_by=RELEASE)
+    warehouse = Warehouse(spark, warehouse_dir)
+    missing = [name for name in RAW_SERIES if not warehouse.table(RAW, name).exists()]
+    WarehouseBuild(warehouse, RawSource.parquet_tables(data_dir)).run(missing)
 
-    revisions = read_input(spark, data_dir, "revisions")
+    layer, revisions = RevisedRawLayer(warehouse), read_input(spark, data_dir, "revisions")
     arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
     first, last = revisions.agg(F.min(arrival), F.max(arrival)).first()
     if first is not None:
+        batch_number = F.floor((arrival - first) * batches / (last - first + 1))
         for number in range(batches):
-            apply_revisions(table, revisions.where(F.floor((arrival - first) * batches / (last - first + 1)) == number))
-    return table.read().selectExpr("series", *RAW_COLUMNS, "revision_id")
+            layer.apply(revisions.where(batch_number == number))
+        layer.settle()
+    return layer.read()
 
 
 def refresh_trends(
@@ -54,7 +95,7 @@ def refresh_trends(
     """
     states = plans.panel_scope(arrived, "state_alpha")
     if not states.isEmpty():
-        replace_keys(mart, states, Derived(plans.revised_raw(raw, revisions, states).get)["production_trends"])
+        replace_keys(mart, states, plans.revised_relations(raw, revisions, states)["production_trends"])
 
 
 def incremental_trends_refresh(

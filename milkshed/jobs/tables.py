@@ -1,12 +1,10 @@
 """Publishing one relation of the warehouse at a time, straight from the raw tables."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from milkshed.plans.relations import RELATIONS, Derived
-from milkshed.series import Series
 from milkshed.sources.inputs import read_input
 from milkshed.sources.warehouse import Warehouse
 
@@ -15,19 +13,14 @@ def derive(
     spark: SparkSession,
     data_dir: str,
     shared: Collection[str] = ("annual_panel",),
-    states: Collection[str] | None = None,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Derived:
     """The relations over the raw tables in ``data_dir``.
 
-    Apart from the benchmark and the ranking, states do not affect each other. So a report about
-    certain ``states`` can have them picked out at the scan.
+    Apart from the benchmark and the ranking, states do not affect each other. So a report that is about
+    certain states can ``narrow`` every raw table to them before anything is shuffled.
     """
-
-    def raw_table(series: Series) -> DataFrame:
-        rows = read_input(spark, data_dir, series.raw_table)
-        return rows if states is None else rows.where(F.col("state_alpha").isin(*states))
-
-    return Derived(raw_table, shared)
+    return Derived(lambda series: narrow(read_input(spark, data_dir, series.raw_table)), shared)
 
 
 def _publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:

@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milkshed.functions import ColumnOrName, as_column
-from milkshed.operators.joins import join_null_safe, shuffle_width
+from milkshed.operators.joins import join_null_safe
+from milkshed.session import shuffle_width
 from milkshed.sources.folders import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.milkshed.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+# Pieces of a large group reach tasks by hashing, which is only even if each task gets several.
+PIECES_PER_TASK = 8
 
 Order = Sequence[ColumnOrName]
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -30,6 +33,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def piece_rows(spark: SparkSession) -> int:
+    """The size of the pieces into which a larger group is cut."""
+    return max(max_group_rows(spark) // PIECES_PER_TASK, 2)
+
+
 @dataclass(frozen=True)
 class Groups(ABC):
     """Operations that add columns to every row from the rows that share its ``keys``."""
@@ -45,8 +53,8 @@ class Groups(ABC):
         """Add the group's exact median; an even count averages the two middle values."""
 
     @abstractmethod
-    def with_standing(self, rows: DataFrame, value: str, smaller: str, greater: str) -> DataFrame:
-        """Add how many of the group's rows have a smaller and a greater value, which must not be null."""
+    def with_standing(self, rows: DataFrame, value: str, smaller: str, greater: str, size: str) -> DataFrame:
+        """Add how many of the group's rows have a smaller and a greater value (never null), and its size."""
 
     @abstractmethod
     def with_total_before(self, rows: DataFrame, name: str, amount: ColumnOrName, order: Order) -> DataFrame:
@@ -70,10 +78,11 @@ class WholeGroups(Groups):
     def with_median(self, rows, name, value):
         return self.with_aggregates(rows, {name: F.median(value)})
 
-    def with_standing(self, rows, value, smaller, greater):
+    def with_standing(self, rows, value, smaller, greater, size):
         orders = {smaller: F.asc(value), greater: F.desc(value)}
         ranks = {name: F.rank().over(self._window().orderBy(order)) for name, order in orders.items()}
-        return rows.withColumns({name: (rank - 1).cast("bigint") for name, rank in ranks.items()})
+        placed = rows.withColumns({name: (rank - 1).cast("bigint") for name, rank in ranks.items()})
+        return self.with_aggregates(placed, {size: F.count("*")})
 
     def with_total_before(self, rows, name, amount, order):
         return rows.withColumn(name, _sum_before(amount, self._window().orderBy(*order)))
@@ -85,33 +94,35 @@ class WholeGroups(Groups):
 class SlicedGroups(Groups):
     """For groups of any size. No task sees more than a slice of a group, even if all its rows are equal.
 
-    Per-group results return to the rows through joins that Spark either broadcasts or splits on skew.
+    Per-group results are materialized before they are joined back to the rows. Spark then knows their
+    size and broadcasts them if it is small, and otherwise splits the join's skewed partitions.
     """
 
     def with_aggregates(self, rows, aggregates):
         totals = rows.groupBy(*self.keys).agg(*[column.alias(name) for name, column in aggregates.items()])
-        return join_null_safe(rows, totals, self.keys)
+        return join_null_safe(rows, materialize(totals), self.keys)
 
     def with_median(self, rows, name, value):
         middle = self._distribution(rows, value).where("_total BETWEEN 2 * _before AND 2 * (_before + _count)")
         medians = middle.groupBy(*self.keys).agg((F.min("_value") / 2 + F.max("_value") / 2).alias(name))
         return join_null_safe(rows, materialize(medians), self.keys, "left")
 
-    def with_standing(self, rows, value, smaller, greater):
+    def with_standing(self, rows, value, smaller, greater, size):
         standing = self._distribution(rows, value).select(
             *self.keys,
             F.col("_value").alias(value),
             F.col("_before").alias(smaller),
             F.expr("_total - _before - _count").alias(greater),
+            F.col("_total").alias(size),
         )
-        return join_null_safe(rows, standing, [*self.keys, value])
+        return join_null_safe(rows, materialize(standing), [*self.keys, value])
 
     def with_total_before(self, rows, name, amount, order):
         return self._accumulate_rows(rows, amount, order).withColumnRenamed("_before", name).drop("_total")
 
     def with_history(self, rows, order, lookback, columns):
         # The history is cut into chunks. Each also borrows the end of the chunk before it and the first row.
-        size = max(max_group_rows(rows.sparkSession), lookback + 1)
+        size = max(piece_rows(rows.sparkSession), lookback + 1)
         chunks = f"""CASE
             WHEN _before = 0 THEN sequence(0L, (_total - 1) div {size})
             WHEN _before % {size} >= {size - lookback} THEN array(_before div {size}, _before div {size} + 1)
@@ -133,8 +144,9 @@ class SlicedGroups(Groups):
 
     def _accumulate(self, rows: DataFrame, amount: ColumnOrName, order: Order) -> DataFrame:
         """Add the sum of ``amount`` over the group's earlier rows (``_before``) and all rows (``_total``)."""
+        slices = shuffle_width(rows.sparkSession)
         # Range bounds come from a sample, so the slices are stored before anything relies on them.
-        ranged = rows.repartitionByRange(shuffle_width(rows), *self.keys, *order)
+        ranged = rows.repartitionByRange(slices, *self.keys, *order)
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
         slice_keys = [*self.keys, "_slice"]
 
@@ -145,8 +157,10 @@ class SlicedGroups(Groups):
             _sum_before("_subtotal", group.orderBy("_slice")).alias("_offset"),
             F.sum("_subtotal").over(group).alias("_total"),
         )
-        within = sliced.withColumn("_before", _sum_before(amount, Window.partitionBy(*slice_keys).orderBy(*order)))
-        placed = join_null_safe(within, offsets, slice_keys)
+        # Each slice goes back to a task of its own, where hashing would put several into one.
+        own_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+        within = sliced.repartitionById(slices, "_slice").withColumn("_before", _sum_before(amount, own_slice))
+        placed = join_null_safe(within, materialize(offsets), slice_keys)
         return placed.withColumn("_before", F.expr("_offset + _before")).drop("_offset", "_slice")
 
 
@@ -172,10 +186,13 @@ class Grouping:
 
         ``rows`` may be any frame whose groups are at least as large as those that will be processed.
         """
-        limit = limit or max_group_rows(rows.sparkSession)
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-        oversized = sizes.where(f"_size > {limit}").drop("_size")
-        return cls(keys, None if oversized.isEmpty() else materialize(oversized))
+        return cls.from_counts(rows.groupBy(*keys).agg(F.count("*").alias("row_count")), keys, limit)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], limit: int | None = None) -> "Grouping":
+        """The same from each group's ``row_count``, where that is known already."""
+        oversized = counts.where(f"row_count > {limit or max_group_rows(counts.sparkSession)}").select(*keys)
+        return cls(keys, materialize(oversized) if oversized.count() else None)
 
     def coarsened(self, *keys: str) -> "Grouping":
         """A grouping by some of the keys, whose groups are oversized if any group within them is."""

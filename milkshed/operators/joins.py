@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milkshed.session import concurrently, shuffle_width
 from milkshed.sources.folders import materialize
 
 
@@ -21,11 +22,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, for shuffles that Spark must not coalesce."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def tiled_left_join(
     base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], tile_rows: int
 ) -> DataFrame:
@@ -35,8 +31,10 @@ def tiled_left_join(
     task. Here each frame's rows are dealt into strips, and one task combines one strip of each frame
     into a tile of about ``tile_rows`` rows (Afrati and Ullman, 2010). A null key matches nothing.
     """
+    spark = base.sparkSession
     # Copies of a row can only be told apart by a serial number, which is stored so that retries agree.
-    frames = [materialize(frame.withColumn("_row", F.monotonically_increasing_id())) for frame in (base, *others)]
+    numbered = [frame.withColumn("_row", F.monotonically_increasing_id()) for frame in (base, *others)]
+    frames = concurrently(spark, materialize, numbered)
     axes = range(len(frames))
     grid = materialize(_strips_per_key(frames, keys, tile_rows))
     tile = [*keys, *[f"_strip{axis}" for axis in axes]]
@@ -49,7 +47,7 @@ def tiled_left_join(
             every_strip = f"explode(sequence(0L, _strips{axis} - 1))"
             rows = rows.withColumn(f"_strip{axis}", F.expr(one_strip if axis == own else every_strip))
         payload = [name for name in frames[own].columns if name not in (*keys, "_row")]
-        return rows.select(*tile, *payload).repartition(shuffle_width(base), *tile)
+        return rows.select(*tile, *payload).repartition(shuffle_width(spark), *tile)
 
     joined = reduce(lambda left, right: join_null_safe(left, right, tile), map(dealt, axes))
     return joined.drop(*tile[len(keys) :])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milkshed.functions.measures import safe_ratio
-from milkshed.operators.groups import Grouping, max_group_rows
+from milkshed.operators.groups import Grouping, max_group_rows, piece_rows
 from milkshed.operators.joins import stack, tiled_left_join
 
 # Repeats multiply in a join, so a key counts as crowded long before its own rows would fill a task.
@@ -56,7 +56,7 @@ def align_series(
     heavy = [crowded.oversized_rows(frame) for frame in frames]
     series = [frame.select(*keys, *names) for frame, names in zip(heavy, measures)]
     spine = key_spine(heavy, [*keys, *attributes])
-    return aligned.unionByName(tiled_left_join(spine, series, keys, max_group_rows(spine.sparkSession)))
+    return aligned.unionByName(tiled_left_join(spine, series, keys, piece_rows(spine.sparkSession)))
 
 
 def enrich_ratio(
@@ -68,7 +68,7 @@ def enrich_ratio(
     joined = crowded.ordinary_rows(left).join(crowded.ordinary_rows(right), list(keys), "left")
     if crowded.oversized:
         heavy_left, heavy_right = crowded.oversized_rows(left), crowded.oversized_rows(right)
-        tiled = tiled_left_join(heavy_left, [heavy_right], keys, max_group_rows(left.sparkSession))
+        tiled = tiled_left_join(heavy_left, [heavy_right], keys, piece_rows(left.sparkSession))
         joined = joined.unionByName(tiled)
     return joined.select(*left.columns, numerator, safe_ratio(numerator, denominator).alias(name))
 

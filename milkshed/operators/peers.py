@@ -40,8 +40,7 @@ def peer_rank(rows: DataFrame, groups: Groups, value: str) -> DataFrame:
     The highest value has rank 1; ties share a rank and leave gaps. The percentile is the share of the
     other peers with a smaller value, so tied leaders stay below 1 and a lone peer has 0.
     """
-    counted = groups.with_aggregates(rows, {"_peers": F.count("*")})
-    placed = groups.with_standing(counted, value, "_smaller", "_greater")
+    placed = groups.with_standing(rows, value, "_smaller", "_greater", "_peers")
     percentile = F.coalesce(safe_ratio("_smaller", F.col("_peers") - 1), F.lit(0.0))
     ranked = placed.withColumns({"peer_rank": F.col("_greater") + 1, "peer_percentile": percentile})
     return ranked.drop("_peers", "_smaller", "_greater")
@@ -67,7 +66,8 @@ def score_peers(rows: DataFrame, peers: Grouping, value: str) -> DataFrame:
     """Add the group's statistics, ``zscore``, ``modified_zscore``, ``peer_rank`` and ``peer_percentile``."""
 
     def place(part: DataFrame, groups: Groups) -> DataFrame:
-        return groups.with_aggregates(peer_rank(peer_mad(part, groups, value), groups, value), peer_moments(value))
+        described = peer_mad(groups.with_aggregates(part, peer_moments(value)), groups, value)
+        return peer_rank(described, groups, value)
 
     scores = {"zscore": zscore(value, "mean", "stddev"), "modified_zscore": modified_zscore(value, "median", "mad")}
     return peers.apply(rows, place).withColumns(scores)

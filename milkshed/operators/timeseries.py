@@ -1,7 +1,8 @@
-"""Robust models of monthly histories, fitted for all entities at once with windows over one shuffle.
+"""Robust models of monthly histories, fitted for all entities at once with windows.
 
 Rows hold an entity, a running month number and a value, with at most one row per entity and month, so
-the calendar bounds every window. Medians keep slipped digits and rebasings from bending a fit.
+the calendar bounds every window. Rows that come partitioned by entity are not shuffled again. Medians
+keep slipped digits and rebasings from bending a fit.
 """
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,7 @@ def fit_trend_and_season(rows: DataFrame, entity: str, month: str, value: str) -
     known = f"IF({value} IS NOT NULL, struct({month}, {value}), NULL)"
     slope = f"({value} - _earlier.{value}) / ({month} - _earlier.{month})"
     return (
-        rows.repartition(entity)
-        .selectExpr("*", f"lag({known}) IGNORE NULLS OVER ({calendar_month} ORDER BY {month}) AS _earlier")
+        rows.selectExpr("*", f"lag({known}) IGNORE NULLS OVER ({calendar_month} ORDER BY {month}) AS _earlier")
         .selectExpr("*", f"coalesce(median({slope}) OVER (PARTITION BY {entity}), 0) * {month} AS _trend")
         .selectExpr("*", f"{value} - _trend AS _flat")
         .selectExpr("*", f"_flat - avg(_flat) OVER (PARTITION BY {entity}, {month} div 12) AS _swing")

@@ -1,4 +1,4 @@
-"""Changing part of a stored table. Doing either of these twice is the same as doing it once."""
+"""Changing part of a table. Doing any of this twice is the same as doing it once."""
 
 from collections.abc import Sequence
 
@@ -9,27 +9,27 @@ from milkshed.operators.joins import join_null_safe
 from milkshed.sources.tables import StoredTable
 
 
-def replace_keys(table: StoredTable, scope: DataFrame, rows: DataFrame, bucket_by: Sequence[str] = ()) -> None:
-    """Put ``rows`` in place of the stored rows whose keys are listed in ``scope``.
+def overlay(rows: DataFrame, scope: DataFrame, replacements: DataFrame) -> DataFrame:
+    """``rows``, with ``replacements`` in place of all those whose keys are listed in ``scope``."""
+    return join_null_safe(rows, scope, scope.columns, "left_anti").unionByName(replacements)
 
-    A table that does not exist yet is created with the buckets ``bucket_by``, which must be among the keys.
-    """
-    if table.exists():
-        table.merge(scope, lambda stored: join_null_safe(stored, scope, scope.columns, "left_anti").unionByName(rows))
-    else:
-        table.replace(rows, bucket_by)
+
+def replace_keys(table: StoredTable, scope: DataFrame, replacements: DataFrame) -> None:
+    """``overlay`` on a stored table. Only the buckets that ``scope`` falls into are rewritten."""
+    table.merge(scope, lambda stored: overlay(stored, scope, replacements))
 
 
 def append_unseen(table: StoredTable, ids: DataFrame, rows: DataFrame, bucket_by: Sequence[str] = ()) -> None:
     """Append those ``rows`` whose id the table does not have. ``ids`` has the one id column, and covers them."""
     if table.exists():
-        table.append(rows.join(rows_with_ids(table, ids).select(*ids.columns).distinct(), ids.columns, "left_anti"))
+        table.append(rows.join(_known_ids(table, ids), ids.columns, "left_anti"))
     else:
         table.replace(rows, bucket_by)
 
 
-def rows_with_ids(table: StoredTable, ids: DataFrame) -> DataFrame:
-    """The stored rows with one of the ids. Their range lets the scan skip files from long before."""
+def _known_ids(table: StoredTable, ids: DataFrame) -> DataFrame:
+    """Those of the ids that the table has. Their range lets the scan skip files from long before."""
     (column,) = ids.columns
     lowest, highest = ids.agg(F.min(column), F.max(column)).first()
-    return table.read().where(F.col(column).between(lowest, highest)).join(ids.distinct(), column, "left_semi")
+    nearby = table.read().select(column).where(F.col(column).between(lowest, highest))
+    return nearby.join(ids.distinct(), column, "left_semi").distinct()

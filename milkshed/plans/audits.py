@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milkshed.functions.parsing import is_year_text, month_serial, parse_number, trim_ascii
-from milkshed.operators.checks import check_accepted_values
+from milkshed.operators.checks import check_accepted_values, check_unique_key
 from milkshed.operators.groups import Grouping, Groups
 from milkshed.operators.joins import join_null_safe, stack
 from milkshed.plans.staging import monthly_figures, stage, tag_series
@@ -24,18 +24,22 @@ def validate_rows(raw: RawTables) -> DataFrame:
     disagree on the number, all are a ``conflict``; if they agree, all but one are a ``repeat``.
     """
     rows = tag_series({series: _with_fault(table, series) for series, table in raw.items()})
-    # No parsed number is infinite, so infinity can stand for a suppressed one.
-    stated = F.expr("IF(fault IS NULL, coalesce(number, double('inf')), NULL)")
-    # The least value text is kept; the other columns only make the choice repeatable.
-    preference = ["value", *[name for name in RAW_COLUMNS if name not in (*CELL, "value")]]
+    # Nearly every cell has one row, which needs no comparing and stays where it was read.
+    repeated = materialize(check_unique_key(*CELL).offenders(rows))
+    alone, rivals = (join_null_safe(rows, repeated, CELL, how) for how in ("left_anti", "left_semi"))
+    judged = materialize(Grouping.from_counts(repeated, CELL).apply(rivals, _compare_rivals))
+    return alone.unionByName(judged).selectExpr("series", *RAW_COLUMNS, "fault AS reason")
 
-    def compare(part: DataFrame, cells: Groups) -> DataFrame:
-        ordered = cells.with_total_before(part, "sound_before", F.isnull("fault").cast("int"), preference)
-        return cells.with_aggregates(ordered, {"lowest": F.min(stated), "highest": F.max(stated)})
 
-    reason = "coalesce(fault, CASE WHEN lowest < highest THEN 'conflict' WHEN sound_before > 0 THEN 'repeat' END)"
-    compared = Grouping.measure(rows, CELL).apply(rows, compare)
-    return compared.selectExpr("series", *RAW_COLUMNS, f"{reason} AS reason")
+def _compare_rivals(rows: DataFrame, cells: Groups) -> DataFrame:
+    # The least value text is kept; the other columns only make the choice repeatable.
+    preference = ["value", *[name for name in RAW_COLUMNS if name not in (*CELL, "value")]]
+    ordered = cells.with_total_before(rows, "sound_before", F.isnull("fault").cast("int"), preference)
+    # No parsed number is infinite, so infinity can stand for a suppressed one.
+    stated = F.expr("IF(fault IS NULL, coalesce(number, double('inf')), NULL)")
+    compared = cells.with_aggregates(ordered, {"lowest": F.min(stated), "highest": F.max(stated)})
+    verdict = "CASE WHEN lowest < highest THEN 'conflict' WHEN sound_before > 0 THEN 'repeat' END"
+    return compared.withColumn("fault", F.expr(f"coalesce(fault, {verdict})")).select(*rows.columns)
 
 
 def _with_fault(raw: DataFrame, series: Series) -> DataFrame:
@@ -61,18 +65,17 @@ def unexpected_units(raw: RawTables) -> DataFrame:
 
 def series_gaps(raw: RawTables) -> DataFrame:
     """Each run of months that a state's monthly series lacks between two months that it has."""
-    staged = tag_series({series: stage(rows, series) for series, rows in raw.items()})
-    # With one row per calendar month, a state's window stays short however often its rows repeat.
-    months = staged.select("series", "state_alpha", "month_date").distinct()
-    previous = F.lag("month_date").over(Window.partitionBy("state_alpha", "series").orderBy("month_date"))
-    steps = months.withColumn("previous", previous).select(
-        "series",
-        "state_alpha",
+    previous = F.lag("month_date").over(Window.partitionBy("state_alpha").orderBy("month_date"))
+    gap = [
         F.add_months("previous", 1).alias("gap_start"),
         F.add_months("month_date", -1).alias("gap_end"),
         (month_serial("month_date") - month_serial("previous") - 1).alias("months_missing"),
-    )
-    return steps.where("months_missing > 0")
+    ]
+    steps = {
+        series: monthly_figures({series: rows}).withColumn("previous", previous).select("state_alpha", *gap)
+        for series, rows in raw.items()
+    }
+    return tag_series(steps).where("months_missing > 0")
 
 
 def state_variants(raw: RawTables) -> DataFrame:

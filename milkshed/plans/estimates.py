@@ -128,7 +128,7 @@ def peer_groups(per_cow: DataFrame, groups: int = 5) -> DataFrame:
     """States clustered by their profile: the median yield of each of the twelve calendar months."""
     figures = _figures(YIELD, per_cow, keep="figure IS NOT NULL")
     medians = ", ".join(f"median(figure) FILTER (WHERE month % 12 = {month})" for month in range(12))
-    profiles = figures.repartition("state_alpha").groupBy("state_alpha").agg(F.expr(f"array({medians}) AS profile"))
+    profiles = figures.groupBy("state_alpha").agg(F.expr(f"array({medians}) AS profile"))
     return k_means(profiles.where("size(array_compact(profile)) = 12"), "profile", 12, groups).selectExpr(
         "state_alpha",
         "aggregate(profile, 0D, (total, entry) -> total + entry) / 12 AS profile_mean_lb",

@@ -15,6 +15,7 @@ from milkshed.operators.reconcile import in_coverage_band
 from milkshed.operators.trends import baseline_index, earlier, first, period_change, with_trends
 from milkshed.schemas import PERIOD
 from milkshed.series import MONTHS, NATIONAL_TOTAL, OTHER_STATES, WHOLE_YEAR
+from milkshed.sources.folders import materialize
 
 # A county code holds only within its state, and a null code is a code of its own.
 AREA = ("agg_level_desc", "state_alpha", "county_code")
@@ -46,10 +47,13 @@ def latest_values(observations: DataFrame) -> DataFrame:
         {
             "grain": F.when(F.col(PERIOD) == WHOLE_YEAR, "year").otherwise("month"),
             "period_start": month_start("year", F.coalesce(period_to_month(PERIOD), F.lit(1))),
-            "latest_value": F.col("number"),
         }
     )
-    latest = latest_observation(dated, [*SERIES_AREA, "grain"], ["period_start", "latest_value"])
+    latest = materialize(
+        dated.groupBy(*SERIES_AREA, "grain").agg(
+            F.max("period_start").alias("period_start"), F.max_by("number", "period_start").alias("latest_value")
+        )
+    )
     level = ["short_desc", "agg_level_desc", "grain"]
     frontier = latest.groupBy(*level).agg(F.max("period_start").alias("frontier"))
     compared = join_null_safe(latest, frontier, level)

@@ -79,13 +79,11 @@ def seasonally_adjusted(per_cow: DataFrame) -> DataFrame:
     the year's mean. A state without such a year has no factor.
     """
     figures = monthly_figures({YIELD: per_cow}).where("milk_per_cow_lb IS NOT NULL")
-    # One shuffle by state serves both windows.
-    by_state = figures.repartition("state_alpha")
     year = Window.partitionBy("state_alpha", F.year("month_date"))
     is_full_year = F.count_if(F.col("milk_per_cow_lb") > 0).over(year) == 12
     ratio = F.when(is_full_year, safe_ratio("milk_per_cow_lb", F.avg("milk_per_cow_lb").over(year)))
     factor = F.median("ratio").over(Window.partitionBy("state_alpha", F.month("month_date")))
-    factors = by_state.withColumn("ratio", ratio).withColumn("seasonal_factor", factor).drop("ratio")
+    factors = figures.withColumn("ratio", ratio).withColumn("seasonal_factor", factor).drop("ratio")
     return factors.withColumn("adjusted_lb", safe_ratio("milk_per_cow_lb", "seasonal_factor"))
 
 

@@ -16,12 +16,16 @@ from milkshed.operators.groups import Grouping, Groups
 from milkshed.operators.joins import join_null_safe, stack
 from milkshed.operators.latest import latest_observation
 from milkshed.operators.peers import peer_moments, peer_rank
+from milkshed.operators.upserts import overlay
 from milkshed.plans.intermediate import ANNUAL_YIELD, yield_peers
 from milkshed.plans.relations import Derived
-from milkshed.schemas import CELL, RAW_COLUMNS, STATE
+from milkshed.schemas import CELL, PERIOD, RAW_COLUMNS, STATE
 from milkshed.series import MONTHLY_SERIES, Series
+from milkshed.session import concurrently
 from milkshed.sources.folders import materialize
 
+# A release covers one period of a series for all states. Tables of cells are bucketed by it.
+RELEASE = ("series", "year", PERIOD)
 PRECEDENCE = ("load_time", "revision_id")
 _CONTENT = tuple(name for name in RAW_COLUMNS if name not in CELL)
 
@@ -36,23 +40,16 @@ def without_revision(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS load_time", "bigint(NULL) AS revision_id")
 
 
-def merge_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Replace all rows of each revised cell by its winner, which may be a revision already stored."""
-    untouched = join_null_safe(stored.where("revision_id IS NULL"), revisions.select(*CELL), CELL, "left_anti")
-    contenders = stored.where("revision_id IS NOT NULL").unionByName(revisions.select(*stored.columns))
-    return untouched.unionByName(winners(contenders))
+def revise(raw: DataFrame, series: Series, won: DataFrame) -> DataFrame:
+    """A series' raw table, with the ``winners`` among ``won`` in place of all rows of their cells."""
+    own = won.where(F.col("series") == series.name)
+    return overlay(raw, own.select("state_alpha", "year", PERIOD), own.selectExpr(*RAW_COLUMNS))
 
 
-def revised_raw(raw: Mapping[Series, DataFrame], revisions: DataFrame, scope: DataFrame) -> dict[Series, DataFrame]:
-    """The raw tables after all revisions, for the states or state years listed in ``scope``."""
+def revised_relations(raw: Mapping[Series, DataFrame], revisions: DataFrame, scope: DataFrame) -> Derived:
+    """The relations after all revisions, for only the states or state years listed in ``scope``."""
     won = materialize(winners(revisions.join(scope, scope.columns, "left_semi")))
-
-    def revise(series: Series, rows: DataFrame) -> DataFrame:
-        changes = won.where(F.col("series") == series.name).select(*RAW_COLUMNS)
-        in_scope = rows.join(scope, scope.columns, "left_semi")
-        return changes.unionByName(join_null_safe(in_scope, changes.select(*CELL[1:]), CELL[1:], "left_anti"))
-
-    return {series: revise(series, rows) for series, rows in raw.items()}
+    return Derived(lambda series: revise(raw[series].join(scope, scope.columns, "left_semi"), series, won))
 
 
 def panel_scope(revisions: DataFrame, *keys: str) -> DataFrame:
@@ -68,16 +65,16 @@ def ranking_restatement(raw: Mapping[Series, DataFrame], revisions: DataFrame) -
     others. Only the state years with revisions are rolled up a second time.
     """
     touched = panel_scope(revisions, "state_alpha", "year")
-    old = yield_peers(Derived(raw.get)["annual_panel"])
-    redone = yield_peers(Derived(revised_raw(raw, revisions, touched).get)["annual_panel"])
-    new = old.join(touched, touched.columns, "left_anti").unionByName(redone)
+    rollups = [lambda: Derived(raw.get), lambda: revised_relations(raw, revisions, touched)]
+    old, redone = concurrently(touched.sparkSession, lambda relations: yield_peers(relations()["annual_panel"]), rollups)
+    new = overlay(old, touched, redone)
     editions = stack(
         rows.selectExpr(f"'{edition}' AS edition", *STATE, "year", f"{ANNUAL_YIELD} AS yield_lb")
         for edition, rows in {"old": old, "new": new}.items()
     )
 
     def rank(rows: DataFrame, groups: Groups) -> DataFrame:
-        # Ranking sorts by yield first, so equal editions add up their moments alike and cannot differ.
+        # Ranking sorts by yield first, so that two equal editions add up their moments in the same order.
         return groups.with_aggregates(peer_rank(rows, groups, "yield_lb"), peer_moments("yield_lb"))
 
     ranked = Grouping.measure(editions, ["year", "edition"]).apply(editions, rank)

@@ -34,13 +34,23 @@ def tag_series(tables: Mapping[Series, DataFrame]) -> DataFrame:
 
 
 def monthly_figures(raw: Mapping[Series, DataFrame], members_only: bool = False) -> DataFrame:
-    """One row per state and month, with each series' figure: the greatest number among its rows.
+    """One row per state and month that has any row, with each series' figure: its greatest number.
 
-    Repeats collapse before the shuffle, and a state then has at most one row per calendar month. So
-    windows and lists by state are safe on the result, whatever the raw tables hold.
+    A state then has at most one row per calendar month, so windows and lists by state are safe on the
+    result, whatever the raw tables hold. They need no further shuffle either: the months of a year
+    travel as one packed row, and are unpacked where their state is.
     """
     staged = stack(stage(rows, series) for series, rows in raw.items())
     if members_only:
         staged = filter_scope(staged, "members")
-    figures = [F.max(series.measure).alias(series.measure) for series in raw]
-    return staged.groupBy("state_alpha", "month_date").agg(*figures)
+
+    def by_month(measure: str) -> str:
+        figures = (f"max(IF(month_num = {month}, {measure}, NULL))" for month in range(1, 13))
+        return f"array({', '.join(figures)}) AS {measure}"
+
+    measures = [series.measure for series in raw]
+    packed = ["bit_or(shiftleft(1, month_num)) AS reported", *map(by_month, measures)]
+    years = staged.groupBy("state_alpha", "year").agg(*map(F.expr, packed)).repartition("state_alpha")
+    months = years.selectExpr("*", "explode(sequence(1, 12)) AS month").where("getbit(reported, month) = 1")
+    figures = [f"{measure}[month - 1] AS {measure}" for measure in measures]
+    return months.selectExpr("state_alpha", "make_date(year, month, 1) AS month_date", *figures)

@@ -1,4 +1,4 @@
-"""Creating a Spark session, and two small conveniences that need one."""
+"""Creating a Spark session, and small conveniences that need one."""
 
 import json
 from collections.abc import Callable, Iterable, Mapping
@@ -29,6 +29,11 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

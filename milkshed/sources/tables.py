@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milkshed.session import shuffle_width
 from milkshed.sources.folders import OwnFolder, SharedPath, unique_name
 
 MAX_BUCKETS = 1024
@@ -35,7 +36,7 @@ class Version:
     stamp: str = ""
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
+        return F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets))
 
 
 class StoredTable:
@@ -67,10 +68,11 @@ class StoredTable:
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
-        ``bucket_by`` spreads the rows over hash buckets, as many as the cluster has cores, so that
-        later merges can leave most of them alone. ``built_from`` is kept in the version record.
+        ``bucket_by`` spreads the rows over hash buckets, so that later merges can leave most of them
+        alone. Buckets line up with Spark's shuffle partitions: rows that were last shuffled by the same
+        columns make one file per task, and others should be. ``built_from`` is kept in the version record.
         """
-        buckets = min(self.spark.sparkContext.defaultParallelism, MAX_BUCKETS) if bucket_by else 1
+        buckets = _bucket_count(self.spark) if bucket_by else 1
         layout = Version(rows.schema.jsonValue(), {}, bucket_by, buckets, built_from or {})
         return self._scan(self._commit(layout, self._write(rows, layout)))
 
@@ -107,9 +109,7 @@ class StoredTable:
         if not layout.bucket_by:
             rows.write.parquet(str(folder))
             return {folder.name: 0}
-        # Rebalancing gathers each bucket into few files, and splits a bucket that is too large for one task.
-        bucketed = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET)
-        bucketed.write.partitionBy(_BUCKET).parquet(str(folder))
+        rows.withColumn(_BUCKET, layout.bucket()).write.partitionBy(_BUCKET).parquet(str(folder))
         return {f"{folder.name}/{name}": int(name.partition("=")[2]) for name in folder.names(f"{_BUCKET}=*")}
 
     def _commit(self, basis: Version, folders: dict[str, int]) -> Version:
@@ -128,6 +128,12 @@ class StoredTable:
             self._own_folders.remove(folder)
 
 
+def _bucket_count(spark: SparkSession) -> int:
+    """Up to one bucket per core, and a divisor of the number of shuffle partitions."""
+    width, most = shuffle_width(spark), min(spark.sparkContext.defaultParallelism, MAX_BUCKETS)
+    return max(count for count in range(1, most + 1) if width % count == 0)
+
+
 def _buckets_of(rows: DataFrame, version: Version) -> set[int]:
     """The buckets that the rows fall into: at most ``MAX_BUCKETS`` numbers."""
     if not version.bucket_by:

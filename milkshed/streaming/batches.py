@@ -58,14 +58,21 @@ class RunningSummary:
     def catch_up(self, warehouse: Warehouse, data_dir: str, start: DataFrame | None = None) -> DataFrame:
         """Take in all new revisions and return the summary. ``start`` holds the facts from before the stream."""
         log, summary = warehouse.table(STREAMS, f"{self.name}_facts"), warehouse.table(STREAMS, self.name)
-        if start is not None and not summary.exists():
-            summary.replace(self.summarise(log.replace(start, self.bucket_by)), self.bucket_by)
+        if start is not None and not log.exists():
+            log.replace(self._by_bucket(start), self.bucket_by)
 
         def take_in(batch: DataFrame) -> None:
             facts = self.facts(batch)
-            append_unseen(log, facts.select("revision_id"), facts.distinct(), self.bucket_by)
-            scope = facts.select(*self.keys).distinct()
-            touched = join_null_safe(log.read(near=facts), scope, self.keys, "left_semi")
-            replace_keys(summary, scope, self.summarise(touched), self.bucket_by)
+            append_unseen(log, facts.select("revision_id"), self._by_bucket(facts.distinct()), self.bucket_by)
+            if summary.exists():
+                scope = facts.select(*self.keys).distinct()
+                touched = join_null_safe(log.read(near=facts), scope, self.keys, "left_semi")
+                replace_keys(summary, scope, self._by_bucket(self.summarise(touched)))
+            else:
+                summary.replace(self._by_bucket(self.summarise(log.read())), self.bucket_by)
 
         return consume(warehouse, self.name, data_dir, "revisions", take_in)
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Gather each bucket into few files. Unlike a repartition, this splits one too large for a task."""
+        return rows.hint("rebalance", *self.bucket_by)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from milkshed.functions.measures import safe_ratio
 from milkshed.functions.parsing import month_start, parse_number, period_to_month
-from milkshed.jobs.revisions import RELEASE
 from milkshed.operators.filters import filter_monthly_grain, flag_rollup_rows
 from milkshed.operators.groups import Grouping
 from milkshed.operators.joins import join_null_safe
@@ -14,7 +13,7 @@ from milkshed.operators.reconcile import in_coverage_band
 from milkshed.operators.trends import rolling_sum, seasonal_change, with_trends
 from milkshed.operators.upserts import append_unseen
 from milkshed.plans.quality import check_yield_band
-from milkshed.plans.revisions import PRECEDENCE, without_revision
+from milkshed.plans.revisions import PRECEDENCE, RELEASE, without_revision
 from milkshed.plans.staging import monthly_figures
 from milkshed.schemas import CELL, PERIOD
 from milkshed.series import PRODUCTION, YIELD, Series
