@@ -33,22 +33,52 @@ def fit_trend_and_season(rows: DataFrame, entity: str, month: str, value: str) -
 def level_shifts(
     rows: DataFrame, entity: str, month: str, value: str, lasting: int, min_shift: float, min_score: float
 ) -> DataFrame:
-    """The rows at which an entity jumps to a new level and stays: ``before``, ``after``, ``shift``, ``score``.
+    """The rows at which an entity jumps to a level where it stays, with ``before``, ``after`` and ``score``.
 
-    ``before`` and ``after`` are the medians of ``lasting`` rows on each side, each carried along the
-    entity's usual drift to the month of the jump. Their difference must reach ``min_shift``, and
-    ``min_score`` times the entity's usual noise. A spike, or a return from one, is no shift.
+    The two levels are the medians of ``lasting`` rows on each side, carried along the entity's usual
+    drift to the month of the jump. They must differ by ``min_shift``, and by ``min_score`` times the
+    entity's usual noise. On each side at most one row may stray from its level, so a spike or a short
+    dip is no shift, while a single bad figure does not hide one.
     """
     history = f"OVER (PARTITION BY {entity} ORDER BY {month})"
-    whole = f"OVER (PARTITION BY {entity})"
+    least = f"greatest({min_shift}D, {min_score}D * _noise)"
 
     def neighbours(offsets: range) -> str:
         return f"array({', '.join(f'lead(_flat, {offset}) {history}' for offset in offsets)})"
 
-    def middle(values: str) -> str:
-        return f"(sort_array({values})[{(lasting - 1) // 2}] + sort_array({values})[{lasting // 2}]) / 2"
+    def middle(side: str) -> str:
+        return f"(sort_array({side})[{(lasting - 1) // 2}] + sort_array({side})[{lasting // 2}]) / 2"
+
+    def holds(side: str, level: str) -> str:
+        return f"size(filter({side}, other -> abs(other - {level}) >= _size / 2)) <= 1"
+
+    past, future = neighbours(range(-lasting, 0)), neighbours(range(lasting))
+    shifts = (
+        _with_drift_and_noise(rows, entity, month, value)
+        .selectExpr("*", f"{past} AS _past", f"{future} AS _future")
+        .where(f"abs(_jump) >= {least} AND _past[0] IS NOT NULL AND _future[{lasting - 1}] IS NOT NULL")
+        .selectExpr("*", f"{middle('_past')} AS _old", f"{middle('_future')} AS _new")
+        .selectExpr("*", "abs(_new - _old) AS _size")
+        .where(f"_size >= {least} AND abs(_flat - _new) < _size / 2")
+        .where(f"{holds('_past', '_old')} AND {holds('_future', '_new')}")
+    )
+    # Around a bad figure a series can arrive at its new level twice; the first arrival counts.
+    arrivals = shifts.selectExpr("*", f"_row - lag(_row) {history} AS _rows_since")
+    return arrivals.where(f"_rows_since IS NULL OR _rows_since > {lasting // 2}").selectExpr(
+        *rows.columns,
+        f"_old + _drift * {month} AS before",
+        f"_new + _drift * {month} AS after",
+        "try_divide(_size, _noise) AS score",
+    )
+
 
-    steps = (
+def _with_drift_and_noise(rows: DataFrame, entity: str, month: str, value: str) -> DataFrame:
+    """Add the entity's monthly ``_drift``, the value and step net of it, and the step's usual ``_noise``."""
+    history = f"OVER (PARTITION BY {entity} ORDER BY {month})"
+    whole = f"OVER (PARTITION BY {entity})"
+    # Noise piles up like a random walk, so more of it is allowed for across a gap.
+    noise = f"{MAD_TO_STDDEV}D * median(abs(_jump) / sqrt(_gap)) {whole} * sqrt(_gap)"
+    return (
         rows.selectExpr(
             "*",
             f"{value} - lag({value}) {history} AS _step",
@@ -57,23 +87,5 @@ def level_shifts(
         )
         .selectExpr("*", f"median(_step / _gap) {whole} AS _drift")
         .selectExpr("*", "_step - _drift * _gap AS _jump", f"{value} - _drift * {month} AS _flat")
-        # Noise piles up like a random walk, so more is allowed for across a gap.
-        .selectExpr("*", f"{MAD_TO_STDDEV}D * median(abs(_jump) / sqrt(_gap)) {whole} * sqrt(_gap) AS _noise")
-        .selectExpr("*", f"greatest({min_shift}D, {min_score}D * _noise) AS _least")
-    )
-    jumps = (
-        steps.selectExpr("*", f"{neighbours(range(-lasting, 0))} AS _past", f"{neighbours(range(lasting))} AS _future")
-        .where(f"abs(_jump) >= _least AND _past[0] IS NOT NULL AND _future[{lasting - 1}] IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"{middle('_past')} + _drift * {month} AS before",
-            f"{middle('_future')} + _drift * {month} AS after",
-        )
-        .selectExpr("*", "after - before AS shift")
-        .where(f"abs(shift) >= _least AND abs({value} - after) < abs(shift) / 2")
-    )
-    # A spike soon after a shift makes the series arrive at its new level twice; the first arrival counts.
-    arrivals = jumps.selectExpr("*", f"_row - lag(_row) {history} AS _rows_since")
-    return arrivals.where(f"_rows_since IS NULL OR _rows_since > {lasting // 2}").selectExpr(
-        *rows.columns, "before", "after", "shift", "try_divide(abs(shift), _noise) AS score"
+        .selectExpr("*", f"{noise} AS _noise")
     )

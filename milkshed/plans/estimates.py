@@ -151,7 +151,7 @@ def inventory_breaks(
         "month_date AS break_month",
         "exp(before) AS head_before",
         "exp(after) AS head_after",
-        "expm1(shift) AS shift_pct",
+        "expm1(after - before) AS shift_pct",
         "score",
     )
 

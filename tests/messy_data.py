@@ -20,6 +20,7 @@ ODD_VALUES = (
     *(" 1,9,0,5\n", "\v2,000\f", ", 1500", "1200", "2600", "2,600.5", "19,050"),
 )
 TYPICAL = {"production": 2_000_000, "yield": 2_000, "inventory": 1_000, "herds": 8}
+CROWD = {"production": 30, "yield": 3, "inventory": 2, "herds": 30}
 START = datetime(2025, 3, 8, 2, 30)
 
 
@@ -82,7 +83,7 @@ def _raw_rows(chance: random.Random, series: Series) -> list[dict]:
                 copies = chance.choices((0, 1, 2), (dirt, 1, dirt))[0]
                 rows += [_row(chance, series, state, year, period, dirt) for _ in range(copies)]
     # One crowded cell, and the first and last years that have four digits.
-    rows += [_row(chance, series, "WI", 2020, _periods(series)[0], 0.05) for _ in range(9)]
+    rows += [_row(chance, series, "WI", 2020, _periods(series)[0], 0.05) for _ in range(CROWD[series.name])]
     rows += [_row(chance, series, state, year, _periods(series)[-1], 0) for state, year in (("É", 1000), ("𝔸", 9999))]
     chance.shuffle(rows)
     return rows

@@ -1,8 +1,9 @@
 """Comparing results, and building small inputs."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,16 +54,27 @@ def _close(mine: object, theirs: object) -> bool:
     return mine == theirs
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after an action on the frame, the plan as it was adapted."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def run_sql(data_dir: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
     """A statement over the input tables of a folder."""
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        if files := [path] if path.is_file() else list(path.glob("*.parquet")):
+            connection.read_parquet(list(map(str, files))).create_view(name)
     return connection.sql(sql)
 
 
+def input_rows(data_dir: str | Path, name: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     """The result has the statement's columns, types and rows."""
     stated = run_sql(data_dir, sql)
