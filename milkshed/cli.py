@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,24 +19,31 @@ Job = Callable[..., DataFrame]
 
 CHECK_FAILED, INPUT_MISSING = 1, 2
 
-_MODULES = (ingest, tables, build, export, reports, checks, source, revisions, analyses, download_streams, revision_streams)
-
-# The public functions that start from a session and the folder of input tables.
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    and inspect.signature(function).return_annotation is DataFrame
-}
 
-# Steps that start from what an earlier command left behind.
+def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions that go from a session and the folder of input tables to a DataFrame."""
+    jobs = {}
+    for module in modules:
+        for name, function in vars(module).items():
+            if inspect.isfunction(function) and inspect.getmodule(function) is module and not name.startswith("_"):
+                signature = inspect.signature(function)
+                if "data_dir" in signature.parameters and signature.return_annotation is DataFrame:
+                    jobs[name] = function
+    return jobs
+
+
+JOBS = _jobs_in(
+    ingest, tables, build, export, reports, checks, source, revisions, analyses, download_streams, revision_streams
+)
+
+# Steps that start from delivered files or from what an earlier command left behind.
 STEPS: dict[str, Job] = {
-    step.__name__: step
-    for step in (ingest.load_snapshots, build.check_warehouse, export.export_marts, export.write_dashboard_views)
+    "ingest_downloads": ingest.ingest_downloads,
+    "load_snapshots": ingest.load_snapshots,
+    "build_from_snapshots": ingest.build_from_snapshots,
+    "check_warehouse": build.check_warehouse,
+    "export_marts": export.export_marts,
+    "write_dashboard_views": export.write_dashboard_views,
 }
 
 

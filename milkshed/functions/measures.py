@@ -10,6 +10,8 @@ from milkshed.functions import ColumnOrName, as_column
 ZSCORE_THRESHOLD = 2.0
 MODIFIED_ZSCORE_THRESHOLD = 3.5
 MAD_CONSTANT = 0.6745
+# A score that lies exactly on a threshold may be computed a few bits short of it, depending on row order.
+SCORE_SLACK = 1e-10
 
 
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -38,4 +40,4 @@ def modified_zscore(
 
 def is_outlier(score: ColumnOrName, threshold: float = ZSCORE_THRESHOLD) -> Column:
     """Whether the score reaches the threshold in either tail; null if the score is."""
-    return F.abs(score) >= threshold
+    return F.abs(score) >= threshold - SCORE_SLACK

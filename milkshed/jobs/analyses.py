@@ -30,6 +30,11 @@ def major_producers(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.major_producers(read_input(spark, data_dir, "raw_production"))
 
 
+def production_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each year's production is among states: top share, Herfindahl index and Gini."""
+    return production.concentration(major_producers(spark, data_dir))
+
+
 def score_against_prior_benchmark(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each year's states scored against the stored benchmark of the year before.
 
@@ -83,6 +88,11 @@ def forecast_production(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.backtest_production(read_input(spark, data_dir, "raw_production"))
 
 
+def production_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production per state for the twelve months to come, by the model that ``forecast_production`` tests."""
+    return estimates.production_outlook(read_input(spark, data_dir, "raw_production"))
+
+
 def impute_suppressed_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of suppressed monthly yields, and of held-out known ones by which to judge them."""
     return estimates.impute_yield(read_input(spark, data_dir, "raw_yield"))

@@ -31,11 +31,13 @@ class Published(dict[str, DataFrame]):
 
     def __missing__(self, name: str) -> DataFrame:
         relation = RELATIONS[name]
-        rows = self.warehouse.scan_table(relation.layer, name)
-        if relation.stored_as == "view":
-            rows = relation.build(*[self[source] for source in relation.inputs])
-        self[name] = rows
-        return rows
+        if relation.stored_as == "table":
+            self[name] = self.warehouse.scan_table(relation.layer, name)
+        elif self.warehouse.table(relation.layer, name).exists():
+            self[name] = relation.build(*[self[source] for source in relation.inputs])
+        else:
+            raise FileNotFoundError(f"the view {name} has not been published in {self.warehouse.root}")
+        return self[name]
 
     def register_views(self) -> None:
         """Make all fifteen relations available to ``spark.sql`` under their names."""
@@ -137,10 +139,15 @@ def check_warehouse(spark: SparkSession, warehouse_dir: str, *, extra: Suites |
 
 def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild all fifteen relations and run every check; one row per relation with its size and failures."""
-    build = WarehouseBuild(Warehouse(spark, warehouse_dir), RawSource.parquet_tables(data_dir))
+    return build_and_check(Warehouse(spark, warehouse_dir), RawSource.parquet_tables(data_dir))
+
+
+def build_and_check(warehouse: Warehouse, source: RawSource) -> DataFrame:
+    """``build_warehouse`` from any source. Failed checks are counted but stop nothing."""
+    spark, build = warehouse.spark, WarehouseBuild(warehouse, source)
     build.run()
-    checks = check_warehouse(spark, build.warehouse.root).groupBy("relation")
-    checks = checks.agg(F.count("*").alias("checks_run"), F.expr("count_if(status = 'fail') AS checks_failed"))
+    verdicts = check_warehouse(spark, warehouse.root).groupBy("relation")
+    checks = verdicts.agg(F.count("*").alias("checks_run"), F.expr("count_if(status = 'fail') AS checks_failed"))
     described = [{"relation": name, "layer": one.layer, "stored_as": one.stored_as} for name, one in RELATIONS.items()]
     relations = literal_rows(spark, described, "relation string, layer string, stored_as string")
     return _with_row_counts(relations, build.published).join(checks, "relation")

@@ -9,10 +9,11 @@ from milkshed.jobs.ingest import ingest_source_series, snapshot_source
 from milkshed.jobs.tables import derive
 from milkshed.operators.joins import stack
 from milkshed.plans import reports
+from milkshed.plans.intermediate import annual_panel
 from milkshed.plans.relations import MARTS
 from milkshed.schemas import MART_SCHEMAS, STATE
-from milkshed.session import concurrently
-from milkshed.sources.folders import scratch_folder
+from milkshed.session import concurrently, side_by_side
+from milkshed.sources.folders import materialize, scratch_folder
 from milkshed.sources.json_files import audit_json, export_json, scan_json
 from milkshed.sources.warehouse import Warehouse
 
@@ -83,11 +84,11 @@ def refresh_from_source(
     warehouse, output_dir = Warehouse(spark, warehouse_dir), output_dir or scratch_folder(spark, "refresh")
     ingest_source_series(spark, data_dir, f"{output_dir}/snapshots")
     WarehouseBuild(warehouse, snapshot_source(f"{output_dir}/snapshots")).run()
-    last_steps = [
+    side_by_side(
+        spark,
         lambda: check_warehouse(spark, warehouse.root),
         lambda: export_marts(spark, warehouse.root, f"{output_dir}/marts"),
-    ]
-    concurrently(spark, lambda step: step(), last_steps)
+    )
     scores = ("annual_milk_per_cow_lb", "n_states", "per_cow_zscore", "productivity_rank", "is_productivity_outlier")
     return load_marts(spark, f"{output_dir}/marts")["productivity_ranking"].selectExpr(*STATE, "year", *scores)
 
@@ -97,12 +98,12 @@ def _warehouse_with_marts(spark: SparkSession, data_dir: str, warehouse_dir: str
     if warehouse_dir is None:
         relations = derive(spark, data_dir)
 
-        def publish(names: list[str]) -> None:
-            for name in names:
-                warehouse.publish_table(relations[name], MARTS, name)
+        def publish(name: str) -> DataFrame:
+            return warehouse.publish_table(relations[name], MARTS, name)
 
-        # The two annual marts share the annual panel, so they go one after the other.
-        concurrently(spark, publish, [["production_trends"], ["productivity_ranking", "herd_consolidation"]])
+        # The trends mart holds the whole monthly panel, which therefore need not be built twice.
+        relations["annual_panel"] = materialize(annual_panel(publish("production_trends")))
+        concurrently(spark, publish, ["productivity_ranking", "herd_consolidation"])
     return warehouse
 
 

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from milkshed.jobs.build import RawSource, WarehouseBuild
+from milkshed.jobs.build import RawSource, WarehouseBuild, build_and_check
 from milkshed.operators.extracts import has_descriptors, normalize_columns, profile_extract
 from milkshed.plans.relations import RAW_SERIES
 from milkshed.plans.requests import DESCRIPTORS, SCOPE, pull_requests, pullable, resolve_requests
@@ -17,7 +17,7 @@ from milkshed.plans.staging import tag_series
 from milkshed.schemas import PERIOD, RAW_ALIASES, RAW_COLUMNS, RAW_SCHEMA
 from milkshed.series import ALL_SERIES, Series
 from milkshed.session import concurrently, literal_rows
-from milkshed.sources.csv_files import parse_extracts, scan_typed_csv, write_sorted_csv
+from milkshed.sources.csv_files import parse_extracts, scan_extracts, scan_typed_csv, write_sorted_csv
 from milkshed.sources.folders import materialize, scratch_folder
 from milkshed.sources.inputs import read_input
 from milkshed.sources.warehouse import Warehouse
@@ -55,6 +55,11 @@ def load_snapshots(spark: SparkSession, snapshot_dir: str, warehouse_dir: str |
     return tag_series({series: build.published[name] for name, series in RAW_SERIES.items()})
 
 
+def build_from_snapshots(spark: SparkSession, snapshot_dir: str, warehouse_dir: str) -> DataFrame:
+    """Load the CSV snapshots, rebuild the warehouse on them and run every check; one row per relation."""
+    return build_and_check(Warehouse(spark, warehouse_dir), snapshot_source(snapshot_dir))
+
+
 def ingest_source_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pull the four dairy series out of the bulk source into sorted CSV snapshots, and return their rows.
 
@@ -119,6 +124,17 @@ def ingest_extract_files(spark: SparkSession, data_dir: str, output_dir: str | N
     return records
 
 
+def ingest_downloads(spark: SparkSession, download_dir: str, snapshot_dir: str) -> DataFrame:
+    """Append CSV files of any layout, lying in one folder per series, into sorted snapshots; returns the records."""
+    extracts = {
+        series: scan_extracts(spark, [f"{download_dir}/{series.name}"], RAW_COLUMNS, RAW_ALIASES)
+        for series in ALL_SERIES
+    }
+    records = materialize(tag_series(extracts))
+    write_snapshots(records, snapshot_dir)
+    return records
+
+
 def resolve_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each requested label, which may have drifted, to the closest one that the source has in its scope."""
     requests, observations = (read_input(spark, data_dir, name) for name in ("series_requests", "observations"))

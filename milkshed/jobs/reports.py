@@ -9,6 +9,7 @@ from milkshed.operators.joins import stack
 from milkshed.plans import reports
 from milkshed.plans.relations import Derived
 from milkshed.series import MONTHLY_SERIES, NATIONAL_TOTAL
+from milkshed.session import concurrently
 
 
 def consolidation_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,8 @@ def latest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of national headline figures: trailing production and yield, herds, and their changes."""
     nation = _nation(spark, data_dir)
-    return reports.kpi_snapshot(nation["production_trends"], nation["herd_consolidation"])
+    marts = concurrently(spark, lambda name: nation[name], ["production_trends", "herd_consolidation"])
+    return reports.kpi_snapshot(*marts)
 
 
 def national_herd_series(spark: SparkSession, data_dir: str) -> DataFrame:

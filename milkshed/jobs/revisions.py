@@ -127,3 +127,8 @@ def revision_history(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """Store each revised cell's successive values with their validity, so past reports can be reproduced."""
     history = plans.value_history(read_input(spark, data_dir, "revisions"))
     return Warehouse(spark, warehouse_dir).publish_table(history, HISTORY, "cell_versions")
+
+
+def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how far and which way revisions move the stored figures, per series and year."""
+    return plans.revision_bias(read_raw(spark, data_dir), read_input(spark, data_dir, "revisions"))

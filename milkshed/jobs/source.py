@@ -68,3 +68,8 @@ def approx_county_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and MAD for every series, level and period."""
     return observations.approx_benchmark(_source(spark, data_dir))
+
+
+def census_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the regular estimates are from the census, in every cell that has both."""
+    return observations.census_comparison(_source(spark, data_dir))

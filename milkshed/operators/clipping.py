@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milkshed.functions.measures import SCORE_SLACK
 from milkshed.operators.groups import Grouping
 from milkshed.operators.joins import join_null_safe, stack
 from milkshed.sources.folders import materialize
@@ -22,6 +23,7 @@ def sigma_clip(rows: DataFrame, peers: Grouping, value: str, threshold: float, m
     """
     if threshold < 1:
         raise ValueError("a threshold below 1 could drop a whole group")
+    threshold -= SCORE_SLACK
     values = rows.select(*peers.keys, F.col(value).alias("_value"))
     outcome = _clip_within_tasks(peers.ordinary_rows(values), peers.keys, threshold, max_rounds)
     if not peers.oversized:

@@ -23,21 +23,17 @@ def k_means(
     aggregation, of which only the k means leave the cluster.
     """
     points = materialize(points.withColumn("_all", F.lit(0)))
-    means = F.expr(f"array({', '.join(f'avg(`{vector}`[{axis}])' for axis in range(dimensions))}) AS mean")
-    bands = _equal_bands(points, vector, k).groupBy("cluster").agg(means).collect()
+    bands = _equal_bands(points, vector, k).groupBy("cluster").agg(_mean(vector, dimensions)).collect()
     if not bands:
         return points.selectExpr("*", "0 AS cluster", "0D AS distance").drop("_all")
 
-    used, centres = None, np.array([band.mean for band in sorted(bands)])
+    used = np.array([band.mean for band in sorted(bands)])
+    centres, _ = _reassign(points, vector, used, used)
     for _ in range(max_passes):
-        assigned = points.withColumn("cluster", _nearest(vector, centres))
-        assigned = assigned.withColumn("moved", F.lit(True) if used is None else _nearest(vector, used) != F.col("cluster"))
-        clusters = assigned.groupBy("cluster").agg(means, F.expr("count_if(moved) AS moved"), F.expr("count(*) AS size")).collect()
-        if used is not None and sum(row.moved for row in clusters) <= tolerance * sum(row.size for row in clusters):
+        means, moved = _reassign(points, vector, used, centres)
+        if moved <= tolerance:
             break
-        used, centres = centres, centres.copy()
-        for row in clusters:
-            centres[row.cluster] = row.mean
+        used, centres = centres, means
     else:
         log.warning("k-means had not settled after %d passes", max_passes)
 
@@ -48,6 +44,22 @@ def k_means(
     return points.withColumn("cluster", _nearest(vector, used)).withColumn("distance", distance).drop("_all")
 
 
+def _reassign(points: DataFrame, vector: str, before: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """The means of the clusters that ``centres`` make, and the share of points that ``before`` put elsewhere."""
+    assigned = points.withColumns({"cluster": _nearest(vector, centres), "_was": _nearest(vector, before)})
+    counts = map(F.expr, ["count(*) AS members", "count_if(cluster <> _was) AS newcomers"])
+    clusters = assigned.groupBy("cluster").agg(_mean(vector, centres.shape[1]), *counts).collect()
+    means = centres.copy()
+    for row in clusters:
+        means[row.cluster] = row.mean
+    return means, sum(row.newcomers for row in clusters) / sum(row.members for row in clusters)
+
+
+def _mean(vector: str, dimensions: int) -> Column:
+    entries = ", ".join(f"avg(`{vector}`[{axis}])" for axis in range(dimensions))
+    return F.expr(f"array({entries}) AS mean")
+
+
 def _equal_bands(points: DataFrame, vector: str, k: int) -> DataFrame:
     order = [F.expr(f"aggregate(`{vector}`, 0D, (total, entry) -> total + entry)"), vector]
 

@@ -1,18 +1,21 @@
-"""Least-squares entity levels and period effects for a panel with holes."""
+"""Least-squares entity levels and period effects for a panel with holes.
+
+Given the effects, a level is just a mean. So the levels are eliminated, and one equation per period
+remains. Spark does all that grows with the entities; only sums by period leave the cluster.
+"""
 
-import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.sources.folders import materialize
 
-# Up to this span, the equations of the periods are gathered as one matrix of at most 8 MB.
+# Up to this many periods, their equations are gathered in one pass as a matrix of at most 8 MB.
 MAX_DENSE_PERIODS = 1000
-# A period has settled when its mean residual is this small a fraction of the largest value.
+# A period has settled when its residuals add up to this small a fraction of its values.
 SETTLED = 1e-13
 
 Product = Callable[[np.ndarray], np.ndarray]
@@ -21,78 +24,71 @@ Product = Callable[[np.ndarray], np.ndarray]
 def entity_levels(
     rows: DataFrame, entity: str, period: str, value: str, max_dense_periods: int = MAX_DENSE_PERIODS
 ) -> DataFrame:
-    """Fit ``value = entity level + period effect``; per entity, its ``periods``, plain ``mean`` and ``level``.
-
-    ``period`` is a running calendar number, with at most one row per entity. Within every set of entities
-    and periods that are linked by rows, the effects average zero.
+    """Fit ``value = entity level + period effect``; per entity, its ``n_periods``, plain ``mean`` and ``level``.
 
-    Given the effects, a level is just a mean, so levels are eliminated and only one unknown per period
-    remains. Spark does everything that grows with the entities; only vectors by period leave the cluster.
+    ``period`` numbers calendar periods, each of which an entity has at most once. Within every set of
+    entities and periods that are linked by rows, the effects average zero.
     """
-    histories = materialize(
-        rows.groupBy(entity).agg(
-            F.sort_array(F.collect_list(F.struct(F.col(period).alias("period"), F.col(value).alias("value")))).alias("cells"),
-            F.avg(value).alias("mean"),
-        )
-    )
-    by_period = histories.selectExpr("inline(cells)", "mean").groupBy("period")
-    totals = by_period.agg(F.expr("sum(value - mean)"), F.expr("sum(abs(value))")).collect() or [(0, 0.0, 0.0)]
-    periods, deviations, sizes = map(np.array, zip(*totals))
-    first = int(periods.min())
-    deviations, sizes = np.bincount(periods - first, deviations), np.bincount(periods - first, sizes)
-
-    histories = histories.withColumn("places", F.expr(f"transform(cells, cell -> cell.period - {first})"))
-    # Most entities report in the same periods, so there are far fewer patterns than entities.
-    patterns = histories.groupBy("places").agg(F.count("*").alias("entities"))
-    span = len(deviations)
-    product = _matrix_product(patterns, span) if span <= max_dense_periods else _cluster_product(patterns, span)
-    effects = _conjugate_gradients(product, deviations, SETTLED * sizes)
-
-    level = F.col("mean") - _mean_over_places(effects)
-    return histories.select(entity, F.size("places").cast("bigint").alias("periods"), "mean", level.alias("level"))
-
-
-def _mean_over_places(vector: np.ndarray) -> Column:
-    entries = F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
-    return F.aggregate("places", F.lit(0.0), lambda total, place: total + entries[place]) / F.size("places")
-
-
-def _matrix_product(patterns: DataFrame, span: int) -> Product:
-    """The left side of the periods' equations as a matrix, summed up in one pass over the patterns."""
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((span, span))
-        for batch in batches:
-            present = np.zeros((len(batch), span))
-            for row, places in zip(present, batch["places"]):
-                row[places] = 1.0
-            weighted = present * batch["entities"].to_numpy()[:, None]
-            total += np.diag(weighted.sum(axis=0)) - weighted.T @ (present / present.sum(axis=1, keepdims=True))
-        filled = np.flatnonzero(total)
-        yield pd.DataFrame({"entry": filled, "weight": total.flat[filled]})
+    lists = [F.collect_list(period).alias("periods"), F.collect_list(value).alias("values")]
+    histories = materialize(rows.groupBy(entity).agg(*lists, F.avg(value).alias("mean")))
+    cells = histories.selectExpr("inline(arrays_zip(periods, values)) AS (period, value)", "mean")
+    totals = cells.groupBy("period").agg(F.expr("sum(value - mean)"), F.expr("sum(abs(value))")).collect()
+    calendar, deviations, sizes = np.array(sorted(totals), dtype=float).reshape(-1, 3).T
+
+    # Most entities report in the same periods, so there are fewer patterns than entities.
+    patterns = histories.groupBy("periods").agg(F.count("*").alias("entities"))
+    left_side = _matrix_product if len(calendar) <= max_dense_periods else _matrix_free_product
+    tolerance = SETTLED * sizes + np.spacing(sizes.max(initial=0.0))
+    effects = _conjugate_gradients(left_side(patterns, calendar), deviations, tolerance)
+
+    @F.pandas_udf("double")
+    def mean_effect(reported: pd.Series) -> pd.Series:
+        return reported.map(lambda periods: effects[calendar.searchsorted(periods)].mean())
+
+    levels = histories.withColumn("level", F.col("mean") - mean_effect("periods"))
+    return levels.selectExpr(entity, "bigint(size(periods)) AS n_periods", "mean", "level")
 
-    entries = patterns.mapInPandas(partial_sums, "entry bigint, weight double").groupBy("entry").sum("weight")
-    matrix = _dense(entries, span * span).reshape(span, span)
-    return matrix.dot
 
+def _matrix_product(patterns: DataFrame, calendar: np.ndarray) -> Product:
+    """The left side of the periods' equations, as a matrix summed up in one pass over the patterns."""
 
-def _cluster_product(patterns: DataFrame, span: int) -> Product:
+    def contribution(batch: pd.DataFrame) -> np.ndarray:
+        present = np.zeros((len(batch), len(calendar)))
+        for row, periods in zip(present, batch["periods"]):
+            row[calendar.searchsorted(periods)] = 1.0
+        weighted = present * batch[["entities"]].to_numpy()
+        return np.diag(weighted.sum(axis=0)) - weighted.T @ (present / present.sum(axis=1, keepdims=True))
+
+    return _sum_over(patterns, contribution, (len(calendar), len(calendar))).dot
+
+
+def _matrix_free_product(patterns: DataFrame, calendar: np.ndarray) -> Product:
     """The same left side without the matrix: one pass over the patterns for each product."""
     patterns = materialize(patterns)
 
-    def spread(weight: Column) -> np.ndarray:
-        shares = patterns.select("places", weight.alias("weight")).selectExpr("explode(places) AS place", "weight")
-        return _dense(shares.groupBy("place").sum("weight"), span)
+    def contribution(batch: pd.DataFrame, vector: np.ndarray) -> np.ndarray:
+        total = np.zeros_like(vector)
+        for periods, entities in zip(batch["periods"], batch["entities"]):
+            places = calendar.searchsorted(periods)
+            total[places] += entities * (vector[places] - vector[places].mean())
+        return total
 
-    reporting = spread(F.col("entities"))
-    return lambda vector: reporting * vector - spread(F.col("entities") * _mean_over_places(vector))
+    return lambda vector: _sum_over(patterns, lambda batch: contribution(batch, vector), vector.shape)
 
 
-def _dense(entries: DataFrame, length: int) -> np.ndarray:
-    vector = np.zeros(length)
-    for index, weight in entries.collect():
-        vector[index] = weight
-    return vector
+def _sum_over(rows: DataFrame, contribution: Callable[[pd.DataFrame], np.ndarray], shape: tuple) -> np.ndarray:
+    """Add up an array over all batches of rows: first within each task, then across tasks by Spark."""
+
+    def task_total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(map(contribution, batches), np.zeros(shape))
+        filled = np.flatnonzero(total)
+        yield pd.DataFrame({"entry": filled, "amount": total.flat[filled]})
+
+    entries = rows.mapInPandas(task_total, "entry bigint, amount double").groupBy("entry").sum("amount")
+    places, amounts = (column.to_numpy() for column in entries.toArrow().columns)
+    result = np.zeros(shape)
+    result.flat[places] = amounts
+    return result
 
 
 def _conjugate_gradients(product: Product, target: np.ndarray, tolerance: np.ndarray) -> np.ndarray:

@@ -19,42 +19,52 @@ SKETCH_ACCURACY = 1000
 PERCENTILE_STEPS = 64
 
 
-def peer_moments(value: str) -> dict[str, Column]:
-    """Aggregates: ``n_peers``, the unweighted ``mean`` and the sample ``stddev``, null for a lone peer."""
-    return {"n_peers": F.count(value), "mean": F.avg(value), "stddev": F.stddev_samp(value)}
+def _moments(value: str) -> dict[str, Column]:
+    extremes = {"_low": F.min(value), "_high": F.max(value)}
+    return {"n_peers": F.count(value), "mean": F.avg(value), "stddev": F.stddev_samp(value), **extremes}
 
 
-def peer_median(rows: DataFrame, groups: Groups, value: str) -> DataFrame:
+def _without_false_spread(moments: DataFrame) -> DataFrame:
+    """Merging partial moments can leave equal values with a spread of a few bits, which must count as none."""
+    return moments.withColumn("stddev", F.expr("stddev * double(_low < _high)")).drop("_low", "_high")
+
+
+def peer_moments(rows: DataFrame, groups: Groups, value: str) -> DataFrame:
+    """Add the group's ``n_peers``, unweighted ``mean`` and sample ``stddev``, which is null for a lone peer."""
+    return _without_false_spread(groups.with_aggregates(rows, _moments(value)))
+
+
+def group_median(rows: DataFrame, groups: Groups, value: str) -> DataFrame:
     """Add the group's exact ``median``."""
     return groups.with_median(rows, "median", value)
 
 
 def peer_mad(rows: DataFrame, groups: Groups, value: str) -> DataFrame:
     """Add the group's ``median``, and as ``mad`` the unscaled median of absolute deviations from it."""
-    return groups.with_median(peer_median(rows, groups, value), "mad", F.abs(F.col(value) - F.col("median")))
+    return groups.with_median(group_median(rows, groups, value), "mad", F.abs(F.col(value) - F.col("median")))
 
 
-def peer_rank(rows: DataFrame, groups: Groups, value: str) -> DataFrame:
-    """Add ``peer_rank`` and ``peer_percentile``.
+def peer_percentile(smaller: str, peers: str) -> Column:
+    """The share of the other peers that have a smaller value: below 1 for tied leaders, 0 for a lone peer."""
+    return F.coalesce(safe_ratio(smaller, F.col(peers) - 1), F.lit(0.0))
+
 
-    The highest value has rank 1; ties share a rank and leave gaps. The percentile is the share of the
-    other peers with a smaller value, so tied leaders stay below 1 and a lone peer has 0.
-    """
+def peer_rank(rows: DataFrame, groups: Groups, value: str) -> DataFrame:
+    """Add ``peer_rank`` and ``peer_percentile``. The highest value has rank 1; ties share a rank and leave gaps."""
     placed = groups.with_standing(rows, value, "_smaller", "_greater", "_peers")
-    percentile = F.coalesce(safe_ratio("_smaller", F.col("_peers") - 1), F.lit(0.0))
-    ranked = placed.withColumns({"peer_rank": F.col("_greater") + 1, "peer_percentile": percentile})
-    return ranked.drop("_peers", "_smaller", "_greater")
+    standing = {"peer_rank": F.col("_greater") + 1, "peer_percentile": peer_percentile("_smaller", "_peers")}
+    return placed.withColumns(standing).drop("_peers", "_smaller", "_greater")
 
 
 def peer_statistics(rows: DataFrame, peers: Grouping, value: str) -> DataFrame:
     """One row per group: ``n_peers``, ``mean``, ``stddev``, ``median`` and ``mad``, all exact."""
 
     def describe(part: DataFrame, groups: Groups) -> DataFrame:
-        statistics = {**peer_moments(value), "median": F.max("median"), "mad": F.max("mad")}
+        statistics = {**_moments(value), "median": F.max("median"), "mad": F.max("mad")}
         spread = peer_mad(part, groups, value).groupBy(*peers.keys)
         return spread.agg(*[column.alias(name) for name, column in statistics.items()])
 
-    return peers.apply(rows.select(*peers.keys, value), describe)
+    return _without_false_spread(peers.apply(rows.select(*peers.keys, value), describe))
 
 
 def attach_benchmark(rows: DataFrame, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +76,7 @@ def score_peers(rows: DataFrame, peers: Grouping, value: str) -> DataFrame:
     """Add the group's statistics, ``zscore``, ``modified_zscore``, ``peer_rank`` and ``peer_percentile``."""
 
     def place(part: DataFrame, groups: Groups) -> DataFrame:
-        described = peer_mad(groups.with_aggregates(part, peer_moments(value)), groups, value)
+        described = peer_mad(peer_moments(part, groups, value), groups, value)
         return peer_rank(described, groups, value)
 
     scores = {"zscore": zscore(value, "mean", "stddev"), "modified_zscore": modified_zscore(value, "median", "mad")}

@@ -1,5 +1,7 @@
 """Fitted and learned views of the dairy series: fairer benchmarks, projections, imputation and breaks."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from milkshed.operators.clipping import sigma_clip
 from milkshed.operators.clustering import k_means
 from milkshed.operators.effects import entity_levels
 from milkshed.operators.groups import Grouping
+from milkshed.operators.joins import stack
+from milkshed.operators.latest import latest_period
 from milkshed.operators.timeseries import fit_trend_and_season, level_shifts
 from milkshed.plans.intermediate import ANNUAL_YIELD, yield_peers
 from milkshed.plans.quality import YIELD_BAND
@@ -43,14 +47,15 @@ def coverage_adjusted_yield(per_cow: DataFrame) -> DataFrame:
     """Each state's mean plausible yield, corrected for having reported in better or worse months."""
     figures = _figures(YIELD, per_cow).where(F.col("figure").between(*YIELD_BAND))
     return entity_levels(figures, "state_alpha", "month", "figure").selectExpr(
-        "state_alpha", "periods AS months_used", "mean AS mean_yield_lb", "level AS adjusted_yield_lb"
+        "state_alpha", "n_periods AS months_used", "mean AS mean_yield_lb", "level AS adjusted_yield_lb"
     )
 
 
 def herd_decline(herds: DataFrame, years_ahead: int = 5, min_years: int = 3) -> DataFrame:
     """Each state's exponential trend in licensed herds, and the count it gives ``years_ahead`` years on."""
     figures = stage(herds, HERDS).groupBy("state_alpha", "year").agg(F.max("licensed_herds").alias("herds"))
-    fits = figures.where("herds > 0").groupBy("state_alpha").agg(
+    histories = figures.where("herds > 0").groupBy("state_alpha")
+    fits = histories.agg(
         F.count("*").alias("years_used"),
         F.max("year").alias("last_year"),
         F.avg("year").alias("mean_year"),
@@ -66,19 +71,27 @@ def herd_decline(herds: DataFrame, years_ahead: int = 5, min_years: int = 3) ->
     )
 
 
+def production_outlook(production: DataFrame) -> DataFrame:
+    """Forecasts of the twelve months after the last one with any figure, beside last year's figures."""
+    return _forecast(production, held_out=0).drop("actual_lb").where(F.col("month_date") <= date.max)
+
+
 def backtest_production(production: DataFrame) -> DataFrame:
-    """Forecasts of the last twelve months from earlier figures alone, beside the actual and last year's.
+    """Forecasts of the last twelve months from earlier figures alone, beside the actual and last year's."""
+    return _forecast(production, held_out=FORECAST_MONTHS)
 
-    Each state gets its own exponential trend and season, and starts from its most recent level.
-    """
-    figures = materialize(_figures(PRODUCTION, production))
-    last = figures.agg(F.max("month")).first()[0] or 0
-    start = last - FORECAST_MONTHS + 1
 
-    trained = figures.where(f"month < {start}").groupBy("state_alpha").count().where(f"count >= {MIN_TRAINING_MONTHS}")
-    wanted = trained.selectExpr("state_alpha", f"explode(sequence({start}, {last})) AS month", "true AS wanted")
+def _forecast(production: DataFrame, held_out: int) -> DataFrame:
+    """Each state with enough history gets its own exponential trend and season, and starts from its recent level."""
+    figures = materialize(_figures(PRODUCTION, production).drop("month_date"))
+    start = (latest_period(figures, "month").first().month or 0) + 1 - held_out
+
+    training = figures.where(f"month < {start}").groupBy("state_alpha").count()
+    wanted = training.where(f"count >= {MIN_TRAINING_MONTHS}").selectExpr(
+        "state_alpha", f"explode(sequence({start}, {start + FORECAST_MONTHS - 1})) AS month", "true AS wanted"
+    )
     months = (
-        figures.unionByName(wanted, allowMissingColumns=True)
+        stack([figures, wanted])
         .repartition("state_alpha")
         .groupBy("state_alpha", "month")
         .agg(F.max("figure").alias("figure"), F.max("wanted").alias("wanted"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkshed.functions.measures import is_outlier, safe_ratio
+from milkshed.functions.measures import is_outlier, relative_change, safe_ratio
 from milkshed.functions.parsing import month_start, parse_number, period_to_month
 from milkshed.operators.filters import filter_annual_grain, filter_monthly_grain
 from milkshed.operators.groups import Grouping
@@ -14,12 +14,13 @@ from milkshed.operators.peers import approx_peer_percentile, approx_peer_statist
 from milkshed.operators.reconcile import in_coverage_band
 from milkshed.operators.trends import baseline_index, earlier, first, period_change, with_trends
 from milkshed.schemas import PERIOD
-from milkshed.series import MONTHS, NATIONAL_TOTAL, OTHER_STATES, WHOLE_YEAR
+from milkshed.series import CENSUS, MONTHS, NATIONAL_TOTAL, OTHER_STATES, REGULAR_PROGRAMME, WHOLE_YEAR
 from milkshed.sources.folders import materialize
 
 # A county code holds only within its state, and a null code is a code of its own.
 AREA = ("agg_level_desc", "state_alpha", "county_code")
 SERIES_AREA = ("short_desc", *AREA)
+SOURCE_CELL = (*SERIES_AREA, "year", PERIOD)
 COUNTY_YEAR = ("short_desc", "state_alpha", "county_code", "year")
 
 # A label with a slash is a rate, which does not add up over areas.
@@ -28,13 +29,13 @@ _IS_COUNTY = "agg_level_desc = 'COUNTY' AND county_code IS NOT NULL"
 _IS_STATE = "agg_level_desc = 'STATE' AND county_code IS NULL"
 
 
-def current_cells(observations: DataFrame) -> DataFrame:
-    """One row per cell of the source's regular programme (not its census), with its current ``number``.
+def current_cells(observations: DataFrame, programme: str = REGULAR_PROGRAMME) -> DataFrame:
+    """One row per cell of one of the source's programmes, with its current ``number``.
 
     That is the number of the cell's latest load, even if it is null; of several, the greatest.
     """
-    numbered = observations.where("source_desc = 'SURVEY'").withColumn("number", parse_number("value"))
-    return latest_observation(numbered, [*SERIES_AREA, "year", PERIOD], ["load_time", "number"]).drop("load_time")
+    numbered = observations.where(F.col("source_desc") == programme).withColumn("number", parse_number("value"))
+    return latest_observation(numbered, SOURCE_CELL, ["load_time", "number"]).drop("load_time")
 
 
 def latest_values(observations: DataFrame) -> DataFrame:
@@ -149,6 +150,16 @@ def approx_benchmark(observations: DataFrame) -> DataFrame:
     return statistics.withColumnsRenamed({"mean": "mean_value", "median": "approx_median", "mad": "approx_mad"})
 
 
+def census_comparison(observations: DataFrame) -> DataFrame:
+    """Each cell that has both a census count and a regular estimate, with the estimate's relative error."""
+    counts, estimates = (
+        current_cells(observations, programme).where("number IS NOT NULL").withColumnRenamed("number", name)
+        for programme, name in ((CENSUS, "census_value"), (REGULAR_PROGRAMME, "estimated_value"))
+    )
+    pairs = join_null_safe(counts, estimates, SOURCE_CELL)
+    return pairs.withColumn("error_pct", relative_change("estimated_value", "census_value"))
+
+
 def _county_rows(observations: DataFrame) -> DataFrame:
     return filter_annual_grain(observations).where(_IS_COUNTY)
 

@@ -35,7 +35,10 @@ def calendar_trends(production: DataFrame) -> DataFrame:
     spans = monthly_figures({PRODUCTION: production}).withColumn("until", F.coalesce(following - 1, serial))
     months = spans.select("*", F.posexplode(F.sequence(serial, "until")).alias("step", "serial"))
     calendar = months.withColumn("month_date", serial_to_month("serial")).selectExpr(
-        "state_alpha", "month_date", "step > 0 AS is_gap", "IF(step = 0, milk_production_lb, NULL) AS milk_production_lb"
+        "state_alpha",
+        "month_date",
+        "step > 0 AS is_gap",
+        "IF(step = 0, milk_production_lb, NULL) AS milk_production_lb",
     )
     trends = {
         "production_yoy_pct": seasonal_change("milk_production_lb", relative=True),
@@ -74,12 +77,17 @@ def growth_decomposition(production: DataFrame, inventory: DataFrame) -> DataFra
     years = (
         figures.where("milk_production_lb > 0 AND milk_cow_head > 0")
         .groupBy("state_alpha", F.year("month_date").alias("year"))
-        .agg(F.count("*").alias("months"), F.sum("milk_production_lb").alias("milk"), F.avg("milk_cow_head").alias("cows"))
+        .agg(
+            F.count("*").alias("months"),
+            F.sum("milk_production_lb").alias("milk"),
+            F.avg("milk_cow_head").alias("cows"),
+        )
         .where("months = 12")
         .withColumn("per_cow", safe_ratio("milk", "cows"))
     )
-    paired = years.withColumns({f"prior_{name}": year_before(name, "state_alpha") for name in ("milk", "cows", "per_cow")})
-    return paired.where("prior_milk IS NOT NULL").selectExpr(
+    priors = {f"prior_{name}": year_before(name, "state_alpha") for name in ("milk", "cows", "per_cow")}
+    paired = years.withColumns(priors).where("prior_milk IS NOT NULL")
+    return paired.selectExpr(
         "state_alpha",
         "year",
         "milk - prior_milk AS production_change_lb",
@@ -109,3 +117,17 @@ def major_producers(production: DataFrame, major_share: float = MAJOR_SHARE) ->
         "(milk_before + production_lb) / milk AS cumulative_share",
         f"milk_before / milk < {major_share}D AS is_major",
     )
+
+
+def concentration(producers: DataFrame) -> DataFrame:
+    """How unevenly each year's production is spread over the states of ``major_producers``.
+
+    The Herfindahl index is the sum of squared shares. The Gini coefficient is 0 if all states are equal.
+    """
+    return producers.groupBy("year").agg(
+        F.count("*").alias("n_states"),
+        F.count_if("is_major").alias("major_states"),
+        F.max("share").alias("top_share"),
+        F.expr("sum(share * share) AS herfindahl_index"),
+        F.expr("(count(*) + 1 - 2 * sum(producer_rank * share)) / count(*) AS gini"),
+    )

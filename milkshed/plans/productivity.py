@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milkshed.functions.measures import MODIFIED_ZSCORE_THRESHOLD, is_outlier, modified_zscore, safe_ratio
 from milkshed.operators.groups import Grouping, Groups
 from milkshed.operators.joins import join_null_safe
-from milkshed.operators.peers import peer_mad, peer_median
+from milkshed.operators.peers import group_median, peer_mad
 from milkshed.plans.intermediate import ANNUAL_YIELD, yield_peers
 from milkshed.plans.marts import score_yields
 from milkshed.plans.production import year_before
@@ -96,7 +96,7 @@ def yield_by_herd_size(ranking: DataFrame, consolidation: DataFrame) -> DataFram
     sized = sized.selectExpr("year", size_class, ANNUAL_YIELD, "per_cow_percentile", "is_productivity_outlier")
 
     def summarise(rows: DataFrame, classes: Groups) -> DataFrame:
-        grouped = peer_median(rows, classes, ANNUAL_YIELD).groupBy(*classes.keys)
+        grouped = group_median(rows, classes, ANNUAL_YIELD).groupBy(*classes.keys)
         return grouped.agg(
             F.count("*").alias("n_states"),
             F.count_if("is_productivity_outlier").alias("outlier_states"),

@@ -7,6 +7,7 @@ from milkshed.operators.checks import check_volume
 from milkshed.operators.extracts import normalize_columns, select_series
 from milkshed.operators.matching import resolve_labels
 from milkshed.schemas import RAW_ALIASES, RAW_COLUMNS
+from milkshed.series import REGULAR_PROGRAMME
 
 SUBJECT = ("sector_desc", "group_desc", "commodity_desc", "statisticcat_desc")
 # A label is looked up within its scope. In a request, a null class means any class.
@@ -21,7 +22,7 @@ DOWNLOAD_ROW_CAP = 50_000
 
 def pullable(observations: DataFrame) -> DataFrame:
     """The observations that any pull draws on."""
-    return select_series(observations, {"source_desc": "SURVEY"}, FIRST_YEAR, LEVELS)
+    return select_series(observations, {"source_desc": REGULAR_PROGRAMME}, FIRST_YEAR, LEVELS)
 
 
 def resolve_requests(requests: DataFrame, observations: DataFrame) -> DataFrame:

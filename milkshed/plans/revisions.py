@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkshed.functions.measures import is_outlier, zscore
+from milkshed.functions.measures import is_outlier, relative_change, zscore
 from milkshed.functions.parsing import parse_number
 from milkshed.operators.filters import filter_monthly_grain
 from milkshed.operators.groups import Grouping, Groups
@@ -19,9 +19,10 @@ from milkshed.operators.peers import peer_moments, peer_rank
 from milkshed.operators.upserts import overlay
 from milkshed.plans.intermediate import ANNUAL_YIELD, yield_peers
 from milkshed.plans.relations import Derived
+from milkshed.plans.staging import tag_series
 from milkshed.schemas import CELL, PERIOD, RAW_COLUMNS, STATE
 from milkshed.series import MONTHLY_SERIES, Series
-from milkshed.session import concurrently
+from milkshed.session import side_by_side
 from milkshed.sources.folders import materialize
 
 # A release covers one period of a series for all states. Tables of cells are bucketed by it.
@@ -61,25 +62,16 @@ def panel_scope(revisions: DataFrame, *keys: str) -> DataFrame:
 def ranking_restatement(raw: Mapping[Series, DataFrame], revisions: DataFrame) -> DataFrame:
     """The rows of the ranking mart that revisions change, with their old and new yield, rank and flag.
 
-    A state has ``entered`` or ``left`` the ranking, been ``revised`` itself, or been ``displaced`` by
-    others. Only the state years with revisions are rolled up a second time.
+    A state has ``entered`` or ``left`` the ranking, been ``revised`` itself, or been ``displaced`` by others.
     """
-    touched = panel_scope(revisions, "state_alpha", "year")
-    rollups = [lambda: Derived(raw.get), lambda: revised_relations(raw, revisions, touched)]
-    old, redone = concurrently(touched.sparkSession, lambda relations: yield_peers(relations()["annual_panel"]), rollups)
-    new = overlay(old, touched, redone)
-    editions = stack(
-        rows.selectExpr(f"'{edition}' AS edition", *STATE, "year", f"{ANNUAL_YIELD} AS yield_lb")
-        for edition, rows in {"old": old, "new": new}.items()
-    )
 
     def rank(rows: DataFrame, groups: Groups) -> DataFrame:
-        # Ranking sorts by yield first, so that two equal editions add up their moments in the same order.
-        return groups.with_aggregates(peer_rank(rows, groups, "yield_lb"), peer_moments("yield_lb"))
+        ranked = peer_rank(peer_moments(rows, groups, "yield_lb"), groups, "yield_lb")
+        flag = is_outlier(zscore("yield_lb", "mean", "stddev"))
+        return ranked.withColumn("is_outlier", flag).withColumnRenamed("peer_rank", "rank")
 
+    editions = _peers_before_and_after(raw, revisions)
     ranked = Grouping.measure(editions, ["year", "edition"]).apply(editions, rank)
-    ranked = ranked.withColumnRenamed("peer_rank", "rank")
-    ranked = ranked.withColumn("is_outlier", is_outlier(zscore("yield_lb", "mean", "stddev")))
     sides = {
         f"{edition}_{name}": f"max(IF(edition = '{edition}', {name}, NULL))"
         for name in ("yield_lb", "rank", "is_outlier")
@@ -92,17 +84,32 @@ def ranking_restatement(raw: Mapping[Series, DataFrame], revisions: DataFrame) -
     return compared.selectExpr(*STATE, "year", f"{change} AS change", *sides).where("change IS NOT NULL")
 
 
+def _peers_before_and_after(raw: Mapping[Series, DataFrame], revisions: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` edition of the peers. Only revised state years are rolled up a second time."""
+    touched = panel_scope(revisions, "state_alpha", "year")
+    old, redone = side_by_side(
+        revisions.sparkSession,
+        lambda: yield_peers(Derived(raw.get)["annual_panel"]),
+        lambda: yield_peers(revised_relations(raw, revisions, touched)["annual_panel"]),
+    )
+    return stack(
+        rows.selectExpr(f"'{edition}' AS edition", *STATE, "year", f"{ANNUAL_YIELD} AS yield_lb")
+        for edition, rows in {"old": old, "new": overlay(old, touched, redone)}.items()
+    )
+
+
 def value_history(revisions: DataFrame) -> DataFrame:
     """The successive numbers of each cell, each valid from its load time until the next one's.
 
     A revision that repeats the number before it starts no new version.
     """
-    loads = (
-        revisions.groupBy(*CELL, F.col("load_time").alias("valid_from"))
-        .agg(F.max("revision_id").alias("revision_id"), F.max_by(parse_number("value"), "revision_id").alias("cell_value"))
+    loads = revisions.groupBy(*CELL, F.col("load_time").alias("valid_from")).agg(
+        F.max("revision_id").alias("revision_id"),
+        F.max_by(parse_number("value"), "revision_id").alias("cell_value"),
     )
 
     def versions(rows: DataFrame, cells: Groups) -> DataFrame:
+        # Wrapped in a struct, a null number differs from having no revision before.
         value = F.struct("cell_value")
         rows = cells.with_history(
             rows, ["valid_from"], 1, lambda past: {"repeats": F.equal_null(value, F.lag(value).over(past))}
@@ -113,4 +120,24 @@ def value_history(revisions: DataFrame) -> DataFrame:
         )
 
     history = Grouping.measure(revisions, CELL).apply(loads, versions)
-    return history.selectExpr(*CELL, "int(earlier + 1) AS version", "revision_id", "cell_value", "valid_from", "valid_to")
+    version = "int(earlier + 1) AS version"
+    return history.selectExpr(*CELL, version, "revision_id", "cell_value", "valid_from", "valid_to")
+
+
+def revision_bias(raw: Mapping[Series, DataFrame], revisions: DataFrame) -> DataFrame:
+    """Per series and year, how often and how far winning revisions move the stored figures, and which way.
+
+    Only cells that had a figure count. One is withdrawn if its winner has no number.
+    """
+    won = materialize(winners(revisions).select(*CELL, parse_number("value").alias("new")))
+    replaced = join_null_safe(tag_series(raw), won, CELL).groupBy(*CELL, "new")
+    moves = replaced.agg(F.max(parse_number("value")).alias("old")).where("old IS NOT NULL")
+    change = relative_change("new", "old")
+    return moves.groupBy("series", "year").agg(
+        F.count("*").alias("revised_cells"),
+        F.expr("count_if(new > old) AS raised"),
+        F.expr("count_if(new < old) AS lowered"),
+        F.expr("count_if(new IS NULL) AS withdrawn"),
+        F.avg(change).alias("mean_change_pct"),
+        F.avg(F.abs(change)).alias("mean_absolute_change_pct"),
+    )

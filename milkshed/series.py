@@ -6,6 +6,10 @@ from dataclasses import dataclass
 NATIONAL_TOTAL = "US"
 OTHER_STATES = "OT"
 
+# The source's two programmes: regular estimates from samples, and the occasional full count.
+REGULAR_PROGRAMME = "SURVEY"
+CENSUS = "CENSUS"
+
 # Period labels of each grain.
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 QUARTERS = ("JAN THRU MAR", "APR THRU JUN", "JUL THRU SEP", "OCT THRU DEC")

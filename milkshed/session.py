@@ -35,12 +35,17 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that a small one does not leave the cluster idle."""
+    """Submit the Spark jobs of several items at once, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """``concurrently`` for steps of different kinds."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A handful of settings or outcomes as a DataFrame, without starting Python workers to ship them."""
     records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

@@ -6,7 +6,7 @@ point leaves the previous version in place. One job at a time may write to a tab
 """
 
 import json
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milkshed.session import shuffle_width
+from milkshed.session import literal_rows, shuffle_width
 from milkshed.sources.folders import OwnFolder, SharedPath, unique_name
 
 MAX_BUCKETS = 1024
@@ -82,16 +82,19 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching those already stored."""
-        version = self.version() if self.exists() else Version(rows.schema.jsonValue())
+        version = self.version()
         self._commit(version, version.folders | self._write(rows, version))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the buckets that ``changes`` fall into as ``combine(their stored rows)``."""
         version = self.version()
-        touched = _buckets_of(changes, version)
-        if touched:
-            untouched = {name: bucket for name, bucket in version.folders.items() if bucket not in touched}
-            self._commit(version, untouched | self._write(combine(self._scan(version, touched)), version))
+        self._rewrite(version, _buckets_of(changes, version), combine)
+
+    def compact(self, max_folders: int) -> None:
+        """Gather each bucket that appends have left in more than ``max_folders`` folders into one."""
+        version = self.version()
+        scattered = {bucket for bucket, count in Counter(version.folders.values()).items() if count > max_folders}
+        self._rewrite(version, scattered, lambda stored: stored.hint("rebalance", *version.bucket_by))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to act on."""
@@ -100,8 +103,15 @@ class StoredTable:
 
     def _scan(self, version: Version, buckets: set[int] | None = None) -> DataFrame:
         names = [name for name, bucket in version.folders.items() if buckets is None or bucket in buckets]
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*[str(self.path / name) for name in names])
+        schema = StructType.fromJson(version.schema)
+        if not names:
+            return literal_rows(self.spark, [], schema.toNullable().toDDL())
+        return self.spark.read.schema(schema).parquet(*[str(self.path / name) for name in names])
+
+    def _rewrite(self, version: Version, buckets: set[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        if buckets:
+            untouched = {name: bucket for name, bucket in version.folders.items() if bucket not in buckets}
+            self._commit(version, untouched | self._write(change(self._scan(version, buckets)), version))
 
     def _write(self, rows: DataFrame, layout: Version) -> dict[str, int]:
         folder = self.path.new_folder("data")

@@ -13,22 +13,26 @@ from milkshed.sources.warehouse import Warehouse
 STREAMS = "streams"
 FILES_PER_BATCH_SETTING = "spark.milkshed.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1000
+POLL_INTERVAL_SETTING = "spark.milkshed.pollInterval"
+# Every batch adds a folder to each bucket of a log that it touches; beyond this many they are gathered.
+MAX_LOG_FOLDERS = 32
 
 
-def consume(warehouse: Warehouse, name: str, data_dir: str, table: str, handle: Callable[[DataFrame], None]) -> DataFrame:
+def consume(
+    warehouse: Warehouse, name: str, data_dir: str, table: str, handle: Callable[[DataFrame], None]
+) -> DataFrame:
     """Hand each batch of an input table's new files to ``handle``, and return the table ``name`` that it keeps.
 
-    The stream carries on from its checkpoint. If nothing has ever arrived, ``handle`` gets one empty batch.
+    The stream carries on from its checkpoint and ends when it has caught up. If the session names a poll
+    interval, such as ``5 minutes``, it instead runs until it is stopped.
     """
     spark = warehouse.spark
     files_per_batch = int(spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH)))
+    interval = spark.conf.get(POLL_INTERVAL_SETTING, None)
     stream = stream_input(spark, data_dir, table, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
-        .option("checkpointLocation", f"{warehouse.root}/{STREAMS}/_checkpoints/{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{warehouse.root}/{STREAMS}/_checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:
@@ -36,7 +40,8 @@ def consume(warehouse: Warehouse, name: str, data_dir: str, table: str, handle:
 
     result = warehouse.table(STREAMS, name)
     if not result.exists():
-        handle(spark.read.schema(stream.schema).parquet())
+        # Nothing has ever arrived, so an empty batch sets up the tables.
+        handle(literal_rows(spark, [], stream.schema.toDDL()))
     return result.read()
 
 
@@ -64,6 +69,7 @@ class RunningSummary:
         def take_in(batch: DataFrame) -> None:
             facts = self.facts(batch)
             append_unseen(log, facts.select("revision_id"), self._by_bucket(facts.distinct()), self.bucket_by)
+            log.compact(MAX_LOG_FOLDERS)
             if summary.exists():
                 scope = facts.select(*self.keys).distinct()
                 touched = join_null_safe(log.read(near=facts), scope, self.keys, "left_semi")

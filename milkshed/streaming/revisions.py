@@ -1,6 +1,6 @@
 """Tables that follow the stream of published and corrected cells. No row is dropped for being late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milkshed.functions.measures import safe_ratio
@@ -77,9 +77,12 @@ def stream_trailing_production(spark: SparkSession, data_dir: str, warehouse_dir
         months = with_trends(_current_production(logged), Grouping.bounded("state_alpha"), ["month_date"], trends)
         return latest_observation(months, ["state_alpha"], ["month_date", PRODUCTION.measure, *trends])
 
-    state = ["state_alpha"]
+    # Revisions add months but never take one away, so a state's older months cannot matter again.
+    state, lookback = ["state_alpha"], max(trend.lookback for trend in trends.values())
+    age = F.row_number().over(Window.partitionBy(*state).orderBy(F.desc("month_date"))) - 1
+    recent = _production_snapshot(spark, data_dir).withColumn("age", age).where(f"age <= {lookback}").drop("age")
     summary = RunningSummary("trailing_production", state, state, _production_facts, summarise)
-    return summary.catch_up(Warehouse(spark, warehouse_dir), data_dir, _production_snapshot(spark, data_dir))
+    return summary.catch_up(Warehouse(spark, warehouse_dir), data_dir, recent)
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -111,7 +114,8 @@ def stream_yield_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str |
     def raise_alerts(batch: DataFrame) -> None:
         suspects = check_yield_band().offenders(_month_facts(batch, YIELD)).distinct()
         # Alerts are few, so the snapshot is cut down to their states before it is aggregated.
-        stored = monthly_figures({YIELD: snapshot.join(suspects.select("state_alpha").distinct(), "state_alpha", "left_semi")})
+        states = suspects.select("state_alpha").distinct()
+        stored = monthly_figures({YIELD: snapshot.join(states, "state_alpha", "left_semi")})
         stored = stored.withColumnRenamed(YIELD.measure, "stored_milk_per_cow_lb")
         append_unseen(alerts, suspects.select("revision_id"), join_null_safe(suspects, stored, _STATE_MONTH, "left"))
 
@@ -121,7 +125,8 @@ def stream_yield_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def _month_facts(batch: DataFrame, series: Series) -> DataFrame:
     months = filter_monthly_grain(batch.where(F.col("series") == series.name))
     month_date = month_start("year", period_to_month(PERIOD)).alias("month_date")
-    return months.select("revision_id", "state_alpha", month_date, "load_time", parse_number("value").alias(series.measure))
+    number = parse_number("value").alias(series.measure)
+    return months.select("revision_id", "state_alpha", month_date, "load_time", number)
 
 
 def _production_facts(batch: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from milkshed.schemas import INPUT_SCHEMAS, RAW_COLUMNS
 from milkshed.series import ALL_SERIES, MONTHS, QUARTERS, Series
 from tests.support import write_input
 
-STATES = ("US", "OT", "CA", "WI", "ID", "us", "CA ", "", "É", "𝔸", "～", *(f"S{number:02d}" for number in range(24)))
+ODD_CODES = ("us", "CA ", "", "É", "𝔸", "～")
+STATES = ("US", "OT", "CA", "WI", "ID", *ODD_CODES, *(f"S{number:02d}" for number in range(24)))
 ODD_NAMES = (None, "", " PADDED ", 'SAYS "HI", TWICE', "TWO\nLINES", "CR\rAND\r\nCRLF", "BACK\\SLASH\\", "#ÅSA", '""')
 ODD_PERIODS = (None, "", "Jan", "JAN ", "JAN,FEB", "MARKETING YEAR", "WEEK #07", "YEAR", "JAN", *QUARTERS)
 ODD_VALUES = (
@@ -84,7 +85,8 @@ def _raw_rows(chance: random.Random, series: Series) -> list[dict]:
                 rows += [_row(chance, series, state, year, period, dirt) for _ in range(copies)]
     # One crowded cell, and the first and last years that have four digits.
     rows += [_row(chance, series, "WI", 2020, _periods(series)[0], 0.05) for _ in range(CROWD[series.name])]
-    rows += [_row(chance, series, state, year, _periods(series)[-1], 0) for state, year in (("É", 1000), ("𝔸", 9999))]
+    for state, year in (("É", 1000), ("𝔸", 9999)):
+        rows.append(_row(chance, series, state, year, _periods(series)[-1], 0))
     chance.shuffle(rows)
     return rows
 

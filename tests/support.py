@@ -84,7 +84,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
 
 def _arrow_table(rows: Iterable[Mapping | Sequence], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str) -> DataFrame:

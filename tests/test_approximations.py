@@ -36,7 +36,7 @@ def assert_placed(pairs):
 
 
 @pytest.fixture
-def large_group(spark, tiny_tasks):
+def large_group(spark):
     """Far more values than a sketch keeps, skewed, and a third of them equal."""
     return spark.range(30_000, numPartitions=6).selectExpr("'all' AS key", "IF(id % 3 = 0, 2D, exp(randn(1) * 3)) AS x")
 
@@ -54,7 +54,8 @@ def test_percentiles_in_a_large_group(large_group):
 def test_approximate_benchmark(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     exact = """SELECT short_desc, agg_level_desc, year, reference_period_desc, list(number) FROM $source_cells
-        WHERE number IS NOT NULL AND reference_period_desc IS NOT NULL AND state_alpha NOT IN ('US', 'OT') GROUP BY ALL"""
+        WHERE number IS NOT NULL AND reference_period_desc IS NOT NULL AND state_alpha NOT IN ('US', 'OT')
+        GROUP BY ALL"""
     groups = {row[:4]: row[4] for row in run_sql(data_dir, expand(exact)).fetchall()}
     result = rows_of(source.approx_peer_benchmark(spark, data_dir))
     assert_same_rows([row[:4] for row in result], groups)
@@ -78,7 +79,8 @@ def test_approximate_county_percentile(spark, request, tables):
 def test_approximate_source_profile(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     exact = """SELECT group_desc, year, count(*), count(DISTINCT short_desc), count(DISTINCT state_alpha),
-        count(DISTINCT [agg_level_desc, state_alpha, county_code]) FROM observations GROUP BY group_desc, ROLLUP (year)"""
+        count(DISTINCT [agg_level_desc, state_alpha, county_code])
+        FROM observations GROUP BY group_desc, ROLLUP (year)"""
     counts = {row[:3]: row[3:] for row in run_sql(data_dir, exact).fetchall()}
     result = rows_of(source.approx_source_profile(spark, data_dir))
     assert_same_rows([row[:3] for row in result], counts)

@@ -71,7 +71,7 @@ def test_published_relations_answer_sql_under_their_pinned_schemas(spark, wareho
 def test_raw_tables_are_verified(spark, tmp_path):
     write_clean_tables(tmp_path / "in")
     source = build.RawSource.parquet_tables(str(tmp_path / "in"))
-    damaged = spark.read.parquet(source.path_of(YIELD)).drop("unit_desc").selectExpr("* EXCEPT (year)", "'2020' AS year")
+    damaged = spark.read.parquet(source.path_of(YIELD)).selectExpr("* EXCEPT (year, unit_desc)", "'2020' AS year")
     damaged.write.parquet(str(tmp_path / "damaged"))
     with pytest.raises(ValueError, match="year should be int but is string; unit_desc should be string but is missing"):
         source.read(spark, str(tmp_path / "damaged"))
@@ -94,12 +94,13 @@ def test_a_failed_gate_skips_only_its_own_branch_and_fails_the_command(spark, wa
 
     assert main(["build_warehouse_gated", str(tmp_path / "in"), "--warehouse-dir", warehouse.root]) == 1
 
-    outcome = dict(rows_of(warehouse.scan_table(build.AUDIT, "gated_build").where("status <> 'passed'"), "relation", "status"))
-    assert outcome == {"stage_herds": "failed", "herd_counts": "skipped", "herd_consolidation": "skipped"}
-    assert {name for name, stamp in stamps(warehouse).items() if stamp == before[name]} == {"herd_counts", "herd_consolidation"}
+    outcome = warehouse.scan_table(build.AUDIT, "gated_build").where("status <> 'passed'")
+    skipped = {"herd_counts", "herd_consolidation"}
+    assert dict(rows_of(outcome, "relation", "status")) == {"stage_herds": "failed"} | dict.fromkeys(skipped, "skipped")
+    assert {name for name, stamp in stamps(warehouse).items() if stamp == before[name]} == skipped
 
 
-def test_a_stopped_build_resumes_without_rewriting_finished_relations(spark, clean_dir, first_build, tmp_path, monkeypatch):
+def test_a_stopped_build_resumes_without_redoing_finished_work(spark, clean_dir, first_build, tmp_path, monkeypatch):
     warehouse, publish_table = Warehouse(spark, str(tmp_path)), Warehouse.publish_table
 
     def stop_within_trends(self, rows, layer, name, *others):
@@ -114,7 +115,8 @@ def test_a_stopped_build_resumes_without_rewriting_finished_relations(spark, cle
 
     resumed = build.resume_warehouse_build(spark, clean_dir, warehouse.root).collect()
 
-    assert {row.relation for row in resumed if row.action == "built"} == {"peer_benchmark", "herd_counts", *MART_SCHEMAS}
+    built = {row.relation for row in resumed if row.action == "built"}
+    assert built == {"peer_benchmark", "herd_counts", *MART_SCHEMAS}
     assert {row.relation: row.row_count for row in resumed} == {row.relation: row.row_count for row in first_build[1]}
     assert set(tmp_path.glob("intermediate/*_panel/**/*.parquet")) == finished_files
 

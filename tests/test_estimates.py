@@ -19,17 +19,21 @@ from tests.support import assert_same_rows, frame, month_rows, raw_frame, rows_o
 
 
 def member_figures(data_dir, series):
-    wanted = f"series = '{series}' AND state_alpha NOT IN ('US', 'OT')"
-    return run_sql(data_dir, expand(f"SELECT *, year * 12 + month_num AS serial FROM $month_figures WHERE {wanted}")).df()
+    wanted = f"""SELECT *, year * 12 + month_num AS serial FROM $month_figures
+        WHERE series = '{series}' AND state_alpha NOT IN ('US', 'OT')"""
+    return run_sql(data_dir, expand(wanted)).df()
 
 
 def median_error(estimate, actual):
     return (estimate / actual - 1).abs().median()
 
 
-def seasonal_history(months, noise=0.0):
-    chance = random.Random(5)
-    return [2000 * 1.002**month * (1 + 0.05 * math.sin(month % 12)) * (1 + chance.gauss(0, noise)) for month in range(months)]
+def seasonal_history(months):
+    return [2000 * 1.002**month * (1 + 0.05 * math.sin(month % 12)) for month in range(months)]
+
+
+def first_day(serial):
+    return date((serial - 1) // 12, (serial - 1) % 12 + 1, 1)
 
 
 def clip_by_hand(values, max_rounds=50):
@@ -59,7 +63,8 @@ def test_clipping_within_and_across_tasks(spark, limit, max_rounds):
 
 def test_clipped_benchmark(spark, medium_dir):
     years = run_sql(medium_dir, expand("SELECT year, list(x) FROM $yield_peers GROUP BY year")).fetchall()
-    assert_same_rows(analyses.clipped_peer_benchmark(spark, medium_dir), [(year, *clip_by_hand(values)) for year, values in years])
+    expected = [(year, *clip_by_hand(values)) for year, values in years]
+    assert_same_rows(analyses.clipped_peer_benchmark(spark, medium_dir), expected)
 
 
 def levels_by_least_squares(cells):
@@ -74,7 +79,8 @@ def levels_by_least_squares(cells):
 
 @pytest.mark.parametrize("max_dense_periods", [1000, 1], ids=["matrix", "matrix-free"])
 def test_effects_are_centred_within_each_linked_set(spark, max_dense_periods):
-    chain = [("a", 1, 10.0), ("a", 2, 14.0), ("b", 2, 20.0), ("b", 3, 21.0), ("c", 3, 5.0), ("c", 1, 2.0), ("d", 3, 8.0)]
+    chain = [("a", 1, 10.0), ("a", 2, 14.0), ("b", 2, 20.0), ("b", 3, 21.0), ("c", 3, 5.0), ("c", 1, 2.0)]
+    chain += [("d", 3, 8.0)]
     apart = [("e", 7, 30.0), ("e", 9, 34.0), ("f", 9, 50.0), ("lone", 20, 6.0)]
     rows = frame(spark, chain + apart, "entity string, period int, value double")
     expected = levels_by_least_squares(pd.DataFrame(chain + apart, columns=rows.columns))
@@ -106,7 +112,7 @@ def test_forecasts_beat_last_year_on_held_out_months(spark, medium_dir):
     last, known = figures.serial.max(), figures.set_index(["state_alpha", "serial"]).figure.to_dict()
     training = figures[figures.serial <= last - 12].state_alpha.value_counts()
     expected = [
-        (state, date((month - 1) // 12, (month - 1) % 12 + 1, 1), known.get((state, month)), known.get((state, month - 12)))
+        (state, first_day(month), known.get((state, month)), known.get((state, month - 12)))
         for state in training[training >= 24].index
         for month in range(last - 11, last + 1)
     ]
@@ -128,9 +134,18 @@ def test_forecasts_ignore_the_test_months_and_shrug_off_bad_figures(spark):
     assert forecasts(history[84:]) == forecasts([1] * 12) == pytest.approx(history[84:], rel=1e-3)
 
 
+def test_the_outlook_continues_after_the_last_figure(spark):
+    history = seasonal_history(48)
+    outlook = estimates.production_outlook(raw_frame(spark, month_rows("A", 2015, history[:36]))).orderBy("month_date")
+    months, last_year, forecasts = zip(*rows_of(outlook, "month_date", "naive_lb", "forecast_lb"))
+    assert list(months) == [date(2018, month, 1) for month in range(1, 13)]
+    assert [*last_year, *forecasts] == pytest.approx(history[24:])
+
+
 def test_imputation_beats_the_state_median_on_held_out_cells(spark, medium_dir):
     figures = member_figures(medium_dir, "yield")
-    held_out = (figures.figure > 0) & ((figures.year + figures.month_num + figures.state_alpha.str[0].map(ord)) % 10 == 0)
+    lot = figures.year + figures.month_num + figures.state_alpha.str[0].map(ord)
+    held_out = (figures.figure > 0) & (lot % 10 == 0)
     medians = figures[(figures.figure > 0) & ~held_out].groupby("state_alpha").figure.median()
     trained = figures.state_alpha.isin(medians.index)
 
@@ -138,7 +153,8 @@ def test_imputation_beats_the_state_median_on_held_out_cells(spark, medium_dir):
     counts = {"holdout": (held_out & trained).sum(), "missing": (figures.figure.isna() & trained).sum()}
     assert result.kind.value_counts().to_dict() == counts
     scored = result.dropna()
-    assert median_error(scored.estimate_lb, scored.actual_lb) < 0.25 * median_error(scored.state_alpha.map(medians), scored.actual_lb)
+    guesses = scored.state_alpha.map(medians)
+    assert median_error(scored.estimate_lb, scored.actual_lb) < 0.25 * median_error(guesses, scored.actual_lb)
 
 
 def test_imputation_never_sees_held_out_figures_and_needs_a_training_figure(spark):
@@ -153,7 +169,8 @@ def test_imputation_never_sees_held_out_figures_and_needs_a_training_figure(spar
 
 def test_peer_groups_are_tighter_than_bands_and_repeatable(spark, medium_dir):
     profiles = member_figures(medium_dir, "yield").pivot_table("figure", "state_alpha", "month_num", "median").dropna()
-    first, second = (analyses.cluster_peer_groups(spark, medium_dir).toPandas().set_index("state_alpha") for _ in range(2))
+    runs = [analyses.cluster_peer_groups(spark, medium_dir).toPandas() for _ in range(2)]
+    first, second = (run.set_index("state_alpha") for run in runs)
     groups = first.peer_group.sort_index()
     assert groups.index.equals(profiles.index) and groups.equals(second.peer_group.sort_index())
 

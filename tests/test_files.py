@@ -6,8 +6,8 @@ import json
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from milkshed.schemas import RAW_ALIASES, RAW_COLUMNS
 from milkshed.sources.csv_files import parse_extracts, scan_extracts, scan_typed_csv, write_sorted_csv
@@ -44,7 +44,9 @@ def test_typed_csv_reads_windows_line_ends(spark, tmp_path):
     assert rows_of(scan_typed_csv(spark, str(tmp_path), "year int, value string")) == [(2020, "1,200"), (2021, "007")]
 
 
-@pytest.mark.parametrize("text", ["value,year\n1,2020\n", "year\n2020\n", "year,value\n20x0,1\n", "year,value\n2020.5,1\n"])
+@pytest.mark.parametrize(
+    "text", ["value,year\n1,2020\n", "year\n2020\n", "year,value\n20x0,1\n", "year,value\n2020.5,1\n"]
+)
 def test_typed_csv_fails_on_a_wrong_header_or_year(spark, tmp_path, text):
     (tmp_path / "in.csv").write_text(text)
     with pytest.raises(SPARK_ERRORS):
@@ -68,8 +70,12 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 @pytest.mark.parametrize("tables", ["messy_dir", "small_dir"])
 def test_extracts_parse_as_the_csv_module_does(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
+
+    def field(record, column):
+        return next((record[name] for name in RAW_ALIASES.get(column, [column]) if name in record), "")
+
     expected = [
-        (file["file_id"], *[next((record[n] for n in RAW_ALIASES.get(name, [name]) if n in record), "") for name in RAW_COLUMNS])
+        (file["file_id"], *[field(record, column) for column in RAW_COLUMNS])
         for file in input_rows(data_dir, "extract_files")
         for record in csv.DictReader(io.StringIO(file["body"], newline=""), restval="")
     ]

@@ -52,10 +52,21 @@ def test_benchmark_medians_interpolate(spark):
 
 
 def test_tied_leaders_share_a_rank_and_stay_below_the_top_percentile(spark):
-    ranking = ranking_of(annual_yields(spark, 9, 9, 5), "productivity_rank", "per_cow_percentile", "per_cow_modified_zscore")
+    columns = ("productivity_rank", "per_cow_percentile", "per_cow_modified_zscore")
+    ranking = ranking_of(annual_yields(spark, 9, 9, 5), *columns)
     assert ranking == [(1, 0.5, None), (1, 0.5, None), (3, 0.0, None)]
 
 
+def test_peers_exactly_two_deviations_out_are_flagged(spark):
+    annual = annual_yields(spark, 23998.3, 24002.3, *[24000.3] * 7)
+    assert ranking_of(annual, "is_productivity_outlier") == [(True,)] * 2 + [(False,)] * 7
+
+
+def test_a_large_group_of_equal_peers_has_no_spread(spark, tiny_tasks):
+    annual = annual_yields(spark, *[0.1] * 27)
+    assert ranking_of(annual, "stddev_milk_per_cow_lb", "per_cow_zscore", "productivity_rank") == [(0, None, 1)] * 27
+
+
 def test_a_lone_peer_has_no_score_and_no_flag(spark):
     columns = ("productivity_rank", "per_cow_percentile", "per_cow_zscore", "is_productivity_outlier")
     assert ranking_of(annual_yields(spark, 7), *columns) == [(1, 0.0, None, None)]
@@ -76,7 +87,8 @@ def test_a_suppressed_month_leaves_sums_and_the_year_complete(spark):
 def test_a_state_under_two_names_gets_two_panel_rows(spark):
     production, inventory = month_rows("A", 2020, [8], state_name="OLD"), month_rows("A", 2020, [2], state_name="NEW")
     panel = relations(spark, production=production, inventory=inventory)["monthly_panel"]
-    assert_same_rows(panel.select("state_name", "milk_production_lb", "milk_cow_head"), [("OLD", 8.0, 2.0), ("NEW", 8.0, 2.0)])
+    expected = [("OLD", 8.0, 2.0), ("NEW", 8.0, 2.0)]
+    assert_same_rows(panel.select("state_name", "milk_production_lb", "milk_cow_head"), expected)
 
 
 def test_the_index_rests_on_the_first_row_and_movers_put_nulls_last(spark):
@@ -96,7 +108,8 @@ def test_leaderboard_is_the_latest_year_in_rank_order(spark):
 
 
 def test_headline_cards_need_twelve_national_months_and_a_herd_count(spark):
-    built = relations(spark, production=month_rows("US", 2020, [200_000_000] * 12), herds=herd_rows("US", 2019, [24810]))
+    production = month_rows("US", 2020, [200_000_000] * 12)
+    built = relations(spark, production=production, herds=herd_rows("US", 2019, [24810]))
     trends, consolidation = built["production_trends"], built["herd_consolidation"]
     assert rows_of(reports.headline_cards(reports.kpi_snapshot(trends, consolidation))) == [
         ("trailing_production", "2.4B lb", "Dec 2020", None),

@@ -30,8 +30,8 @@ from tests.support import assert_same_rows, frame, rows_of
 
 @pytest.fixture
 def sales(spark):
-    rows = [("b", 1, 5.0), ("a", 1, 1.0), ("a", 1, 3.0), ("a", 2, None), ("b", 3, None), (None, 2, 11.0), (None, 2, 0.0)]
-    return frame(spark, rows, "shop string, week int, amount double")
+    rows = [("b", 1, 5.0), ("a", 1, 1.0), ("a", 1, 3.0), ("a", 2, None), ("b", 3, None)]
+    return frame(spark, [*rows, (None, 2, 11.0), (None, 2, 0.0)], "shop string, week int, amount double")
 
 
 def test_scopes_tell_total_parts_and_members_apart(spark):
@@ -44,9 +44,11 @@ def test_scopes_tell_total_parts_and_members_apart(spark):
 
 @pytest.mark.parametrize("copies", [2, 30], ids=["ordinary", "crowded"])
 def test_aligned_series_keep_every_period_and_multiply_repeats(spark, tiny_tasks, copies):
-    sold = frame(spark, [("a", 1, "A", 10)] * copies + [("a", 2, "A", None)], "shop string, week int, sign string, sold int")
-    stock = frame(spark, [("a", 1, None, 7), ("b", 4, "B", 8)], "shop string, week int, sign string, stock int")
-    expected = [("a", 1, "A", 10, 7), ("a", 1, None, 10, 7)] * copies + [("a", 2, "A", None, None), ("b", 4, "B", None, 8)]
+    shared = "shop string, week int, sign string"
+    sold = frame(spark, [("a", 1, "A", 10)] * copies + [("a", 2, "A", None)], f"{shared}, sold int")
+    stock = frame(spark, [("a", 1, None, 7), ("b", 4, "B", 8)], f"{shared}, stock int")
+    expected = [("a", 1, "A", 10, 7), ("a", 1, None, 10, 7)] * copies
+    expected += [("a", 2, "A", None, None), ("b", 4, "B", None, 8)]
     assert_same_rows(align_series([sold, stock], ["shop", "week"], ["sign"]), expected)
     assert_same_rows(key_spine([sold, stock], ["shop", "week"]), [("a", 1), ("a", 2), ("b", 4)])
 
@@ -108,7 +110,8 @@ def test_checks_list_their_offenders_and_the_report_counts_them(spark, sales):
 def test_volume_is_judged_per_count(spark):
     expected = frame(spark, [("absent",), ("full",), ("over",)], "feed string")
     counts = frame(spark, [("full", 5, 5), ("over", 0, 6), ("unasked", 9, 9)], "feed string, a bigint, b bigint")
-    assert_same_rows(check_volume(expected, counts, ["feed"], cap=5), [("absent", 0, 0, "empty"), ("over", 0, 6, "over_cap")])
+    problems = check_volume(expected, counts, ["feed"], cap=5)
+    assert_same_rows(problems, [("absent", 0, 0, "empty"), ("over", 0, 6, "over_cap")])
 
 
 def test_the_first_alias_in_the_header_wins_even_where_it_is_null(spark):

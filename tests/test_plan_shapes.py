@@ -36,7 +36,14 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["kpi_snapshot", "report_labels", "snapshot_diff", "calendar_trends", "forecast_production", "detect_series_breaks"],
+    [
+        "kpi_snapshot",
+        "report_labels",
+        "snapshot_diff",
+        "calendar_trends",
+        "forecast_production",
+        "detect_series_breaks",
+    ],
 )
 def test_no_python_and_no_cross_join(spark, small_dir, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(JOBS[name](spark, small_dir)))

@@ -31,8 +31,12 @@ def matched_characters(candidate, wanted):
     return 0
 
 
+def similarity(candidate, wanted):
+    return 1.0 if candidate == wanted else 2 * matched_characters(candidate, wanted) / len(candidate + wanted)
+
+
 def closest(wanted, offered):
-    scores = [(1.0 if one == wanted else 2 * matched_characters(one, wanted) / len(one + wanted), one) for one in offered]
+    scores = [(similarity(label, wanted), label) for label in offered]
     return max((score for score in scores if score[0] >= 0.4), default=(None, None))
 
 
@@ -43,7 +47,7 @@ def serve(request, observations):
         for row in observations
         if all(row[name] == request[name] for name in SUBJECT) and request["class_desc"] in (None, row["class_desc"])
     ]
-    similarity, label = closest(request["short_desc"], {row["short_desc"] for row in in_scope})
+    score, label = closest(request["short_desc"], {row["short_desc"] for row in in_scope})
     rows = [
         tuple(row["state_fips_code" if name == "state_fips" else name] for name in RAW_COLUMNS)
         for row in in_scope
@@ -51,7 +55,7 @@ def serve(request, observations):
         and row["year"] >= 2015
         and row["agg_level_desc"] in ("STATE", "NATIONAL")
     ]
-    return similarity, label, rows
+    return score, label, rows
 
 
 def dairy_snapshots(data_dir):
@@ -80,7 +84,8 @@ def test_long_labels_are_compared_in_full():
 
 
 def test_ties_go_to_the_greatest_label_across_blocks(spark):
-    wanted = frame(spark, [(1, "abx"), (1, "aba"), (1, "qqq"), (1, "ab345678"), (1, "ab34567"), (2, "aba")], "scope int, label string")
+    labels = [(1, "abx"), (1, "aba"), (1, "qqq"), (1, "ab345678"), (1, "ab34567"), (2, "aba")]
+    wanted = frame(spark, labels, "scope int, label string")
     offered = frame(spark, [(1, f"ab{letter}") for letter in "aabcdefz"], "scope int, label string")
     assert_same_rows(
         resolve_labels(wanted, offered, ["scope"], "label", block_size=2),
@@ -105,7 +110,7 @@ def test_requests_are_resolved_and_served(spark, request, tmp_path, tables):
         for one in requests
     }
 
-    expected = [(key, label, similarity, statuses[key]) for key, (similarity, label, _) in served.items()]
+    expected = [(key, label, score, statuses[key]) for key, (score, label, _) in served.items()]
     assert_same_rows(ingest.resolve_labels(spark, data_dir), expected)
 
     pulled = ingest.pull_requested_series(spark, data_dir, str(tmp_path))
@@ -162,10 +167,23 @@ def test_snapshots_load_into_the_raw_layer_without_doubling(spark, tmp_path):
         assert rows_of(loaded) == [("yield", 2024, None, None, None, "CA", "06", None, None, " 1,200")] * 2
 
 
+def test_downloaded_files_become_snapshots_and_then_a_warehouse(spark, tmp_path):
+    for series in ALL_SERIES:
+        (tmp_path / "downloads" / series.name).mkdir(parents=True)
+    herds = tmp_path / "downloads" / "herds"
+    (herds / "states.csv").write_text("year,state_alpha,reference_period_desc,Value\n2024,WI,YEAR,5\n")
+    (herds / "nation.csv").write_text("VALUE,reference_period_desc,state_alpha,year\n9,YEAR,US,2024\n")
+    ingest.ingest_downloads(spark, str(tmp_path / "downloads"), str(tmp_path / "snapshots"))
+    assert ingest.build_from_snapshots(spark, str(tmp_path / "snapshots"), str(tmp_path / "warehouse")).count() == 15
+    mart = Warehouse(spark, str(tmp_path / "warehouse")).scan_table("marts", "herd_consolidation")
+    assert_same_rows(mart.select("state_alpha", "licensed_herds"), [("WI", 5.0), ("US", 9.0)])
+
+
 def test_a_refresh_ranks_what_it_pulled(spark, small_dir, tmp_path):
     for series, rows in dairy_snapshots(small_dir).items():
         write_input(tmp_path / "pulled", series.raw_table, rows)
     ranking = export.refresh_from_source(spark, small_dir, str(tmp_path / "warehouse"), str(tmp_path / "out"))
     assert not ranking.isEmpty()
-    assert_matches_sql(ranking, tmp_path / "pulled", expand(f"SELECT {', '.join(ranking.columns)} FROM $productivity_ranking"))
+    stated = expand(f"SELECT {', '.join(ranking.columns)} FROM $productivity_ranking")
+    assert_matches_sql(ranking, tmp_path / "pulled", stated)
     assert Warehouse(spark, str(tmp_path / "warehouse")).scan_table("audit", "quality_report").count() == 69

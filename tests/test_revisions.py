@@ -47,7 +47,8 @@ def test_raw_tables_end_the_same_when_batches_are_reversed_repeated_or_stopped(s
     layer.apply(older)
     assert_matches_sql(layer.read(), messy_dir, statement("upsert_revisions"))
     layer.settle()
-    assert_same_rows(tag_series({series: table.read() for series, table in layer.tables.items()}), layer.read().drop("revision_id"))
+    stored = tag_series({series: table.read() for series, table in layer.tables.items()})
+    assert_same_rows(stored, layer.read().drop("revision_id"))
 
 
 def test_trends_are_refreshed_only_where_new_revisions_arrived(spark, messy_dir, feed_dir, tmp_path):
@@ -103,8 +104,8 @@ def test_a_stream_survives_shuffled_arrivals_and_a_stop_in_mid_batch(
     final = run()
     assert_matches_sql(final, messy_dir, statement(name))
     if source == "extract_files":
-        written = tuple(warehouse.scan_table(STREAMS, f"{kind}_records").count() for kind in ("accepted", "quarantined"))
-        assert [written] == rows_of(final.groupBy().sum("accepted", "quarantined"))
+        for kind in ("accepted", "quarantined"):
+            assert [(warehouse.scan_table(STREAMS, f"{kind}_records").count(),)] == rows_of(final.groupBy().sum(kind))
 
 
 def test_a_stream_starts_from_the_snapshot_before_anything_has_arrived(spark, feed_dir):

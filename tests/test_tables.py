@@ -56,6 +56,18 @@ def test_appending_known_ids_adds_nothing(spark, table):
     assert_same_rows(table.read(), [(id,) for id in range(5)])
 
 
+def test_compacting_gathers_only_scattered_buckets(spark, table):
+    table.replace(spark.range(40).repartition("id"), bucket_by=["id"])
+    buckets = len(table.version().folders)
+    for _ in range(2):
+        table.append(spark.range(1))
+    table.compact(max_folders=3)
+    assert len(table.version().folders) == buckets + 2
+    table.compact(max_folders=2)
+    assert len(table.version().folders) == buckets
+    assert_same_rows(table.read(), [(id,) for id in (0, 0, *range(40))])
+
+
 def test_a_run_tidies_up_after_itself_but_never_after_another(spark, table):
     first_run = StoredTable(spark, str(table.path)).replace(spark.range(1))
     for size in range(VERSIONS_KEPT + 2):
