@@ -1,18 +1,16 @@
 """Building and checking the whole warehouse."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from milkshed.operators.checks import UNIQUE_KEY
-from milkshed.operators.joins import stack
-from milkshed.plans.quality import Suites, check_relations
+from milkshed.operators.checks import UNIQUE_KEY, Check
+from milkshed.plans.quality import check_relation
 from milkshed.plans.relations import BUILD_STEPS, RAW, RAW_SERIES, RELATIONS, Relation
 from milkshed.series import Series
-from milkshed.session import concurrently, literal_rows
+from milkshed.session import JobPool, concurrently, literal_rows
 from milkshed.sources.inputs import fingerprint_files, input_path, read_verified_raw
 from milkshed.sources.warehouse import Warehouse
 
@@ -57,6 +55,34 @@ class RawSource:
         return cls(lambda series: input_path(data_dir, series.raw_table), read_verified_raw)
 
 
+@dataclass(frozen=True)
+class Verdict:
+    layer: str
+    relation: str
+    check_name: str
+    failures: int
+    status: str
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What a build did with a relation (``built`` or ``reused``), and what it then found in it."""
+
+    relation: Relation
+    action: str
+    row_count: int
+    verdicts: Sequence[Verdict]
+
+    @property
+    def checks_failed(self) -> int:
+        return sum(verdict.failures > 0 for verdict in self.verdicts)
+
+    @property
+    def gates_failed(self) -> int:
+        """The failed checks that stop a gated build. A repeated key only warns."""
+        return sum(verdict.failures > 0 and verdict.check_name != UNIQUE_KEY for verdict in self.verdicts)
+
+
 class WarehouseBuild:
     """Publishes relations step by step, each from its published inputs.
 
@@ -65,92 +91,92 @@ class WarehouseBuild:
     """
 
     def __init__(self, warehouse: Warehouse, source: RawSource):
+        self.spark = warehouse.spark
         self.warehouse = warehouse
         self.source = source
         self.published = Published(warehouse)
 
-    def run(self, names: Collection[str] = RELATIONS, reuse: bool = False) -> dict[str, str]:
-        """Publish the named relations, and say of each whether it was ``built`` or ``reused``."""
-        actions = {}
+    def run(self, names: Collection[str] = RELATIONS) -> None:
+        """Publish the named relations without checking them."""
         for step in BUILD_STEPS:
-            wanted = [relation for relation in step if relation.name in names]
-            done = concurrently(self.warehouse.spark, lambda relation: self.publish(relation, reuse), wanted)
-            actions |= {relation.name: action for relation, action in zip(wanted, done)}
-        return actions
-
-    def run_gated(self) -> list[dict]:
-        """Publish and check each relation before its readers, skipping all that depends on a failure."""
-        outcomes: dict[str, dict] = {}
-
-        def attempt(relation: Relation) -> dict:
-            if any(outcomes[source]["status"] != "passed" for source in relation.inputs):
-                log.warning("skipped %s: one of its inputs did not pass", relation.name)
-                return {"relation": relation.name, "status": "skipped"}
-            self.publish(relation)
-            return self._gate(relation.name)
-
+            concurrently(self.spark, self._publish, [relation for relation in step if relation.name in names])
+
+    def run_checked(self, reuse: bool = False) -> list[Outcome]:
+        """Publish all relations and store the report. Each is checked while the later ones are being built."""
+        inspections = []
+        with JobPool(self.spark) as pool:
+            for step in BUILD_STEPS:
+                actions = concurrently(self.spark, lambda relation: self._publish(relation, reuse), step)
+                inspections += [pool.submit(self._inspect, *done) for done in zip(step, actions)]
+        outcomes = [inspection.result() for inspection in inspections]
+        _store_report(self.warehouse, [outcome.verdicts for outcome in outcomes])
+        return outcomes
+
+    def run_gated(self) -> list[Outcome]:
+        """Publish and check each relation before its readers. What depends on a failure has no outcome."""
+        outcomes: list[Outcome] = []
         for step in BUILD_STEPS:
-            outcomes |= {outcome["relation"]: outcome for outcome in concurrently(self.warehouse.spark, attempt, step)}
-        return list(outcomes.values())
-
-    def publish(self, relation: Relation, reuse: bool = False) -> str:
-        warehouse, name = self.warehouse, relation.name
-        table, origin = warehouse.table(relation.layer, name), self._origin(relation)
+            passed = {outcome.relation.name for outcome in outcomes if not outcome.gates_failed}
+            ready = [relation for relation in step if passed.issuperset(relation.inputs)]
+            outcomes += concurrently(self.spark, lambda one: self._inspect(one, self._publish(one)), ready)
+        _store_report(self.warehouse, [outcome.verdicts for outcome in outcomes])
+        return outcomes
+
+    def _publish(self, relation: Relation, reuse: bool = False) -> str:
+        table, origin = self.warehouse.table(relation.layer, relation.name), self._origin(relation)
         if reuse and table.exists() and table.version().built_from == origin:
-            log.info("reused %s", name)
+            log.info("reused %s", relation.name)
             return "reused"
 
         if relation.layer == RAW:
-            rows = self.source.read(warehouse.spark, self.source.path_of(RAW_SERIES[name]))
+            rows = self.source.read(self.spark, self.source.path_of(RAW_SERIES[relation.name]))
         else:
             rows = relation.build(*[self.published[source] for source in relation.inputs])
-        publish = warehouse.publish_view if relation.stored_as == "view" else warehouse.publish_table
-        self.published[name] = publish(rows, relation.layer, name, origin)
-        log.info("built %s", name)
+        self.published[relation.name] = publish_relation(self.warehouse, relation, rows, origin)
+        log.info("built %s", relation.name)
         return "built"
 
     def _origin(self, relation: Relation) -> dict[str, str]:
         if relation.layer == RAW:
-            return {"files": fingerprint_files(self.warehouse.spark, self.source.path_of(RAW_SERIES[relation.name]))}
+            return {"files": fingerprint_files(self.spark, self.source.path_of(RAW_SERIES[relation.name]))}
         return {name: self.warehouse.table(RELATIONS[name].layer, name).version().stamp for name in relation.inputs}
 
-    def _gate(self, name: str) -> dict:
-        """A repeated key only warns; any other failed check fails the relation."""
-        failed = check_relations(self.published, [name]).where("status = 'fail'").collect()
-        for verdict in failed:
-            log.warning("%s: %s has %d failures", name, verdict.check_name, verdict.failures)
-        blocking = sum(verdict.check_name != UNIQUE_KEY for verdict in failed)
-        return {
-            "relation": name,
-            "status": "failed" if blocking else "passed",
-            "row_count": self.published[name].count(),
-            "checks_failed": blocking,
-        }
+    def _inspect(self, relation: Relation, action: str) -> Outcome:
+        verdicts = _run_checks(relation.name, self.published)
+        return Outcome(relation, action, self.published[relation.name].count(), verdicts)
 
 
-def check_warehouse(spark: SparkSession, warehouse_dir: str, *, extra: Suites | None = None) -> DataFrame:
-    """Run all checks on a published warehouse without changing its relations, and store the verdicts.
+def publish_relation(
+    warehouse: Warehouse, relation: Relation, rows: DataFrame, built_from: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Publish rows in the relation's layer, as a view or a table, and return them as published."""
+    publish = warehouse.publish_view if relation.stored_as == "view" else warehouse.publish_table
+    return publish(rows, relation.layer, relation.name, built_from)
 
-    From Python, ``extra`` adds checks of your own, by relation name.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    return warehouse.publish_table(check_relations(Published(warehouse), extra=extra), AUDIT, "quality_report")
 
+def build_and_check(warehouse: Warehouse, source: RawSource) -> DataFrame:
+    """``build_warehouse`` from any source."""
+    summary = [
+        {
+            "relation": outcome.relation.name,
+            "layer": outcome.relation.layer,
+            "stored_as": outcome.relation.stored_as,
+            "row_count": outcome.row_count,
+            "checks_run": len(outcome.verdicts),
+            "checks_failed": outcome.checks_failed,
+        }
+        for outcome in WarehouseBuild(warehouse, source).run_checked()
+    ]
+    counts = "row_count bigint, checks_run bigint, checks_failed bigint"
+    return literal_rows(warehouse.spark, summary, f"relation string, layer string, stored_as string, {counts}")
 
-def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild all fifteen relations and run every check; one row per relation with its size and failures."""
-    return build_and_check(Warehouse(spark, warehouse_dir), RawSource.parquet_tables(data_dir))
 
+def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild all fifteen relations and run every check; one row per relation with its size and failures.
 
-def build_and_check(warehouse: Warehouse, source: RawSource) -> DataFrame:
-    """``build_warehouse`` from any source. Failed checks are counted but stop nothing."""
-    spark, build = warehouse.spark, WarehouseBuild(warehouse, source)
-    build.run()
-    verdicts = check_warehouse(spark, warehouse.root).groupBy("relation")
-    checks = verdicts.agg(F.count("*").alias("checks_run"), F.expr("count_if(status = 'fail') AS checks_failed"))
-    described = [{"relation": name, "layer": one.layer, "stored_as": one.stored_as} for name, one in RELATIONS.items()]
-    relations = literal_rows(spark, described, "relation string, layer string, stored_as string")
-    return _with_row_counts(relations, build.published).join(checks, "relation")
+    Failed checks are reported but stop nothing.
+    """
+    return build_and_check(Warehouse(spark, warehouse_dir), RawSource.parquet_tables(data_dir))
 
 
 def build_warehouse_gated(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -158,17 +184,41 @@ def build_warehouse_gated(spark: SparkSession, data_dir: str, warehouse_dir: str
 
     Earlier versions of skipped tables stay as they are, and independent branches go on.
     """
-    build = WarehouseBuild(Warehouse(spark, warehouse_dir), RawSource.parquet_tables(data_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    summary = {name: {"relation": name, "status": "skipped"} for name in RELATIONS}
+    for outcome in WarehouseBuild(warehouse, RawSource.parquet_tables(data_dir)).run_gated():
+        summary[outcome.relation.name] |= {
+            "status": "failed" if outcome.gates_failed else "passed",
+            "row_count": outcome.row_count,
+            "checks_failed": outcome.gates_failed,
+        }
     schema = "relation string, status string, row_count bigint, checks_failed bigint"
-    return build.warehouse.publish_table(literal_rows(spark, build.run_gated(), schema), AUDIT, "gated_build")
+    return warehouse.publish_table(literal_rows(spark, summary.values(), schema), AUDIT, "gated_build")
 
 
 def resume_warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Finish a stopped build, reusing each finished relation whose input is unchanged; one row per relation."""
     build = WarehouseBuild(Warehouse(spark, warehouse_dir), RawSource.parquet_tables(data_dir))
-    actions = [{"relation": name, "action": action} for name, action in build.run(reuse=True).items()]
-    check_warehouse(spark, build.warehouse.root)
-    return _with_row_counts(literal_rows(spark, actions, "relation string, action string"), build.published)
+    summary = [
+        {"relation": outcome.relation.name, "action": outcome.action, "row_count": outcome.row_count}
+        for outcome in build.run_checked(reuse=True)
+    ]
+    return literal_rows(spark, summary, "relation string, action string, row_count bigint")
+
+
+def check_warehouse(
+    spark: SparkSession, warehouse_dir: str, *, extra: Mapping[str, Sequence[Check]] | None = None
+) -> DataFrame:
+    """Run all checks on a published warehouse without changing its relations, and store the verdicts.
+
+    From Python, ``extra`` adds checks of your own, by relation name.
+    """
+    extra = extra or {}
+    if unknown := sorted(set(extra) - set(RELATIONS)):
+        raise KeyError(f"checks were given for unknown relations: {', '.join(unknown)}")
+    published = Published(Warehouse(spark, warehouse_dir))
+    verdicts = concurrently(spark, lambda name: _run_checks(name, published, extra.get(name, ())), RELATIONS)
+    return _store_report(published.warehouse, verdicts)
 
 
 def quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -182,7 +232,16 @@ def quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return check_warehouse(spark, warehouse.root)
 
 
-def _with_row_counts(relations: DataFrame, published: Mapping[str, DataFrame]) -> DataFrame:
-    tagged = stack(published[name].selectExpr(f"'{name}' AS relation") for name in RELATIONS)
-    counts = tagged.groupBy("relation").agg(F.count("*").alias("row_count"))
-    return relations.join(counts, "relation", "left").fillna(0, ["row_count"])
+def _run_checks(name: str, published: Published, extra: Sequence[Check] = ()) -> list[Verdict]:
+    """Offending rows are counted on the cluster; one row per check comes back."""
+    verdicts = [Verdict(*row) for row in check_relation(name, published, extra).collect()]
+    for verdict in verdicts:
+        if verdict.failures:
+            log.warning("%s: %s has %d failures", name, verdict.check_name, verdict.failures)
+    return verdicts
+
+
+def _store_report(warehouse: Warehouse, by_relation: Iterable[Sequence[Verdict]]) -> DataFrame:
+    rows = [asdict(verdict) for verdicts in by_relation for verdict in verdicts]
+    schema = "layer string, relation string, check_name string, failures bigint, status string"
+    return warehouse.publish_table(literal_rows(warehouse.spark, rows, schema), AUDIT, "quality_report")

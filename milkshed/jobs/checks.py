@@ -21,7 +21,8 @@ VALIDATION = "validation"
 
 
 def _check_layer(spark: SparkSession, data_dir: str, layer: str, shared: Collection[str] = ()) -> DataFrame:
-    return quality.check_relations(derive(spark, data_dir, shared), layer_names(layer)).drop("layer")
+    relations = derive(spark, data_dir, shared)
+    return stack(quality.check_relation(name, relations) for name in layer_names(layer)).drop("layer")
 
 
 def _panel_of(spark: SparkSession, data_dir: str, suspects: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milkshed.jobs.build import WarehouseBuild, check_warehouse
+from milkshed.jobs.build import WarehouseBuild
 from milkshed.jobs.ingest import ingest_source_series, snapshot_source
 from milkshed.jobs.tables import derive
 from milkshed.operators.joins import stack
@@ -12,7 +12,7 @@ from milkshed.plans import reports
 from milkshed.plans.intermediate import annual_panel
 from milkshed.plans.relations import MARTS
 from milkshed.schemas import MART_SCHEMAS, STATE
-from milkshed.session import concurrently, side_by_side
+from milkshed.session import concurrently
 from milkshed.sources.folders import materialize, scratch_folder
 from milkshed.sources.json_files import audit_json, export_json, scan_json
 from milkshed.sources.warehouse import Warehouse
@@ -83,12 +83,8 @@ def refresh_from_source(
     """
     warehouse, output_dir = Warehouse(spark, warehouse_dir), output_dir or scratch_folder(spark, "refresh")
     ingest_source_series(spark, data_dir, f"{output_dir}/snapshots")
-    WarehouseBuild(warehouse, snapshot_source(f"{output_dir}/snapshots")).run()
-    side_by_side(
-        spark,
-        lambda: check_warehouse(spark, warehouse.root),
-        lambda: export_marts(spark, warehouse.root, f"{output_dir}/marts"),
-    )
+    WarehouseBuild(warehouse, snapshot_source(f"{output_dir}/snapshots")).run_checked()
+    export_marts(spark, warehouse.root, f"{output_dir}/marts")
     scores = ("annual_milk_per_cow_lb", "n_states", "per_cow_zscore", "productivity_rank", "is_productivity_outlier")
     return load_marts(spark, f"{output_dir}/marts")["productivity_ranking"].selectExpr(*STATE, "year", *scores)
 

@@ -6,7 +6,7 @@ from dataclasses import asdict, replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from milkshed.jobs.build import RawSource, WarehouseBuild, build_and_check
@@ -84,11 +84,15 @@ def ingest_source_series(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _pull(observations: DataFrame, wanted: Iterable[Series]) -> DataFrame:
-    matches = {series.name: has_descriptors({name: getattr(series, name) for name in DESCRIPTORS}) for series in wanted}
+    matches = {series.name: _matches(series, DESCRIPTORS) for series in wanted}
     # After a repair, two series may share a label, and then each gets the row.
-    names = F.array_compact(F.array(*[F.when(match, name) for name, match in matches.items()]))
-    rows = pullable(observations).where(reduce(or_, matches.values())).withColumn("series", F.explode(names))
-    return materialize(normalize_columns(rows, ["series", *RAW_COLUMNS], RAW_ALIASES))
+    names = F.explode(F.array(*[F.when(match, name) for name, match in matches.items()]))
+    rows = pullable(observations).where(reduce(or_, matches.values())).withColumn("series", names)
+    return materialize(normalize_columns(rows.where("series IS NOT NULL"), ["series", *RAW_COLUMNS], RAW_ALIASES))
+
+
+def _matches(series: Series, descriptors: Iterable[str]) -> Column:
+    return has_descriptors({name: getattr(series, name) for name in descriptors})
 
 
 def _profile(pulled: DataFrame) -> dict[str, Row]:
@@ -104,7 +108,7 @@ def _repair_labels(empty: list[Series], observations: DataFrame) -> list[Series]
         return []
     schema = ", ".join(f"{name} string" for name in ("name", *DESCRIPTORS))
     requests = literal_rows(observations.sparkSession, map(asdict, empty), schema)
-    in_scope = reduce(or_, [has_descriptors({name: getattr(series, name) for name in SCOPE}) for series in empty])
+    in_scope = reduce(or_, [_matches(series, SCOPE) for series in empty])
     repairs = resolve_requests(requests, observations.where(in_scope)).where("status = 'repaired'").collect()
     for repair in repairs:
         log.warning("%s: label %r has drifted; using %r", repair.name, repair.short_desc, repair.resolved_label)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milkshed.jobs.build import publish_relation
 from milkshed.plans.relations import RELATIONS, Derived
 from milkshed.sources.inputs import read_input
 from milkshed.sources.warehouse import Warehouse
@@ -24,9 +25,8 @@ def derive(
 
 
 def _publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
-    relation, warehouse = RELATIONS[name], Warehouse(spark, warehouse_dir)
-    publish = warehouse.publish_view if relation.stored_as == "view" else warehouse.publish_table
-    return publish(derive(spark, data_dir, shared={"annual_panel"} - {name})[name], relation.layer, name)
+    rows = derive(spark, data_dir, shared={"annual_panel"} - {name})[name]
+    return publish_relation(Warehouse(spark, warehouse_dir), RELATIONS[name], rows)
 
 
 def stage_production(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

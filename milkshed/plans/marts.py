@@ -40,7 +40,8 @@ def score_yields(peers: DataFrame, benchmark: DataFrame) -> DataFrame:
         "per_cow_zscore": zscore(ANNUAL_YIELD, "mean_milk_per_cow_lb", "stddev_milk_per_cow_lb"),
         "per_cow_modified_zscore": modified_zscore(ANNUAL_YIELD, "median_milk_per_cow_lb", "mad_milk_per_cow_lb"),
     }
-    return attach_benchmark(peers, benchmark, ["year"]).withColumns(scores)
+    # The benchmark has one row per year, so it stays small enough to broadcast at any scale.
+    return attach_benchmark(peers, F.broadcast(benchmark), ["year"]).withColumns(scores)
 
 
 def productivity_ranking(annual: DataFrame, benchmark: DataFrame, threshold: float = ZSCORE_THRESHOLD) -> DataFrame:

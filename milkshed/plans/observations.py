@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milkshed.functions.measures import is_outlier, relative_change, safe_ratio
 from milkshed.functions.parsing import month_start, parse_number, period_to_month
 from milkshed.operators.filters import filter_annual_grain, filter_monthly_grain
-from milkshed.operators.groups import Grouping
+from milkshed.operators.groups import Grouping, SlicedGroups
 from milkshed.operators.joins import join_null_safe
 from milkshed.operators.latest import latest_observation
 from milkshed.operators.panel import period_completeness, rollup_period
@@ -55,9 +55,8 @@ def latest_values(observations: DataFrame) -> DataFrame:
             F.max("period_start").alias("period_start"), F.max_by("number", "period_start").alias("latest_value")
         )
     )
-    level = ["short_desc", "agg_level_desc", "grain"]
-    frontier = latest.groupBy(*level).agg(F.max("period_start").alias("frontier"))
-    compared = join_null_safe(latest, frontier, level)
+    levels = SlicedGroups(["short_desc", "agg_level_desc", "grain"])
+    compared = levels.with_aggregates(latest, {"frontier": F.max("period_start")})
     return compared.withColumn("is_stale", F.expr("period_start < frontier")).drop("frontier")
 
 

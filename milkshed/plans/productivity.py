@@ -13,6 +13,7 @@ from milkshed.plans.production import year_before
 from milkshed.plans.staging import monthly_figures, stage
 from milkshed.schemas import STATE
 from milkshed.series import YIELD
+from milkshed.sources.folders import materialize
 
 # Cows per herd from which a state's herds count as medium and as large.
 MEDIUM_HERD, LARGE_HERD = 100, 500
@@ -93,7 +94,8 @@ def yield_by_herd_size(ranking: DataFrame, consolidation: DataFrame) -> DataFram
     size_class = f"""CASE WHEN herd_size IS NULL THEN 'unknown' WHEN herd_size < {MEDIUM_HERD} THEN 'small'
         WHEN herd_size < {LARGE_HERD} THEN 'medium' ELSE 'large' END AS size_class"""
     sized = join_null_safe(ranking, sizes, ["state_alpha", "year"], "left")
-    sized = sized.selectExpr("year", size_class, ANNUAL_YIELD, "per_cow_percentile", "is_productivity_outlier")
+    measures = (ANNUAL_YIELD, "per_cow_percentile", "is_productivity_outlier")
+    sized = materialize(sized.selectExpr("year", size_class, *measures))
 
     def summarise(rows: DataFrame, classes: Groups) -> DataFrame:
         grouped = group_median(rows, classes, ANNUAL_YIELD).groupBy(*classes.keys)

@@ -1,6 +1,6 @@
 """The warehouse's 69 checks: keys, units, ranges and links of every relation, and three business rules."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from milkshed.operators.checks import (
     quality_report,
 )
 from milkshed.operators.filters import filter_scope
-from milkshed.operators.joins import stack
 from milkshed.operators.reconcile import COVERAGE_BAND, coverage_ratio, in_coverage_band, sum_of_parts
 from milkshed.plans.relations import RELATIONS
 from milkshed.schemas import PERIOD
@@ -29,8 +28,6 @@ YIELD_BAND = (1200, 2600)
 MAX_HERD_SIZE = 5000
 PEER_COUNT_BAND = (20, 30)
 
-Suites = Mapping[str, Sequence[Check]]
-
 
 def check_yield_band(band: tuple[float, float] = YIELD_BAND) -> RowCheck:
     """Monthly yields that no cow gives, which point to a parsing or unit error."""
@@ -106,16 +103,7 @@ def checks_of(name: str, relations: Mapping[str, DataFrame]) -> list[Check]:
     raise KeyError(f"{name} is not a relation of the warehouse")
 
 
-def check_relations(
-    relations: Mapping[str, DataFrame], names: Iterable[str] = RELATIONS, extra: Suites | None = None
-) -> DataFrame:
-    """One verdict per check of the named relations. ``extra`` adds checks of your own, by relation."""
-    extra = extra or {}
-    if unknown := sorted(set(extra) - set(RELATIONS)):
-        raise KeyError(f"checks were given for unknown relations: {', '.join(unknown)}")
-
-    def verdicts(name: str) -> DataFrame:
-        report = quality_report(relations[name], [*checks_of(name, relations), *extra.get(name, ())])
-        return report.selectExpr(f"'{RELATIONS[name].layer}' AS layer", f"'{name}' AS relation", "*")
-
-    return stack(map(verdicts, names))
+def check_relation(name: str, relations: Mapping[str, DataFrame], extra: Sequence[Check] = ()) -> DataFrame:
+    """One verdict per check of the named relation, and per ``extra`` check of your own."""
+    report = quality_report(relations[name], [*checks_of(name, relations), *extra])
+    return report.selectExpr(f"'{RELATIONS[name].layer}' AS layer", f"'{name}' AS relation", "*")

@@ -22,7 +22,7 @@ from milkshed.plans.relations import Derived
 from milkshed.plans.staging import tag_series
 from milkshed.schemas import CELL, PERIOD, RAW_COLUMNS, STATE
 from milkshed.series import MONTHLY_SERIES, Series
-from milkshed.session import side_by_side
+from milkshed.session import JobPool
 from milkshed.sources.folders import materialize
 
 # A release covers one period of a series for all states. Tables of cells are bucketed by it.
@@ -86,12 +86,11 @@ def ranking_restatement(raw: Mapping[Series, DataFrame], revisions: DataFrame) -
 
 def _peers_before_and_after(raw: Mapping[Series, DataFrame], revisions: DataFrame) -> DataFrame:
     """The ``old`` and ``new`` edition of the peers. Only revised state years are rolled up a second time."""
-    touched = panel_scope(revisions, "state_alpha", "year")
-    old, redone = side_by_side(
-        revisions.sparkSession,
-        lambda: yield_peers(Derived(raw.get)["annual_panel"]),
-        lambda: yield_peers(revised_relations(raw, revisions, touched)["annual_panel"]),
-    )
+    with JobPool(revisions.sparkSession) as pool:
+        unrevised = pool.submit(lambda: yield_peers(Derived(raw.get)["annual_panel"]))
+        touched = panel_scope(revisions, "state_alpha", "year")
+        redone = yield_peers(revised_relations(raw, revisions, touched)["annual_panel"])
+    old = unrevised.result()
     return stack(
         rows.selectExpr(f"'{edition}' AS edition", *STATE, "year", f"{ANNUAL_YIELD} AS yield_lb")
         for edition, rows in {"old": old, "new": overlay(old, touched, redone)}.items()

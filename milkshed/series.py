@@ -50,6 +50,7 @@ class Series:
         return f"stage_{self.name}"
 
 
+# Units and descriptors are in the source's own wording.
 PRODUCTION = Series(
     name="production",
     measure="milk_production_lb",

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,16 +34,23 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit the Spark jobs of several items at once, so that a small one does not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [future.result() for future in futures]
+class JobPool(ThreadPoolExecutor):
+    """Threads that submit Spark jobs under the caller's job group, so a small job does not idle the cluster."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark = spark
 
+    def submit(self, work: Callable[..., Result], *arguments: object) -> Future[Result]:
+        # Spark keeps query ids among these properties, so each piece of work needs a copy of its own.
+        return super().submit(inheritable_thread_target(self._spark)(work), *arguments)
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """``concurrently`` for steps of different kinds."""
-    return concurrently(spark, lambda step: step(), steps)
+
+def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``work`` for all items at once. If one fails, the others still finish before the error is raised."""
+    with JobPool(spark) as pool:
+        futures = [pool.submit(work, item) for item in items]
+    return [future.result() for future in futures]
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

@@ -43,7 +43,9 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """An input table as a stream of the files that arrive in it, oldest first."""
     if not SharedPath(spark, input_path(data_dir, name)).exists():
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    # By default Spark would skip a late file whose timestamp is a week behind the newest.
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A plain path would have to be a folder; a glob also matches a single file.
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
 

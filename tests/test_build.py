@@ -126,7 +126,8 @@ def test_changed_input_is_rebuilt_with_all_that_reads_it(spark, tmp_path):
 
     def run():
         source = build.RawSource.parquet_tables(str(tmp_path / "in"))
-        return build.WarehouseBuild(Warehouse(spark, str(tmp_path / "warehouse")), source).run(reuse=True)
+        outcomes = build.WarehouseBuild(Warehouse(spark, str(tmp_path / "warehouse")), source).run_checked(reuse=True)
+        return {outcome.relation.name: outcome.action for outcome in outcomes}
 
     assert set(run().values()) == {"built"}
     write_input(tmp_path / "in", "raw_herds", [raw_row("S00", 2021, "YEAR", 4)], "next-year")

@@ -6,7 +6,7 @@ import pytest
 
 from milkshed.cli import JOBS
 from milkshed.jobs.tables import derive
-from milkshed.plans.quality import check_relations
+from milkshed.plans.quality import check_relation
 from tests.support import plan_of, settings
 
 
@@ -22,7 +22,7 @@ def test_the_trends_mart_takes_one_shuffle_and_no_join(spark, small_dir):
 
 
 def test_row_and_key_checks_of_a_table_share_one_scan(spark, small_dir):
-    assert plan_of(check_relations(derive(spark, small_dir), ["raw_yield"])).count("FileScan") == 1
+    assert plan_of(check_relation("raw_yield", derive(spark, small_dir))).count("FileScan") == 1
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
