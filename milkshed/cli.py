@@ -42,6 +42,7 @@ STEPS: dict[str, Job] = {
     "load_snapshots": ingest.load_snapshots,
     "build_from_snapshots": ingest.build_from_snapshots,
     "check_warehouse": build.check_warehouse,
+    "query_warehouse": build.query_warehouse,
     "export_marts": export.export_marts,
     "write_dashboard_views": export.write_dashboard_views,
 }

@@ -150,8 +150,9 @@ def publish_relation(
     warehouse: Warehouse, relation: Relation, rows: DataFrame, built_from: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Publish rows in the relation's layer, as a view or a table, and return them as published."""
-    publish = warehouse.publish_view if relation.stored_as == "view" else warehouse.publish_table
-    return publish(rows, relation.layer, relation.name, built_from)
+    if relation.stored_as == "view":
+        return warehouse.publish_view(rows, relation.layer, relation.name, built_from)
+    return warehouse.publish_table(rows, relation.layer, relation.name, built_from, relation.bucket_by)
 
 
 def build_and_check(warehouse: Warehouse, source: RawSource) -> DataFrame:
@@ -232,6 +233,12 @@ def quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return check_warehouse(spark, warehouse.root)
 
 
+def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
+    """Run Spark SQL over a published warehouse, in which every relation goes by its name."""
+    Published(Warehouse(spark, warehouse_dir)).register_views()
+    return spark.sql(sql)
+
+
 def _run_checks(name: str, published: Published, extra: Sequence[Check] = ()) -> list[Verdict]:
     """Offending rows are counted on the cluster; one row per check comes back."""
     verdicts = [Verdict(*row) for row in check_relation(name, published, extra).collect()]

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from milkshed.jobs.ingest import download_records
 from milkshed.jobs.tables import derive
 from milkshed.operators import checks
-from milkshed.operators.joins import stack
+from milkshed.operators.joins import as_lookup, stack
 from milkshed.plans import audits, profiling, quality, requests
 from milkshed.plans.relations import INTERMEDIATE, MARTS, RAW, STAGING, layer_names
 from milkshed.schemas import CELL
 from milkshed.series import MONTHLY_SERIES
 from milkshed.session import concurrently
-from milkshed.sources.folders import materialize
 from milkshed.sources.inputs import read_input, read_raw
 from milkshed.sources.warehouse import Warehouse
 
@@ -27,7 +26,7 @@ def _check_layer(spark: SparkSession, data_dir: str, layer: str, shared: Collect
 
 def _panel_of(spark: SparkSession, data_dir: str, suspects: DataFrame) -> DataFrame:
     """The monthly panel of just the states or state years in which staging already shows an offence."""
-    keys = materialize(suspects.distinct())
+    keys = as_lookup(suspects.distinct())
     return derive(spark, data_dir, narrow=lambda rows: rows.join(keys, keys.columns, "left_semi"))["monthly_panel"]
 
 

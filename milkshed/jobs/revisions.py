@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milkshed.jobs.build import RawSource, WarehouseBuild
+from milkshed.jobs.build import RawSource, WarehouseBuild, publish_relation
+from milkshed.operators.joins import broadcast_if_small
 from milkshed.operators.upserts import overlay, replace_keys
 from milkshed.plans import revisions as plans
-from milkshed.plans.relations import MARTS, RAW, RAW_SERIES, Derived
+from milkshed.plans.relations import RAW, RAW_SERIES, RELATIONS, Derived
 from milkshed.plans.staging import tag_series
 from milkshed.schemas import CELL, RAW_COLUMNS
 from milkshed.series import ALL_SERIES, MONTHLY_SERIES, Series
@@ -59,7 +60,7 @@ class RevisedRawLayer:
         stored = plans.without_revision(tag_series({series: table.read() for series, table in self.tables.items()}))
         if self.winners.exists():
             won = self.winners.read()
-            stored = overlay(stored, won.select(*CELL), won)
+            stored = overlay(stored, broadcast_if_small(won.select(*CELL)), won)
         return stored.selectExpr("series", *RAW_COLUMNS, "revision_id")
 
 
@@ -106,10 +107,10 @@ def incremental_trends_refresh(
     The mart is first stored from the raw tables if there is none. ``since`` may give the arrival time
     up to which revisions are already in it.
     """
-    raw = read_raw(spark, data_dir, MONTHLY_SERIES)
-    mart = Warehouse(spark, warehouse_dir).table(MARTS, "production_trends")
+    warehouse, trends = Warehouse(spark, warehouse_dir), RELATIONS["production_trends"]
+    raw, mart = read_raw(spark, data_dir, MONTHLY_SERIES), warehouse.table(trends.layer, trends.name)
     if not mart.exists():
-        mart.replace(Derived(raw.get)["production_trends"], bucket_by=["state_alpha"])
+        publish_relation(warehouse, trends, Derived(raw.get)[trends.name])
 
     revisions = read_input(spark, data_dir, "revisions")
     arrived = revisions.where(F.col("received_at") > F.lit(since).cast("timestamp_ntz")) if since else revisions

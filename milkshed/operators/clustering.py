@@ -64,7 +64,7 @@ def _equal_bands(points: DataFrame, vector: str, k: int) -> DataFrame:
     order = [F.expr(f"aggregate(`{vector}`, 0D, (total, entry) -> total + entry)"), vector]
 
     def cut(rows: DataFrame, everything: Groups) -> DataFrame:
-        rows = everything.with_total_before(rows, "_lower", F.lit(1), order)
+        rows = everything.with_totals_before(rows, {"_lower": F.lit(1)}, order)
         rows = everything.with_aggregates(rows, {"_points": F.count("*")})
         return rows.withColumn("cluster", F.expr(f"_lower * {k} div _points"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milkshed.functions import ColumnOrName, as_column
-from milkshed.operators.joins import join_null_safe
+from milkshed.operators.joins import as_lookup, join_null_safe, with_serial
 from milkshed.session import shuffle_width
 from milkshed.sources.folders import materialize
 
@@ -24,6 +24,7 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 # Pieces of a large group reach tasks by hashing, which is only even if each task gets several.
 PIECES_PER_TASK = 8
 
+Amounts = Mapping[str, ColumnOrName]
 Order = Sequence[ColumnOrName]
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -57,8 +58,8 @@ class Groups(ABC):
         """Add how many of the group's rows have a smaller and a greater value (never null), and its size."""
 
     @abstractmethod
-    def with_total_before(self, rows: DataFrame, name: str, amount: ColumnOrName, order: Order) -> DataFrame:
-        """Add the sum of ``amount`` over the group's earlier rows; 0 for its first row."""
+    def with_totals_before(self, rows: DataFrame, amounts: Amounts, order: Order) -> DataFrame:
+        """Add the sum of each amount over the group's earlier rows; 0 for its first row."""
 
     @abstractmethod
     def with_history(self, rows: DataFrame, order: Order, lookback: int, columns: WindowColumns) -> DataFrame:
@@ -84,66 +85,57 @@ class WholeGroups(Groups):
         placed = rows.withColumns({name: (rank - 1).cast("bigint") for name, rank in ranks.items()})
         return self.with_aggregates(placed, {size: F.count("*")})
 
-    def with_total_before(self, rows, name, amount, order):
-        return rows.withColumn(name, _sum_before(amount, self._window().orderBy(*order)))
+    def with_totals_before(self, rows, amounts, order):
+        return rows.withColumns(_sums_before(amounts, self._window().orderBy(*order)))
 
     def with_history(self, rows, order, lookback, columns):
         return rows.withColumns(columns(self._window().orderBy(*order)))
 
 
 class SlicedGroups(Groups):
-    """For groups of any size. No task sees more than a slice of a group, even if all its rows are equal.
-
-    Per-group results are materialized before they are joined back to the rows. Spark then knows their
-    size and broadcasts them if it is small, and otherwise splits the join's skewed partitions.
-    """
+    """For groups of any size. No task sees more than a slice of a group, even if all its rows are equal."""
 
     def with_aggregates(self, rows, aggregates):
         totals = rows.groupBy(*self.keys).agg(*[column.alias(name) for name, column in aggregates.items()])
-        return join_null_safe(rows, materialize(totals), self.keys)
+        return join_null_safe(rows, as_lookup(totals), self.keys)
 
     def with_median(self, rows, name, value):
-        middle = self._distribution(rows, value).where("_total BETWEEN 2 * _before AND 2 * (_before + _count)")
+        middle = self._distribution(rows, value).where("_size BETWEEN 2 * _smaller AND 2 * (_smaller + _equal)")
         medians = middle.groupBy(*self.keys).agg((F.min("_value") / 2 + F.max("_value") / 2).alias(name))
-        return join_null_safe(rows, materialize(medians), self.keys, "left")
+        return join_null_safe(rows, as_lookup(medians), self.keys, "left")
 
     def with_standing(self, rows, value, smaller, greater, size):
-        standing = self._distribution(rows, value).select(
-            *self.keys,
-            F.col("_value").alias(value),
-            F.col("_before").alias(smaller),
-            F.expr("_total - _before - _count").alias(greater),
-            F.col("_total").alias(size),
-        )
-        return join_null_safe(rows, materialize(standing), [*self.keys, value])
-
-    def with_total_before(self, rows, name, amount, order):
-        return self._accumulate_rows(rows, amount, order).withColumnRenamed("_before", name).drop("_total")
+        standing = self._distribution(rows, value).withColumn(greater, F.expr("_size - _smaller - _equal"))
+        standing = standing.drop("_equal").withColumnsRenamed({"_value": value, "_smaller": smaller, "_size": size})
+        placed = join_null_safe(rows, as_lookup(standing), [*self.keys, value])
+        return placed.select(*rows.columns, smaller, greater, size)
+
+    def with_totals_before(self, rows, amounts, order):
+        return self._accumulate(with_serial(rows), amounts, [*order, "_serial"]).select(*rows.columns, *amounts)
 
     def with_history(self, rows, order, lookback, columns):
-        # The history is cut into chunks. Each also borrows the end of the chunk before it and the first row.
+        placed = self._accumulate(with_serial(rows), {"_place": F.lit(1)}, [*order, "_serial"])
+        # The history is cut into pieces. Each also borrows the end of the piece before it, and the first row.
         size = max(piece_rows(rows.sparkSession), lookback + 1)
-        chunks = f"""CASE
-            WHEN _before = 0 THEN sequence(0L, (_total - 1) div {size})
-            WHEN _before % {size} >= {size - lookback} THEN array(_before div {size}, _before div {size} + 1)
-            ELSE array(_before div {size}) END"""
-        chunked = self._accumulate_rows(rows, F.lit(1), order).withColumn("_chunk", F.explode(F.expr(chunks)))
-        extended = chunked.withColumns(columns(Window.partitionBy(*self.keys, "_chunk").orderBy("_before")))
-        return extended.where(f"_chunk = _before div {size}").drop("_before", "_total", "_chunk")
+        pieces = f"""CASE
+            WHEN _place = 0 THEN sequence(0L, (_place_total - 1) div {size})
+            WHEN _place % {size} >= {size - lookback} THEN array(_place div {size}, _place div {size} + 1)
+            ELSE array(_place div {size}) END"""
+        added = columns(Window.partitionBy(*self.keys, "_piece").orderBy("_place"))
+        extended = placed.withColumn("_piece", F.explode(F.expr(pieces))).withColumns(added)
+        return extended.where(f"_piece = _place div {size}").select(*rows.columns, *added)
 
     def _distribution(self, rows: DataFrame, value: ColumnOrName) -> DataFrame:
-        """Each group's distinct values, with their counts and running counts."""
+        """Each group's distinct ``_value``s, with the ``_equal`` and ``_smaller`` rows and the group's ``_size``."""
         values = rows.select(*self.keys, as_column(value).alias("_value")).where("_value IS NOT NULL")
-        counts = values.groupBy(*self.keys, "_value").agg(F.count("*").alias("_count"))
-        return self._accumulate(counts, "_count", ["_value"])
+        counts = values.groupBy(*self.keys, "_value").agg(F.count("*").alias("_equal"))
+        return self._accumulate(counts, {"_smaller": "_equal"}, ["_value"]).withColumnRenamed("_smaller_total", "_size")
 
-    def _accumulate_rows(self, rows: DataFrame, amount: ColumnOrName, order: Order) -> DataFrame:
-        """``_accumulate`` for rows that may tie. A stored serial number lets a run of ties span slices."""
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        return self._accumulate(numbered, amount, [*order, "_row"]).drop("_row")
+    def _accumulate(self, rows: DataFrame, amounts: Amounts, order: Order) -> DataFrame:
+        """Add each amount's sum over the group's earlier rows, and as ``<name>_total`` over all its rows.
 
-    def _accumulate(self, rows: DataFrame, amount: ColumnOrName, order: Order) -> DataFrame:
-        """Add the sum of ``amount`` over the group's earlier rows (``_before``) and all rows (``_total``)."""
+        Rows are sorted into slices. A row's sum is that within its slice plus that of the slices before.
+        """
         slices = shuffle_width(rows.sparkSession)
         # Range bounds come from a sample, so the slices are stored before anything relies on them.
         ranged = rows.repartitionByRange(slices, *self.keys, *order)
@@ -151,21 +143,21 @@ class SlicedGroups(Groups):
         slice_keys = [*self.keys, "_slice"]
 
         group = Window.partitionBy(*self.keys)
-        subtotals = sliced.groupBy(*slice_keys).agg(F.sum(amount).alias("_subtotal"))
-        offsets = subtotals.select(
-            *slice_keys,
-            _sum_before("_subtotal", group.orderBy("_slice")).alias("_offset"),
-            F.sum("_subtotal").over(group).alias("_total"),
-        )
+        subtotals = sliced.groupBy(*slice_keys).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        offsets = _sums_before({f"{name}_offset": name for name in amounts}, group.orderBy("_slice"))
+        totals = {f"{name}_total": F.sum(name).over(group) for name in amounts}
+        across = as_lookup(subtotals.withColumns(offsets | totals).drop(*amounts))
+
         # Each slice goes back to a task of its own, where hashing would put several into one.
         own_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-        within = sliced.repartitionById(slices, "_slice").withColumn("_before", _sum_before(amount, own_slice))
-        placed = join_null_safe(within, materialize(offsets), slice_keys)
-        return placed.withColumn("_before", F.expr("_offset + _before")).drop("_offset", "_slice")
+        within = sliced.repartitionById(slices, "_slice").withColumns(_sums_before(amounts, own_slice))
+        sums = {name: F.col(f"{name}_offset") + F.col(name) for name in amounts}
+        return join_null_safe(within, across, slice_keys).withColumns(sums).drop("_slice", *offsets)
 
 
-def _sum_before(amount: ColumnOrName, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def _sums_before(amounts: Amounts, window: WindowSpec) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: F.coalesce(F.sum(amount).over(earlier), F.lit(0)) for name, amount in amounts.items()}
 
 
 @dataclass(frozen=True)
@@ -192,7 +184,7 @@ class Grouping:
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], limit: int | None = None) -> "Grouping":
         """The same from each group's ``row_count``, where that is known already."""
         oversized = counts.where(f"row_count > {limit or max_group_rows(counts.sparkSession)}").select(*keys)
-        return cls(keys, materialize(oversized) if oversized.count() else None)
+        return cls(keys, as_lookup(oversized) if oversized.count() else None)
 
     def coarsened(self, *keys: str) -> "Grouping":
         """A grouping by some of the keys, whose groups are oversized if any group within them is."""
@@ -209,4 +201,5 @@ class Grouping:
         result = compute(self.ordinary_rows(rows), WholeGroups(self.keys))
         if not self.oversized:
             return result
-        return result.unionByName(compute(materialize(self.oversized_rows(rows)), SlicedGroups(self.keys)))
+        large = compute(with_serial(self.oversized_rows(rows)), SlicedGroups(self.keys))
+        return result.unionByName(large.drop("_serial"))

@@ -1,4 +1,4 @@
-"""Joins on keys that may be null, and joins whose keys repeat on several sides."""
+"""Joins on keys that may be null or very frequent."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from milkshed.session import concurrently, shuffle_width
 from milkshed.sources.folders import materialize
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
@@ -22,6 +24,27 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count the smaller side of a join, and mark it for broadcast if it really is small.
+
+    The other side then stays where it is, however skewed. Beyond the limit both sides are shuffled, and
+    adaptive execution splits the partitions of the other side's hot keys.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for rows that should be computed only once."""
+    return broadcast_if_small(materialize(rows))
+
+
+def with_serial(rows: DataFrame) -> DataFrame:
+    """Add ``_serial``, which tells even exact copies apart. It is materialized so that retries agree on it."""
+    if "_serial" in rows.columns:
+        return rows
+    return materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+
+
 def tiled_left_join(
     base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], tile_rows: int
 ) -> DataFrame:
@@ -32,21 +55,19 @@ def tiled_left_join(
     into a tile of about ``tile_rows`` rows (Afrati and Ullman, 2010). A null key matches nothing.
     """
     spark = base.sparkSession
-    # Copies of a row can only be told apart by a serial number, which is stored so that retries agree.
-    numbered = [frame.withColumn("_row", F.monotonically_increasing_id()) for frame in (base, *others)]
-    frames = concurrently(spark, materialize, numbered)
+    frames = concurrently(spark, with_serial, [base, *others])
     axes = range(len(frames))
-    grid = materialize(_strips_per_key(frames, keys, tile_rows))
+    grid = as_lookup(_strips_per_key(frames, keys, tile_rows))
     tile = [*keys, *[f"_strip{axis}" for axis in axes]]
 
     def dealt(own: int) -> DataFrame:
         present = F.col(f"_rows{own}") > 0
         rows = stack([join_null_safe(frames[own], grid.where(present), keys), grid.where(~present)])
         for axis in axes:
-            one_strip = f"pmod(xxhash64(_row), _strips{axis})"
+            one_strip = f"pmod(xxhash64(_serial), _strips{axis})"
             every_strip = f"explode(sequence(0L, _strips{axis} - 1))"
             rows = rows.withColumn(f"_strip{axis}", F.expr(one_strip if axis == own else every_strip))
-        payload = [name for name in frames[own].columns if name not in (*keys, "_row")]
+        payload = [name for name in frames[own].columns if name not in (*keys, "_serial")]
         return rows.select(*tile, *payload).repartition(shuffle_width(spark), *tile)
 
     joined = reduce(lambda left, right: join_null_safe(left, right, tile), map(dealt, axes))

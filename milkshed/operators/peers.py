@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from milkshed.functions.measures import modified_zscore, safe_ratio, zscore
 from milkshed.operators.groups import Grouping, Groups
-from milkshed.operators.joins import join_null_safe
+from milkshed.operators.joins import as_lookup, join_null_safe
 from milkshed.sources.folders import materialize
 
 # A quantile sketch of this accuracy is off by at most a thousandth of its group in rank.
@@ -87,7 +87,7 @@ def approx_peer_statistics(rows: DataFrame, keys: Sequence[str], value: str) ->
     """One row per group: exact ``n_peers`` and ``mean``, with ``median`` and ``mad`` from mergeable sketches."""
     rows = materialize(rows.select(*keys, value))
     # A sketch depends on the order in which its parts merge, so deviations are taken from a stored median.
-    medians = materialize(rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, SKETCH_ACCURACY).alias("median")))
+    medians = as_lookup(rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, SKETCH_ACCURACY).alias("median")))
     deviation = F.abs(F.col(value) - F.col("median"))
     return (
         attach_benchmark(rows, medians, keys)
@@ -107,7 +107,7 @@ def approx_peer_percentile(rows: DataFrame, keys: Sequence[str], value: str, nam
     steps = ", ".join(f"{(step + 0.5) / PERCENTILE_STEPS}D" for step in range(PERCENTILE_STEPS))
     quantiles = F.expr(f"percentile_approx(`{value}`, array({steps}), {SKETCH_ACCURACY}) AS _quantiles")
     # Stored, so that every task places equal values on the very same scale.
-    scales = materialize(rows.groupBy(*keys).agg(quantiles))
+    scales = as_lookup(rows.groupBy(*keys).agg(quantiles))
 
     # A binary search counts the quantiles that the value reaches.
     placed = attach_benchmark(rows, scales, keys).withColumn("_reached", F.lit(0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milkshed.functions.parsing import is_year_text, month_serial, parse_number, trim_ascii
 from milkshed.operators.checks import check_accepted_values, check_unique_key
 from milkshed.operators.groups import Grouping, Groups
-from milkshed.operators.joins import join_null_safe, stack
+from milkshed.operators.joins import as_lookup, join_null_safe, stack
 from milkshed.plans.staging import monthly_figures, stage, tag_series
 from milkshed.schemas import CELL, PERIOD, RAW_COLUMNS, STATE
 from milkshed.series import MONTHS, QUARTERS, SUPPRESSION_CODES, WHOLE_YEAR, Series
@@ -25,7 +25,7 @@ def validate_rows(raw: RawTables) -> DataFrame:
     """
     rows = tag_series({series: _with_fault(table, series) for series, table in raw.items()})
     # Nearly every cell has one row, which needs no comparing and stays where it was read.
-    repeated = materialize(check_unique_key(*CELL).offenders(rows))
+    repeated = as_lookup(check_unique_key(*CELL).offenders(rows))
     alone, rivals = (join_null_safe(rows, repeated, CELL, how) for how in ("left_anti", "left_semi"))
     judged = materialize(Grouping.from_counts(repeated, CELL).apply(rivals, _compare_rivals))
     return alone.unionByName(judged).selectExpr("series", *RAW_COLUMNS, "fault AS reason")
@@ -34,7 +34,7 @@ def validate_rows(raw: RawTables) -> DataFrame:
 def _compare_rivals(rows: DataFrame, cells: Groups) -> DataFrame:
     # The least value text is kept; the other columns only make the choice repeatable.
     preference = ["value", *[name for name in RAW_COLUMNS if name not in (*CELL, "value")]]
-    ordered = cells.with_total_before(rows, "sound_before", F.isnull("fault").cast("int"), preference)
+    ordered = cells.with_totals_before(rows, {"sound_before": F.isnull("fault").cast("int")}, preference)
     # No parsed number is infinite, so infinity can stand for a suppressed one.
     stated = F.expr("IF(fault IS NULL, coalesce(number, double('inf')), NULL)")
     compared = cells.with_aggregates(ordered, {"lowest": F.min(stated), "highest": F.max(stated)})
@@ -80,11 +80,8 @@ def series_gaps(raw: RawTables) -> DataFrame:
 
 def state_variants(raw: RawTables) -> DataFrame:
     """The names and FIPS codes of each state that has several; the one with most rows is marked as usual."""
-    variants = (
-        stack(raw.values())
-        .groupBy(*STATE)
-        .agg(F.count("*").alias("row_count"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-    )
+    spans = [F.count("*").alias("row_count"), F.min("year").alias("first_year"), F.max("year").alias("last_year")]
+    variants = stack(raw.values()).groupBy(*STATE).agg(*spans)
     preference = F.expr("struct(-row_count, isnull(state_name), state_name, isnull(state_fips), state_fips)")
     states = variants.groupBy("state_alpha").agg(F.count("*").alias("variants"), F.min(preference).alias("usual"))
     ambiguous = join_null_safe(variants, states.where("variants > 1"), ["state_alpha"])

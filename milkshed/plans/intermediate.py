@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from milkshed.operators.filters import filter_eligible_peers
+from milkshed.operators.filters import filter_eligible_peers, flag_rollup_rows
 from milkshed.operators.groups import Grouping
 from milkshed.operators.panel import align_series, crowded_keys, enrich_ratio, period_completeness, rollup_period
 from milkshed.operators.peers import peer_statistics
@@ -30,14 +30,15 @@ def monthly_panel(
     names multiply rows instead of being hidden, so that the key checks report them. ``states`` may hand
     in ``crowded_states`` if they are already known.
     """
-    staged = [rows.drop("is_other_states", "short_desc", "unit_desc") for rows in (production, per_cow, inventory)]
+    staged = (production, per_cow, inventory)
     panel = align_series(
-        staged,
+        [rows.selectExpr(*STATE, "month_date", measure) for rows, measure in zip(staged, MONTHLY_MEASURES)],
         keys=["state_alpha", "month_date"],
-        attributes=["state_name", "state_fips", "month_num", "year", "is_us_total"],
+        attributes=["state_name", "state_fips"],
         crowded=states or crowded_states(*staged),
     )
-    return panel.selectExpr(*STATE, "month_date", "month_num", "year", "is_us_total", *MONTHLY_MEASURES)
+    calendar = ("month_date", "month(month_date) AS month_num", "year(month_date) AS year")
+    return flag_rollup_rows(panel).selectExpr(*STATE, *calendar, "is_us_total", *MONTHLY_MEASURES)
 
 
 def annual_panel(panel: DataFrame) -> DataFrame:

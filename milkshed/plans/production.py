@@ -104,8 +104,7 @@ def major_producers(production: DataFrame, major_share: float = MAJOR_SHARE) ->
     order = [F.desc("production_lb"), "state_alpha"]
 
     def accumulate(rows: DataFrame, years: Groups) -> DataFrame:
-        rows = years.with_total_before(rows, "states_before", F.lit(1), order)
-        rows = years.with_total_before(rows, "milk_before", "production_lb", order)
+        rows = years.with_totals_before(rows, {"states_before": F.lit(1), "milk_before": "production_lb"}, order)
         # Taking the total from the running sum makes the last cumulative share exactly 1.
         return years.with_aggregates(rows, {"milk": F.expr("max(milk_before + production_lb)")})
 

@@ -21,7 +21,7 @@ from milkshed.operators.filters import filter_scope
 from milkshed.operators.reconcile import COVERAGE_BAND, coverage_ratio, in_coverage_band, sum_of_parts
 from milkshed.plans.relations import RELATIONS
 from milkshed.schemas import PERIOD
-from milkshed.series import ALL_SERIES
+from milkshed.series import ALL_SERIES, Series
 
 # Plausible pounds per cow in a month, cows per herd, and number of states that report monthly.
 YIELD_BAND = (1200, 2600)
@@ -60,50 +60,49 @@ def _grain(period: str, *also_filled: str) -> list[Check]:
     return [*map(check_not_null, ("state_alpha", period, *also_filled)), check_unique_key("state_alpha", period)]
 
 
-def checks_of(name: str, relations: Mapping[str, DataFrame]) -> list[Check]:
-    """The checks of one relation. Of ``relations``, only those that it is built from are looked up."""
-    for series in ALL_SERIES:
-        if name == series.raw_table:
-            return [*map(check_not_null, ("year", "state_alpha")), check_unique_key("state_alpha", "year", PERIOD)]
-        if name == series.staging_view:
-            period = "month_date" if series.is_monthly else "year"
-            return [*_grain(period, "is_us_total"), check_accepted_values("unit_desc", [series.unit])]
-
-    match name:
-        case "monthly_panel":
-            return [
-                *_grain("month_date", "is_us_total"),
-                check_relationship("state_alpha", relations["stage_production"]),
-                check_reconciliation(),
-            ]
-        case "annual_panel":
-            return [*_grain("year", "is_complete_year"), check_range("months_reported", 1, 12)]
-        case "peer_benchmark":
-            return [
-                *map(check_not_null, ("year", "mean_milk_per_cow_lb")),
-                check_unique("year"),
-                check_range("n_states", *PEER_COUNT_BAND),
-            ]
-        case "herd_counts":
-            return [*_grain("year"), check_relationship("state_alpha", relations["stage_herds"])]
-        case "production_trends":
-            return [
-                *_grain("month_date", "is_us_total"),
-                check_relationship("state_alpha", relations["monthly_panel"]),
-                check_yield_band(),
-            ]
-        case "productivity_ranking":
-            return [
-                *_grain("year", "annual_milk_per_cow_lb", "per_cow_zscore"),
-                check_relationship("year", relations["peer_benchmark"]),
-                check_range("per_cow_percentile", 0, 1),
-            ]
-        case "herd_consolidation":
-            return [*_grain("year"), check_range("cows_per_herd", 0, MAX_HERD_SIZE), check_herd_size()]
-    raise KeyError(f"{name} is not a relation of the warehouse")
+def _raw_checks() -> list[Check]:
+    return [*map(check_not_null, ("year", "state_alpha")), check_unique_key("state_alpha", "year", PERIOD)]
+
+
+def _staging_checks(series: Series) -> list[Check]:
+    period = "month_date" if series.is_monthly else "year"
+    return [*_grain(period, "is_us_total"), check_accepted_values("unit_desc", [series.unit])]
+
+
+# The checks that look at one relation by itself.
+CHECKS: dict[str, list[Check]] = {
+    **{series.raw_table: _raw_checks() for series in ALL_SERIES},
+    **{series.staging_view: _staging_checks(series) for series in ALL_SERIES},
+    "monthly_panel": [*_grain("month_date", "is_us_total"), check_reconciliation()],
+    "annual_panel": [*_grain("year", "is_complete_year"), check_range("months_reported", 1, 12)],
+    "peer_benchmark": [
+        *map(check_not_null, ("year", "mean_milk_per_cow_lb")),
+        check_unique("year"),
+        check_range("n_states", *PEER_COUNT_BAND),
+    ],
+    "herd_counts": _grain("year"),
+    "production_trends": [*_grain("month_date", "is_us_total"), check_yield_band()],
+    "productivity_ranking": [
+        *_grain("year", "annual_milk_per_cow_lb", "per_cow_zscore"),
+        check_range("per_cow_percentile", 0, 1),
+    ],
+    "herd_consolidation": [*_grain("year"), check_range("cows_per_herd", 0, MAX_HERD_SIZE), check_herd_size()],
+}
+
+# A relation's column, and the input in which each of its values must occur too.
+LINKS = {
+    "monthly_panel": ("state_alpha", "stage_production"),
+    "herd_counts": ("state_alpha", "stage_herds"),
+    "production_trends": ("state_alpha", "monthly_panel"),
+    "productivity_ranking": ("year", "peer_benchmark"),
+}
 
 
 def check_relation(name: str, relations: Mapping[str, DataFrame], extra: Sequence[Check] = ()) -> DataFrame:
     """One verdict per check of the named relation, and per ``extra`` check of your own."""
-    report = quality_report(relations[name], [*checks_of(name, relations), *extra])
+    checks = [*CHECKS[name], *extra]
+    if name in LINKS:
+        column, parent = LINKS[name]
+        checks.append(check_relationship(column, relations[parent]))
+    report = quality_report(relations[name], checks)
     return report.selectExpr(f"'{RELATIONS[name].layer}' AS layer", f"'{name}' AS relation", "*")

@@ -16,12 +16,16 @@ RAW, STAGING, INTERMEDIATE, MARTS = "raw", "staging", "intermediate", "marts"
 
 @dataclass(frozen=True)
 class Relation:
-    """``build`` takes the relations named in ``inputs``. A raw table has neither."""
+    """``build`` takes the relations named in ``inputs``. A raw table has neither.
+
+    A table that is later updated in part is stored in buckets by ``bucket_by``.
+    """
 
     name: str
     layer: str
     inputs: tuple[str, ...] = ()
     build: Callable[..., DataFrame] | None = None
+    bucket_by: tuple[str, ...] = ()
 
     @property
     def stored_as(self) -> str:
@@ -40,7 +44,7 @@ BUILD_STEPS = (
     [Relation("monthly_panel", INTERMEDIATE, _MONTHLY_VIEWS, intermediate.monthly_panel)],
     [
         Relation("annual_panel", INTERMEDIATE, ("monthly_panel",), intermediate.annual_panel),
-        Relation("production_trends", MARTS, ("monthly_panel",), marts.production_trends),
+        Relation("production_trends", MARTS, ("monthly_panel",), marts.production_trends, bucket_by=("state_alpha",)),
     ],
     [
         Relation("peer_benchmark", INTERMEDIATE, ("annual_panel",), intermediate.peer_benchmark),
@@ -86,4 +90,6 @@ class Derived(dict[str, DataFrame]):
         """The panel comes out arranged by state, so the trends follow on without measuring or moving it."""
         staged = [self[view] for view in _MONTHLY_VIEWS]
         states = intermediate.crowded_states(*staged)
-        return marts.production_trends(intermediate.monthly_panel(*staged, states), states)
+        panel = intermediate.monthly_panel(*staged, states)
+        # Ordinary and oversized states each read the panel.
+        return marts.production_trends(materialize(panel) if states.oversized else panel, states)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milkshed.operators.checks import check_volume
 from milkshed.operators.extracts import normalize_columns, select_series
+from milkshed.operators.joins import broadcast_if_small
 from milkshed.operators.matching import resolve_labels
 from milkshed.schemas import RAW_ALIASES, RAW_COLUMNS
 from milkshed.series import REGULAR_PROGRAMME
@@ -34,13 +35,13 @@ def resolve_requests(requests: DataFrame, observations: DataFrame) -> DataFrame:
 def pull_requests(resolved: DataFrame, observations: DataFrame) -> DataFrame:
     """For each resolved request, all its observations in the nine raw columns.
 
-    A few series hold most rows. This is a plain inner join on purpose: Spark broadcasts the requests
-    while they are small, and beyond that splits the heavy series of either side over several tasks.
+    A few series hold most rows, so the requests go to the observations while they are few enough. Beyond
+    that, the join being an inner one lets Spark split the heavy series of either side over several tasks.
     """
     wanted = resolved.selectExpr(
         "request_id", *SUBJECT, "class_desc AS wanted_class", "freq_desc", "resolved_label AS short_desc"
     )
-    matches = pullable(observations).join(wanted, [*SUBJECT, "freq_desc", "short_desc"])
+    matches = pullable(observations).join(broadcast_if_small(wanted), [*SUBJECT, "freq_desc", "short_desc"])
     matches = matches.where("wanted_class IS NULL OR wanted_class = class_desc")
     return normalize_columns(matches, ["request_id", *RAW_COLUMNS], RAW_ALIASES)
 

@@ -13,7 +13,7 @@ from milkshed.functions.measures import is_outlier, relative_change, zscore
 from milkshed.functions.parsing import parse_number
 from milkshed.operators.filters import filter_monthly_grain
 from milkshed.operators.groups import Grouping, Groups
-from milkshed.operators.joins import join_null_safe, stack
+from milkshed.operators.joins import as_lookup, broadcast_if_small, join_null_safe, stack
 from milkshed.operators.latest import latest_observation
 from milkshed.operators.peers import peer_moments, peer_rank
 from milkshed.operators.upserts import overlay
@@ -44,7 +44,8 @@ def without_revision(rows: DataFrame) -> DataFrame:
 def revise(raw: DataFrame, series: Series, won: DataFrame) -> DataFrame:
     """A series' raw table, with the ``winners`` among ``won`` in place of all rows of their cells."""
     own = won.where(F.col("series") == series.name)
-    return overlay(raw, own.select("state_alpha", "year", PERIOD), own.selectExpr(*RAW_COLUMNS))
+    cells = broadcast_if_small(own.select("state_alpha", "year", PERIOD))
+    return overlay(raw, cells, own.selectExpr(*RAW_COLUMNS))
 
 
 def revised_relations(raw: Mapping[Series, DataFrame], revisions: DataFrame, scope: DataFrame) -> Derived:
@@ -56,7 +57,7 @@ def revised_relations(raw: Mapping[Series, DataFrame], revisions: DataFrame, sco
 def panel_scope(revisions: DataFrame, *keys: str) -> DataFrame:
     """The distinct ``keys`` of the revisions that reach the monthly panel."""
     monthly = revisions.where(F.col("series").isin(*[series.name for series in MONTHLY_SERIES]))
-    return materialize(filter_monthly_grain(monthly).select(*keys).distinct())
+    return as_lookup(filter_monthly_grain(monthly).select(*keys).distinct())
 
 
 def ranking_restatement(raw: Mapping[Series, DataFrame], revisions: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def value_history(revisions: DataFrame) -> DataFrame:
         rows = cells.with_history(
             rows, ["valid_from"], 1, lambda past: {"repeats": F.equal_null(value, F.lag(value).over(past))}
         )
-        starts = cells.with_total_before(rows.where("NOT repeats"), "earlier", F.lit(1), ["valid_from"])
+        starts = cells.with_totals_before(rows.where("NOT repeats"), {"earlier": F.lit(1)}, ["valid_from"])
         return cells.with_history(
             starts, [F.desc("valid_from")], 1, lambda future: {"valid_to": F.lag("valid_from").over(future)}
         )
@@ -128,7 +129,7 @@ def revision_bias(raw: Mapping[Series, DataFrame], revisions: DataFrame) -> Data
 
     Only cells that had a figure count. One is withdrawn if its winner has no number.
     """
-    won = materialize(winners(revisions).select(*CELL, parse_number("value").alias("new")))
+    won = as_lookup(winners(revisions).select(*CELL, parse_number("value").alias("new")))
     replaced = join_null_safe(tag_series(raw), won, CELL).groupBy(*CELL, "new")
     moves = replaced.agg(F.max(parse_number("value")).alias("old")).where("old IS NOT NULL")
     change = relative_change("new", "old")

@@ -1,6 +1,6 @@
 """A folder of tables and views, arranged as ``<root>/<layer>/<name>``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +25,15 @@ class Warehouse:
         return self.table(layer, name).read()
 
     def publish_table(
-        self, rows: DataFrame, layer: str | None, name: str, built_from: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        layer: str | None,
+        name: str,
+        built_from: Mapping[str, str] | None = None,
+        bucket_by: Sequence[str] = (),
     ) -> DataFrame:
         """Replace a table in full, and return its rows as stored."""
-        return self.table(layer, name).replace(rows, built_from=built_from)
+        return self.table(layer, name).replace(rows, bucket_by, built_from)
 
     def publish_view(
         self, rows: DataFrame, layer: str | None, name: str, built_from: Mapping[str, str] | None = None

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from milkshed.operators.joins import join_null_safe
+from milkshed.operators.joins import broadcast_if_small, join_null_safe
 from milkshed.operators.upserts import append_unseen, replace_keys
+from milkshed.session import literal_rows
 from milkshed.sources.inputs import stream_input
 from milkshed.sources.warehouse import Warehouse
 
@@ -71,7 +72,7 @@ class RunningSummary:
             append_unseen(log, facts.select("revision_id"), self._by_bucket(facts.distinct()), self.bucket_by)
             log.compact(MAX_LOG_FOLDERS)
             if summary.exists():
-                scope = facts.select(*self.keys).distinct()
+                scope = broadcast_if_small(facts.select(*self.keys).distinct())
                 touched = join_null_safe(log.read(near=facts), scope, self.keys, "left_semi")
                 replace_keys(summary, scope, self._by_bucket(self.summarise(touched)))
             else:

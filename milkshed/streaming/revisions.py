@@ -7,7 +7,7 @@ from milkshed.functions.measures import safe_ratio
 from milkshed.functions.parsing import month_start, parse_number, period_to_month
 from milkshed.operators.filters import filter_monthly_grain, flag_rollup_rows
 from milkshed.operators.groups import Grouping
-from milkshed.operators.joins import join_null_safe
+from milkshed.operators.joins import broadcast_if_small, join_null_safe
 from milkshed.operators.latest import latest_observation
 from milkshed.operators.reconcile import in_coverage_band
 from milkshed.operators.trends import rolling_sum, seasonal_change, with_trends
@@ -114,7 +114,7 @@ def stream_yield_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str |
     def raise_alerts(batch: DataFrame) -> None:
         suspects = check_yield_band().offenders(_month_facts(batch, YIELD)).distinct()
         # Alerts are few, so the snapshot is cut down to their states before it is aggregated.
-        states = suspects.select("state_alpha").distinct()
+        states = broadcast_if_small(suspects.select("state_alpha").distinct())
         stored = monthly_figures({YIELD: snapshot.join(states, "state_alpha", "left_semi")})
         stored = stored.withColumnRenamed(YIELD.measure, "stored_milk_per_cow_lb")
         append_unseen(alerts, suspects.select("revision_id"), join_null_safe(suspects, stored, _STATE_MONTH, "left"))

@@ -62,8 +62,8 @@ def test_clean_tables_pass_all_69_checks(first_build):
 
 
 def test_published_relations_answer_sql_under_their_pinned_schemas(spark, warehouse):
-    build.Published(warehouse).register_views()
-    assert rows_of(spark.sql("SELECT count(*) FROM stage_yield JOIN herd_counts USING (state_alpha)")) == [(300,)]
+    joined = "SELECT count(*) FROM stage_yield JOIN herd_counts USING (state_alpha)"
+    assert rows_of(build.query_warehouse(spark, warehouse.root, joined)) == [(300,)]
     for name, schema in MART_SCHEMAS.items():
         assert spark.table(name).schema == StructType.fromDDL(schema)
 

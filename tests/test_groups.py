@@ -62,7 +62,7 @@ def test_total_before_in_descending_order(rows, values, groups):
     expected = [
         (key, x, float(sum(group[index + 1 :]))) for key, group in values.items() for index, x in enumerate(group)
     ]
-    assert_same_rows(groups.with_total_before(rows, "before", "x", [F.desc("x")]), expected)
+    assert_same_rows(groups.with_totals_before(rows, {"before": "x"}, [F.desc("x")]), expected)
 
 
 def test_trends_carry_across_the_pieces_of_a_long_history(rows, values, tiny_tasks):
@@ -93,7 +93,7 @@ def largest_task_share(result):
 
 def test_a_group_of_identical_rows_is_spread_over_tasks(spark):
     copies = spark.range(8000).selectExpr("'hot' AS key", "1D AS x")
-    assert largest_task_share(SlicedGroups(["key"]).with_total_before(copies, "before", "x", ["x"])) < 0.25
+    assert largest_task_share(SlicedGroups(["key"]).with_totals_before(copies, {"before": "x"}, ["x"])) < 0.25
 
 
 def test_tiled_join_equals_plain_left_joins(spark):
