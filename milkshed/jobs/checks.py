@@ -5,8 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.jobs.ingest import download_records
-from milkshed.jobs.tables import derive
+from milkshed.jobs.tables import derive, derive_nation
 from milkshed.operators import checks
+from milkshed.operators.filters import filter_scope
 from milkshed.operators.joins import as_lookup, stack
 from milkshed.plans import audits, profiling, quality, requests
 from milkshed.plans.relations import INTERMEDIATE, MARTS, RAW, STAGING, layer_names
@@ -24,12 +25,6 @@ def _check_layer(spark: SparkSession, data_dir: str, layer: str, shared: Collect
     return stack(quality.check_relation(name, relations) for name in layer_names(layer)).drop("layer")
 
 
-def _panel_of(spark: SparkSession, data_dir: str, suspects: DataFrame) -> DataFrame:
-    """The monthly panel of just the states or state years in which staging already shows an offence."""
-    keys = as_lookup(suspects.distinct())
-    return derive(spark, data_dir, narrow=lambda rows: rows.join(keys, keys.columns, "left_semi"))["monthly_panel"]
-
-
 def check_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on the four raw tables: null keys and repeated cells."""
     return _check_layer(spark, data_dir, RAW)
@@ -53,8 +48,11 @@ def check_mart_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_yield_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly yields outside the physically plausible band."""
     check = quality.check_yield_band()
+    # The panel is built only for the state years in which staging already shows such a yield.
     suspects = check.offenders(derive(spark, data_dir)["stage_yield"]).select("state_alpha", "year")
-    return check.offenders(_panel_of(spark, data_dir, suspects)).select("state_alpha", "month_date", "milk_per_cow_lb")
+    years = as_lookup(suspects.distinct())
+    panel = derive(spark, data_dir, narrow=lambda rows: rows.join(years, years.columns, "left_semi"))["monthly_panel"]
+    return check.offenders(panel).select("state_alpha", "month_date", "milk_per_cow_lb")
 
 
 def check_herd_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +63,16 @@ def check_herd_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which the states' production is not 90 to 100 percent of the national total."""
-    return quality.check_reconciliation().offenders(derive(spark, data_dir, ["monthly_panel"])["monthly_panel"])
+    states = filter_scope(derive(spark, data_dir).condensed_panel(), "parts")
+    return quality.check_reconciliation().offenders(stack([states, derive_nation(spark, data_dir)["monthly_panel"]]))
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's states that have yield or inventory rows but never appear in staged production."""
     relations = derive(spark, data_dir)
-    months = ["min(month_date) AS first_month", "max(month_date) AS last_month"]
-    check = checks.check_relationship("state_alpha", relations["stage_production"], details=months)
-    suspects = check.offenders(stack([relations["stage_yield"], relations["stage_inventory"]]))
-    orphans = check.offenders(_panel_of(spark, data_dir, suspects.select("state_alpha")))
-    return orphans.withColumnRenamed("row_count", "orphan_rows")
+    details = ["sum(panel_rows) AS orphan_rows", "min(month_date) AS first_month", "max(month_date) AS last_month"]
+    check = checks.check_relationship("state_alpha", relations["stage_production"], details=details)
+    return check.offenders(relations.condensed_panel()).drop("row_count")
 
 
 def check_accepted_units(spark: SparkSession, data_dir: str) -> DataFrame:

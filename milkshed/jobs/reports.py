@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milkshed.jobs.tables import derive
+from milkshed.jobs.tables import derive, derive_nation
 from milkshed.operators.joins import stack
 from milkshed.plans import reports
-from milkshed.plans.relations import Derived
-from milkshed.series import MONTHLY_SERIES, NATIONAL_TOTAL
+from milkshed.series import MONTHLY_SERIES
 from milkshed.session import concurrently
 
 
@@ -25,14 +24,14 @@ def latest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of national headline figures: trailing production and yield, herds, and their changes."""
-    nation = _nation(spark, data_dir)
+    nation = derive_nation(spark, data_dir)
     marts = concurrently(spark, lambda name: nation[name], ["production_trends", "herd_consolidation"])
     return reports.kpi_snapshot(*marts)
 
 
 def national_herd_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nation's licensed herds against its cows per herd, year by year."""
-    return reports.national_herd_series(_nation(spark, data_dir)["herd_counts"])
+    return reports.national_herd_series(derive_nation(spark, data_dir)["herd_counts"])
 
 
 def production_pivot(spark: SparkSession, data_dir: str, states: Sequence[str] = reports.CHART_STATES) -> DataFrame:
@@ -51,10 +50,6 @@ def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.selectExpr("state_alpha", "month_date", *reports.TREND_LABELS)
 
 
-def _nation(spark: SparkSession, data_dir: str) -> Derived:
-    return derive(spark, data_dir, narrow=lambda rows: rows.where(rows.state_alpha == NATIONAL_TOTAL))
-
-
 def _month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged monthly rows. They hold the same states, months and figures as the trends mart, unjoined."""
     relations = derive(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.jobs.build import publish_relation
 from milkshed.plans.relations import RELATIONS, Derived
+from milkshed.series import NATIONAL_TOTAL
 from milkshed.sources.inputs import read_input
 from milkshed.sources.warehouse import Warehouse
 
@@ -24,6 +25,11 @@ def derive(
     return Derived(lambda series: narrow(read_input(spark, data_dir, series.raw_table)), shared)
 
 
+def derive_nation(spark: SparkSession, data_dir: str) -> Derived:
+    """The relations' rows for the published national total."""
+    return derive(spark, data_dir, narrow=lambda rows: rows.where(rows.state_alpha == NATIONAL_TOTAL))
+
+
 def _publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
     rows = derive(spark, data_dir, shared={"annual_panel"} - {name})[name]
     return publish_relation(Warehouse(spark, warehouse_dir), RELATIONS[name], rows)

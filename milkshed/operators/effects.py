@@ -36,7 +36,7 @@ def entity_levels(
     calendar, deviations, sizes = np.array(sorted(totals), dtype=float).reshape(-1, 3).T
 
     # Most entities report in the same periods, so there are fewer patterns than entities.
-    patterns = histories.groupBy("periods").agg(F.count("*").alias("entities"))
+    patterns = histories.groupBy(F.sort_array("periods").alias("periods")).agg(F.count("*").alias("entities"))
     left_side = _matrix_product if len(calendar) <= max_dense_periods else _matrix_free_product
     tolerance = SETTLED * sizes + np.spacing(sizes.max(initial=0.0))
     effects = _conjugate_gradients(left_side(patterns, calendar), deviations, tolerance)

@@ -1,6 +1,6 @@
 """Building and reshaping panels: several series side by side, by entity and period."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,6 +93,28 @@ def rollup_period(
     )
 
 
+def pack_months(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """Aggregate by ``keys`` (which include the year) and ``month_num``, with a year's months in one row.
+
+    Each named SQL aggregate becomes an array of twelve, and the bits of ``reported`` say which months have
+    rows. For input that keeps an entity's year together, a twelfth as many rows are shuffled.
+    """
+
+    def by_month(name: str) -> str:
+        months = (f"{aggregates[name]} FILTER (WHERE month_num = {month})" for month in range(1, 13))
+        return f"array({', '.join(months)}) AS {name}"
+
+    packed = ["bit_or(shiftleft(1, month_num)) AS reported", *map(by_month, aggregates)]
+    return rows.groupBy(*keys).agg(*map(F.expr, packed))
+
+
+def unpack_months(packed: DataFrame, arrays: Collection[str]) -> DataFrame:
+    """One row for each reported month of ``pack_months``, with its ``month_num`` and its entry of the arrays."""
+    columns = [f"{name}[month_num - 1] AS {name}" if name in arrays else name for name in packed.columns]
+    months = packed.selectExpr("*", "explode(sequence(1, 12)) AS month_num").where("getbit(reported, month_num) = 1")
+    return months.selectExpr(*columns, "month_num").drop("reported")
+
+
 def distinct_members(rows: DataFrame, entity: str) -> DataFrame:
     """The entity codes that occur, in order."""
     return rows.select(entity).distinct().orderBy(entity)

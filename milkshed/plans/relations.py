@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from milkshed.plans import intermediate, marts
+from milkshed.plans import condensed, intermediate, marts
 from milkshed.plans.staging import stage
 from milkshed.series import ALL_SERIES, MONTHLY_SERIES, Series
 from milkshed.sources.folders import materialize
@@ -67,7 +67,8 @@ class Derived(dict[str, DataFrame]):
     """Relations by name, worked out when first asked for, without a warehouse.
 
     ``raw_table`` gives a series' raw table. The relations in ``shared`` are materialized, because what
-    is built on them reads them more than once.
+    is built on them reads them more than once. Unless the monthly panel is among them, its two readers
+    take shorter ways from the staging views to the same rows.
     """
 
     def __init__(self, raw_table: Callable[[Series], DataFrame], shared: Collection[str] = ("annual_panel",)):
@@ -79,6 +80,8 @@ class Derived(dict[str, DataFrame]):
         relation = RELATIONS[name]
         if relation.layer == RAW:
             rows = self._raw_table(RAW_SERIES[name])
+        elif name == "annual_panel" and "monthly_panel" not in self._shared:
+            rows = condensed.annual_from_condensed(self.condensed_panel())
         elif name == "production_trends" and "monthly_panel" not in self._shared:
             rows = self._trends_in_one_shuffle()
         else:
@@ -86,6 +89,9 @@ class Derived(dict[str, DataFrame]):
         self[name] = materialize(rows) if name in self._shared else rows
         return self[name]
 
+    def condensed_panel(self) -> DataFrame:
+        return condensed.condensed_panel(*[self[view] for view in _MONTHLY_VIEWS])
+
     def _trends_in_one_shuffle(self) -> DataFrame:
         """The panel comes out arranged by state, so the trends follow on without measuring or moving it."""
         staged = [self[view] for view in _MONTHLY_VIEWS]

@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from milkshed.functions.parsing import month_start, parse_number, period_to_month
 from milkshed.operators.filters import filter_annual_grain, filter_monthly_grain, filter_scope, flag_rollup_rows
 from milkshed.operators.joins import stack
+from milkshed.operators.panel import pack_months, unpack_months
 from milkshed.schemas import PERIOD
 from milkshed.series import Series
 
+MONTH_DATE = "make_date(year, month_num, 1) AS month_date"
 _AREA = ("state_name", "state_alpha", "state_fips", "is_us_total", "is_other_states")
 
 
@@ -43,14 +44,6 @@ def monthly_figures(raw: Mapping[Series, DataFrame], members_only: bool = False)
     staged = stack(stage(rows, series) for series, rows in raw.items())
     if members_only:
         staged = filter_scope(staged, "members")
-
-    def by_month(measure: str) -> str:
-        figures = (f"max(IF(month_num = {month}, {measure}, NULL))" for month in range(1, 13))
-        return f"array({', '.join(figures)}) AS {measure}"
-
-    measures = [series.measure for series in raw]
-    packed = ["bit_or(shiftleft(1, month_num)) AS reported", *map(by_month, measures)]
-    years = staged.groupBy("state_alpha", "year").agg(*map(F.expr, packed)).repartition("state_alpha")
-    months = years.selectExpr("*", "explode(sequence(1, 12)) AS month").where("getbit(reported, month) = 1")
-    figures = [f"{measure}[month - 1] AS {measure}" for measure in measures]
-    return months.selectExpr("state_alpha", "make_date(year, month, 1) AS month_date", *figures)
+    figures = {series.measure: f"max({series.measure})" for series in raw}
+    years = pack_months(staged, ["state_alpha", "year"], figures).repartition("state_alpha")
+    return unpack_months(years, figures).selectExpr("state_alpha", MONTH_DATE, *figures)

@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
+from milkshed.jobs.tables import derive
 from milkshed.plans import reports
-from milkshed.plans.intermediate import peer_benchmark
+from milkshed.plans.intermediate import annual_panel, peer_benchmark
 from milkshed.plans.marts import productivity_ranking
 from milkshed.plans.quality import check_herd_size, check_reconciliation, check_yield_band
 from milkshed.plans.relations import Derived
@@ -91,6 +92,18 @@ def test_a_state_under_two_names_gets_two_panel_rows(spark):
     assert_same_rows(panel.select("state_name", "milk_production_lb", "milk_cow_head"), expected)
 
 
+def test_years_roll_up_alike_with_and_without_building_the_panel(spark, messy_dir):
+    built = derive(spark, messy_dir)
+    assert_same_rows(built["annual_panel"], annual_panel(built["monthly_panel"]))
+
+
+def test_a_year_of_eight_billion_panel_rows_rolls_up_from_counts(spark):
+    tables = {"production": month_rows("A", 2020, [3]) * 2000, "inventory": month_rows("A", 2020, [5]) * 2000}
+    annual = relations(spark, **tables, per_cow=month_rows("A", 2020, ["(D)"]) * 2000)["annual_panel"]
+    columns = ("months_reported", "annual_production_lb", "annual_milk_per_cow_lb", "avg_milk_cow_head")
+    assert rows_of(annual, *columns) == [(8 * 10**9, 24e9, None, 5.0)]
+
+
 def test_the_index_rests_on_the_first_row_and_movers_put_nulls_last(spark):
     histories = {"A": ["(D)", 150], "B": [200, 160], "C": [200, 120], "D": [0, 150], "OT": [9, 1], "US": [900, 600]}
     herds = [row for state, counts in histories.items() for row in herd_rows(state, 2018, counts)]
