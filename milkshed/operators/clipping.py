@@ -26,7 +26,7 @@ def sigma_clip(rows: DataFrame, peers: Grouping, value: str, threshold: float, m
     threshold -= SCORE_SLACK
     values = rows.select(*peers.keys, F.col(value).alias("_value"))
     outcome = _clip_within_tasks(peers.ordinary_rows(values), peers.keys, threshold, max_rounds)
-    if not peers.oversized:
+    if peers.oversized is None:
         return outcome
     return outcome.unionByName(_clip_across_tasks(peers.oversized_rows(values), peers.keys, threshold, max_rounds))
 

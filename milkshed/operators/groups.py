@@ -188,10 +188,10 @@ class Grouping:
 
     def coarsened(self, *keys: str) -> "Grouping":
         """A grouping by some of the keys, whose groups are oversized if any group within them is."""
-        return Grouping(keys, self.oversized and self.oversized.select(*keys).distinct())
+        return Grouping(keys, None if self.oversized is None else self.oversized.select(*keys).distinct())
 
     def ordinary_rows(self, rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows, self.oversized, self.keys, "left_anti") if self.oversized else rows
+        return rows if self.oversized is None else join_null_safe(rows, self.oversized, self.keys, "left_anti")
 
     def oversized_rows(self, rows: DataFrame) -> DataFrame:
         return join_null_safe(rows, self.oversized, self.keys, "left_semi")
@@ -199,7 +199,7 @@ class Grouping:
     def apply(self, rows: DataFrame, compute: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
         """Run ``compute`` over all groups, each in the way that suits its size."""
         result = compute(self.ordinary_rows(rows), WholeGroups(self.keys))
-        if not self.oversized:
+        if self.oversized is None:
             return result
         large = compute(with_serial(self.oversized_rows(rows)), SlicedGroups(self.keys))
         return result.unionByName(large.drop("_serial"))

@@ -35,8 +35,24 @@ def align_series(
     """
     crowded = crowded or crowded_keys(frames, keys)
     measures = [[name for name in frame.columns if name not in (*keys, *attributes)] for frame in frames]
+    aligned = _align_ordinary(frames, keys, attributes, measures, crowded)
+    if crowded.oversized is None:
+        return aligned
+
+    heavy = [crowded.oversized_rows(frame) for frame in frames]
+    series = [frame.select(*keys, *names) for frame, names in zip(heavy, measures)]
+    spine = key_spine(heavy, [*keys, *attributes])
+    return aligned.unionByName(tiled_left_join(spine, series, keys, piece_rows(spine.sparkSession)))
 
-    # An ordinary key has few rows, so one shuffle brings them together and no join is needed.
+
+def _align_ordinary(
+    frames: Sequence[DataFrame],
+    keys: Sequence[str],
+    attributes: Sequence[str],
+    measures: Sequence[Sequence[str]],
+    crowded: Grouping,
+) -> DataFrame:
+    """``align_series`` for keys that were counted to have few rows: one shuffle gathers them, with no join."""
     slots = [f"_series{index}" for index in range(len(frames))]
     stacked = stack(
         frame.withColumn(slot, F.struct(*names)).drop(*names) for frame, slot, names in zip(frames, slots, measures)
@@ -44,19 +60,14 @@ def align_series(
     by_attributes = Window.partitionBy(*keys).orderBy(*attributes or keys)
     whole_key = by_attributes.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gathered = {slot: F.collect_list(slot).over(whole_key) for slot in slots}
+    # The first row of each distinct set of attributes stands for the spine.
     on_spine = F.row_number().over(by_attributes) == F.rank().over(by_attributes)
+
     ordinary = crowded.ordinary_rows(stacked).repartition(*crowded.keys)
     aligned = ordinary.withColumns({**gathered, "_on_spine": on_spine}).where("_on_spine")
     for slot in slots:
         aligned = aligned.selectExpr("*", f"inline_outer({slot})")
-    aligned = aligned.drop("_on_spine", *slots)
-    if not crowded.oversized:
-        return aligned
-
-    heavy = [crowded.oversized_rows(frame) for frame in frames]
-    series = [frame.select(*keys, *names) for frame, names in zip(heavy, measures)]
-    spine = key_spine(heavy, [*keys, *attributes])
-    return aligned.unionByName(tiled_left_join(spine, series, keys, piece_rows(spine.sparkSession)))
+    return aligned.drop("_on_spine", *slots)
 
 
 def enrich_ratio(
@@ -66,7 +77,7 @@ def enrich_ratio(
     right = right.select(*keys, numerator)
     crowded = crowded_keys([left, right], keys)
     joined = crowded.ordinary_rows(left).join(crowded.ordinary_rows(right), list(keys), "left")
-    if crowded.oversized:
+    if crowded.oversized is not None:
         heavy_left, heavy_right = crowded.oversized_rows(left), crowded.oversized_rows(right)
         tiled = tiled_left_join(heavy_left, [heavy_right], keys, piece_rows(left.sparkSession))
         joined = joined.unionByName(tiled)

@@ -83,22 +83,25 @@ def score_peers(rows: DataFrame, peers: Grouping, value: str) -> DataFrame:
     return peers.apply(rows, place).withColumns(scores)
 
 
-def approx_peer_statistics(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group: exact ``n_peers`` and ``mean``, with ``median`` and ``mad`` from mergeable sketches."""
-    rows = materialize(rows.select(*keys, value))
-    # A sketch depends on the order in which its parts merge, so deviations are taken from a stored median.
-    medians = as_lookup(rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, SKETCH_ACCURACY).alias("median")))
-    deviation = F.abs(F.col(value) - F.col("median"))
-    return (
-        attach_benchmark(rows, medians, keys)
-        .groupBy(*keys)
-        .agg(
+def approx_peer_statistics(rows: DataFrame, peers: Grouping, value: str) -> DataFrame:
+    """One row per group: exact ``n_peers`` and ``mean``, with ``median`` and ``mad`` from quantile sketches.
+
+    Sketches have a fixed size and merge, so a large group is never sorted or even shuffled.
+    """
+
+    def middle(of: Column | str) -> Column:
+        return F.percentile_approx(of, 0.5, SKETCH_ACCURACY)
+
+    def describe(part: DataFrame, groups: Groups) -> DataFrame:
+        centred = groups.with_aggregates(part, {"median": middle(value)})
+        return centred.groupBy(*peers.keys).agg(
             F.count(value).alias("n_peers"),
             F.avg(value).alias("mean"),
             F.max("median").alias("median"),
-            F.percentile_approx(deviation, 0.5, SKETCH_ACCURACY).alias("mad"),
+            middle(F.abs(F.col(value) - F.col("median"))).alias("mad"),
         )
-    )
+
+    return peers.apply(rows.select(*peers.keys, value), describe)
 
 
 def approx_peer_percentile(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

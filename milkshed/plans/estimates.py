@@ -151,7 +151,7 @@ def peer_groups(per_cow: DataFrame, groups: int = 5) -> DataFrame:
 
 
 def inventory_breaks(
-    inventory: DataFrame, lasting: int = 6, min_shift: float = 0.05, min_score: float = 6.0
+    inventory: DataFrame, lasting: int = 6, min_shift: float = 0.03, min_score: float = 6.0
 ) -> DataFrame:
     """The months in which a state's cow inventory moves to a new level for good, with both levels.
 

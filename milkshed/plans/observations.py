@@ -144,8 +144,8 @@ def approx_county_percentile(observations: DataFrame) -> DataFrame:
 def approx_benchmark(observations: DataFrame) -> DataFrame:
     """Count, mean and approximate median and MAD over the areas of every series, level and period."""
     members = observations.where(F.isnotnull(PERIOD) & ~F.col("state_alpha").isin(NATIONAL_TOTAL, OTHER_STATES))
-    keys = ["short_desc", "agg_level_desc", "year", PERIOD]
-    statistics = approx_peer_statistics(current_cells(members).where("number IS NOT NULL"), keys, "number")
+    peers = Grouping.measure(members, ["short_desc", "agg_level_desc", "year", PERIOD])
+    statistics = approx_peer_statistics(current_cells(members).where("number IS NOT NULL"), peers, "number")
     return statistics.withColumnsRenamed({"mean": "mean_value", "median": "approx_median", "mad": "approx_mad"})
 
 

@@ -97,5 +97,7 @@ class Derived(dict[str, DataFrame]):
         staged = [self[view] for view in _MONTHLY_VIEWS]
         states = intermediate.crowded_states(*staged)
         panel = intermediate.monthly_panel(*staged, states)
-        # Ordinary and oversized states each read the panel.
-        return marts.production_trends(materialize(panel) if states.oversized else panel, states)
+        if states.oversized is not None:
+            # Ordinary and oversized states will each read the panel.
+            panel = materialize(panel)
+        return marts.production_trends(panel, states)

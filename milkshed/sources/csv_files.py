@@ -11,6 +11,7 @@ from milkshed.sources.folders import SharedPath, replace_folder
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -19,6 +20,9 @@ _DIALECT = {
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
+# The records of a larger file are spread over the cluster before their fields are read.
+LARGE_FILE_BYTES = 4 * 2**20
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with headed CSV files."""
@@ -60,25 +64,31 @@ def parse_extracts(
     has, and is empty text if the header or a short record lacks it. Empty lines are skipped.
     """
     carried = [name for name in files.columns if name != body]
-    split = _use_every_core(files).withColumn("_records", F.regexp_extract_all(body, F.lit(_RECORD), 0))
-    headed = split.withColumn("_header", F.transform(_fields(F.get("_records", 0)), _unquote))
     places = F.array(*[_place_in_header(aliases.get(name, [name])) for name in columns])
-    records = (
-        headed.select(*carried, "_records", places.alias("_places"))
-        .selectExpr(*carried, "_places", "posexplode_outer(_records) AS (_line, _record)")
-        .where("_line > 0")
-        .withColumn("_fields", _fields(F.col("_record")))
-    )
+    records = _spread_records(files, body, places).withColumn("_fields", _fields(F.col("_record")))
     picked = records.withColumns(
         {name: F.expr(f"coalesce(get(_fields, _places[{index}]), '')") for index, name in enumerate(columns)}
     )
     return picked.select(*carried, *[_unquote(F.col(name)).alias(name) for name in columns])
 
 
-def _use_every_core(files: DataFrame) -> DataFrame:
-    """CSV compresses so well that a lot of parsing can hide in fewer input splits than there are cores."""
+def _spread_records(files: DataFrame, body: str, places: Column) -> DataFrame:
+    """``_data_records``, in partitions that keep every core busy."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
+    is_large = F.octet_length(body) > LARGE_FILE_BYTES
+    small, large = files.where(~is_large), files.where(is_large)
+    # CSV compresses so well that a lot of parsing can hide in fewer input splits than there are cores.
+    if small.rdd.getNumPartitions() < cores:
+        small = small.repartition(cores)
+    return _data_records(small, body, places).union(_data_records(large, body, places).repartition(cores))
+
+
+def _data_records(files: DataFrame, body: str, places: Column) -> DataFrame:
+    """One row per ``_record`` after the header, with the ``_places`` of the wanted columns in its file."""
+    split = files.withColumn("_records", F.regexp_extract_all(body, F.lit(_RECORD), 0))
+    headed = split.withColumn("_header", F.transform(_fields(F.get("_records", 0)), _unquote))
+    records = headed.withColumn("_places", places).selectExpr("*", "posexplode_outer(_records) AS (_line, _record)")
+    return records.where("_line > 0").drop(body, "_records", "_header", "_line")
 
 
 def _fields(record: Column) -> Column:

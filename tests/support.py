@@ -94,10 +94,11 @@ def frame(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str)
 
 
 def write_input(data_dir: Path, name: str, rows: Iterable[Mapping], part: str = "part-0") -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. It stays hidden from a running stream until it is complete."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(rows, INPUT_SCHEMAS[name]), folder / f"{part}.parquet")
+    pq.write_table(_arrow_table(rows, INPUT_SCHEMAS[name]), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{part}.parquet")
 
 
 def raw_row(state: str, year: int, period: str | None, value: object, **others: object) -> dict:

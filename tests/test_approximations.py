@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from milkshed.jobs import source
+from milkshed.operators.groups import Grouping
 from milkshed.operators.peers import approx_peer_percentile, approx_peer_statistics
 from milkshed.statements import expand
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -41,8 +42,10 @@ def large_group(spark):
     return spark.range(30_000, numPartitions=6).selectExpr("'all' AS key", "IF(id % 3 = 0, 2D, exp(randn(1) * 3)) AS x")
 
 
-def test_statistics_of_a_large_group(large_group):
-    ((_, *described),) = rows_of(approx_peer_statistics(large_group, ["key"], "x"))
+@pytest.mark.parametrize("limit", [100_000, 100], ids=["one task", "merged sketches"])
+def test_statistics_of_a_large_group(large_group, limit):
+    peers = Grouping.measure(large_group, ["key"], limit)
+    ((_, *described),) = rows_of(approx_peer_statistics(large_group, peers, "x"))
     assert_describes([x for _, x in rows_of(large_group)], *described)
 
 

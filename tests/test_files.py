@@ -21,7 +21,8 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 def test_csv_keeps_all_text_and_only_empty_text_becomes_null(spark, tmp_path):
-    texts = [*ODD_NAMES, *ODD_VALUES, "06", "null", "\\", '\\"', "ends with\r", "﻿marked", "a\x00b", "x" * 50_000]
+    texts = [*ODD_NAMES, *ODD_VALUES, "06", "null", "\\", '\\"', "ends with\r", "﻿marked", "a\x00b"]
+    texts += ['\x00"\x00', "x" * 50_000]
     rows = [(index, text, text) for index, text in enumerate(texts)]
     schema = "n int, inner string, last string"
     write_sorted_csv(frame(spark, rows, schema), str(tmp_path / "out"), ["n"])
@@ -67,6 +68,13 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert rows_of(parse_extracts(files, ["n", "note"], {})) == [("1", note)]
 
 
+def test_the_records_of_one_large_file_are_read_by_several_tasks(spark):
+    body = "n,filler\n" + "".join(f"{number},{'x' * 64}\n" for number in range(100_000))
+    records = parse_extracts(frame(spark, [(body,), ("n\n-1",)], "body string"), ["n"], {})
+    numbers, tasks = zip(*rows_of(records.selectExpr("int(n)", "IF(n < 0, NULL, spark_partition_id())")))
+    assert sorted(numbers) == list(range(-1, 100_000)) and len(set(tasks) - {None}) > 1
+
+
 @pytest.mark.parametrize("tables", ["messy_dir", "small_dir"])
 def test_extracts_parse_as_the_csv_module_does(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -3,6 +3,7 @@
 import os
 import random
 import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -12,11 +13,12 @@ from milkshed.jobs.build import RawSource, WarehouseBuild
 from milkshed.jobs.revisions import RevisedRawLayer, incremental_trends_refresh
 from milkshed.plans.relations import MARTS, RAW_SERIES
 from milkshed.plans.staging import tag_series
+from milkshed.session import JobPool
 from milkshed.sources.inputs import read_input
 from milkshed.sources.tables import StoredTable
 from milkshed.sources.warehouse import Warehouse
 from milkshed.statements import statement
-from milkshed.streaming.batches import FILES_PER_BATCH_SETTING, STREAMS
+from milkshed.streaming.batches import FILES_PER_BATCH_SETTING, POLL_INTERVAL_SETTING, STREAMS
 from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, settings, write_input
 
 
@@ -112,3 +114,21 @@ def test_a_stream_starts_from_the_snapshot_before_anything_has_arrived(spark, fe
     result = JOBS["stream_trailing_production"](spark, str(feed_dir))
     write_input(feed_dir, "revisions", [])
     assert_matches_sql(result, feed_dir, statement("stream_trailing_production"))
+
+
+def test_a_polling_stream_keeps_running_until_it_is_stopped(spark, messy_dir, feed_dir):
+    rows = input_rows(messy_dir, "revisions")
+    with settings(spark, {POLL_INTERVAL_SETTING: "1 second"}), JobPool(spark) as pool:
+        running = pool.submit(JOBS["stream_feed_health"], spark, str(feed_dir))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for half in (0, 1):
+                write_input(feed_dir, "revisions", rows[half::2], f"half-{half}")
+                # The first wait may end on a look that began just before the file arrived.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), messy_dir, statement("stream_feed_health"))

@@ -3,7 +3,7 @@
 import pytest
 
 from milkshed.operators.upserts import append_unseen, replace_keys
-from milkshed.sources.folders import materialize
+from milkshed.sources.folders import materialize, scratch_folder
 from milkshed.sources.tables import VERSIONS_KEPT, StoredTable
 from milkshed.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, rows_of
@@ -89,3 +89,13 @@ def test_materialized_rows_are_fixed_and_lie_in_the_checkpoint_folder(spark):
     assert_same_rows(rows, rows)
     shared = spark.conf.get("spark.checkpoint.dir", "")
     assert all(shared in file and "/milkshed-" in file for file in rows.inputFiles())
+
+
+def test_without_a_checkpoint_folder_only_a_local_session_gets_scratch_space(spark, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(session.conf, "get", lambda name, default=None: default)
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    with monkeypatch.context() as cluster, pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        cluster.setattr(session.sparkContext, "master", "yarn")
+        scratch_folder(session, "rows")
+    assert scratch_folder(session, "rows").startswith("file://")
