@@ -72,6 +72,8 @@ def upsert_revisions(
     The feed is applied in ``batches`` equal spans of arrival time. Raw tables that the warehouse lacks
     are stored first.
     """
+    if batches < 1:
+        raise ValueError(f"batches must be at least 1, not {batches}")
     warehouse = Warehouse(spark, warehouse_dir)
     missing = [name for name in RAW_SERIES if not warehouse.table(RAW, name).exists()]
     WarehouseBuild(warehouse, RawSource.parquet_tables(data_dir)).run(missing)
@@ -105,12 +107,13 @@ def incremental_trends_refresh(
     """Bring the stored trends mart up to date by recomputing only revised states; returns the whole mart.
 
     The mart is first stored from the raw tables if there is none. ``since`` may give the arrival time
-    up to which revisions are already in it.
+    up to which revisions are already in an existing one.
     """
     warehouse, trends = Warehouse(spark, warehouse_dir), RELATIONS["production_trends"]
     raw, mart = read_raw(spark, data_dir, MONTHLY_SERIES), warehouse.table(trends.layer, trends.name)
     if not mart.exists():
         publish_relation(warehouse, trends, Derived(raw.get)[trends.name])
+        since = None
 
     revisions = read_input(spark, data_dir, "revisions")
     arrived = revisions.where(F.col("received_at") > F.lit(since).cast("timestamp_ntz")) if since else revisions
@@ -124,6 +127,13 @@ def ranking_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.ranking_restatement(read_raw(spark, data_dir, MONTHLY_SERIES), revisions)
 
 
+def ranking_as_of(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """The ranking mart under the revisions published up to the time ``as_of``, or else under all of them."""
+    revisions = read_input(spark, data_dir, "revisions")
+    known = revisions.where(F.col("load_time") <= F.lit(as_of).cast("timestamp_ntz")) if as_of else revisions
+    return plans.revised_relations(read_raw(spark, data_dir, MONTHLY_SERIES), known)["productivity_ranking"]
+
+
 def revision_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each revised cell's successive values with their validity, so past reports can be reproduced."""
     history = plans.value_history(read_input(spark, data_dir, "revisions"))

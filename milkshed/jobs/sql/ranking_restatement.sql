@@ -1,16 +1,9 @@
-WITH revised AS $upsert_revisions,
-restated AS (
-    WITH raw_production AS (SELECT * EXCLUDE (series) FROM revised WHERE series = 'production'),
-        raw_yield AS (SELECT * EXCLUDE (series) FROM revised WHERE series = 'yield'),
-        raw_inventory AS (SELECT * EXCLUDE (series) FROM revised WHERE series = 'inventory')
-    FROM $productivity_ranking
-),
-pairs AS (
+WITH pairs AS (
     SELECT unnest(peer), was.annual_milk_per_cow_lb AS old_yield_lb, now.annual_milk_per_cow_lb AS new_yield_lb,
         was.productivity_rank AS old_rank, now.productivity_rank AS new_rank,
         was.is_productivity_outlier AS old_is_outlier, now.is_productivity_outlier AS new_is_outlier
     FROM (SELECT *, struct_pack(state_alpha, state_name, state_fips, year) AS peer FROM $productivity_ranking) was
-    FULL JOIN (SELECT *, struct_pack(state_alpha, state_name, state_fips, year) AS peer FROM restated) now
+    FULL JOIN (SELECT *, struct_pack(state_alpha, state_name, state_fips, year) AS peer FROM $ranking_as_of) now
         USING (peer)
 )
 SELECT state_alpha, state_name, state_fips, year,

@@ -47,7 +47,7 @@ class Groups(ABC):
 
     @abstractmethod
     def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        """Add aggregates of the group, which must be of fixed size, like sums and extremes."""
+        """Add aggregates of the group: single aggregate functions of fixed size, like sums and extremes."""
 
     @abstractmethod
     def with_median(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:

@@ -45,9 +45,7 @@ def with_serial(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
 
 
-def tiled_left_join(
-    base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], tile_rows: int
-) -> DataFrame:
+def tiled_left_join(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], tile_rows: int) -> DataFrame:
     """Left-join every other frame to ``base``, spreading each key's result over many tasks.
 
     A key with n1, n2, ... rows in the frames gives n1 * n2 * ... rows, which a plain join makes in one
@@ -57,21 +55,23 @@ def tiled_left_join(
     spark = base.sparkSession
     frames = concurrently(spark, with_serial, [base, *others])
     axes = range(len(frames))
-    grid = as_lookup(_strips_per_key(frames, keys, tile_rows))
-    tile = [*keys, *[f"_strip{axis}" for axis in axes]]
+    grid = as_lookup(_strips_per_key(frames, keys, tile_rows).withColumn("_key", F.monotonically_increasing_id()))
+    tile = ["_key", *[f"_strip{axis}" for axis in axes]]
 
     def dealt(own: int) -> DataFrame:
+        # A frame that lacks a key gets one row of nulls for it, which makes the inner joins below left joins.
         present = F.col(f"_rows{own}") > 0
         rows = stack([join_null_safe(frames[own], grid.where(present), keys), grid.where(~present)])
         for axis in axes:
             one_strip = f"pmod(xxhash64(_serial), _strips{axis})"
             every_strip = f"explode(sequence(0L, _strips{axis} - 1))"
             rows = rows.withColumn(f"_strip{axis}", F.expr(one_strip if axis == own else every_strip))
-        payload = [name for name in frames[own].columns if name not in (*keys, "_serial")]
-        return rows.select(*tile, *payload).repartition(shuffle_width(spark), *tile)
+        payload = base.columns if own == 0 else frames[own].drop(*keys, "_serial").columns
+        # Spark's size estimates miss both the copies made here and the work ahead, so it may neither
+        # broadcast these rows nor coalesce their partitions.
+        return rows.select(*tile, *payload).repartition(shuffle_width(spark), *tile).hint("merge")
 
-    joined = reduce(lambda left, right: join_null_safe(left, right, tile), map(dealt, axes))
-    return joined.drop(*tile[len(keys) :])
+    return reduce(lambda left, right: left.join(right, tile), map(dealt, axes)).drop(*tile)
 
 
 def _strips_per_key(frames: Sequence[DataFrame], keys: Sequence[str], tile_rows: int) -> DataFrame:
@@ -84,6 +84,7 @@ def _strips_per_key(frames: Sequence[DataFrame], keys: Sequence[str], tile_rows:
         .agg(*[F.expr(f"count_if(_axis = {axis}) AS _rows{axis}") for axis in axes])
         .where("_rows0 > 0")
     )
+    # Cutting every frame into rows ** exponent strips leaves tiles of result_rows ** (1 - exponent) rows.
     sizes = [F.greatest(f"_rows{axis}", F.lit(1)) for axis in axes]
     log_result_rows = F.greatest(sum(map(F.log, sizes)), F.log(F.lit(tile_rows + 1)))
     exponent = 1 - F.log(F.lit(tile_rows + 1)) / log_result_rows

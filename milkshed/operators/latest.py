@@ -25,7 +25,6 @@ def latest_observation(
     ``others`` are further aggregates. Without keys the table is one group, and no rows give no row.
     """
     # Spark sorts to aggregate structs. A leading hash spares that sort from comparing long, similar keys.
-    sort_aid = (F.xxhash64(*keys) if keys else F.lit(0)).alias("_sort_aid")
-    newest = rows.withColumn("_sort_aid", sort_aid).groupBy("_sort_aid", *keys)
-    newest = newest.agg(F.max(F.struct(*order)).alias("_newest"), *others).drop("_sort_aid")
+    groups = rows.withColumn("_sort_aid", F.xxhash64(*keys) if keys else F.lit(0)).groupBy("_sort_aid", *keys)
+    newest = groups.agg(F.max(F.struct(*order)).alias("_newest"), *others).drop("_sort_aid")
     return newest.selectExpr(*["_newest.*" if name == "_newest" else f"`{name}`" for name in newest.columns])

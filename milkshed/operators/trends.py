@@ -7,7 +7,7 @@ months back. Fill the calendar first where that matters.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milkshed.functions.measures import relative_change, safe_ratio
@@ -29,7 +29,7 @@ def earlier(value: str, lag: int = 1) -> Trend:
 
 def first(value: str) -> Trend:
     """The value in the entity's first row, even if that is null."""
-    return Trend(0, lambda history: F.first(value).over(history.rowsBetween(float("-inf"), 0)))
+    return Trend(0, lambda history: F.first(value).over(history.rowsBetween(Window.unboundedPreceding, 0)))
 
 
 def seasonal_change(value: str, lag: int = 12, relative: bool = False) -> Trend:
@@ -55,8 +55,11 @@ def rolling_sum(value: str, length: int = 12, skip_nulls: bool = True) -> Trend:
 
     def total(history: WindowSpec) -> Column:
         frame = history.rowsBetween(1 - length, 0)
-        # Looking back for the frame's first row is one step, where counting would walk the whole frame.
-        is_full = F.lag(F.lit(True), length - 1).over(history) if skip_nulls else F.count(value).over(frame) == length
+        if skip_nulls:
+            # Looking back for the frame's first row is one step, where counting would walk the whole frame.
+            is_full = F.lag(F.lit(True), length - 1).over(history)
+        else:
+            is_full = F.count(value).over(frame) == length
         return F.when(is_full, F.sum(value).over(frame))
 
     return Trend(length - 1, total)

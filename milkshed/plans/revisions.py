@@ -48,10 +48,14 @@ def revise(raw: DataFrame, series: Series, won: DataFrame) -> DataFrame:
     return overlay(raw, cells, own.selectExpr(*RAW_COLUMNS))
 
 
-def revised_relations(raw: Mapping[Series, DataFrame], revisions: DataFrame, scope: DataFrame) -> Derived:
-    """The relations after all revisions, for only the states or state years listed in ``scope``."""
-    won = materialize(winners(revisions.join(scope, scope.columns, "left_semi")))
-    return Derived(lambda series: revise(raw[series].join(scope, scope.columns, "left_semi"), series, won))
+def revised_relations(raw: Mapping[Series, DataFrame], revisions: DataFrame, scope: DataFrame | None = None) -> Derived:
+    """The relations after the revisions; with ``scope``, for only the states or state years that it lists."""
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        return rows if scope is None else rows.join(scope, scope.columns, "left_semi")
+
+    won = materialize(winners(narrow(revisions)))
+    return Derived(lambda series: revise(narrow(raw[series]), series, won))
 
 
 def panel_scope(revisions: DataFrame, *keys: str) -> DataFrame:

@@ -3,6 +3,7 @@
 PERIOD = "reference_period_desc"
 STATE = ("state_alpha", "state_name", "state_fips")
 
+# The nine columns of a raw table, in the order of a CSV snapshot.
 RAW_COLUMNS = (
     "year",
     "freq_desc",

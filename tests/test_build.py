@@ -1,6 +1,7 @@
 """Building, gating, resuming, checking and exporting a warehouse."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from milkshed.cli import main
 from milkshed.jobs import build, export
+from milkshed.jobs.revisions import upsert_revisions
 from milkshed.operators.checks import QueryCheck
 from milkshed.plans.relations import MARTS, RELATIONS
 from milkshed.schemas import MART_SCHEMAS
@@ -135,6 +137,15 @@ def test_changed_input_is_rebuilt_with_all_that_reads_it(spark, tmp_path):
     assert Warehouse(spark, str(tmp_path / "warehouse")).scan_table(MARTS, "herd_consolidation").count() == 26
 
 
+def test_a_resumed_build_carries_upserted_revisions_into_the_marts(spark, clean_dir, warehouse, tmp_path):
+    arrival = dict.fromkeys(("load_time", "received_at"), datetime(2021, 1, 1))
+    write_input(tmp_path, "revisions", [raw_row("S00", 2020, "MAY", 9000, series="yield", revision_id=1, **arrival)])
+    upsert_revisions(spark, str(tmp_path), warehouse.root)
+    build.resume_warehouse_build(spark, clean_dir, warehouse.root)
+    leaders = warehouse.scan_table(MARTS, "productivity_ranking").where("productivity_rank = 1")
+    assert rows_of(leaders, "state_alpha") == [("S00",)]
+
+
 def test_commands_check_export_and_write_the_dashboard(spark, warehouse, tmp_path, capsys):
     assert main(["check_warehouse", warehouse.root]) == 0
     assert main(["export_marts", warehouse.root, str(tmp_path / "marts"), "--save", str(tmp_path / "audit")]) == 0

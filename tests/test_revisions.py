@@ -3,6 +3,7 @@
 import os
 import random
 import shutil
+import statistics
 import time
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 
 from milkshed.cli import JOBS
 from milkshed.jobs.build import RawSource, WarehouseBuild
-from milkshed.jobs.revisions import RevisedRawLayer, incremental_trends_refresh
+from milkshed.jobs.revisions import RevisedRawLayer, incremental_trends_refresh, ranking_as_of
 from milkshed.plans.relations import MARTS, RAW_SERIES
 from milkshed.plans.staging import tag_series
 from milkshed.session import JobPool
@@ -57,7 +58,8 @@ def test_trends_are_refreshed_only_where_new_revisions_arrived(spark, messy_dir,
     revisions = input_rows(messy_dir, "revisions")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     write_input(feed_dir, "revisions", [row for row in revisions if row["received_at"].month == 3])
-    incremental_trends_refresh(spark, str(feed_dir), warehouse.root)
+    # A new mart has no revisions in it yet, whatever is claimed.
+    incremental_trends_refresh(spark, str(feed_dir), warehouse.root, since="2025-04-01")
     before = set(warehouse.table(MARTS, "production_trends").version().folders)
 
     late = [row for row in revisions if row["received_at"].month == 4 and row["state_alpha"] == "CA"]
@@ -68,6 +70,13 @@ def test_trends_are_refreshed_only_where_new_revisions_arrived(spark, messy_dir,
     assert len(before - set(warehouse.table(MARTS, "production_trends").version().folders)) == 1
 
 
+def test_an_earlier_ranking_knows_only_the_revisions_published_by_then(spark, messy_dir, feed_dir):
+    revisions = input_rows(messy_dir, "revisions")
+    as_of = statistics.median_low(row["load_time"] for row in revisions)
+    write_input(feed_dir, "revisions", [row for row in revisions if row["load_time"] <= as_of])
+    assert_matches_sql(ranking_as_of(spark, messy_dir, str(as_of)), feed_dir, statement("ranking_as_of"))
+
+
 @pytest.mark.parametrize(
     ("name", "source", "result"),
     [
