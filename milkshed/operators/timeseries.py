@@ -42,25 +42,18 @@ def level_shifts(
     """
     history = f"OVER (PARTITION BY {entity} ORDER BY {month})"
     least = f"greatest({min_shift}D, {min_score}D * _noise)"
-
-    def neighbours(offsets: range) -> str:
-        return f"array({', '.join(f'lead(_flat, {offset}) {history}' for offset in offsets)})"
-
-    def middle(side: str) -> str:
-        return f"(sort_array({side})[{(lasting - 1) // 2}] + sort_array({side})[{lasting // 2}]) / 2"
-
-    def holds(side: str, level: str) -> str:
-        return f"size(filter({side}, other -> abs(other - {level}) >= _size / 2)) <= 1"
-
-    past, future = neighbours(range(-lasting, 0)), neighbours(range(lasting))
+    past, future = (
+        f"array({', '.join(f'lead(_flat, {offset}) {history}' for offset in offsets)})"
+        for offsets in (range(-lasting, 0), range(lasting))
+    )
     shifts = (
         _with_drift_and_noise(rows, entity, month, value)
         .selectExpr("*", f"{past} AS _past", f"{future} AS _future")
         .where(f"abs(_jump) >= {least} AND _past[0] IS NOT NULL AND _future[{lasting - 1}] IS NOT NULL")
-        .selectExpr("*", f"{middle('_past')} AS _old", f"{middle('_future')} AS _new")
+        .selectExpr("*", f"{_median('_past', lasting)} AS _old", f"{_median('_future', lasting)} AS _new")
         .selectExpr("*", "abs(_new - _old) AS _size")
         .where(f"_size >= {least} AND abs(_flat - _new) < _size / 2")
-        .where(f"{holds('_past', '_old')} AND {holds('_future', '_new')}")
+        .where(f"{_holds('_past', '_old')} AND {_holds('_future', '_new')}")
     )
     # Around a bad figure a series can arrive at its new level twice; the first arrival counts.
     arrivals = shifts.selectExpr("*", f"_row - lag(_row) {history} AS _rows_since")
@@ -72,6 +65,15 @@ def level_shifts(
     )
 
 
+def _median(values: str, length: int) -> str:
+    return f"(sort_array({values})[{(length - 1) // 2}] + sort_array({values})[{length // 2}]) / 2"
+
+
+def _holds(values: str, level: str) -> str:
+    """Whether at most one of the values is half the shift's ``_size`` or more away from the level."""
+    return f"size(filter({values}, other -> abs(other - {level}) >= _size / 2)) <= 1"
+
+
 def _with_drift_and_noise(rows: DataFrame, entity: str, month: str, value: str) -> DataFrame:
     """Add the entity's monthly ``_drift``, the value and step net of it, and the step's usual ``_noise``."""
     history = f"OVER (PARTITION BY {entity} ORDER BY {month})"

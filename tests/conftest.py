@@ -1,4 +1,5 @@
 import os
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from milkshed.operators.groups import MAX_GROUP_ROWS_SETTING
+from milkshed.plans.relations import RAW_SERIES
 from milkshed.session import get_spark
 from tests.messy_data import write_empty_inputs, write_messy_inputs
 from tests.support import settings
@@ -51,6 +53,16 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def feed_dir(messy_dir, tmp_path) -> Path:
+    """The messy raw tables, with folders in which revisions and downloads have yet to arrive."""
+    for name in RAW_SERIES:
+        shutil.copytree(Path(messy_dir) / f"{name}.parquet", tmp_path / "in" / f"{name}.parquet")
+    for name in ("revisions", "extract_files"):
+        os.mkdir(tmp_path / "in" / f"{name}.parquet")
+    return tmp_path / "in"
+
+
 @pytest.fixture
 def tiny_tasks(spark) -> Iterator[None]:
     """Count any group of more than 20 rows as too large for one task."""

@@ -4,6 +4,7 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import asdict
 from pathlib import Path
 
 import duckdb
@@ -14,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milkshed.schemas import INPUT_SCHEMAS, RAW_SCHEMA
-from milkshed.series import MONTHS
+from milkshed.series import MONTHS, REGULAR_PROGRAMME, Series
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -115,6 +116,12 @@ def month_rows(state: str, first_year: int, values: Iterable[object], **others:
     ]
 
 
+def observation(series: Series, state: str, year: int, period: str, **others: object) -> dict:
+    """A state's row of the bulk source for one of the dairy series."""
+    row = raw_row(state, year, period, "1,000", source_desc=REGULAR_PROGRAMME, agg_level_desc="STATE")
+    return asdict(series) | row | others
+
+
 def raw_frame(spark: SparkSession, *groups: Iterable[Mapping]) -> DataFrame:
     return frame(spark, [row for group in groups for row in group], RAW_SCHEMA)
 

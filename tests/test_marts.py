@@ -97,6 +97,18 @@ def test_years_roll_up_alike_with_and_without_building_the_panel(spark, messy_di
     assert_same_rows(built["annual_panel"], annual_panel(built["monthly_panel"]))
 
 
+def test_annual_sums_add_up_to_the_monthly_ones(spark, messy_dir):
+    built = derive(spark, messy_dir)
+    annual = built["annual_panel"].groupBy("year").sum("annual_production_lb", "annual_milk_per_cow_lb")
+    assert_same_rows(annual, built["monthly_panel"].groupBy("year").sum("milk_production_lb", "milk_per_cow_lb"))
+
+
+@pytest.mark.parametrize("mart", ["production_trends", "herd_consolidation"])
+def test_row_order_and_partitioning_do_not_matter(spark, messy_dir, mart):
+    scrambled = derive(spark, messy_dir, narrow=lambda rows: rows.repartition(5, "value").sortWithinPartitions("value"))
+    assert_same_rows(scrambled[mart], derive(spark, messy_dir)[mart])
+
+
 def test_a_year_of_eight_billion_panel_rows_rolls_up_from_counts(spark):
     tables = {"production": month_rows("A", 2020, [3]) * 2000, "inventory": month_rows("A", 2020, [5]) * 2000}
     annual = relations(spark, **tables, per_cow=month_rows("A", 2020, ["(D)"]) * 2000)["annual_panel"]

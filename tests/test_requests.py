@@ -1,77 +1,25 @@
 """Label repair and pulls from the source, against a brute-force version."""
 
-import csv
-import logging
 from dataclasses import asdict
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from milkshed.functions.similarity import best_matches
-from milkshed.jobs import export, ingest
+from milkshed.jobs import ingest
 from milkshed.operators.matching import resolve_labels
-from milkshed.plans.requests import SUBJECT, volume_problems
-from milkshed.schemas import RAW_COLUMNS
-from milkshed.series import ALL_SERIES, HERDS, INVENTORY
+from milkshed.plans.requests import volume_problems
+from milkshed.series import HERDS
 from milkshed.sources.inputs import read_input
 from milkshed.sources.warehouse import Warehouse
-from milkshed.statements import expand
-from tests.support import assert_matches_sql, assert_same_rows, frame, input_rows, raw_row, rows_of, write_input
-
-
-def matched_characters(candidate, wanted):
-    """Take the longest common substring, earliest first, and go on to its left and right."""
-    for length in range(min(len(candidate), len(wanted)), 0, -1):
-        for start in range(len(candidate) - length + 1):
-            if (place := wanted.find(candidate[start : start + length])) >= 0:
-                left = matched_characters(candidate[:start], wanted[:place])
-                return left + length + matched_characters(candidate[start + length :], wanted[place + length :])
-    return 0
-
-
-def similarity(candidate, wanted):
-    return 1.0 if candidate == wanted else 2 * matched_characters(candidate, wanted) / len(candidate + wanted)
-
-
-def closest(wanted, offered):
-    scores = [(similarity(label, wanted), label) for label in offered]
-    return max((score for score in scores if score[0] >= 0.4), default=(None, None))
-
-
-def serve(request, observations):
-    """A request's similarity, label and raw rows."""
-    in_scope = [
-        row
-        for row in observations
-        if all(row[name] == request[name] for name in SUBJECT) and request["class_desc"] in (None, row["class_desc"])
-    ]
-    score, label = closest(request["short_desc"], {row["short_desc"] for row in in_scope})
-    rows = [
-        tuple(row["state_fips_code" if name == "state_fips" else name] for name in RAW_COLUMNS)
-        for row in in_scope
-        if (row["short_desc"], row["freq_desc"], row["source_desc"]) == (label, request["freq_desc"], "SURVEY")
-        and row["year"] >= 2015
-        and row["agg_level_desc"] in ("STATE", "NATIONAL")
-    ]
-    return score, label, rows
-
-
-def dairy_snapshots(data_dir):
-    observations = input_rows(data_dir, "observations")
-    pulled = {series: serve(asdict(series), observations)[2] for series in ALL_SERIES}
-    return {series: [tuple(field or None for field in row) for row in rows] for series, rows in pulled.items()}
-
-
-def observation(series, state, year, period, **others):
-    return asdict(series) | raw_row(state, year, period, "1,000", source_desc="SURVEY", agg_level_desc="STATE") | others
-
+from tests.plain_matching import closest, serve
+from tests.support import assert_same_rows, frame, input_rows, observation, rows_of, write_input
 
 LABELS = st.text("ab 𝔸-", max_size=9)
 
 
-@hypothesis_settings(deadline=None, database=None)
+@settings(deadline=None, database=None)
 @given(st.lists(LABELS, unique=True, max_size=4), st.lists(LABELS, unique=True, max_size=8))
 def test_skipping_candidates_by_their_bound_never_changes_the_best(wanted, offered):
     found = {match["wanted"]: (match["similarity"], match["offered"]) for match in best_matches(wanted, offered, 0.4)}
@@ -129,61 +77,3 @@ def test_a_request_over_the_download_cap_is_listed(spark, tmp_path):
     tables = [read_input(spark, str(tmp_path), name) for name in ("series_requests", "observations")]
     assert rows_of(volume_problems(*tables, cap=2)) == [(1, 3, 0, "over_cap")]
     assert volume_problems(*tables, cap=3).isEmpty()
-
-
-def test_the_dairy_series_land_in_sorted_snapshots(spark, messy_dir, tmp_path):
-    expected = [(series.name, *row) for series, rows in dairy_snapshots(messy_dir).items() for row in rows]
-    for _ in range(2):
-        assert_same_rows(ingest.ingest_source_series(spark, messy_dir, str(tmp_path)), expected)
-    keys = []
-    for file in sorted((tmp_path / "yield").glob("*.csv")):
-        with file.open(newline="", encoding="utf-8") as lines:
-            keys += [[record[name] for name in ingest.SNAPSHOT_ORDER] for record in csv.DictReader(lines)]
-    assert keys and keys == sorted(keys)
-
-
-def test_a_drifted_label_is_repaired_and_an_empty_series_is_reported(spark, tmp_path, caplog):
-    reworded = HERDS.short_desc.replace("OPERATIONS", "FARMS")
-    rows = [
-        observation(HERDS, "WI", 2020, "YEAR", short_desc=reworded),
-        # The inventory label still exists, though only in an early year, so its neighbour is not taken.
-        observation(INVENTORY, "WI", 2012, "JAN"),
-        observation(INVENTORY, "WI", 2020, "JAN", short_desc=f"{INVENTORY.short_desc}S"),
-    ]
-    write_input(tmp_path, "observations", rows)
-    with caplog.at_level(logging.INFO, "milkshed"):
-        pulled = ingest.ingest_source_series(spark, str(tmp_path))
-    assert rows_of(pulled, "series", "short_desc") == [("herds", reworded)]
-    assert reworded in caplog.text and "'state_count': 1" in caplog.text
-    assert caplog.text.count("the source has no rows") == 3
-
-
-def test_snapshots_load_into_the_raw_layer_without_doubling(spark, tmp_path):
-    body = 'Value,year,state_alpha,state_fips_code\n" 1,200",2024,CA,06\n" 1,200",2024,CA,06\n'
-    write_input(tmp_path, "extract_files", [{"file_id": 1, "series": "yield", "body": body}])
-    ingest.ingest_extract_files(spark, str(tmp_path), str(tmp_path / "snapshots"))
-    for _ in range(2):
-        loaded = ingest.load_snapshots(spark, str(tmp_path / "snapshots"), str(tmp_path / "warehouse"))
-        assert rows_of(loaded) == [("yield", 2024, None, None, None, "CA", "06", None, None, " 1,200")] * 2
-
-
-def test_downloaded_files_become_snapshots_and_then_a_warehouse(spark, tmp_path):
-    for series in ALL_SERIES:
-        (tmp_path / "downloads" / series.name).mkdir(parents=True)
-    herds = tmp_path / "downloads" / "herds"
-    (herds / "states.csv").write_text("year,state_alpha,reference_period_desc,Value\n2024,WI,YEAR,5\n")
-    (herds / "nation.csv").write_text("VALUE,reference_period_desc,state_alpha,year\n9,YEAR,US,2024\n")
-    ingest.ingest_downloads(spark, str(tmp_path / "downloads"), str(tmp_path / "snapshots"))
-    assert ingest.build_from_snapshots(spark, str(tmp_path / "snapshots"), str(tmp_path / "warehouse")).count() == 15
-    mart = Warehouse(spark, str(tmp_path / "warehouse")).scan_table("marts", "herd_consolidation")
-    assert_same_rows(mart.select("state_alpha", "licensed_herds"), [("WI", 5.0), ("US", 9.0)])
-
-
-def test_a_refresh_ranks_what_it_pulled(spark, small_dir, tmp_path):
-    for series, rows in dairy_snapshots(small_dir).items():
-        write_input(tmp_path / "pulled", series.raw_table, rows)
-    ranking = export.refresh_from_source(spark, small_dir, str(tmp_path / "warehouse"), str(tmp_path / "out"))
-    assert not ranking.isEmpty()
-    stated = expand(f"SELECT {', '.join(ranking.columns)} FROM $productivity_ranking")
-    assert_matches_sql(ranking, tmp_path / "pulled", stated)
-    assert Warehouse(spark, str(tmp_path / "warehouse")).scan_table("audit", "quality_report").count() == 69

@@ -1,36 +1,17 @@
 """Batching, order, redelivery and stops must not change what revisions leave behind."""
 
-import os
-import random
-import shutil
 import statistics
-import time
-from pathlib import Path
 
 import pytest
 
-from milkshed.cli import JOBS
 from milkshed.jobs.build import RawSource, WarehouseBuild
 from milkshed.jobs.revisions import RevisedRawLayer, incremental_trends_refresh, ranking_as_of
 from milkshed.plans.relations import MARTS, RAW_SERIES
 from milkshed.plans.staging import tag_series
-from milkshed.session import JobPool
 from milkshed.sources.inputs import read_input
-from milkshed.sources.tables import StoredTable
 from milkshed.sources.warehouse import Warehouse
 from milkshed.statements import statement
-from milkshed.streaming.batches import FILES_PER_BATCH_SETTING, POLL_INTERVAL_SETTING, STREAMS
-from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, settings, write_input
-
-
-@pytest.fixture
-def feed_dir(messy_dir, tmp_path):
-    """The messy raw tables, with folders in which revisions and downloads have yet to arrive."""
-    for name in RAW_SERIES:
-        shutil.copytree(Path(messy_dir) / f"{name}.parquet", tmp_path / "in" / f"{name}.parquet")
-    for name in ("revisions", "extract_files"):
-        os.mkdir(tmp_path / "in" / f"{name}.parquet")
-    return tmp_path / "in"
+from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, write_input
 
 
 def test_raw_tables_end_the_same_when_batches_are_reversed_repeated_or_stopped(spark, messy_dir, tmp_path):
@@ -75,69 +56,3 @@ def test_an_earlier_ranking_knows_only_the_revisions_published_by_then(spark, me
     as_of = statistics.median_low(row["load_time"] for row in revisions)
     write_input(feed_dir, "revisions", [row for row in revisions if row["load_time"] <= as_of])
     assert_matches_sql(ranking_as_of(spark, messy_dir, str(as_of)), feed_dir, statement("ranking_as_of"))
-
-
-@pytest.mark.parametrize(
-    ("name", "source", "result"),
-    [
-        ("stream_extract_ingest", "extract_files", "download_ledger"),
-        ("stream_current_cells", "revisions", "current_cells"),
-        ("stream_trailing_production", "revisions", "trailing_production"),
-        ("stream_reconciliation", "revisions", "reconciliation"),
-        ("stream_yield_alerts", "revisions", "yield_alerts"),
-        ("stream_feed_health", "revisions", "feed_health"),
-    ],
-)
-def test_a_stream_survives_shuffled_arrivals_and_a_stop_in_mid_batch(
-    spark, messy_dir, feed_dir, tmp_path, monkeypatch, name, source, result
-):
-    rows, warehouse = input_rows(messy_dir, source), Warehouse(spark, str(tmp_path / "warehouse"))
-    random.Random(4).shuffle(rows)
-    commit = StoredTable._commit
-
-    def run():
-        with settings(spark, {FILES_PER_BATCH_SETTING: 1}):
-            return JOBS[name](spark, str(feed_dir), warehouse.root)
-
-    def stop_before_the_last_write(table, *version):
-        if str(table.path).endswith(result):
-            raise OSError("stopped")
-        return commit(table, *version)
-
-    write_input(feed_dir, source, rows[0::3], "first")
-    run()
-    write_input(feed_dir, source, rows[1::3], "second")
-    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
-        patched.setattr(StoredTable, "_commit", stop_before_the_last_write)
-        run()
-    write_input(feed_dir, source, rows[2::3] + rows[0::3], "third-with-redeliveries")
-
-    final = run()
-    assert_matches_sql(final, messy_dir, statement(name))
-    if source == "extract_files":
-        for kind in ("accepted", "quarantined"):
-            assert [(warehouse.scan_table(STREAMS, f"{kind}_records").count(),)] == rows_of(final.groupBy().sum(kind))
-
-
-def test_a_stream_starts_from_the_snapshot_before_anything_has_arrived(spark, feed_dir):
-    result = JOBS["stream_trailing_production"](spark, str(feed_dir))
-    write_input(feed_dir, "revisions", [])
-    assert_matches_sql(result, feed_dir, statement("stream_trailing_production"))
-
-
-def test_a_polling_stream_keeps_running_until_it_is_stopped(spark, messy_dir, feed_dir):
-    rows = input_rows(messy_dir, "revisions")
-    with settings(spark, {POLL_INTERVAL_SETTING: "1 second"}), JobPool(spark) as pool:
-        running = pool.submit(JOBS["stream_feed_health"], spark, str(feed_dir))
-        while not spark.streams.active and not running.done():
-            time.sleep(0.1)
-        (query,) = spark.streams.active
-        try:
-            for half in (0, 1):
-                write_input(feed_dir, "revisions", rows[half::2], f"half-{half}")
-                # The first wait may end on a look that began just before the file arrived.
-                query.processAllAvailable()
-                query.processAllAvailable()
-        finally:
-            query.stop()
-    assert_matches_sql(running.result(), messy_dir, statement("stream_feed_health"))
