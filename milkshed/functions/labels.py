@@ -1,5 +1,7 @@
 """Display text for reports, rounded the way a browser rounds so that tables agree with charts."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,19 +55,19 @@ def _fixed_point(size: Column, digits: int) -> Column:
     double lies just below 1.45. Here the error of scaling the fraction is recovered exactly (Dekker,
     1971), and its sign decides what only looks like a half.
     """
-    if not 0 <= digits <= 7:
-        raise ValueError(f"digits must be from 0 to 7, not {digits}")
-    scale = 10**digits
+    if not 0 <= digits <= 6:
+        raise ValueError(f"digits must be from 0 to 6, not {digits}")
+    scale = 10.0**digits
     whole = F.rint(size)
     fraction = size - whole
     # The leading bits of the fraction fit a float, so both partial products below are exact.
     leading = fraction.cast("float").cast("double")
-    scaled = fraction * float(scale)
-    error = (leading * float(scale) - scaled) + (fraction - leading) * float(scale)
+    scaled = fraction * scale
+    error = (leading * scale - scaled) + (fraction - leading) * scale
     below = F.floor(scaled)
     steps = below + (scaled - (below + 0.5) >= -error).cast("bigint")
 
-    rounded = whole.cast("bigint") + F.floor(steps / scale)
-    decimals = F.lpad(F.pmod(steps, F.lit(scale)).cast("string"), digits, "0")
-    text = F.concat(rounded.cast("string"), F.lit("." if digits else ""), decimals)
-    return F.when(size < 2.0**63, text).otherwise(F.replace(F.format_number(size, digits), F.lit(",")))
+    # Kept out of any conditional branch, so that Spark computes the many repeated parts above only once.
+    text = (whole.try_cast("bigint") + steps.cast("int") * F.lit(Decimal(10) ** -digits)).cast("string")
+    beyond_bigint = F.replace(F.format_number(size, digits), F.lit(","))
+    return F.coalesce(text, beyond_bigint)

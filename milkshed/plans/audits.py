@@ -9,9 +9,10 @@ from milkshed.functions.parsing import is_year_text, month_serial, parse_number,
 from milkshed.operators.checks import check_accepted_values, check_unique_key
 from milkshed.operators.groups import Grouping, Groups
 from milkshed.operators.joins import as_lookup, join_null_safe, stack
-from milkshed.plans.staging import monthly_figures, stage, tag_series
+from milkshed.operators.panel import pack_months, unpack_months
+from milkshed.plans.staging import MONTH_DATE, monthly_figures, stage, tag_series
 from milkshed.schemas import CELL, PERIOD, RAW_COLUMNS, STATE
-from milkshed.series import MONTHS, QUARTERS, SUPPRESSION_CODES, WHOLE_YEAR, Series
+from milkshed.series import ALL_SERIES, MONTHLY_SERIES, MONTHS, QUARTERS, SUPPRESSION_CODES, WHOLE_YEAR, Series
 from milkshed.sources.folders import materialize
 
 RawTables = Mapping[Series, DataFrame]
@@ -23,10 +24,10 @@ def validate_rows(raw: RawTables) -> DataFrame:
     A row by itself can have a ``bad_period``, ``bad_unit`` or ``bad_value``. If a cell's sound rows
     disagree on the number, all are a ``conflict``; if they agree, all but one are a ``repeat``.
     """
-    rows = tag_series({series: _with_fault(table, series) for series, table in raw.items()})
+    rows = tag_series(raw)
     # Nearly every cell has one row, which needs no comparing and stays where it was read.
     repeated = as_lookup(check_unique_key(*CELL).offenders(rows))
-    alone, rivals = (join_null_safe(rows, repeated, CELL, how) for how in ("left_anti", "left_semi"))
+    alone, rivals = (_with_fault(join_null_safe(rows, repeated, CELL, how)) for how in ("left_anti", "left_semi"))
     judged = materialize(Grouping.from_counts(repeated, CELL).apply(rivals, _compare_rivals))
     return alone.unionByName(judged).selectExpr("series", *RAW_COLUMNS, "fault AS reason")
 
@@ -42,15 +43,18 @@ def _compare_rivals(rows: DataFrame, cells: Groups) -> DataFrame:
     return compared.withColumn("fault", F.expr(f"coalesce(fault, {verdict})")).select(*rows.columns)
 
 
-def _with_fault(raw: DataFrame, series: Series) -> DataFrame:
-    periods = (*MONTHS, *QUARTERS) if series.is_monthly else (WHOLE_YEAR,)
+def _with_fault(rows: DataFrame) -> DataFrame:
+    name, period = F.col("series"), F.coalesce(PERIOD, F.lit(""))
+    is_monthly = name.isin(*[series.name for series in MONTHLY_SERIES])
+    is_period = F.when(is_monthly, period.isin(*MONTHS, *QUARTERS)).otherwise(period == WHOLE_YEAR)
+    unit = F.coalesce(*[F.when(name == series.name, series.unit) for series in ALL_SERIES])
     is_code = F.coalesce(trim_ascii("value"), F.lit("")).isin(*SUPPRESSION_CODES.values())
     fault = (
-        F.when(~F.coalesce(PERIOD, F.lit("")).isin(*periods), "bad_period")
-        .when(F.col("unit_desc") != series.unit, "bad_unit")
+        F.when(~is_period, "bad_period")
+        .when(F.col("unit_desc") != unit, "bad_unit")
         .when(F.isnull("number") & ~is_code, "bad_value")
     )
-    return raw.withColumn("number", parse_number("value")).withColumn("fault", fault)
+    return rows.withColumn("number", parse_number("value")).withColumn("fault", fault)
 
 
 def unexpected_units(raw: RawTables) -> DataFrame:
@@ -65,17 +69,25 @@ def unexpected_units(raw: RawTables) -> DataFrame:
 
 def series_gaps(raw: RawTables) -> DataFrame:
     """Each run of months that a state's monthly series lacks between two months that it has."""
-    previous = F.lag("month_date").over(Window.partitionBy("state_alpha").orderBy("month_date"))
-    gap = [
+    history = ["series", "state_alpha"]
+    staged = tag_series({series: stage(rows, series) for series, rows in raw.items()})
+    years = pack_months(staged, [*history, "year"], {})
+    months = unpack_months(years.withColumn("bits", F.col("reported")), []).selectExpr(
+        *history,
+        MONTH_DATE,
+        "getbit(bits, month_num - 1) = 0 AS starts_run",
+        "getbit(bits, month_num + 1) = 0 AS ends_run",
+    )
+    # Only the ends of a year's unbroken runs can border on a gap, and the calendar bounds their number.
+    previous = F.lag("month_date").over(Window.partitionBy(*history).orderBy("month_date"))
+    starts = months.where("starts_run OR ends_run").withColumn("previous", previous).where("starts_run")
+    gaps = starts.select(
+        *history,
         F.add_months("previous", 1).alias("gap_start"),
         F.add_months("month_date", -1).alias("gap_end"),
         (month_serial("month_date") - month_serial("previous") - 1).alias("months_missing"),
-    ]
-    steps = {
-        series: monthly_figures({series: rows}).withColumn("previous", previous).select("state_alpha", *gap)
-        for series, rows in raw.items()
-    }
-    return tag_series(steps).where("months_missing > 0")
+    )
+    return gaps.where("months_missing > 0")
 
 
 def state_variants(raw: RawTables) -> DataFrame:

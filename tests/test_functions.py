@@ -88,6 +88,7 @@ def test_scores_need_spread_and_the_threshold_itself_flags(spark):
         (label_number, {2.5: "3", -2.5: "-2", -0.2: "0", 0.49999999999999994: "0", 24810.0: "24,810"}),
         (label_quantity, {2.5e9: "2.5B lb", 41200.0: "41,200 lb", 999999.5: "1,000,000 lb"}),
         (label_quantity, {1.45e6: "1.4M lb", -1.25e6: "-1.3M lb", 999.96e6: "1000.0M lb", 5e15: "5000.0T lb"}),
+        (label_percent, {1e19: "+1000000000000000000000.0%", -0.0125: "-1.3%"}),
         (label_percent, {0.031: "+3.1%", 0.0: "0.0%", -1e-9: "-0.0%", 1e-9: "+0.0%", 123.0: "+12300.0%"}),
     ],
 )
