@@ -13,15 +13,19 @@ ASCII_WHITE_SPACE = " \t\n\v\f\r"
 _FOREIGN_TO_NUMERALS = r"[^0-9,.eE+\- \t\n\x0B\f\r]"
 
 
-def parse_number(value: ColumnOrName) -> Column:
-    """The finite decimal number that the text holds, ignoring commas and outer ASCII white space.
+def parse_number(value: str) -> Column:
+    """The finite decimal number that a column's text holds, ignoring commas and outer ASCII white space.
 
     Anything else, such as a suppression code or a footnoted figure, gives null and never zero.
     """
-    has_foreign = F.rlike(value, F.lit(_FOREIGN_TO_NUMERALS))
-    number = F.when(~has_foreign, F.replace(value, F.lit(","))).try_cast("double")
+    return F.expr(number_sql(value))
+
+
+def number_sql(value: str) -> str:
+    """``parse_number`` as SQL text, which a stored view can hold."""
+    number = f"try_cast(IF(`{value}` RLIKE r'{_FOREIGN_TO_NUMERALS}', NULL, replace(`{value}`, ',')) AS double)"
     # An overflow such as 1e999 times zero is NaN. Unlike a conditional, this reads the text only once.
-    return F.nanvl(number + number * 0.0, F.lit(None))
+    return f"nanvl({number} + {number} * 0D, double(NULL))"
 
 
 def trim_ascii(value: ColumnOrName) -> Column:
@@ -34,9 +38,14 @@ def is_year_text(value: ColumnOrName) -> Column:
     return F.rlike(value, F.lit(r"\A[0-9]{4}\z"))
 
 
-def period_to_month(period: ColumnOrName) -> Column:
-    """1 to 12 for exactly ``JAN`` to ``DEC``, otherwise null."""
-    return F.nullifzero(F.find_in_set(period, F.lit(",".join(MONTHS))))
+def period_to_month(period: str) -> Column:
+    """1 to 12 if a column holds exactly ``JAN`` to ``DEC``, otherwise null."""
+    return F.expr(month_sql(period))
+
+
+def month_sql(period: str) -> str:
+    """``period_to_month`` as SQL text, which a stored view can hold."""
+    return f"nullifzero(find_in_set(`{period}`, '{','.join(MONTHS)}'))"
 
 
 def period_to_quarter(period: ColumnOrName) -> Column:

@@ -6,19 +6,21 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milkshed.operators.checks import UNIQUE_KEY, Check
+from milkshed.operators.checks import UNIQUE_KEY, Check, RowCheck
 from milkshed.plans.quality import check_relation
 from milkshed.plans.relations import BUILD_STEPS, RAW, RAW_SERIES, RELATIONS, Relation
 from milkshed.series import Series
 from milkshed.session import JobPool, concurrently, literal_rows
 from milkshed.sources.inputs import fingerprint_files, input_path, read_verified_raw
-from milkshed.sources.warehouse import Warehouse
+from milkshed.sources.warehouse import TableSource, Warehouse
 
 log = logging.getLogger(__name__)
 
 # The layer that holds reports about the warehouse itself.
 AUDIT = "audit"
 
+_EVERY_ROW = RowCheck("row_count", "true")
+
 
 class Published(dict[str, DataFrame]):
     """A warehouse's relations by name. Asking for one that was never finished raises ``FileNotFoundError``."""
@@ -28,20 +30,9 @@ class Published(dict[str, DataFrame]):
         self.warehouse = warehouse
 
     def __missing__(self, name: str) -> DataFrame:
-        relation = RELATIONS[name]
-        if relation.stored_as == "table":
-            self[name] = self.warehouse.scan_table(relation.layer, name)
-        elif self.warehouse.table(relation.layer, name).exists():
-            self[name] = relation.build(*[self[source] for source in relation.inputs])
-        else:
-            raise FileNotFoundError(f"the view {name} has not been published in {self.warehouse.root}")
+        self[name] = self.warehouse.scan_table(RELATIONS[name].layer, name)
         return self[name]
 
-    def register_views(self) -> None:
-        """Make all fifteen relations available to ``spark.sql`` under their names."""
-        for name in RELATIONS:
-            self[name].createOrReplaceTempView(name)
-
 
 @dataclass(frozen=True)
 class RawSource:
@@ -128,13 +119,19 @@ class WarehouseBuild:
             log.info("reused %s", relation.name)
             return "reused"
 
+        self.published[relation.name] = self._build(relation, origin)
+        log.info("built %s", relation.name)
+        return "built"
+
+    def _build(self, relation: Relation, origin: Mapping[str, str]) -> DataFrame:
+        if relation.stored_as == "view":
+            source = TableSource(RAW, *relation.inputs)
+            return self.warehouse.publish_view(relation.build, source, relation.layer, relation.name, origin)
         if relation.layer == RAW:
             rows = self.source.read(self.spark, self.source.path_of(RAW_SERIES[relation.name]))
         else:
             rows = relation.build(*[self.published[source] for source in relation.inputs])
-        self.published[relation.name] = publish_relation(self.warehouse, relation, rows, origin)
-        log.info("built %s", relation.name)
-        return "built"
+        return publish_relation(self.warehouse, relation, rows, origin)
 
     def _origin(self, relation: Relation) -> dict[str, str]:
         if relation.layer == RAW:
@@ -142,17 +139,17 @@ class WarehouseBuild:
         return {name: self.warehouse.table(RELATIONS[name].layer, name).version().stamp for name in relation.inputs}
 
     def _inspect(self, relation: Relation, action: str) -> Outcome:
-        verdicts = _run_checks(relation.name, self.published)
-        return Outcome(relation, action, self.published[relation.name].count(), verdicts)
+        # A check that every row fails counts the rows in the scan that the real checks make anyway.
+        verdicts = _run_checks(relation.name, self.published, [_EVERY_ROW])
+        (counted,) = [verdict for verdict in verdicts if verdict.check_name == _EVERY_ROW.name]
+        return Outcome(relation, action, counted.failures, [verdict for verdict in verdicts if verdict is not counted])
 
 
 def publish_relation(
     warehouse: Warehouse, relation: Relation, rows: DataFrame, built_from: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Publish rows in the relation's layer, as a view or a table, and return them as published."""
-    if relation.stored_as == "view":
-        return warehouse.publish_view(rows, relation.layer, relation.name, built_from)
-    return warehouse.publish_table(rows, relation.layer, relation.name, built_from, relation.bucket_by)
+    """Store rows as the relation's table, in its layer and layout, and return them as stored."""
+    return warehouse.publish_table(rows, relation.layer, relation.name, built_from, relation.layout)
 
 
 def build_and_check(warehouse: Warehouse, source: RawSource) -> DataFrame:
@@ -234,21 +231,22 @@ def quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
-    """Run Spark SQL over a published warehouse, in which every relation goes by its name."""
-    Published(Warehouse(spark, warehouse_dir)).register_views()
-    return spark.sql(sql)
+    """Run a reading Spark SQL query over a warehouse's relations, named as in ``marts.production_trends``.
+
+    Only the relations that the query names have to be finished. The fifteen may also go without their layer.
+    """
+    return Warehouse(spark, warehouse_dir).sql(sql, {name: relation.layer for name, relation in RELATIONS.items()})
 
 
 def _run_checks(name: str, published: Published, extra: Sequence[Check] = ()) -> list[Verdict]:
     """Offending rows are counted on the cluster; one row per check comes back."""
-    verdicts = [Verdict(*row) for row in check_relation(name, published, extra).collect()]
-    for verdict in verdicts:
-        if verdict.failures:
-            log.warning("%s: %s has %d failures", name, verdict.check_name, verdict.failures)
-    return verdicts
+    return [Verdict(*row) for row in check_relation(name, published, extra).collect()]
 
 
 def _store_report(warehouse: Warehouse, by_relation: Iterable[Sequence[Verdict]]) -> DataFrame:
     rows = [asdict(verdict) for verdicts in by_relation for verdict in verdicts]
+    for row in rows:
+        if row["failures"]:
+            log.warning("%(relation)s: %(check_name)s has %(failures)d failures", row)
     schema = "layer string, relation string, check_name string, failures bigint, status string"
     return warehouse.publish_table(literal_rows(warehouse.spark, rows, schema), AUDIT, "quality_report")

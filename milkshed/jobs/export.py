@@ -79,7 +79,7 @@ def refresh_from_source(
 ) -> DataFrame:
     """Pull the series, rebuild and check the warehouse, and export the marts; returns the exported ranking.
 
-    Every step replaces its output in one move, so after a stop the refresh can simply be run again.
+    No step shows its output before it is complete, so after a stop the refresh can simply be run again.
     """
     warehouse, output_dir = Warehouse(spark, warehouse_dir), output_dir or scratch_folder(spark, "refresh")
     ingest_source_series(spark, data_dir, f"{output_dir}/snapshots")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from milkshed.jobs.build import RawSource, WarehouseBuild, build_and_check
-from milkshed.operators.extracts import has_descriptors, normalize_columns, profile_extract
+from milkshed.operators.extracts import append_extracts, has_descriptors, normalize_columns, profile_extract
 from milkshed.plans.relations import RAW_SERIES
 from milkshed.plans.requests import DESCRIPTORS, SCOPE, pull_requests, pullable, resolve_requests
 from milkshed.plans.staging import tag_series
@@ -71,7 +71,8 @@ def ingest_source_series(spark: SparkSession, data_dir: str, output_dir: str | N
     profiles = _profile(pulled)
     if repaired := _repair_labels([series for series in ALL_SERIES if series.name not in profiles], observations):
         recovered = _pull(observations, repaired)
-        pulled, profiles = pulled.union(recovered), profiles | _profile(recovered)
+        pulled = append_extracts([pulled, recovered], pulled.columns, RAW_ALIASES)
+        profiles |= _profile(recovered)
 
     for series in ALL_SERIES:
         if series.name in profiles:
@@ -116,9 +117,9 @@ def _repair_labels(empty: list[Series], observations: DataFrame) -> list[Series]
     return [replace(series, short_desc=labels[series.name]) for series in empty if series.name in labels]
 
 
-def download_records(files: DataFrame) -> DataFrame:
-    """Every data record of downloaded extracts: its file's id and series, and the nine raw columns as text."""
-    return parse_extracts(files.select("file_id", "series", "body"), RAW_COLUMNS, RAW_ALIASES)
+def download_records(files: DataFrame, *carried: str) -> DataFrame:
+    """Every record of downloaded extracts: its file's id, series and ``carried`` columns, and the nine raw as text."""
+    return parse_extracts(files.select("file_id", "series", *carried, "body"), RAW_COLUMNS, RAW_ALIASES)
 
 
 def ingest_extract_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

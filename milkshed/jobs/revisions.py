@@ -1,19 +1,19 @@
 """Keeping stored tables up to date as the source publishes and corrects cells."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milkshed.jobs.build import RawSource, WarehouseBuild, publish_relation
-from milkshed.operators.joins import broadcast_if_small
-from milkshed.operators.upserts import overlay, replace_keys
+from milkshed.operators.upserts import overlay
 from milkshed.plans import revisions as plans
-from milkshed.plans.relations import RAW, RAW_SERIES, RELATIONS, Derived
+from milkshed.plans.relations import BY_YEAR, RAW, RAW_LAYOUT, RAW_SERIES, RELATIONS, Derived
 from milkshed.plans.staging import tag_series
-from milkshed.schemas import CELL, RAW_COLUMNS
+from milkshed.schemas import RAW_COLUMNS
 from milkshed.series import ALL_SERIES, MONTHLY_SERIES, Series
 from milkshed.session import concurrently
+from milkshed.sources.folders import materialize
 from milkshed.sources.inputs import read_input, read_raw
 from milkshed.sources.tables import StoredTable
 from milkshed.sources.warehouse import Warehouse
@@ -22,45 +22,33 @@ HISTORY = "history"
 
 
 class RevisedRawLayer:
-    """A warehouse's four raw tables as they take in revisions.
-
-    Corrections are scattered over all years, so writing each batch into the raw tables would rewrite
-    them every time. A batch therefore only updates a table of winning revisions, in one step for all
-    four series, and ``settle`` later writes any number of batches into the raw tables in one pass.
-    """
+    """A warehouse's four raw tables as they take in revisions."""
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.tables = {series: warehouse.table(RAW, series.raw_table) for series in ALL_SERIES}
-        self.winners = warehouse.table(RAW, "winning_revisions")
 
     def apply(self, batch: DataFrame) -> None:
-        """Take in a batch. A revision that is older than its cell's stored winner changes nothing."""
-
-        def best_of(contenders: DataFrame) -> DataFrame:
-            return plans.winners(contenders).hint("rebalance", *plans.RELEASE)
-
-        if self.winners.exists():
-            self.winners.merge(batch, lambda stored: best_of(stored.union(batch.selectExpr(*stored.columns))))
-        else:
-            self.winners.replace(best_of(batch), bucket_by=plans.RELEASE)
+        """Merge a batch into the years that it revises. Other years and series are neither read nor written.
 
-    def settle(self) -> None:
-        """Update and insert the winners in the raw tables, from where a resumed build carries them on."""
-        won = self.winners.read()
+        No table changes until the files of all are complete. Revised tables still count as loaded from their
+        snapshot, so a resumed build keeps them and carries the revisions on to the marts.
+        """
+        won = materialize(plans.winners(batch))
+        years = dict(won.groupBy("series").agg(F.collect_set("year")).collect())
 
-        def rewrite(series: Series) -> None:
-            table = self.tables[series]
-            table.replace(plans.revise(table.read(), series, won), built_from=table.version().built_from)
+        def prepare(series: Series) -> Callable[[], object]:
+            table, own = self.tables[series], won.where(F.col("series") == series.name)
+            version = table.version()
+            touched = years[series.name] if version.partition_by == RAW_LAYOUT.partition_by else table.partitions_of(own)
+            return table.prepare_merge(touched, lambda stored: plans.absorb(stored, own), version.built_from)
 
-        concurrently(self.spark, rewrite, self.tables)
+        for publish in concurrently(self.spark, prepare, [series for series in self.tables if series.name in years]):
+            publish()
 
     def read(self) -> DataFrame:
-        """Every row after the batches so far, settled or not, with its series and ``revision_id``."""
-        stored = plans.without_revision(tag_series({series: table.read() for series, table in self.tables.items()}))
-        if self.winners.exists():
-            won = self.winners.read()
-            stored = overlay(stored, broadcast_if_small(won.select(*CELL)), won)
+        """Every stored row, with its series and the ``revision_id`` that it came from."""
+        stored = tag_series({series: table.read(bookkeeping=True) for series, table in self.tables.items()})
         return stored.selectExpr("series", *RAW_COLUMNS, "revision_id")
 
 
@@ -85,20 +73,35 @@ def upsert_revisions(
         batch_number = F.floor((arrival - first) * batches / (last - first + 1))
         for number in range(batches):
             layer.apply(revisions.where(batch_number == number))
-        layer.settle()
     return layer.read()
 
 
+def revised_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse in scratch space, built on the raw tables as ``upsert_revisions`` leaves them."""
+    warehouse = Warehouse(spark)
+    upsert_revisions(spark, data_dir, warehouse.root)
+    WarehouseBuild(warehouse, RawSource.parquet_tables(data_dir)).run(RELATIONS.keys() - RAW_SERIES.keys())
+    return warehouse
+
+
 def refresh_trends(
     mart: StoredTable, raw: Mapping[Series, DataFrame], revisions: DataFrame, arrived: DataFrame
 ) -> None:
     """Recompute the states that ``arrived`` revisions touch, under all ``revisions``, and swap them in.
 
-    A corrected month changes the lags and sums after it, so a state's history is replaced as a whole.
+    A corrected month changes the lags and sums after it but none before, so the mart is rewritten only from
+    the earliest revised year on.
     """
-    states = plans.panel_scope(arrived, "state_alpha")
-    if not states.isEmpty():
-        replace_keys(mart, states, plans.revised_relations(raw, revisions, states)["production_trends"])
+    (first_year,) = plans.panel_revisions(arrived).agg(F.min("year")).first()
+    if first_year is None:
+        return
+    states, version = plans.panel_scope(arrived, "state_alpha"), mart.version()
+    redone = plans.revised_relations(raw, revisions, states)["production_trends"]
+    if version.partition_by == BY_YEAR.partition_by:
+        years = {first_year, *[year for year in version.partitions if year > first_year]}
+        mart.merge(years, lambda stored: overlay(stored, states, redone.where(F.col("year") >= first_year)))
+    else:
+        mart.replace(overlay(mart.read(), states, redone), BY_YEAR)
 
 
 def incremental_trends_refresh(
@@ -128,9 +131,16 @@ def ranking_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_as_of(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    """The ranking mart under the revisions published up to the time ``as_of``, or else under all of them."""
+    """The ranking mart as it stood at the time ``as_of``: under the revisions published up to then.
+
+    The default is the last month end: the moment before the month of the newest revision began.
+    """
     revisions = read_input(spark, data_dir, "revisions")
-    known = revisions.where(F.col("load_time") <= F.lit(as_of).cast("timestamp_ntz")) if as_of else revisions
+    if as_of:
+        known = revisions.where(F.col("load_time") <= F.lit(as_of).cast("timestamp_ntz"))
+    else:
+        (open_month,) = revisions.selectExpr("trunc(date(max(load_time)), 'month')").first()
+        known = revisions.where(F.col("load_time").cast("date") < open_month)
     return plans.revised_relations(read_raw(spark, data_dir, MONTHLY_SERIES), known)["productivity_ranking"]
 
 

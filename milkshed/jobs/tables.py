@@ -1,14 +1,16 @@
 """Publishing one relation of the warehouse at a time, straight from the raw tables."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milkshed.jobs.build import publish_relation
+from milkshed.jobs.build import Published, publish_relation
 from milkshed.plans.relations import RELATIONS, Derived
+from milkshed.schemas import RAW_SCHEMA
 from milkshed.series import NATIONAL_TOTAL
-from milkshed.sources.inputs import read_input
-from milkshed.sources.warehouse import Warehouse
+from milkshed.sources.folders import SharedPath
+from milkshed.sources.inputs import input_path, read_input
+from milkshed.sources.warehouse import FileSource, Warehouse
 
 
 def derive(
@@ -30,9 +32,17 @@ def derive_nation(spark: SparkSession, data_dir: str) -> Derived:
     return derive(spark, data_dir, narrow=lambda rows: rows.where(rows.state_alpha == NATIONAL_TOTAL))
 
 
+def published(spark: SparkSession, warehouse_dir: str) -> Mapping[str, DataFrame]:
+    """The relations as a warehouse holds them, revisions included. Nothing is rebuilt."""
+    return Published(Warehouse(spark, warehouse_dir))
+
+
 def _publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
-    rows = derive(spark, data_dir, shared={"annual_panel"} - {name})[name]
-    return publish_relation(Warehouse(spark, warehouse_dir), RELATIONS[name], rows)
+    warehouse, relation = Warehouse(spark, warehouse_dir), RELATIONS[name]
+    if relation.stored_as == "view":
+        files = FileSource(SharedPath(spark, input_path(data_dir, *relation.inputs)).in_full(), RAW_SCHEMA)
+        return warehouse.publish_view(relation.build, files, relation.layer, name)
+    return publish_relation(warehouse, relation, derive(spark, data_dir, shared={"annual_panel"} - {name})[name])
 
 
 def stage_production(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -17,22 +17,31 @@ _SCOPES: dict[Scope, str] = {
 }
 
 
+def rollup_flags_sql(code: str = "state_alpha", total: str = NATIONAL_TOTAL, other: str = OTHER_STATES) -> dict[str, str]:
+    """The flags of ``flag_rollup_rows`` by name, as SQL text."""
+    return {"is_us_total": f"`{code}` = {total!r}", "is_other_states": f"`{code}` = {other!r}"}
+
+
+def grain_sql(monthly: bool, period: str = PERIOD) -> str:
+    """The SQL condition for month rows, or else for year rows."""
+    return f"`{period}` IN ({', '.join(map(repr, MONTHS if monthly else [WHOLE_YEAR]))})"
+
+
 def flag_rollup_rows(
     rows: DataFrame, code: str = "state_alpha", total: str = NATIONAL_TOTAL, other: str = OTHER_STATES
 ) -> DataFrame:
     """Add ``is_us_total`` and ``is_other_states``. Summing without leaving out the total counts twice."""
-    area = F.col(code)
-    return rows.withColumns({"is_us_total": area == total, "is_other_states": area == other})
+    return rows.withColumns({name: F.expr(flag) for name, flag in rollup_flags_sql(code, total, other).items()})
 
 
 def filter_monthly_grain(rows: DataFrame, period: str = PERIOD) -> DataFrame:
     """Rows labelled exactly ``JAN`` to ``DEC``."""
-    return rows.where(F.col(period).isin(*MONTHS))
+    return rows.where(grain_sql(True, period))
 
 
 def filter_annual_grain(rows: DataFrame, period: str = PERIOD) -> DataFrame:
     """Rows labelled exactly ``YEAR``."""
-    return rows.where(F.col(period) == WHOLE_YEAR)
+    return rows.where(grain_sql(False, period))
 
 
 def filter_scope(rows: DataFrame, scope: Scope, value: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ slices (``SlicedGroups``). Both offer the same operations with the same results,
 written once, as a function of ``(rows, groups)``, and handed to ``Grouping.apply``.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -15,14 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milkshed.functions import ColumnOrName, as_column
-from milkshed.operators.joins import as_lookup, join_null_safe, with_serial
-from milkshed.session import shuffle_width
+from milkshed.operators.joins import as_lookup, broadcast_if_small, join_null_safe, with_serial
+from milkshed.session import concurrently, shuffle_width
 from milkshed.sources.folders import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.milkshed.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 # Pieces of a large group reach tasks by hashing, which is only even if each task gets several.
 PIECES_PER_TASK = 8
+# Large groups get tasks by their size, but not for fewer rows than this each, and not without end.
+MIN_TASK_ROWS, MAX_TASKS = 5_000, 50_000
 
 Amounts = Mapping[str, ColumnOrName]
 Order = Sequence[ColumnOrName]
@@ -45,6 +48,14 @@ class Groups(ABC):
 
     keys: Sequence[str]
 
+    def apply(self, rows: DataFrame, compute: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
+        """``Grouping.apply`` for rows whose groups are all of this kind."""
+        return self.apply_jointly([rows], lambda frames, groups: compute(*frames, groups))
+
+    @abstractmethod
+    def apply_jointly(self, frames: Sequence[DataFrame], compute: "JointComputation") -> DataFrame:
+        """``Grouping.apply_jointly`` for frames whose groups are all of this kind."""
+
     @abstractmethod
     def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add aggregates of the group: single aggregate functions of fixed size, like sums and extremes."""
@@ -66,9 +77,15 @@ class Groups(ABC):
         """Add window columns that read only the ``lookback`` earlier rows and the group's first row."""
 
 
+JointComputation = Callable[[Sequence[DataFrame], Groups], DataFrame]
+
+
 class WholeGroups(Groups):
     """For groups known to fit a task. Successive operations share one shuffle."""
 
+    def apply_jointly(self, frames, compute):
+        return compute(frames, self)
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys)
 
@@ -92,8 +109,23 @@ class WholeGroups(Groups):
         return rows.withColumns(columns(self._window().orderBy(*order)))
 
 
+@dataclass(frozen=True)
 class SlicedGroups(Groups):
-    """For groups of any size. No task sees more than a slice of a group, even if all its rows are equal."""
+    """For groups of any size. No task sees more than a slice of a group, even if all its rows are equal.
+
+    ``expected_rows`` may say how many rows all groups have together, so that they get enough tasks.
+    """
+
+    expected_rows: float = 0
+
+    def tasks(self, spark: SparkSession) -> int:
+        """Enough tasks that each gets half the limit on average, which leaves room for uneven dealing."""
+        needed = math.ceil(self.expected_rows / max(max_group_rows(spark) / 2, MIN_TASK_ROWS))
+        return max(shuffle_width(spark), min(needed, MAX_TASKS))
+
+    def apply_jointly(self, frames, compute):
+        # The operations below read their rows several times, so these are picked out and stored once.
+        return compute(concurrently(frames[0].sparkSession, with_serial, frames), self).drop("_serial")
 
     def with_aggregates(self, rows, aggregates):
         totals = rows.groupBy(*self.keys).agg(*[column.alias(name) for name, column in aggregates.items()])
@@ -121,8 +153,11 @@ class SlicedGroups(Groups):
             WHEN _place = 0 THEN sequence(0L, (_place_total - 1) div {size})
             WHEN _place % {size} >= {size - lookback} THEN array(_place div {size}, _place div {size} + 1)
             ELSE array(_place div {size}) END"""
-        added = columns(Window.partitionBy(*self.keys, "_piece").orderBy("_place"))
-        extended = placed.withColumn("_piece", F.explode(F.expr(pieces))).withColumns(added)
+        tasks = self.tasks(rows.sparkSession)
+        task = F.pmod(F.hash(*self.keys) + F.col("_piece"), F.lit(tasks)).cast("int")
+        dealt = placed.withColumn("_piece", F.explode(F.expr(pieces))).withColumn("_task", task)
+        added = columns(Window.partitionBy("_task", *self.keys, "_piece").orderBy("_place"))
+        extended = dealt.repartitionById(tasks, "_task").withColumns(added)
         return extended.where(f"_piece = _place div {size}").select(*rows.columns, *added)
 
     def _distribution(self, rows: DataFrame, value: ColumnOrName) -> DataFrame:
@@ -136,7 +171,7 @@ class SlicedGroups(Groups):
 
         Rows are sorted into slices. A row's sum is that within its slice plus that of the slices before.
         """
-        slices = shuffle_width(rows.sparkSession)
+        slices = self.tasks(rows.sparkSession)
         # Range bounds come from a sample, so the slices are stored before anything relies on them.
         ranged = rows.repartitionByRange(slices, *self.keys, *order)
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
@@ -162,10 +197,11 @@ def _sums_before(amounts: Amounts, window: WindowSpec) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Grouping:
-    """Key columns, and the keys of the groups that are too large for one task (None if none is)."""
+    """Key columns, and the keys of the groups that are too large for one task (None if none is) with their total rows."""
 
     keys: Sequence[str]
     oversized: DataFrame | None = None
+    oversized_total: float = 0
 
     @classmethod
     def bounded(cls, *keys: str) -> "Grouping":
@@ -183,12 +219,11 @@ class Grouping:
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], limit: int | None = None) -> "Grouping":
         """The same from each group's ``row_count``, where that is known already."""
-        oversized = counts.where(f"row_count > {limit or max_group_rows(counts.sparkSession)}").select(*keys)
-        return cls(keys, as_lookup(oversized) if oversized.count() else None)
-
-    def coarsened(self, *keys: str) -> "Grouping":
-        """A grouping by some of the keys, whose groups are oversized if any group within them is."""
-        return Grouping(keys, None if self.oversized is None else self.oversized.select(*keys).distinct())
+        limit = limit or max_group_rows(counts.sparkSession)
+        oversized = materialize(counts.where(f"row_count > {limit}").select(*keys, "row_count"))
+        if oversized.isEmpty():
+            return cls(keys)
+        return cls(keys, broadcast_if_small(oversized.drop("row_count")), oversized.agg(F.sum("row_count")).first()[0])
 
     def ordinary_rows(self, rows: DataFrame) -> DataFrame:
         return rows if self.oversized is None else join_null_safe(rows, self.oversized, self.keys, "left_anti")
@@ -198,8 +233,12 @@ class Grouping:
 
     def apply(self, rows: DataFrame, compute: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
         """Run ``compute`` over all groups, each in the way that suits its size."""
-        result = compute(self.ordinary_rows(rows), WholeGroups(self.keys))
+        return self.apply_jointly([rows], lambda frames, groups: compute(*frames, groups))
+
+    def apply_jointly(self, frames: Sequence[DataFrame], compute: JointComputation) -> DataFrame:
+        """``apply`` for a computation on several frames. Ordinary groups keep their plan whatever the others need."""
+        result = WholeGroups(self.keys).apply_jointly(list(map(self.ordinary_rows, frames)), compute)
         if self.oversized is None:
             return result
-        large = compute(with_serial(self.oversized_rows(rows)), SlicedGroups(self.keys))
-        return result.unionByName(large.drop("_serial"))
+        large = SlicedGroups(self.keys, self.oversized_total)
+        return result.unionByName(large.apply_jointly(list(map(self.oversized_rows, frames)), compute))

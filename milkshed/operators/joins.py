@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from milkshed.session import concurrently, shuffle_width
 from milkshed.sources.folders import materialize
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,20 +25,49 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows take at most ``MAX_BROADCAST_BYTES`` in memory."""
+    row_bytes = " + ".join(["8L", *map(_field_bytes, rows.schema)])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def _field_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"8 + coalesce(octet_length(`{field.name}`), 0)"
+    return "8" if isinstance(field.dataType, AtomicType) else f"8 + coalesce(octet_length(string(`{field.name}`)), 0)"
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count the smaller side of a join, and mark it for broadcast if it really is small.
+    """Measure the smaller side of a join, which must be stored, and mark it for broadcast if it really is small.
 
     The other side then stays where it is, however skewed. Beyond the limit both sides are shuffled, and
     adaptive execution splits the partitions of the other side's hot keys.
     """
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """``broadcast_if_small`` for rows that should be computed only once."""
+    """``broadcast_if_small`` for rows that are not stored yet, and should be computed only once."""
     return broadcast_if_small(materialize(rows))
 
 
+def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
+    """An inner join that cuts the result of each frequent key into pieces of about ``piece_rows`` rows.
+
+    The ``rows`` of such a key are dealt out by a hash of all their columns, and its ``others`` go to every piece.
+    """
+    counts = [side.groupBy(*keys).agg(F.count("*").alias(name)) for side, name in ((rows, "_rows"), (others, "_others"))]
+    salts = F.expr(f"least(ceil(_rows / {piece_rows} * _others), _rows) AS _salts")
+    frequent = as_lookup(counts[0].join(counts[1], list(keys)).select(*keys, salts).where("_salts > 1"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        dealt = side.join(frequent, list(keys), "left").fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")
+        return dealt.repartition(shuffle_width(rows.sparkSession), *keys, "_salt").hint("merge")
+
+    one_salt, every_salt = F.pmod(F.xxhash64(*rows.columns), "_salts"), F.expr("explode(sequence(0L, _salts - 1))")
+    return salted(rows, one_salt).join(salted(others, every_salt), [*keys, "_salt"]).drop("_salt")
+
+
 def with_serial(rows: DataFrame) -> DataFrame:
     """Add ``_serial``, which tells even exact copies apart. It is materialized so that retries agree on it."""
     if "_serial" in rows.columns:
@@ -45,7 +75,9 @@ def with_serial(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
 
 
-def tiled_left_join(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], tile_rows: int) -> DataFrame:
+def tiled_left_join(
+    base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], tile_rows: int, tasks: int | None = None
+) -> DataFrame:
     """Left-join every other frame to ``base``, spreading each key's result over many tasks.
 
     A key with n1, n2, ... rows in the frames gives n1 * n2 * ... rows, which a plain join makes in one
@@ -69,7 +101,7 @@ def tiled_left_join(base: DataFrame, others: Sequence[DataFrame], keys: Sequence
         payload = base.columns if own == 0 else frames[own].drop(*keys, "_serial").columns
         # Spark's size estimates miss both the copies made here and the work ahead, so it may neither
         # broadcast these rows nor coalesce their partitions.
-        return rows.select(*tile, *payload).repartition(shuffle_width(spark), *tile).hint("merge")
+        return rows.select(*tile, *payload).repartition(tasks or shuffle_width(spark), *tile).hint("merge")
 
     return reduce(lambda left, right: left.join(right, tile), map(dealt, axes)).drop(*tile)
 

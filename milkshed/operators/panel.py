@@ -6,12 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milkshed.functions.measures import safe_ratio
-from milkshed.operators.groups import Grouping, max_group_rows, piece_rows
+from milkshed.operators.groups import Grouping, Groups, SlicedGroups, piece_rows
 from milkshed.operators.joins import stack, tiled_left_join
 
-# Repeats multiply in a join, so a key counts as crowded long before its own rows would fill a task.
-CROWDED_KEY_ROWS = 100
-
 
 def key_spine(frames: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
     """Every combination of ``columns`` that any frame has. Periods that none has are not filled in."""
@@ -19,30 +16,33 @@ def key_spine(frames: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
 
 
 def crowded_keys(frames: Sequence[DataFrame], keys: Sequence[str]) -> Grouping:
-    """The keys with so many rows that joining the frames on them could swamp a task."""
-    limit = min(CROWDED_KEY_ROWS, max_group_rows(frames[0].sparkSession))
-    return Grouping.measure(stack(frame.select(*keys) for frame in frames), keys, limit)
+    """The keys for which left-joining all other frames to the first gives more rows than one task should make."""
+    tagged = stack(frame.select(*keys, F.lit(axis).alias("_axis")) for axis, frame in enumerate(frames))
+    factors = ["double(count_if(_axis = 0))", *[f"greatest(count_if(_axis = {axis}), 1)" for axis in range(1, len(frames))]]
+    return Grouping.from_counts(tagged.groupBy(*keys).agg(F.expr(f"{' * '.join(factors)} AS row_count")), keys)
 
 
 def align_series(
-    frames: Sequence[DataFrame], keys: Sequence[str], attributes: Sequence[str], crowded: Grouping | None = None
+    frames: Sequence[DataFrame], keys: Sequence[str], attributes: Sequence[str], sized: Grouping | Groups | None = None
 ) -> DataFrame:
     """Put series side by side: each frame left-joined to the spine of their keys and attributes.
 
     Every frame has the non-null ``keys``, the ``attributes`` and measure columns of its own. A missing
     series gives nulls. Repeated keys and conflicting attributes multiply rows, for key checks to find.
-    ``crowded`` may hand in ``crowded_keys`` for the keys, or for coarser columns that they determine.
+    ``sized`` may hand in groups that are already sorted by the size of their result, by some of the keys.
     """
-    crowded = crowded or crowded_keys(frames, keys)
-    measures = [[name for name in frame.columns if name not in (*keys, *attributes)] for frame in frames]
-    aligned = _align_ordinary(frames, keys, attributes, measures, crowded)
-    if crowded.oversized is None:
-        return aligned
+    measures = [[name for name in frame.columns if name not in (*keys, *attributes, "_serial")] for frame in frames]
+
+    def align(parts: Sequence[DataFrame], groups: Groups) -> DataFrame:
+        if not isinstance(groups, SlicedGroups):
+            return _align_ordinary(parts, keys, attributes, measures, groups)
+        return _join_in_tiles(key_spine(parts, [*keys, *attributes]), [part.drop(*attributes) for part in parts], keys, groups)
+
+    return (sized or crowded_keys([key_spine(frames, [*keys, *attributes]), *frames], keys)).apply_jointly(frames, align)
 
-    heavy = [crowded.oversized_rows(frame) for frame in frames]
-    series = [frame.select(*keys, *names) for frame, names in zip(heavy, measures)]
-    spine = key_spine(heavy, [*keys, *attributes])
-    return aligned.unionByName(tiled_left_join(spine, series, keys, piece_rows(spine.sparkSession)))
+
+def _join_in_tiles(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], groups: SlicedGroups) -> DataFrame:
+    return tiled_left_join(base, others, keys, piece_rows(base.sparkSession), groups.tasks(base.sparkSession))
 
 
 def _align_ordinary(
@@ -50,7 +50,7 @@ def _align_ordinary(
     keys: Sequence[str],
     attributes: Sequence[str],
     measures: Sequence[Sequence[str]],
-    crowded: Grouping,
+    groups: Groups,
 ) -> DataFrame:
     """``align_series`` for keys that were counted to have few rows: one shuffle gathers them, with no join."""
     slots = [f"_series{index}" for index in range(len(frames))]
@@ -63,8 +63,7 @@ def _align_ordinary(
     # The first row of each distinct set of attributes stands for the spine.
     on_spine = F.row_number().over(by_attributes) == F.rank().over(by_attributes)
 
-    ordinary = crowded.ordinary_rows(stacked).repartition(*crowded.keys)
-    aligned = ordinary.withColumns({**gathered, "_on_spine": on_spine}).where("_on_spine")
+    aligned = stacked.repartition(*groups.keys).withColumns({**gathered, "_on_spine": on_spine}).where("_on_spine")
     for slot in slots:
         aligned = aligned.selectExpr("*", f"inline_outer({slot})")
     return aligned.drop("_on_spine", *slots)
@@ -74,13 +73,14 @@ def enrich_ratio(
     left: DataFrame, right: DataFrame, keys: Sequence[str], numerator: str, denominator: str, name: str
 ) -> DataFrame:
     """Left-join ``right``'s numerator to ``left``, and add its ratio to ``left``'s denominator."""
-    right = right.select(*keys, numerator)
-    crowded = crowded_keys([left, right], keys)
-    joined = crowded.ordinary_rows(left).join(crowded.ordinary_rows(right), list(keys), "left")
-    if crowded.oversized is not None:
-        heavy_left, heavy_right = crowded.oversized_rows(left), crowded.oversized_rows(right)
-        tiled = tiled_left_join(heavy_left, [heavy_right], keys, piece_rows(left.sparkSession))
-        joined = joined.unionByName(tiled)
+
+    def join(sides: Sequence[DataFrame], groups: Groups) -> DataFrame:
+        if isinstance(groups, SlicedGroups):
+            return _join_in_tiles(sides[0], sides[1:], keys, groups)
+        return sides[0].join(sides[1], list(keys), "left")
+
+    frames = [left, right.select(*keys, numerator)]
+    joined = crowded_keys(frames, keys).apply_jointly(frames, join)
     return joined.select(*left.columns, numerator, safe_ratio(numerator, denominator).alias(name))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milkshed.functions.measures import relative_change, safe_ratio
-from milkshed.operators.groups import Grouping, Order
+from milkshed.operators.groups import Grouping, Groups, Order
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def baseline_index(value: str) -> Trend:
     return Trend(0, lambda history: safe_ratio(100.0 * F.col(value), first(value).over(history)))
 
 
-def with_trends(rows: DataFrame, entities: Grouping, order: Order, trends: Mapping[str, Trend]) -> DataFrame:
+def with_trends(rows: DataFrame, entities: Grouping | Groups, order: Order, trends: Mapping[str, Trend]) -> DataFrame:
     """Add the named trends, all from one sort of each entity's rows."""
     lookback = max(trend.lookback for trend in trends.values())
 

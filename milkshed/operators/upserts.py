@@ -1,12 +1,12 @@
 """Changing part of a table. Doing any of this twice is the same as doing it once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from milkshed.operators.joins import join_null_safe
-from milkshed.sources.tables import StoredTable
+from milkshed.sources.tables import Change, Layout, StoredTable
+
+# Every append adds a folder to each partition that it touches; beyond this many they are gathered into one.
+MAX_APPENDED_FOLDERS = 16
 
 
 def overlay(rows: DataFrame, scope: DataFrame, replacements: DataFrame) -> DataFrame:
@@ -15,21 +15,20 @@ def overlay(rows: DataFrame, scope: DataFrame, replacements: DataFrame) -> DataF
 
 
 def replace_keys(table: StoredTable, scope: DataFrame, replacements: DataFrame) -> None:
-    """``overlay`` on a stored table. Only the buckets that ``scope`` falls into are rewritten."""
-    table.merge(scope, lambda stored: overlay(stored, scope, replacements))
-
-
-def append_unseen(table: StoredTable, ids: DataFrame, rows: DataFrame, bucket_by: Sequence[str] = ()) -> None:
-    """Append those ``rows`` whose id the table does not have. ``ids`` has the one id column, and covers them."""
-    if table.exists():
-        table.append(rows.join(_known_ids(table, ids), ids.columns, "left_anti"))
-    else:
-        table.replace(rows, bucket_by)
-
-
-def _known_ids(table: StoredTable, ids: DataFrame) -> DataFrame:
-    """Those of the ids that the table has. Their range lets the scan skip files from long before."""
-    (column,) = ids.columns
-    lowest, highest = ids.agg(F.min(column), F.max(column)).first()
-    nearby = table.read().select(column).where(F.col(column).between(lowest, highest))
-    return nearby.join(ids.distinct(), column, "left_semi").distinct()
+    """``overlay`` on a stored table. Only the partitions that ``scope`` falls into are rewritten."""
+    table.merge(table.partitions_of(scope), lambda stored: overlay(stored, scope, replacements))
+
+
+def append_unseen(
+    table: StoredTable, rows: DataFrame, id_column: str, layout: Layout = Layout(), prune: Change = lambda rows: rows
+) -> None:
+    """Append those ``rows`` whose id the table does not have, and keep the table compact (see ``compact``).
+
+    An id that is delivered again must fall into the same partition, as no other is searched for it.
+    """
+    if not table.exists():
+        table.replace(rows, layout, gather=True)
+    elif partitions := table.partitions_of(rows):
+        known = table.read(partitions).select(id_column).join(rows.select(id_column).distinct(), id_column, "left_semi")
+        table.append(rows.join(known.distinct(), id_column, "left_anti"))
+        table.compact(MAX_APPENDED_FOLDERS, prune)

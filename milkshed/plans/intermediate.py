@@ -1,10 +1,12 @@
 """The intermediate layer: staged series combined into panels, and the yearly peer benchmark."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from milkshed.operators.filters import filter_eligible_peers, flag_rollup_rows
-from milkshed.operators.groups import Grouping
-from milkshed.operators.panel import align_series, crowded_keys, enrich_ratio, period_completeness, rollup_period
+from milkshed.operators.groups import Grouping, Groups
+from milkshed.operators.joins import stack
+from milkshed.operators.panel import align_series, enrich_ratio, pack_months, period_completeness, rollup_period
 from milkshed.operators.peers import peer_statistics
 from milkshed.schemas import STATE
 from milkshed.series import MONTHLY_SERIES
@@ -14,15 +16,25 @@ MONTHLY_MEASURES = tuple(series.measure for series in MONTHLY_SERIES)
 
 
 def crowded_states(*staged: DataFrame) -> Grouping:
-    """The states with far more month rows in some year than its calendar has room for.
+    """The states whose part of the monthly panel has more rows than one task should make.
 
-    Any other state has a panel whose length depends on the calendar and not on the size of the data.
+    A month gives its number of names and FIPS codes times each series' number of rows. That is worked out
+    exactly from counts, which travel as one row per series and state year.
     """
-    return crowded_keys(staged, ["state_alpha", "year"]).coarsened("state_alpha")
+    tagged = stack(rows.selectExpr(*STATE, "year", "month_num", f"{axis} AS axis") for axis, rows in enumerate(staged))
+    counts = {f"rows{axis}": f"count_if(axis = {axis})" for axis in range(len(staged))}
+
+    def panel_rows(month: int) -> str:
+        factors = [f"greatest(sum({name}[{month - 1}]), 1)" for name in counts]
+        return " * ".join([f"double(sum(getbit(reported, {month})))", *factors])
+
+    years = pack_months(tagged, [*STATE, "year"], counts).groupBy("state_alpha", "year")
+    sizes = years.agg(F.expr(f"{' + '.join(map(panel_rows, range(1, 13)))} AS year_rows"))
+    return Grouping.from_counts(sizes.groupBy("state_alpha").agg(F.sum("year_rows").alias("row_count")), ["state_alpha"])
 
 
 def monthly_panel(
-    production: DataFrame, per_cow: DataFrame, inventory: DataFrame, states: Grouping | None = None
+    production: DataFrame, per_cow: DataFrame, inventory: DataFrame, states: Grouping | Groups | None = None
 ) -> DataFrame:
     """The three staged monthly series side by side, for every state and month that any of them has.
 
@@ -30,9 +42,9 @@ def monthly_panel(
     names multiply rows instead of being hidden, so that the key checks report them. ``states`` may hand
     in ``crowded_states`` if they are already known.
     """
-    staged = (production, per_cow, inventory)
+    staged, wanted = (production, per_cow, inventory), {*STATE, "month_date", *MONTHLY_MEASURES, "_serial"}
     panel = align_series(
-        [rows.selectExpr(*STATE, "month_date", measure) for rows, measure in zip(staged, MONTHLY_MEASURES)],
+        [rows.select([name for name in rows.columns if name in wanted]) for rows in staged],
         keys=["state_alpha", "month_date"],
         attributes=["state_name", "state_fips"],
         crowded=states or crowded_states(*staged),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.functions.measures import ZSCORE_THRESHOLD, is_outlier, modified_zscore, zscore
-from milkshed.operators.groups import Grouping
+from milkshed.operators.groups import Grouping, Groups
 from milkshed.operators.peers import attach_benchmark, peer_rank
 from milkshed.operators.trends import baseline_index, period_change, rolling_sum, seasonal_change, with_trends
 from milkshed.plans.intermediate import ANNUAL_YIELD, MONTHLY_MEASURES, yield_peers
@@ -16,7 +16,7 @@ def _history_order(period: str, *measures: str) -> list[Column]:
     return [F.asc(period), *map(F.asc_nulls_last, ("state_name", "state_fips", *measures))]
 
 
-def production_trends(panel: DataFrame, states: Grouping | None = None) -> DataFrame:
+def production_trends(panel: DataFrame, states: Grouping | Groups | None = None) -> DataFrame:
     """The monthly panel with the change from twelve rows back and the sum of the last twelve rows.
 
     Columns ending in ``_pct`` are fractions. ``states`` may say which states have long histories.

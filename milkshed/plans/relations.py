@@ -1,31 +1,34 @@
 """The warehouse's fifteen relations: the layer of each, what it reads, and how it is built."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
+from milkshed.operators.groups import Groups
 from milkshed.plans import condensed, intermediate, marts
-from milkshed.plans.staging import stage
+from milkshed.plans.staging import staging_view
 from milkshed.series import ALL_SERIES, MONTHLY_SERIES, Series
 from milkshed.sources.folders import materialize
+from milkshed.sources.tables import Layout
 
 RAW, STAGING, INTERMEDIATE, MARTS = "raw", "staging", "intermediate", "marts"
 
+# Revisions mostly concern recent years, so the tables that take them in lie by year. A raw row also keeps
+# the revision that it came from.
+BY_YEAR = Layout("year")
+RAW_LAYOUT = Layout("year", bookkeeping="load_time timestamp_ntz, revision_id bigint")
+
 
 @dataclass(frozen=True)
 class Relation:
-    """``build`` takes the relations named in ``inputs``. A raw table has neither.
-
-    A table that is later updated in part is stored in buckets by ``bucket_by``.
-    """
+    """``build`` takes the relations named in ``inputs``, and is a ``View`` in staging. A raw table has neither."""
 
     name: str
     layer: str
     inputs: tuple[str, ...] = ()
     build: Callable[..., DataFrame] | None = None
-    bucket_by: tuple[str, ...] = ()
+    layout: Layout = Layout()
 
     @property
     def stored_as(self) -> str:
@@ -36,15 +39,12 @@ _MONTHLY_VIEWS = tuple(series.staging_view for series in MONTHLY_SERIES)
 
 # The relations of one step read only those of earlier steps, so they can be built side by side.
 BUILD_STEPS = (
-    [Relation(series.raw_table, RAW) for series in ALL_SERIES],
-    [
-        Relation(series.staging_view, STAGING, (series.raw_table,), partial(stage, series=series))
-        for series in ALL_SERIES
-    ],
+    [Relation(series.raw_table, RAW, layout=RAW_LAYOUT) for series in ALL_SERIES],
+    [Relation(series.staging_view, STAGING, (series.raw_table,), staging_view(series)) for series in ALL_SERIES],
     [Relation("monthly_panel", INTERMEDIATE, _MONTHLY_VIEWS, intermediate.monthly_panel)],
     [
         Relation("annual_panel", INTERMEDIATE, ("monthly_panel",), intermediate.annual_panel),
-        Relation("production_trends", MARTS, ("monthly_panel",), marts.production_trends, bucket_by=("state_alpha",)),
+        Relation("production_trends", MARTS, ("monthly_panel",), marts.production_trends, BY_YEAR),
     ],
     [
         Relation("peer_benchmark", INTERMEDIATE, ("annual_panel",), intermediate.peer_benchmark),
@@ -63,6 +63,12 @@ def layer_names(layer: str) -> list[str]:
     return [name for name, relation in RELATIONS.items() if relation.layer == layer]
 
 
+def downstream(name: str) -> set[str]:
+    """Every relation that reads the named one, directly or through others."""
+    readers = [reader for reader, relation in RELATIONS.items() if name in relation.inputs]
+    return set(readers).union(*map(downstream, readers))
+
+
 class Derived(dict[str, DataFrame]):
     """Relations by name, worked out when first asked for, without a warehouse.
 
@@ -94,10 +100,9 @@ class Derived(dict[str, DataFrame]):
 
     def _trends_in_one_shuffle(self) -> DataFrame:
         """The panel comes out arranged by state, so the trends follow on without measuring or moving it."""
+
+        def trends(parts: Sequence[DataFrame], states: Groups) -> DataFrame:
+            return marts.production_trends(intermediate.monthly_panel(*parts, states), states)
+
         staged = [self[view] for view in _MONTHLY_VIEWS]
-        states = intermediate.crowded_states(*staged)
-        panel = intermediate.monthly_panel(*staged, states)
-        if states.oversized is not None:
-            # Ordinary and oversized states will each read the panel.
-            panel = materialize(panel)
-        return marts.production_trends(panel, states)
+        return intermediate.crowded_states(*staged).apply_jointly(staged, trends)

@@ -25,8 +25,6 @@ from milkshed.series import MONTHLY_SERIES, Series
 from milkshed.session import JobPool
 from milkshed.sources.folders import materialize
 
-# A release covers one period of a series for all states. Tables of cells are bucketed by it.
-RELEASE = ("series", "year", PERIOD)
 PRECEDENCE = ("load_time", "revision_id")
 _CONTENT = tuple(name for name in RAW_COLUMNS if name not in CELL)
 
@@ -48,6 +46,18 @@ def revise(raw: DataFrame, series: Series, won: DataFrame) -> DataFrame:
     return overlay(raw, cells, own.selectExpr(*RAW_COLUMNS))
 
 
+def absorb(stored: DataFrame, won: DataFrame) -> DataFrame:
+    """One series' stored rows, which say what revision they came from, after the ``winners`` of a batch.
+
+    A winner replaces all rows of its cell, unless the cell already holds a revision that outranks it.
+    """
+    cell = [name for name in CELL if name != "series"]
+    cells = broadcast_if_small(won.select(*cell))
+    rivals = join_null_safe(stored.where("revision_id IS NOT NULL"), cells, cell, "left_semi")
+    contenders = rivals.unionByName(won.select(*stored.columns))
+    return overlay(stored, cells, latest_observation(contenders, cell, [*PRECEDENCE, *_CONTENT]))
+
+
 def revised_relations(raw: Mapping[Series, DataFrame], revisions: DataFrame, scope: DataFrame | None = None) -> Derived:
     """The relations after the revisions; with ``scope``, for only the states or state years that it lists."""
 
@@ -58,10 +68,14 @@ def revised_relations(raw: Mapping[Series, DataFrame], revisions: DataFrame, sco
     return Derived(lambda series: revise(narrow(raw[series]), series, won))
 
 
+def panel_revisions(revisions: DataFrame) -> DataFrame:
+    """The revisions that reach the monthly panel."""
+    return filter_monthly_grain(revisions.where(F.col("series").isin(*[series.name for series in MONTHLY_SERIES])))
+
+
 def panel_scope(revisions: DataFrame, *keys: str) -> DataFrame:
-    """The distinct ``keys`` of the revisions that reach the monthly panel."""
-    monthly = revisions.where(F.col("series").isin(*[series.name for series in MONTHLY_SERIES]))
-    return as_lookup(filter_monthly_grain(monthly).select(*keys).distinct())
+    """The distinct ``keys`` of the ``panel_revisions``."""
+    return as_lookup(panel_revisions(revisions).select(*keys).distinct())
 
 
 def ranking_restatement(raw: Mapping[Series, DataFrame], revisions: DataFrame) -> DataFrame:

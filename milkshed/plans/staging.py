@@ -4,29 +4,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from milkshed.functions.parsing import month_start, parse_number, period_to_month
-from milkshed.operators.filters import filter_annual_grain, filter_monthly_grain, filter_scope, flag_rollup_rows
+from milkshed.functions.parsing import month_sql, number_sql
+from milkshed.operators.filters import filter_scope, grain_sql, rollup_flags_sql
 from milkshed.operators.joins import stack
 from milkshed.operators.panel import pack_months, unpack_months
 from milkshed.schemas import PERIOD
 from milkshed.series import Series
+from milkshed.sources.warehouse import View
 
 MONTH_DATE = "make_date(year, month_num, 1) AS month_date"
-_AREA = ("state_name", "state_alpha", "state_fips", "is_us_total", "is_other_states")
 
 
-def stage(raw: DataFrame, series: Series) -> DataFrame:
+def staging_view(series: Series) -> View:
     """A series' month rows (or year rows, if it is annual) with the value as a number and totals flagged."""
-    typed = {series.measure: parse_number("value")}
-    if series.is_monthly:
-        month = period_to_month(PERIOD)
-        calendar = {"month_num": month, "month_date": month_start("year", month)}
-        rows = filter_monthly_grain(raw)
-    else:
-        calendar = {}
-        rows = filter_annual_grain(raw)
-    rows = flag_rollup_rows(rows).withColumns(calendar | typed)
-    return rows.selectExpr("year", *calendar, *_AREA, series.measure, "short_desc", "unit_desc")
+    month = month_sql(PERIOD)
+    calendar = [f"{month} AS month_num", f"make_date(year, {month}, 1) AS month_date"] if series.is_monthly else []
+    flags = [f"{flag} AS {name}" for name, flag in rollup_flags_sql().items()]
+    area, measure = ["state_name", "state_alpha", "state_fips", *flags], f"{number_sql('value')} AS {series.measure}"
+    return View(["year", *calendar, *area, measure, "short_desc", "unit_desc"], grain_sql(series.is_monthly))
+
+
+def stage(raw: DataFrame, series: Series) -> DataFrame:
+    """The ``staging_view`` of a series over the given raw rows."""
+    return staging_view(series)(raw)
 
 
 def tag_series(tables: Mapping[Series, DataFrame]) -> DataFrame:

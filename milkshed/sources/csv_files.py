@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milkshed.sources.folders import SharedPath, replace_folder
+from milkshed.sources.folders import current_folder, replace_folder
 
 # RFC 4180 quoting, with all padding kept.
 _DIALECT = {
@@ -40,10 +40,10 @@ def scan_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Reading fails on a header that differs from the schema or a field that does not fit its type, where
     Spark's defaults would swap columns or put in nulls.
     """
-    if not SharedPath(spark, path).exists():
+    if not (found := current_folder(spark, path)):
         raise FileNotFoundError(f"there is no CSV snapshot at {path}")
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True)
-    return reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
+    return reader.options(enforceSchema=False, mode="FAILFAST").csv(found)
 
 
 def scan_extracts(

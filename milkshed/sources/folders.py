@@ -29,18 +29,20 @@ class SharedPath:
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def in_full(self) -> str:
+        """The path with its file system, which means the same to any session in any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The path in full, which means the same to any program in any working directory."""
+        """``in_full`` with special characters escaped, for programs other than Spark."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self, pattern: str, last: int | None = None) -> list[str]:
-        """The sorted names in this folder that match a glob pattern, or only the ``last`` few."""
-        found = self._files.globStatus((self / pattern)._path) or []
-        first = max(len(found) - last, 0) if last else 0
-        return [found[index].getPath().getName() for index in range(first, len(found))]
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match a glob pattern."""
+        return [found.getPath().getName() for found in self._files.globStatus((self / pattern)._path) or []]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -79,6 +81,14 @@ class OwnFolder(SharedPath):
         self.name = unique_name(purpose)
         super().__init__(parent.spark, f"{parent}/{self.name}")
 
+    def fill(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` make the folder, and remove whatever it made if it fails or is interrupted."""
+        try:
+            write(str(self))
+        except BaseException:
+            self.remove()
+            raise
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
@@ -121,18 +131,30 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     """Give the folder at ``path`` new contents, which ``write`` puts into the folder that it is handed.
 
     The new files are finished beside the old ones and then swapped in, so a failed write leaves the
-    folder as it was. The old contents are kept next to it under a name starting with ``_replaced``,
-    which Spark and Hadoop readers pass over.
+    folder as it was. The swap takes two moves; between them, ``current_folder`` already finds the new
+    contents. The old ones are kept under a name starting with ``_replaced``, which Spark passes over.
     """
+    parent, name = _parent_and_name(spark, path)
+    draft, target, ready = parent.new_folder(f"_draft-{name}"), parent / name, parent / f"_ready-{name}"
+
+    def swap() -> None:
+        if target.exists():
+            target.rename(parent / unique_name(f"_replaced-{name}"))
+        ready.rename(target)
+
+    draft.fill(write)
+    if ready.exists():
+        swap()
+    draft.rename(ready)
+    swap()
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """Where the complete contents of ``path`` are, even if ``replace_folder`` stopped halfway; None if nowhere."""
+    parent, name = _parent_and_name(spark, path)
+    return next((str(place) for place in (SharedPath(spark, path), parent / f"_ready-{name}") if place.exists()), None)
+
+
+def _parent_and_name(spark: SparkSession, path: str) -> tuple[SharedPath, str]:
     above, slash, name = str(path).rstrip("/").rpartition("/")
-    parent = SharedPath(spark, above if slash else ".")
-    draft = parent.new_folder(f"_draft-{name}")
-    try:
-        write(str(draft))
-    except Exception:
-        draft.remove()
-        raise
-    target = parent / name
-    if target.exists():
-        target.rename(parent / unique_name(f"_replaced-{name}"))
-    draft.rename(target)
+    return SharedPath(spark, above if slash else "."), name

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from milkshed.sources.folders import SharedPath, replace_folder
+from milkshed.sources.folders import current_folder, replace_folder
 
 
 def export_json(rows: DataFrame, path: str) -> None:
@@ -38,6 +38,6 @@ def _column_summary(field: StructField) -> str:
 
 
 def _existing(spark: SparkSession, path: str) -> str:
-    if not SharedPath(spark, path).exists():
+    if not (found := current_folder(spark, path)):
         raise FileNotFoundError(f"there is no JSON export at {path}; export it first")
-    return path
+    return found

@@ -6,37 +6,68 @@ point leaves the previous version in place. One job at a time may write to a tab
 """
 
 import json
+import math
 from collections import Counter, deque
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, fields, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milkshed.session import literal_rows, shuffle_width
+from milkshed.session import literal_rows
 from milkshed.sources.folders import OwnFolder, SharedPath, unique_name
 
-MAX_BUCKETS = 1024
 # Files that a run wrote and then superseded itself stay for this many versions, for readers under way.
 VERSIONS_KEPT = 10
-_BUCKET = "table_bucket"
+ROWS_PER_HASH_PARTITION = 1_000_000
+HASH_PARTITIONS = (16, 4096)
+
+_PARTITION = "table_partition"
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table. ``folders`` maps each data folder to the bucket whose rows it holds."""
+class Layout:
+    """How a table lies on disk. It follows from the data, and never from the session that writes it.
+
+    ``partition_by`` is an integer SQL expression with few values, such as the year; a later change reads and
+    rewrites only the partitions that it touches. ``bookkeeping`` declares columns that are stored with the
+    rows but shown only on request. Rows written without them have nulls there.
+    """
+
+    partition_by: str = ""
+    bookkeeping: str = ""
+
+    @classmethod
+    def hashed(cls, key: str, rows: int) -> "Layout":
+        """For a key that has no calendar in it: as many hash partitions as so many rows call for."""
+        fewest, most = HASH_PARTITIONS
+        return cls(f"pmod(xxhash64({key}), {min(max(math.ceil(rows / ROWS_PER_HASH_PARTITION), fewest), most)})")
+
+
+@dataclass(frozen=True)
+class Version(Layout):
+    """One state of a table. ``folders`` maps each data folder to the partition whose rows it holds.
+
+    A view has no folders, and its definition in ``view``.
+    """
 
-    schema: dict
+    schema: dict = field(default_factory=dict)
     folders: dict[str, int] = field(default_factory=dict)
-    bucket_by: Sequence[str] = ()
-    buckets: int = 1
+    view: Mapping | None = None
     built_from: Mapping[str, str] = field(default_factory=dict)
     number: int = 0
     stamp: str = ""
 
-    def bucket(self) -> Column:
-        return F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets))
+    @property
+    def partitions(self) -> set[int]:
+        return set(self.folders.values())
+
+    def partition(self) -> Column:
+        return F.expr(f"coalesce(bigint({self.partition_by}), 0)")
 
 
 class StoredTable:
@@ -45,88 +76,126 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = SharedPath(spark, path)
-        self._records = self.path / "_versions"
+        self._last_seen = 0
         self._own_folders: list[OwnFolder] = []
         self._own_versions: deque[Version] = deque(maxlen=VERSIONS_KEPT)
 
     def exists(self) -> bool:
-        return bool(self._records.names("*.json", last=1))
+        return self._last_number() > 0
 
     def version(self) -> Version:
         """The version that readers get."""
-        for name in self._records.names("*.json", last=1):
-            return Version(**json.loads((self._records / name).read_text()))
-        raise FileNotFoundError(f"no table has been published at {self.path}")
+        if not (number := self._last_number()):
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        record = json.loads(self._record(number).read_text())
+        return Version(**{known.name: record[known.name] for known in fields(Version) if known.name in record})
+
+    def read(self, partitions: Collection[int] | None = None, bookkeeping: bool = False) -> DataFrame:
+        """The table's rows, or those of some partitions, as a plain scan."""
+        return self._scan(self.version(), partitions, bookkeeping)
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with ``near``, only those that share a bucket with one of these rows."""
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that rows with the partitioning columns fall into."""
         version = self.version()
-        return self._scan(version, None if near is None else _buckets_of(near, version))
+        if not version.partition_by:
+            return version.partitions | {0}
+        return {partition for (partition,) in rows.select(version.partition()).distinct().collect()}
 
     def replace(
-        self, rows: DataFrame, bucket_by: Sequence[str] = (), built_from: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        layout: Layout = Layout(),
+        built_from: Mapping[str, str] | None = None,
+        gather: bool = False,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored.
+        """Make ``rows`` the whole table and return them as stored. ``built_from`` is kept in the version record.
 
-        ``bucket_by`` spreads the rows over hash buckets, so that later merges can leave most of them
-        alone. Buckets line up with Spark's shuffle partitions: rows that were last shuffled by the same
-        columns make one file per task, and others should be. ``built_from`` is kept in the version record.
+        Every task writes a file for each partition that it meets. With many partitions, ``gather`` them first.
         """
-        buckets = _bucket_count(self.spark) if bucket_by else 1
-        layout = Version(rows.schema.jsonValue(), {}, bucket_by, buckets, built_from or {})
-        return self._scan(self._commit(layout, self._write(rows, layout)))
+        shape = Version(layout.partition_by, layout.bookkeeping, built_from=built_from or {})
+        version = replace(shape, schema=rows.drop(*_bookkeeping(shape).names).schema.jsonValue())
+        return self._scan(self._commit(version, self._write(rows, version, gather)))
 
-    def declare(self, schema: StructType, built_from: Mapping[str, str] | None = None) -> None:
-        """Record a version without rows."""
-        self._commit(Version(schema.jsonValue(), built_from=built_from or {}), {})
+    def declare_view(self, schema: StructType, view: Mapping, built_from: Mapping[str, str] | None = None) -> None:
+        """Record a version that has a definition instead of rows."""
+        self._commit(Version(schema=schema.jsonValue(), view=view, built_from=built_from or {}), {})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching those already stored."""
         version = self.version()
-        self._commit(version, version.folders | self._write(rows, version))
+        if added := self._write(rows, version):
+            self._commit(replace(version, built_from={}), version.folders | added)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the buckets that ``changes`` fall into as ``combine(their stored rows)``."""
-        version = self.version()
-        self._rewrite(version, _buckets_of(changes, version), combine)
+    def merge(self, partitions: Collection[int], combine: Change) -> None:
+        """Rewrite some partitions as ``combine(their stored rows, with bookkeeping columns)``.
 
-    def compact(self, max_folders: int) -> None:
-        """Gather each bucket that appends have left in more than ``max_folders`` folders into one."""
+        The table is then no longer what its recorded inputs would give, and so forgets them.
+        """
+        self.prepare_merge(partitions, combine, built_from={})()
+
+    def prepare_merge(
+        self, partitions: Collection[int], combine: Change, built_from: Mapping[str, str]
+    ) -> Callable[[], object]:
+        """Write the files of a ``merge``, and return the small last step that publishes them."""
+        if not partitions:
+            return lambda: None
+        version = replace(self.version(), built_from=built_from)
+        untouched = {name: partition for name, partition in version.folders.items() if partition not in partitions}
+        rewritten = self._write(combine(self._scan(version, partitions, bookkeeping=True)), version)
+        return partial(self._commit, version, untouched | rewritten)
+
+    def compact(self, max_folders: int, prune: Change = lambda rows: rows) -> None:
+        """Gather each partition that appends have left in more than ``max_folders`` folders into one.
+
+        On the way, ``prune`` may drop rows that can never matter again.
+        """
         version = self.version()
-        scattered = {bucket for bucket, count in Counter(version.folders.values()).items() if count > max_folders}
-        self._rewrite(version, scattered, lambda stored: stored.hint("rebalance", *version.bucket_by))
+        scattered = [partition for partition, count in Counter(version.folders.values()).items() if count > max_folders]
+        self.prepare_merge(scattered, prune, version.built_from)()
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to act on."""
         in_use = _top_folders([self.version()])
         return [str(self.path / name) for name in self.path.names("data-*") if name not in in_use]
 
-    def _scan(self, version: Version, buckets: set[int] | None = None) -> DataFrame:
-        names = [name for name, bucket in version.folders.items() if buckets is None or bucket in buckets]
-        schema = StructType.fromJson(version.schema)
+    def _record(self, number: int) -> SharedPath:
+        return self.path / f"_versions/{number:010d}.json"
+
+    def _last_number(self) -> int:
+        """Records are numbered without gaps, so a few doubling steps find the last without listing them."""
+        last, step = self._last_seen, 1
+        while step:
+            last, step = (last + step, step * 2) if self._record(last + step).exists() else (last, step // 2)
+        self._last_seen = last
+        return last
+
+    def _scan(self, version: Version, partitions: Collection[int] | None = None, bookkeeping: bool = False) -> DataFrame:
+        if version.view:
+            raise ValueError(f"{self.path} is a view; read it through its warehouse")
+        names = [name for name, partition in version.folders.items() if partitions is None or partition in partitions]
+        schema = StructType([*StructType.fromJson(version.schema), *(_bookkeeping(version) if bookkeeping else [])])
         if not names:
             return literal_rows(self.spark, [], schema.toNullable().toDDL())
         return self.spark.read.schema(schema).parquet(*[str(self.path / name) for name in names])
 
-    def _rewrite(self, version: Version, buckets: set[int], change: Callable[[DataFrame], DataFrame]) -> None:
-        if buckets:
-            untouched = {name: bucket for name, bucket in version.folders.items() if bucket not in buckets}
-            self._commit(version, untouched | self._write(change(self._scan(version, buckets)), version))
-
-    def _write(self, rows: DataFrame, layout: Version) -> dict[str, int]:
+    def _write(self, rows: DataFrame, version: Version, gather: bool = True) -> dict[str, int]:
+        writer = rows.write
+        if version.partition_by:
+            # Unlike a repartition, rebalancing splits a partition that is too large for one task.
+            labelled = rows.withColumn(_PARTITION, version.partition())
+            writer = (labelled.hint("rebalance", _PARTITION) if gather else labelled).write.partitionBy(_PARTITION)
         folder = self.path.new_folder("data")
+        folder.fill(writer.parquet)
         self._own_folders.append(folder)
-        if not layout.bucket_by:
-            rows.write.parquet(str(folder))
+        if not version.partition_by:
             return {folder.name: 0}
-        rows.withColumn(_BUCKET, layout.bucket()).write.partitionBy(_BUCKET).parquet(str(folder))
-        return {f"{folder.name}/{name}": int(name.partition("=")[2]) for name in folder.names(f"{_BUCKET}=*")}
+        return {f"{folder.name}/{name}": int(name.partition("=")[2]) for name in folder.names(f"{_PARTITION}=*")}
 
     def _commit(self, basis: Version, folders: dict[str, int]) -> Version:
         # Counting on from the version that was read makes the commit fail if another writer came between.
-        previous = basis.number or (self.version().number if self.exists() else 0)
+        previous = basis.number or self._last_number()
         version = replace(basis, folders=folders, number=previous + 1, stamp=unique_name("version"))
-        (self._records / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))
+        self._record(version.number).create_text(json.dumps(asdict(version)))
         self._own_versions.append(version)
         self._remove_own_leftovers()
         return version
@@ -138,17 +207,8 @@ class StoredTable:
             self._own_folders.remove(folder)
 
 
-def _bucket_count(spark: SparkSession) -> int:
-    """Up to one bucket per core, and a divisor of the number of shuffle partitions."""
-    width, most = shuffle_width(spark), min(spark.sparkContext.defaultParallelism, MAX_BUCKETS)
-    return max(count for count in range(1, most + 1) if width % count == 0)
-
-
-def _buckets_of(rows: DataFrame, version: Version) -> set[int]:
-    """The buckets that the rows fall into: at most ``MAX_BUCKETS`` numbers."""
-    if not version.bucket_by:
-        return {0}
-    return {bucket for (bucket,) in rows.select(version.bucket()).distinct().collect()}
+def _bookkeeping(layout: Layout) -> StructType:
+    return StructType.fromDDL(layout.bookkeeping) if layout.bookkeeping else StructType()
 
 
 def _top_folders(versions: Sequence[Version]) -> set[str]:

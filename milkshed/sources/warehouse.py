@@ -1,14 +1,51 @@
 """A folder of tables and views, arranged as ``<root>/<layer>/<name>``."""
 
+import re
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.sources.folders import scratch_folder
-from milkshed.sources.tables import StoredTable
+from milkshed.sources.tables import Layout, StoredTable
 
 DEFAULT_LAYER = "main"
 
+_TEXT_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
+_LAYER_AND_NAME = re.compile(
+    rf"{_TEXT_OR_COMMENT}|(?<![\w.`])(`?)(?P<layer>[a-z]\w*)\1\s*\.\s*(`?)(?P<name>[a-z]\w*)\3", re.DOTALL | re.IGNORECASE
+)
+_GLOBAL_VIEWS = Lock()
+
+
+@dataclass(frozen=True)
+class View:
+    """SQL expressions over the rows of one source that meet a SQL condition. Being text, it can be stored."""
+
+    columns: Sequence[str]
+    condition: str = "true"
+
+    def __call__(self, source: DataFrame) -> DataFrame:
+        return source.where(self.condition).selectExpr(*self.columns)
+
+
+@dataclass(frozen=True)
+class TableSource:
+    """A relation of the same warehouse, in whichever version is current when the view is read."""
+
+    layer: str | None
+    name: str
+
+
+@dataclass(frozen=True)
+class FileSource:
+    """Parquet files outside the warehouse, by their full path."""
+
+    path: str
+    schema: str
+
 
 class Warehouse:
     """The warehouse at ``root``; without one, a new warehouse in scratch space."""
@@ -21,8 +58,12 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.root}/{layer or DEFAULT_LAYER}/{name}")
 
     def scan_table(self, layer: str | None, name: str) -> DataFrame:
-        """A published table's rows. Raises ``FileNotFoundError`` if it was never finished."""
-        return self.table(layer, name).read()
+        """A published table's or view's rows. Raises ``FileNotFoundError`` if it was never finished."""
+        table = self.table(layer, name)
+        if not (view := table.version().view):
+            return table.read()
+        source = FileSource if "path" in view["source"] else TableSource
+        return View(view["columns"], view["condition"])(self._open(source(**view["source"])))
 
     def publish_table(
         self,
@@ -30,15 +71,53 @@ class Warehouse:
         layer: str | None,
         name: str,
         built_from: Mapping[str, str] | None = None,
-        bucket_by: Sequence[str] = (),
+        layout: Layout = Layout(),
     ) -> DataFrame:
         """Replace a table in full, and return its rows as stored."""
-        return self.table(layer, name).replace(rows, bucket_by, built_from)
+        return self.table(layer, name).replace(rows, layout, built_from)
 
     def publish_view(
-        self, rows: DataFrame, layer: str | None, name: str, built_from: Mapping[str, str] | None = None
+        self,
+        view: View,
+        source: TableSource | FileSource,
+        layer: str | None,
+        name: str,
+        built_from: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Offer rows to Spark SQL as the view ``name``. Its layer records the view but stores no rows."""
-        rows.createOrReplaceTempView(name)
-        self.table(layer, name).declare(rows.schema, built_from)
+        """Store a view's definition, from which any session can read it, and return its rows."""
+        rows = view(self._open(source))
+        self.table(layer, name).declare_view(rows.schema, asdict(view) | {"source": asdict(source)}, built_from)
         return rows
+
+    def sql(self, query: str, layers: Mapping[str, str] | None = None) -> DataFrame:
+        """Run a Spark SQL query that names relations as ``layer.name``. Only the named ones need to exist.
+
+        ``layers`` maps the names of expected relations to their layers. These may also go by their bare names,
+        and naming one with its layer raises ``FileNotFoundError`` if it was never finished. Anything but a
+        reading query is a syntax error. No name stays behind in the session, so warehouses cannot collide.
+        """
+        layers, named, database = layers or {}, {}, self.spark.conf.get("spark.sql.globalTempDatabase")
+
+        def readdress(found: re.Match) -> str:
+            layer, name = (found[part] and found[part].lower() for part in ("layer", "name"))
+            if not layer or not (layers.get(name) == layer or self.table(layer, name).exists()):
+                return found[0]
+            if named.setdefault(name, layer) != layer:
+                raise ValueError(f"one query cannot read both {named[name]}.{name} and {layer}.{name}")
+            return f"{database}.{name}"
+
+        body = _LAYER_AND_NAME.sub(readdress, query).strip().removesuffix(";")
+        words = set(re.findall(r"(?<![\w.])\w+", _LAYER_AND_NAME.sub(" ", query).lower()))
+        bare = {name: layer for name, layer in layers.items() if name in words and self.table(layer, name).exists()}
+        shorthands = ", ".join(f"{name} AS (TABLE {database}.{name})" for name in bare)
+        # Spark resolves names at once, so the views have to last only until the query is analysed.
+        with _GLOBAL_VIEWS, ExitStack() as views:
+            for name, layer in (bare | named).items():
+                self.scan_table(layer, name).createGlobalTempView(name)
+                views.callback(self.spark.catalog.dropGlobalTempView, name)
+            return self.spark.sql(f"{shorthands and 'WITH'} {shorthands} (\n{body}\n)")
+
+    def _open(self, source: TableSource | FileSource) -> DataFrame:
+        if isinstance(source, FileSource):
+            return self.spark.read.schema(source.schema).parquet(source.path)
+        return self.scan_table(source.layer, source.name)

@@ -5,18 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from milkshed.operators.joins import broadcast_if_small, join_null_safe
+from milkshed.operators.joins import as_lookup, join_null_safe
 from milkshed.operators.upserts import append_unseen, replace_keys
 from milkshed.session import literal_rows
+from milkshed.sources.folders import materialize
 from milkshed.sources.inputs import stream_input
+from milkshed.sources.tables import Change, Layout
 from milkshed.sources.warehouse import Warehouse
 
 STREAMS = "streams"
 FILES_PER_BATCH_SETTING = "spark.milkshed.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1000
 POLL_INTERVAL_SETTING = "spark.milkshed.pollInterval"
-# Every batch adds a folder to each bucket of a log that it touches; beyond this many they are gathered.
-MAX_LOG_FOLDERS = 32
 
 
 def consume(
@@ -52,34 +52,39 @@ class RunningSummary:
 
     ``facts`` takes what matters from a batch. Each revision's fact is logged once, however often it is
     delivered. ``summarise`` is then run on the logged facts of only those keys that the batch touched.
-    Log and summary are bucketed alike, by some of the keys, so other buckets are not even read.
+    The log lies in partitions that the keys decide, so the others are not even read, and a batch costs what it
+    touches however long the history is. Without ``partition_by`` they are hash partitions of the first key,
+    as many as the starting facts call for. The summary lies like the log, unless the calendar bounds its size.
+    When a partition is compacted, ``prune`` may drop the facts that can never matter again.
     """
 
     name: str
     keys: Sequence[str]
-    bucket_by: Sequence[str]
-    facts: Callable[[DataFrame], DataFrame]
-    summarise: Callable[[DataFrame], DataFrame]
+    facts: Change
+    summarise: Change
+    partition_by: str | None = None
+    calendar_sized: bool = False
+    prune: Change = lambda logged: logged
 
     def catch_up(self, warehouse: Warehouse, data_dir: str, start: DataFrame | None = None) -> DataFrame:
         """Take in all new revisions and return the summary. ``start`` holds the facts from before the stream."""
         log, summary = warehouse.table(STREAMS, f"{self.name}_facts"), warehouse.table(STREAMS, self.name)
         if start is not None and not log.exists():
-            log.replace(self._by_bucket(start), self.bucket_by)
+            start = self.prune(start) if self.partition_by else materialize(self.prune(start))
+            log.replace(start, self._layout(start), gather=True)
 
         def take_in(batch: DataFrame) -> None:
             facts = self.facts(batch)
-            append_unseen(log, facts.select("revision_id"), self._by_bucket(facts.distinct()), self.bucket_by)
-            log.compact(MAX_LOG_FOLDERS)
+            layout = log.version() if log.exists() else self._layout(facts)
+            append_unseen(log, facts.distinct(), "revision_id", layout, self.prune)
             if summary.exists():
-                scope = broadcast_if_small(facts.select(*self.keys).distinct())
-                touched = join_null_safe(log.read(near=facts), scope, self.keys, "left_semi")
-                replace_keys(summary, scope, self._by_bucket(self.summarise(touched)))
+                scope = as_lookup(facts.select(*self.keys).distinct())
+                touched = join_null_safe(log.read(log.partitions_of(scope)), scope, self.keys, "left_semi")
+                replace_keys(summary, scope, self.summarise(touched))
             else:
-                summary.replace(self._by_bucket(self.summarise(log.read())), self.bucket_by)
+                summary.replace(self.summarise(log.read()), Layout() if self.calendar_sized else layout, gather=True)
 
         return consume(warehouse, self.name, data_dir, "revisions", take_in)
 
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        """Gather each bucket into few files. Unlike a repartition, this splits one too large for a task."""
-        return rows.hint("rebalance", *self.bucket_by)
+    def _layout(self, first_facts: DataFrame) -> Layout:
+        return Layout(self.partition_by) if self.partition_by else Layout.hashed(self.keys[0], first_facts.count())

@@ -7,9 +7,12 @@ from milkshed.functions.parsing import is_year_text
 from milkshed.jobs.ingest import download_records
 from milkshed.operators.joins import stack
 from milkshed.operators.upserts import append_unseen
+from milkshed.sources.tables import Layout
 from milkshed.sources.warehouse import Warehouse
 from milkshed.streaming.batches import STREAMS, consume
 
+_BY_DAY_FETCHED = Layout("unix_date(date(fetched_at))", bookkeeping="fetched_at timestamp_ntz")
+
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the records of new downloads, quarantine those without a usable key, and return the file ledger.
@@ -23,16 +26,16 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str
     )
 
     def ingest(files: DataFrame) -> None:
-        ids = files.select("file_id")
+        file = ("file_id", "series", "fetched_at")
         usable = is_year_text("year") & (F.col("state_alpha") != "")
-        records = download_records(files).withColumn("usable", usable).persist()
+        records = download_records(files, "fetched_at").withColumn("usable", usable).persist()
         try:
             typed = records.where("usable").withColumn("year", F.col("year").try_cast("int"))
-            append_unseen(accepted, ids, typed.drop("usable"))
-            append_unseen(quarantined, ids, records.where("NOT usable").drop("usable"))
+            append_unseen(accepted, typed.drop("usable"), "file_id", _BY_DAY_FETCHED)
+            append_unseen(quarantined, records.where("NOT usable").drop("usable"), "file_id", _BY_DAY_FETCHED)
             counts = ("count(usable) AS records", "count_if(usable) AS accepted", "count_if(NOT usable) AS quarantined")
-            entries = stack([files.select("file_id", "series"), records]).groupBy("file_id", "series")
-            append_unseen(ledger, ids, entries.agg(*map(F.expr, counts)))
+            entries = stack([files.select(*file), records]).groupBy(*file)
+            append_unseen(ledger, entries.agg(*map(F.expr, counts)), "file_id", _BY_DAY_FETCHED)
         finally:
             records.unpersist()
 

@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milkshed.functions.measures import safe_ratio
-from milkshed.functions.parsing import month_start, parse_number, period_to_month
+from milkshed.functions.parsing import month_sql, month_start, parse_number, period_to_month
 from milkshed.operators.filters import filter_monthly_grain, flag_rollup_rows
 from milkshed.operators.groups import Grouping
-from milkshed.operators.joins import broadcast_if_small, join_null_safe
+from milkshed.operators.joins import join_null_safe
 from milkshed.operators.latest import latest_observation
 from milkshed.operators.reconcile import in_coverage_band
 from milkshed.operators.trends import rolling_sum, seasonal_change, with_trends
 from milkshed.operators.upserts import append_unseen
 from milkshed.plans.quality import check_yield_band
-from milkshed.plans.revisions import PRECEDENCE, RELEASE, without_revision
+from milkshed.plans.revisions import PRECEDENCE, without_revision
 from milkshed.plans.staging import monthly_figures
 from milkshed.schemas import CELL, PERIOD
 from milkshed.series import PRODUCTION, YIELD, Series
-from milkshed.sources.inputs import read_input, read_raw
+from milkshed.sources.folders import materialize
+from milkshed.sources.inputs import fingerprint_files, input_path, read_raw
+from milkshed.sources.tables import Layout
 from milkshed.sources.warehouse import Warehouse
 from milkshed.streaming.batches import STREAMS, RunningSummary, consume
 
 LATE_AFTER_HOURS = 24
 _STATE_MONTH = ("state_alpha", "month_date")
+_BY_MONTH = "year(month_date) * 100 + month(month_date)"
+# A year's quarters, its total and any stray labels share month 0.
+_BY_CELL_MONTH = f"year * 100 + coalesce({month_sql(PERIOD)}, 0)"
 
 
 def stream_current_cells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -36,7 +41,7 @@ def stream_current_cells(spark: SparkSession, data_dir: str, warehouse_dir: str
         number = parse_number("value").alias("cell_value")
         return won.select(*CELL, "revision_id", "load_time", "value", number, "revision_count")
 
-    summary = RunningSummary("current_cells", CELL, RELEASE, facts, summarise)
+    summary = RunningSummary("current_cells", CELL, facts, summarise, _BY_CELL_MONTH)
     return summary.catch_up(Warehouse(spark, warehouse_dir), data_dir)
 
 
@@ -62,7 +67,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str, warehouse_dir: str |
             F.max("received_at").alias("last_received_at"),
         )
 
-    summary = RunningSummary("feed_health", day, day, facts, summarise)
+    summary = RunningSummary("feed_health", day, facts, summarise, "unix_date(load_date)", calendar_sized=True)
     return summary.catch_up(Warehouse(spark, warehouse_dir), data_dir)
 
 
@@ -77,12 +82,14 @@ def stream_trailing_production(spark: SparkSession, data_dir: str, warehouse_dir
         months = with_trends(_current_production(logged), Grouping.bounded("state_alpha"), ["month_date"], trends)
         return latest_observation(months, ["state_alpha"], ["month_date", PRODUCTION.measure, *trends])
 
-    # Revisions add months but never take one away, so a state's older months cannot matter again.
-    state, lookback = ["state_alpha"], max(trend.lookback for trend in trends.values())
-    age = F.row_number().over(Window.partitionBy(*state).orderBy(F.desc("month_date"))) - 1
-    recent = _production_snapshot(spark, data_dir).withColumn("age", age).where(f"age <= {lookback}").drop("age")
-    summary = RunningSummary("trailing_production", state, state, _production_facts, summarise)
-    return summary.catch_up(Warehouse(spark, warehouse_dir), data_dir, recent)
+    def recent_winners(logged: DataFrame) -> DataFrame:
+        """Revisions add months but never take one away, so older months and outranked facts cannot matter again."""
+        won = latest_observation(logged, _STATE_MONTH, [*PRECEDENCE, PRODUCTION.measure])
+        age = F.row_number().over(Window.partitionBy("state_alpha").orderBy(F.desc("month_date"))) - 1
+        return won.withColumn("age", age).where(f"age <= {max(trend.lookback for trend in trends.values())}").drop("age")
+
+    summary = RunningSummary("trailing_production", ["state_alpha"], _production_facts, summarise, prune=recent_winners)
+    return summary.catch_up(Warehouse(spark, warehouse_dir), data_dir, _production_snapshot(spark, data_dir))
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -101,23 +108,24 @@ def stream_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str
         status = status.when(in_coverage_band(ratio), "pass").otherwise("fail")
         return sums.withColumns({"coverage_ratio": ratio, "status": status})
 
-    month = ["month_date"]
-    summary = RunningSummary("reconciliation", month, month, _production_facts, summarise)
+    summary = RunningSummary("reconciliation", ["month_date"], _production_facts, summarise, _BY_MONTH, calendar_sized=True)
     return summary.catch_up(Warehouse(spark, warehouse_dir), data_dir, _production_snapshot(spark, data_dir))
 
 
 def stream_yield_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append one alert per arriving monthly yield outside the plausible band, beside the stored figure."""
     warehouse = Warehouse(spark, warehouse_dir)
-    alerts, snapshot = warehouse.table(STREAMS, "yield_alerts"), read_input(spark, data_dir, YIELD.raw_table)
+    alerts, figures = (warehouse.table(STREAMS, name) for name in ("yield_alerts", "stored_yields"))
+    # The snapshot's figures are stored by year once, so that a batch reads only the years of its alerts.
+    snapshot = {"files": fingerprint_files(spark, input_path(data_dir, YIELD.raw_table))}
+    if not figures.exists() or figures.version().built_from != snapshot:
+        figures.replace(monthly_figures(read_raw(spark, data_dir, [YIELD])), Layout("year(month_date)"), snapshot)
 
     def raise_alerts(batch: DataFrame) -> None:
-        suspects = check_yield_band().offenders(_month_facts(batch, YIELD)).distinct()
-        # Alerts are few, so the snapshot is cut down to their states before it is aggregated.
-        states = broadcast_if_small(suspects.select("state_alpha").distinct())
-        stored = monthly_figures({YIELD: snapshot.join(states, "state_alpha", "left_semi")})
-        stored = stored.withColumnRenamed(YIELD.measure, "stored_milk_per_cow_lb")
-        append_unseen(alerts, suspects.select("revision_id"), join_null_safe(suspects, stored, _STATE_MONTH, "left"))
+        suspects = check_yield_band().offenders(_month_facts(batch, YIELD))
+        stored = figures.read(figures.partitions_of(suspects)).withColumnRenamed(YIELD.measure, "stored_milk_per_cow_lb")
+        raised = materialize(join_null_safe(suspects.distinct(), stored, _STATE_MONTH, "left"))
+        append_unseen(alerts, raised, "revision_id", Layout("year(load_time) * 100 + month(load_time)"))
 
     return consume(warehouse, "yield_alerts", data_dir, "revisions", raise_alerts)
 
