@@ -1,8 +1,2 @@
-WITH closed AS (FROM revisions WHERE load_time < (SELECT date_trunc('month', max(load_time)) FROM revisions)),
-revised AS (WITH revisions AS (FROM closed) FROM $upsert_revisions)
-FROM (
-    WITH raw_production AS (SELECT * EXCLUDE (series) FROM revised WHERE series = 'production'),
-        raw_yield AS (SELECT * EXCLUDE (series) FROM revised WHERE series = 'yield'),
-        raw_inventory AS (SELECT * EXCLUDE (series) FROM revised WHERE series = 'inventory')
-    FROM $productivity_ranking
-)
+WITH closed AS (FROM revisions WHERE load_time < (SELECT date_trunc('month', max(load_time)) FROM revisions))
+FROM (WITH revisions AS (FROM closed) FROM $revised_ranking)

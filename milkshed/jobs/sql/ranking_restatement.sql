@@ -3,7 +3,7 @@ WITH pairs AS (
         was.productivity_rank AS old_rank, now.productivity_rank AS new_rank,
         was.is_productivity_outlier AS old_is_outlier, now.is_productivity_outlier AS new_is_outlier
     FROM (SELECT *, struct_pack(state_alpha, state_name, state_fips, year) AS peer FROM $productivity_ranking) was
-    FULL JOIN (SELECT *, struct_pack(state_alpha, state_name, state_fips, year) AS peer FROM $ranking_as_of) now
+    FULL JOIN (SELECT *, struct_pack(state_alpha, state_name, state_fips, year) AS peer FROM $revised_ranking) now
         USING (peer)
 )
 SELECT state_alpha, state_name, state_fips, year,

@@ -47,7 +47,7 @@ def monthly_panel(
         [rows.select([name for name in rows.columns if name in wanted]) for rows in staged],
         keys=["state_alpha", "month_date"],
         attributes=["state_name", "state_fips"],
-        crowded=states or crowded_states(*staged),
+        sized=states or crowded_states(*staged),
     )
     calendar = ("month_date", "month(month_date) AS month_num", "year(month_date) AS year")
     return flag_rollup_rows(panel).selectExpr(*STATE, *calendar, "is_us_total", *MONTHLY_MEASURES)

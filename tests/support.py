@@ -2,7 +2,9 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import asdict
 from pathlib import Path
@@ -62,6 +64,22 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_per_task(frame: DataFrame) -> list[int]:
+    """How many of the frame's rows each task of its last stage gives, the most first."""
+    return sorted(Counter(rows_of(frame.selectExpr("spark_partition_id()"))).values(), reverse=True)
+
+
+def jobs_run(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of Spark jobs that some work starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def run_sql(data_dir: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
     """A statement over the input tables of a folder."""
     connection = duckdb.connect()

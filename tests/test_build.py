@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 
 from milkshed.cli import main
 from milkshed.jobs import build, export
-from milkshed.jobs.revisions import upsert_revisions
+from milkshed.jobs.revisions import incremental_trends_refresh, upsert_revisions
 from milkshed.operators.checks import QueryCheck
 from milkshed.plans.relations import MARTS, RELATIONS
 from milkshed.schemas import MART_SCHEMAS
 from milkshed.series import HERDS, INVENTORY, PRODUCTION, YIELD
 from milkshed.sources.warehouse import Warehouse
-from tests.support import month_rows, raw_row, rows_of, write_input
+from tests.support import assert_same_rows, month_rows, raw_row, rows_of, write_input
 
 HERD_BRANCH = {"raw_herds", "stage_herds", "herd_counts", "herd_consolidation"}
 
@@ -67,7 +67,7 @@ def test_published_relations_answer_sql_under_their_pinned_schemas(spark, wareho
     joined = "SELECT count(*) FROM stage_yield JOIN herd_counts USING (state_alpha)"
     assert rows_of(build.query_warehouse(spark, warehouse.root, joined)) == [(300,)]
     for name, schema in MART_SCHEMAS.items():
-        assert spark.table(name).schema == StructType.fromDDL(schema)
+        assert build.query_warehouse(spark, warehouse.root, f"TABLE marts.{name}").schema == StructType.fromDDL(schema)
 
 
 def test_raw_tables_are_verified(spark, tmp_path):
@@ -113,6 +113,7 @@ def test_a_stopped_build_resumes_without_redoing_finished_work(spark, clean_dir,
         patched.setattr(Warehouse, "publish_table", stop_within_trends)
         build.build_warehouse(spark, clean_dir, warehouse.root)
     assert not warehouse.table(MARTS, "production_trends").exists()
+    assert not list(tmp_path.glob("marts/production_trends/*"))
     finished_files = set(tmp_path.glob("intermediate/*_panel/**/*.parquet"))
 
     resumed = build.resume_warehouse_build(spark, clean_dir, warehouse.root).collect()
@@ -146,6 +147,19 @@ def test_a_resumed_build_carries_upserted_revisions_into_the_marts(spark, clean_
     assert rows_of(leaders, "state_alpha") == [("S00",)]
 
 
+def test_a_refreshed_mart_is_not_reused_over_a_panel_that_lacks_its_revisions(spark, clean_dir, warehouse, tmp_path):
+    arrival = dict.fromkeys(("load_time", "received_at"), datetime(2021, 2, 1))
+    write_clean_tables(tmp_path / "in")
+    write_input(tmp_path / "in", "revisions", [raw_row("S00", 2021, "JAN", 1950, series="yield", revision_id=1, **arrival)])
+    assert incremental_trends_refresh(spark, str(tmp_path / "in"), warehouse.root).count() == 301
+
+    resumed = build.resume_warehouse_build(spark, clean_dir, warehouse.root)
+
+    assert rows_of(resumed.where("action = 'built'"), "relation") == [("production_trends",)]
+    relations = build.Published(warehouse)
+    assert_same_rows(relations["production_trends"].select(relations["monthly_panel"].columns), relations["monthly_panel"])
+
+
 def test_commands_check_export_and_write_the_dashboard(spark, warehouse, tmp_path, capsys):
     assert main(["check_warehouse", warehouse.root]) == 0
     assert main(["export_marts", warehouse.root, str(tmp_path / "marts"), "--save", str(tmp_path / "audit")]) == 0

@@ -6,8 +6,10 @@ import pytest
 
 from milkshed.cli import JOBS
 from milkshed.jobs.tables import derive
+from milkshed.operators.groups import DEFAULT_MAX_GROUP_ROWS
 from milkshed.plans.quality import check_relation
-from tests.support import plan_of, settings
+from milkshed.series import MONTHLY_SERIES
+from tests.support import jobs_run, month_rows, plan_of, raw_row, rows_of, rows_per_task, settings, write_input
 
 
 @pytest.fixture(autouse=True)
@@ -16,11 +18,40 @@ def whole_plan_text(spark):
         yield
 
 
-def test_the_trends_mart_takes_one_shuffle_and_no_join(spark, small_dir):
+def test_after_its_states_are_counted_the_trends_mart_takes_one_shuffle_and_no_join(spark, small_dir):
     plan = plan_of(derive(spark, small_dir)["production_trends"])
     assert (plan.count("Exchange"), plan.count("FileScan"), plan.count("Join")) == (1, 3, 0)
 
 
+def write_ordinary_states(data_dir):
+    for series in MONTHLY_SERIES:
+        write_input(data_dir, series.raw_table, [row for state in ("CA", "WI") for row in month_rows(state, 2015, range(36))])
+
+
+def test_seventy_copies_of_a_row_change_nothing_about_how_the_trends_are_made(spark, tmp_path):
+    def jobs():
+        return jobs_run(spark, lambda: JOBS["production_trends"](spark, str(tmp_path)))
+
+    write_ordinary_states(tmp_path)
+    usual = jobs()
+    write_input(tmp_path, "raw_production", [raw_row("CA", 2015, "MAY", 4)] * 70, "copies")
+    assert jobs() == usual
+
+
+def test_a_state_whose_rows_multiply_is_spread_while_the_others_keep_their_plan(spark, tmp_path):
+    write_ordinary_states(tmp_path)
+    for series in MONTHLY_SERIES:
+        repeats = [raw_row("TX", year, "MAY", value) for year in range(2015, 2025) for value in range(33)]
+        write_input(tmp_path, series.raw_table, repeats, "repeats")
+
+    for name in ("monthly_panel", "production_trends"):
+        rows = derive(spark, str(tmp_path))[name]
+        loads = rows_per_task(rows)
+        assert sum(loads) == 10 * 33**3 + 72 and loads[0] <= DEFAULT_MAX_GROUP_ROWS
+        scratch = spark.read.schema("state_alpha string").parquet(*[file for file in rows.inputFiles() if "/rows-" in file])
+        assert set(rows_of(scratch.dropna().distinct())) == {("TX",)}
+
+
 def test_row_and_key_checks_of_a_table_share_one_scan(spark, small_dir):
     assert plan_of(check_relation("raw_yield", derive(spark, small_dir))).count("FileScan") == 1
 
@@ -43,6 +74,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
         "calendar_trends",
         "forecast_production",
         "detect_series_breaks",
+        "cluster_peer_groups",
+        "coverage_adjusted_yield",
+        "disaggregate_quarters",
     ],
 )
 def test_no_python_and_no_cross_join(spark, small_dir, name):

@@ -1,17 +1,27 @@
 """Batching, order, redelivery and stops must not change what revisions leave behind."""
 
+import re
 import statistics
+from datetime import datetime
 
 import pytest
 
 from milkshed.jobs.build import RawSource, WarehouseBuild
-from milkshed.jobs.revisions import RevisedRawLayer, incremental_trends_refresh, ranking_as_of
+from milkshed.jobs.revisions import RevisedRawLayer, incremental_trends_refresh, ranking_as_of, upsert_revisions
 from milkshed.plans.relations import MARTS, RAW_SERIES
-from milkshed.plans.staging import tag_series
 from milkshed.sources.inputs import read_input
 from milkshed.sources.warehouse import Warehouse
 from milkshed.statements import statement
-from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, write_input
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    input_rows,
+    month_rows,
+    plan_of,
+    raw_row,
+    rows_of,
+    write_input,
+)
 
 
 def test_raw_tables_end_the_same_when_batches_are_reversed_repeated_or_stopped(spark, messy_dir, tmp_path):
@@ -26,13 +36,27 @@ def test_raw_tables_end_the_same_when_batches_are_reversed_repeated_or_stopped(s
         layer.apply(older.selectExpr("* EXCEPT (value)", "string(raise_error('stopped')) AS value"))
     assert_same_rows(layer.read(), halfway)
 
-    layer.settle()
     layer.apply(older)
     layer.apply(older)
-    assert_matches_sql(layer.read(), messy_dir, statement("upsert_revisions"))
-    layer.settle()
-    stored = tag_series({series: table.read() for series, table in layer.tables.items()})
-    assert_same_rows(stored, layer.read().drop("revision_id"))
+    stored = RevisedRawLayer(Warehouse(spark.newSession(), str(tmp_path))).read()
+    assert not re.search("Join|Exchange|Aggregate", plan_of(stored))
+    assert_matches_sql(stored, messy_dir, statement("upsert_revisions"))
+
+
+def test_a_revision_leaves_the_files_of_other_series_and_earlier_years_alone(spark, tmp_path):
+    data_dir, warehouse = tmp_path / "in", Warehouse(spark, str(tmp_path / "warehouse"))
+    for name in RAW_SERIES:
+        write_input(data_dir, name, month_rows("WI", 2023, range(1, 49)) + month_rows("CA", 2023, range(1, 49)))
+
+    def files_after_both_jobs():
+        jobs = (upsert_revisions, incremental_trends_refresh)
+        return {file for job in jobs for file in job(spark, str(data_dir), warehouse.root).inputFiles()}
+
+    write_input(data_dir, "revisions", [])
+    before, arrival = files_after_both_jobs(), dict.fromkeys(("load_time", "received_at"), datetime(2027, 1, 1))
+    write_input(data_dir, "revisions", [raw_row("WI", 2025, "MAY", 7, series="yield", revision_id=1, **arrival)], "new")
+    rewritten = {re.search(r"(\w+)/data-\w+/\w+=(\d+)", file).groups() for file in before - files_after_both_jobs()}
+    assert rewritten == {("raw_yield", "2025"), ("production_trends", "2025"), ("production_trends", "2026")}
 
 
 def test_trends_are_refreshed_only_where_new_revisions_arrived(spark, messy_dir, feed_dir, tmp_path):
@@ -41,18 +65,19 @@ def test_trends_are_refreshed_only_where_new_revisions_arrived(spark, messy_dir,
     write_input(feed_dir, "revisions", [row for row in revisions if row["received_at"].month == 3])
     # A new mart has no revisions in it yet, whatever is claimed.
     incremental_trends_refresh(spark, str(feed_dir), warehouse.root, since="2025-04-01")
-    before = set(warehouse.table(MARTS, "production_trends").version().folders)
+    before = warehouse.table(MARTS, "production_trends").version().folders
 
     late = [row for row in revisions if row["received_at"].month == 4 and row["state_alpha"] == "CA"]
     write_input(feed_dir, "revisions", late, "late")
     mart = incremental_trends_refresh(spark, str(feed_dir), warehouse.root, since="2025-04-01")
 
     assert_matches_sql(mart, feed_dir, statement("incremental_trends_refresh"))
-    assert len(before - set(warehouse.table(MARTS, "production_trends").version().folders)) == 1
+    after, first_year = warehouse.table(MARTS, "production_trends").version().folders, min(row["year"] for row in late)
+    assert all(folder in after for folder, year in before.items() if year < first_year)
 
 
 def test_an_earlier_ranking_knows_only_the_revisions_published_by_then(spark, messy_dir, feed_dir):
     revisions = input_rows(messy_dir, "revisions")
     as_of = statistics.median_low(row["load_time"] for row in revisions)
     write_input(feed_dir, "revisions", [row for row in revisions if row["load_time"] <= as_of])
-    assert_matches_sql(ranking_as_of(spark, messy_dir, str(as_of)), feed_dir, statement("ranking_as_of"))
+    assert_matches_sql(ranking_as_of(spark, messy_dir, str(as_of)), feed_dir, statement("revised_ranking"))

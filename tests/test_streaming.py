@@ -2,6 +2,7 @@
 
 import random
 import time
+from datetime import datetime
 
 import pytest
 
@@ -11,7 +12,7 @@ from milkshed.sources.tables import StoredTable
 from milkshed.sources.warehouse import Warehouse
 from milkshed.statements import statement
 from milkshed.streaming.batches import FILES_PER_BATCH_SETTING, POLL_INTERVAL_SETTING, STREAMS
-from tests.support import assert_matches_sql, input_rows, rows_of, settings, write_input
+from tests.support import assert_matches_sql, input_rows, raw_row, rows_of, settings, write_input
 
 
 @pytest.mark.parametrize(
@@ -56,6 +57,26 @@ def test_a_stream_survives_shuffled_arrivals_and_a_stop_in_mid_batch(
             assert [(warehouse.scan_table(STREAMS, f"{kind}_records").count(),)] == rows_of(final.groupBy().sum(kind))
 
 
+@pytest.mark.parametrize("name", ["current_cells", "reconciliation", "feed_health"])
+def test_a_batch_neither_reads_nor_rewrites_the_history_of_other_periods(spark, feed_dir, tmp_path, name):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def deliver(year):
+        arrival = dict.fromkeys(("load_time", "received_at"), datetime(year, 6, 1))
+        row = raw_row("WI", year, "MAY", year, series="production", revision_id=year, **arrival)
+        write_input(feed_dir, "revisions", [row], f"of-{year}")
+        return JOBS[f"stream_{name}"](spark, str(feed_dir), warehouse.root)
+
+    rows_before = deliver(2030).count()
+    history = list((tmp_path / "warehouse").glob(f"streams/{name}_facts/**/*.parquet"))
+    # The files are corrupted on purpose, so that reading any of them would fail the batch.
+    for file in history:
+        file.write_bytes(b"unreadable")
+    assert history and deliver(2031).count() == rows_before + 1
+    in_use = warehouse.scan_table(STREAMS, f"{name}_facts").inputFiles()
+    assert {file.name for file in history} < {file.rpartition("/")[2] for file in in_use}
+
+
 def test_a_stream_starts_from_the_snapshot_before_anything_has_arrived(spark, feed_dir):
     result = JOBS["stream_trailing_production"](spark, str(feed_dir))
     write_input(feed_dir, "revisions", [])

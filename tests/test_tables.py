@@ -2,11 +2,11 @@
 
 import pytest
 
-from milkshed.operators.upserts import append_unseen, replace_keys
+from milkshed.operators.upserts import MAX_APPENDED_FOLDERS, append_unseen, replace_keys
 from milkshed.sources.folders import materialize, scratch_folder
-from milkshed.sources.tables import VERSIONS_KEPT, StoredTable
-from milkshed.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of
+from milkshed.sources.tables import VERSIONS_KEPT, Layout, StoredTable
+from milkshed.sources.warehouse import TableSource, View, Warehouse
+from tests.support import assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -17,7 +17,7 @@ def table(spark, tmp_path):
 def test_a_table_that_was_never_finished_cannot_be_read(spark, table):
     with pytest.raises(Exception, match="stopped"):
         table.replace(spark.range(9, numPartitions=3).where("id < 8 OR raise_error('stopped')"))
-    assert not table.exists()
+    assert not table.exists() and not table.path.names("*")
     with pytest.raises(FileNotFoundError, match="no table has been published"):
         table.read()
 
@@ -29,13 +29,16 @@ def test_a_stopped_write_leaves_the_previous_version(spark, table):
     assert_same_rows(StoredTable(spark, str(table.path)).read(), [(0,), (1,)])
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, table):
-    table.replace(spark.range(100).selectExpr("id", "'old' AS mark").repartition("id"), bucket_by=["id"])
-    before = set(table.version().folders)
-    replace_keys(table, spark.range(5, 6), spark.range(5, 6).selectExpr("id", "explode(array('a', 'b')) AS mark"))
-    assert len(before - set(table.version().folders)) == 1
+@pytest.mark.parametrize("width", [8, 2003])
+def test_a_merge_rewrites_only_the_partitions_that_it_touches_whatever_the_session(spark, table, width):
+    with settings(spark, {"spark.sql.shuffle.partitions": width}):
+        table.replace(spark.range(100).selectExpr("id", "'old' AS mark"), Layout("id div 10"), gather=True)
+        before = set(table.read().inputFiles())
+        replace_keys(table, spark.range(5, 6), spark.range(5, 6).selectExpr("id", "explode(array('a', 'b')) AS mark"))
+    after = set(table.read().inputFiles())
+    assert (len(before), len(after), len(before - after)) == (10, 10, 1)
     assert_same_rows(table.read(), [(id, "old") for id in range(100) if id != 5] + [(5, "a"), (5, "b")])
-    assert (5, "a") in rows_of(table.read(near=spark.range(5, 6)))
+    assert table.read([0]).count() == 11
 
 
 def test_a_merge_fails_if_another_writer_came_between(spark, table):
@@ -46,25 +49,31 @@ def test_a_merge_fails_if_another_writer_came_between(spark, table):
         return stored
 
     with pytest.raises(FileExistsError):
-        table.merge(spark.range(1), overtaken)
+        table.merge([0], overtaken)
     assert rows_of(table.read()) == [(7,)]
 
 
 def test_appending_known_ids_adds_nothing(spark, table):
     for start in (0, 2, 2):
-        append_unseen(table, spark.range(start, start + 3), spark.range(start, start + 3))
+        append_unseen(table, spark.range(start, start + 3), "id")
     assert_same_rows(table.read(), [(id,) for id in range(5)])
 
 
-def test_compacting_gathers_only_scattered_buckets(spark, table):
-    table.replace(spark.range(40).repartition("id"), bucket_by=["id"])
-    buckets = len(table.version().folders)
+def test_many_appends_leave_a_bounded_number_of_folders(spark, table):
+    for id in range(MAX_APPENDED_FOLDERS + 2):
+        append_unseen(table, spark.range(id, id + 1, numPartitions=1), "id")
+        assert len(table.version().folders) <= MAX_APPENDED_FOLDERS
+    assert table.read().count() == MAX_APPENDED_FOLDERS + 2
+
+
+def test_compacting_gathers_only_scattered_partitions(spark, table):
+    table.replace(spark.range(40), Layout("id % 4"))
     for _ in range(2):
         table.append(spark.range(1))
     table.compact(max_folders=3)
-    assert len(table.version().folders) == buckets + 2
+    assert len(table.version().folders) == 6
     table.compact(max_folders=2)
-    assert len(table.version().folders) == buckets
+    assert len(table.version().folders) == 4
     assert_same_rows(table.read(), [(id,) for id in (0, 0, *range(40))])
 
 
@@ -76,11 +85,12 @@ def test_a_run_tidies_up_after_itself_but_never_after_another(spark, table):
     assert rows_of(first_run) == [(0,)]
 
 
-def test_warehouse_layers_and_views(spark, tmp_path):
+def test_a_view_stores_no_rows_and_follows_its_source_in_any_session(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.publish_table(spark.range(2), None, "loose")
-    warehouse.publish_view(warehouse.scan_table(None, "loose").where("id > 0"), "staging", "positive")
-    assert rows_of(spark.sql("SELECT * FROM positive")) == [(1,)]
+    warehouse.publish_view(View(["-id AS negated"], "id > 0"), TableSource(None, "loose"), "staging", "negative")
+    warehouse.publish_table(spark.range(3), None, "loose")
+    assert_same_rows(Warehouse(spark.newSession(), str(tmp_path)).scan_table("staging", "negative"), [(-1,), (-2,)])
     assert list(tmp_path.glob("main/loose/*/*.parquet")) and not list(tmp_path.glob("staging/**/*.parquet"))
 
 
