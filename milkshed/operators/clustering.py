@@ -1,26 +1,25 @@
 """K-means from a fixed start, so that the same points always give the same groups."""
 
-import logging
+import json
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.operators.groups import Grouping, Groups
 from milkshed.sources.folders import materialize
 
-log = logging.getLogger(__name__)
+# Means differ in their last bits with the order of summation; rounding keeps that from deciding a tie.
+_CENTRE_DECIMALS = 6
 
 
-def k_means(
-    points: DataFrame, vector: str, dimensions: int, k: int, tolerance: float = 0.01, max_passes: int = 100
-) -> DataFrame:
+def k_means(points: DataFrame, vector: str, dimensions: int, k: int, tolerance: float = 0.01) -> DataFrame:
     """Add each point's ``cluster`` (0 to k - 1) and its ``distance`` from the mean of that cluster's members.
 
-    The start is k equal bands by the vectors' sums, and Lloyd's algorithm can only improve on it. It stops
-    once at most ``tolerance`` of the points are nearer another cluster's mean. Each pass is one
-    aggregation, of which only the k means leave the cluster.
+    The start is k equal bands by the vectors' sums, and Lloyd's algorithm can only improve on it. It goes on
+    until at most ``tolerance`` of the points are nearer another cluster's mean, and raises ``ArithmeticError``
+    should rounding ever make it go in circles. Each pass is one aggregation, of which only the k means leave
+    the cluster.
     """
     points = materialize(points.withColumn("_all", F.lit(0)))
     bands = _equal_bands(points, vector, k).groupBy("cluster").agg(_mean(vector, dimensions)).collect()
@@ -28,19 +27,18 @@ def k_means(
         return points.selectExpr("*", "0 AS cluster", "0D AS distance").drop("_all")
 
     used = np.array([band.mean for band in sorted(bands)])
-    centres, _ = _reassign(points, vector, used, used)
-    for _ in range(max_passes):
+    (centres, _), tried = _reassign(points, vector, used, used), set()
+    while True:
         means, moved = _reassign(points, vector, used, centres)
         if moved <= tolerance:
             break
+        if (step := np.round([used, centres], _CENTRE_DECIMALS).tobytes()) in tried:
+            raise ArithmeticError("the clusters do not settle")
+        tried.add(step)
         used, centres = centres, means
-    else:
-        log.warning("k-means had not settled after %d passes", max_passes)
 
     # The centres are now the exact means of the clusters that the centres before them made.
-    centre = F.lit(centres.tolist())[F.col("cluster")]
-    squares = F.zip_with(vector, centre, lambda point, mean: (point - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(_squared_distances(vector, centres)[F.col("cluster")])
     return points.withColumn("cluster", _nearest(vector, used)).withColumn("distance", distance).drop("_all")
 
 
@@ -71,13 +69,15 @@ def _equal_bands(points: DataFrame, vector: str, k: int) -> DataFrame:
     return Grouping.measure(points, ["_all"]).apply(points, cut)
 
 
-def _nearest(vector: str, centres: np.ndarray) -> Column:
-    # Means differ in their last bits with the order of summation; rounding keeps that from deciding a tie.
-    centres = centres.round(6)
+def _squared_distances(vector: str, centres: np.ndarray) -> Column:
+    def from_centre(centre: Column) -> Column:
+        squares = F.zip_with(vector, centre, lambda point, mean: (point - mean) * (point - mean))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    return F.transform(F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>"), from_centre)
 
-    @F.pandas_udf("int")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        offsets = np.stack(vectors.to_numpy())[:, None, :] - centres
-        return pd.Series((offsets**2).sum(axis=2).argmin(axis=1))
 
-    return nearest(vector)
+def _nearest(vector: str, centres: np.ndarray) -> Column:
+    """The number of the nearest centre; of equally near ones, the first."""
+    distances = _squared_distances(vector, centres.round(_CENTRE_DECIMALS))
+    return F.array_min(F.transform(distances, lambda distance, index: F.struct(distance, index.alias("index"))))["index"]

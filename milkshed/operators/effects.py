@@ -4,15 +4,22 @@ Given the effects, a level is just a mean. So the levels are eliminated, and one
 remains. Spark does all that grows with the entities; only sums by period leave the cluster.
 """
 
+import json
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.sources.folders import materialize
 
+# Tasks receive this module's functions with their code, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Up to this many periods, their equations are gathered in one pass as a matrix of at most 8 MB.
 MAX_DENSE_PERIODS = 1000
 # A period has settled when its residuals add up to this small a fraction of its values.
@@ -41,22 +48,27 @@ def entity_levels(
     tolerance = SETTLED * sizes + np.spacing(sizes.max(initial=0.0))
     effects = _conjugate_gradients(left_side(patterns, calendar), deviations, tolerance)
 
-    @F.pandas_udf("double")
-    def mean_effect(reported: pd.Series) -> pd.Series:
-        return reported.map(lambda periods: effects[calendar.searchsorted(periods)].mean())
-
-    levels = histories.withColumn("level", F.col("mean") - mean_effect("periods"))
+    first = int(min(calendar, default=0))
+    by_period = np.bincount((calendar - first).astype(int), effects)
+    lookup = F.from_json(F.lit(json.dumps(by_period.tolist())), "array<double>")
+    all_effects = F.aggregate("periods", F.lit(0.0), lambda total, own: total + lookup[(own - first).cast("int")])
+    levels = histories.withColumn("level", F.col("mean") - all_effects / F.size("periods"))
     return levels.selectExpr(entity, "bigint(size(periods)) AS n_periods", "mean", "level")
 
 
+def _cells(batch: pa.RecordBatch, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every period of every pattern in a batch, the pattern's row and the period's place in the calendar."""
+    periods = batch["periods"]
+    return pc.list_parent_indices(periods).to_numpy(), calendar.searchsorted(periods.flatten().to_numpy())
+
+
 def _matrix_product(patterns: DataFrame, calendar: np.ndarray) -> Product:
     """The left side of the periods' equations, as a matrix summed up in one pass over the patterns."""
 
-    def contribution(batch: pd.DataFrame) -> np.ndarray:
+    def contribution(batch: pa.RecordBatch) -> np.ndarray:
         present = np.zeros((len(batch), len(calendar)))
-        for row, periods in zip(present, batch["periods"]):
-            row[calendar.searchsorted(periods)] = 1.0
-        weighted = present * batch[["entities"]].to_numpy()
+        present[_cells(batch, calendar)] = 1.0
+        weighted = present * batch["entities"].to_numpy()[:, None]
         return np.diag(weighted.sum(axis=0)) - weighted.T @ (present / present.sum(axis=1, keepdims=True))
 
     return _sum_over(patterns, contribution, (len(calendar), len(calendar))).dot
@@ -66,25 +78,23 @@ def _matrix_free_product(patterns: DataFrame, calendar: np.ndarray) -> Product:
     """The same left side without the matrix: one pass over the patterns for each product."""
     patterns = materialize(patterns)
 
-    def contribution(batch: pd.DataFrame, vector: np.ndarray) -> np.ndarray:
-        total = np.zeros_like(vector)
-        for periods, entities in zip(batch["periods"], batch["entities"]):
-            places = calendar.searchsorted(periods)
-            total[places] += entities * (vector[places] - vector[places].mean())
-        return total
+    def contribution(batch: pa.RecordBatch, vector: np.ndarray) -> np.ndarray:
+        rows, places = _cells(batch, calendar)
+        means = np.bincount(rows, vector[places]) / np.bincount(rows)
+        return np.bincount(places, batch["entities"].to_numpy()[rows] * (vector[places] - means[rows]), len(vector))
 
     return lambda vector: _sum_over(patterns, lambda batch: contribution(batch, vector), vector.shape)
 
 
-def _sum_over(rows: DataFrame, contribution: Callable[[pd.DataFrame], np.ndarray], shape: tuple) -> np.ndarray:
+def _sum_over(rows: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
     """Add up an array over all batches of rows: first within each task, then across tasks by Spark."""
 
-    def task_total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(contribution, batches), np.zeros(shape))
         filled = np.flatnonzero(total)
-        yield pd.DataFrame({"entry": filled, "amount": total.flat[filled]})
+        yield pa.record_batch({"entry": filled, "amount": total.flat[filled]})
 
-    entries = rows.mapInPandas(task_total, "entry bigint, amount double").groupBy("entry").sum("amount")
+    entries = rows.mapInArrow(task_total, "entry bigint, amount double").groupBy("entry").sum("amount")
     places, amounts = (column.to_numpy() for column in entries.toArrow().columns)
     result = np.zeros(shape)
     result.flat[places] = amounts
