@@ -1,17 +1,29 @@
-"""A similarity join: each wanted label to the closest label on offer in its scope."""
+"""A similarity join: each wanted label to the closest label on offer in its scope.
+
+Labels meet block against block, so a large scope spreads over many tasks and pairs never become rows. In such
+a scope each label first scores a few likely candidates. Exact bounds in Spark then keep it away from every
+block that holds nothing as good, so few pairs reach Python and still no candidate that could win is left out.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.functions.similarity import closest_labels
-from milkshed.operators.joins import join_null_safe
+from milkshed.operators.groups import Grouping
+from milkshed.operators.joins import join_null_safe, stack
 from milkshed.sources.folders import materialize
 
 SIMILARITY_CUTOFF = 0.4
 LABELS_PER_BLOCK = 256
 
+# Long sketches pick out the very label that drifted, and short ones still find it after several slips.
+_SKETCH_SIZES = (3, 4, 5, 6) * 6
+_LENGTHS_PER_BAND = 4
+# Beyond this many edits, the edit distance costs more than the scoring that it might save.
+_MAX_PRUNING_EDITS = 12
+
 
 def resolve_labels(
     wanted: DataFrame,
@@ -24,24 +36,15 @@ def resolve_labels(
     """Add ``resolved_label``, ``similarity`` and ``status`` to ``wanted``.
 
     The status is ``exact`` if the label is on offer, ``repaired`` if another scores at least ``cutoff``,
-    and otherwise ``unmatched``. Only distinct labels that are not on offer are scored. They meet their
-    scope's offers block against block, so a large scope spreads over many tasks, pairs never become
-    rows, and still no candidate is left out.
+    and otherwise ``unmatched``. Only distinct labels that are not on offer are scored.
     """
     keys = [*scope, label]
     sides = wanted.select(*keys, F.lit(False).alias("_offered")).union(offered.select(*keys, F.lit(True)))
     labels = materialize(sides.groupBy(*keys).agg(F.max("_offered").alias("_offered")))
 
-    blocks = _in_blocks(labels, [*scope, "_offered"], label, block_size)
-    drifted = blocks.where("NOT _offered").select(*scope, F.col("_labels").alias("_drifted"))
-    tiles = join_null_safe(drifted, blocks.where("_offered").select(*scope, "_labels"), scope)
-    # Tiles are small but costly, so Spark is kept from coalescing them by size.
-    tiles = tiles.repartition(wanted.sparkSession.sparkContext.defaultParallelism)
-    matches = tiles.select(*scope, F.inline_outer(closest_labels("_drifted", "_labels", cutoff)))
-    repairs = (
-        matches.groupBy(*scope, F.col("wanted").alias(label))
-        .agg(F.max(F.struct("similarity", "offered")).alias("_best"))
-        .select(*keys, F.col("_best.offered").alias("resolved_label"), "_best.similarity")
+    tiles = tiles_to_score(labels.withColumnRenamed(label, "_label"), scope, cutoff, block_size)
+    repairs = _best_in(tiles, scope, cutoff).select(
+        *scope, F.col("_label").alias(label), F.col("_best.offered").alias("resolved_label"), "_best.similarity"
     )
     exact = labels.where("_offered").select(*keys, label, F.lit(1.0))
 
@@ -50,8 +53,74 @@ def resolve_labels(
     return join_null_safe(wanted, repairs.union(exact), keys, "left").withColumn("status", status)
 
 
-def _in_blocks(labels: DataFrame, keys: Sequence[str], label: str, block_size: int) -> DataFrame:
-    """Hash each key's distinct labels into arrays, ``_labels``, of about ``block_size`` at most."""
-    counts = labels.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
-    block = F.pmod(F.xxhash64(label), "_blocks").alias("_block")
-    return join_null_safe(labels, counts, keys).groupBy(*keys, block).agg(F.collect_list(label).alias("_labels"))
+def tiles_to_score(labels: DataFrame, scope: Sequence[str], cutoff: float, block_size: int) -> DataFrame:
+    """Arrays of ``_drifted`` labels beside arrays of offered ``_labels``, among which is each one's best match.
+
+    ``labels`` is a stored table of each scope's distinct values of ``_label``, and whether they are ``_offered``.
+    """
+    large = Grouping.measure(labels, scope, limit=2 * block_size)
+    sides = ["collect_list(IF(_offered, NULL, _label)) AS _drifted", "collect_list(IF(_offered, _label, NULL)) AS _labels"]
+    whole = large.ordinary_rows(labels).groupBy(*scope).agg(*map(F.expr, sides))
+    tiles = [_spread(whole.where("size(_drifted) > 0 AND size(_labels) > 0"))]
+    if large.oversized is not None:
+        labels = large.oversized_rows(labels).where("_label IS NOT NULL")
+        guesses = materialize(_best_in(_likely_tiles(labels, scope), scope, cutoff))
+        tiles.append(guesses.selectExpr(*scope, "array(_label) AS _drifted", "array(_best.offered) AS _labels"))
+        tiles.append(_promising_tiles(labels, guesses, scope, cutoff, block_size))
+    return stack(tiles)
+
+
+def _best_in(tiles: DataFrame, scope: Sequence[str], cutoff: float) -> DataFrame:
+    matches = tiles.select(*scope, F.inline_outer(closest_labels("_drifted", "_labels", cutoff)))
+    best = F.max(F.struct("similarity", "offered")).alias("_best")
+    return matches.groupBy(*scope, F.col("wanted").alias("_label")).agg(best).where("_best.offered IS NOT NULL")
+
+
+def _spread(tiles: DataFrame) -> DataFrame:
+    """Tiles are small but costly, so Spark is kept from coalescing them by size."""
+    return tiles.repartition(tiles.sparkSession.sparkContext.defaultParallelism)
+
+
+def _likely_tiles(labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each drifted label with one offer for each sketch that they share: the least hashes of their trigrams."""
+    trigrams = "transform(sequence(1, greatest(length(_label) - 2, 1)), at -> upper(substring(_label, at, 3)))"
+    hashes = "array_distinct(transform(_trigrams, trigram -> xxhash64(trigram, seed)))"
+    sketch = f"xxhash64(slice(sort_array({hashes}), 1, size))"
+    sketched = _spread(labels).withColumn("_trigrams", F.expr(trigrams))
+    sketched = sketched.withColumn("_sketch", F.expr(f"explode(transform(array{_SKETCH_SIZES}, (size, seed) -> {sketch}))"))
+    offers = sketched.where("_offered").groupBy(*scope, "_sketch").agg(F.max("_label").alias("_offer"))
+    met = join_null_safe(sketched.where("NOT _offered"), offers, [*scope, "_sketch"])
+    return met.groupBy(*scope, F.array("_label").alias("_drifted")).agg(F.collect_set("_offer").alias("_labels"))
+
+
+def _promising_tiles(
+    labels: DataFrame, guesses: DataFrame, scope: Sequence[str], cutoff: float, block_size: int
+) -> DataFrame:
+    """Blocks of offers, each with the drifted labels for which it may hold something as good as their guess."""
+    drifted = join_null_safe(labels.where("NOT _offered"), guesses, [*scope, "_label"], "left")
+    asking = F.expr(f"struct(_label AS text, coalesce(_best.similarity, {cutoff}D) AS score, _best.offered AS guess)")
+    drifted = _in_blocks(drifted, scope, asking, block_size).select(*scope, F.col("_members").alias("_asking"))
+    offers = _in_blocks(labels.where("_offered"), scope, F.col("_label"), block_size)
+
+    # A score of s leaves at most a share 1 - s of the two labels' characters unmatched. That many insertions and
+    # deletions turn one into the other, which bounds both their difference in length and their edit distance.
+    def edits(length: str) -> str:
+        return f"int((1 - own.score) * (length(own.text) + {length}) + 1e-9)"
+
+    shortest = f"_band * {_LENGTHS_PER_BAND}"
+    nearest = f"least(greatest(length(own.text), {shortest}), {shortest} + {_LENGTHS_PER_BAND - 1})"
+    fits = f"abs(length(own.text) - {nearest}) <= {edits(nearest)}"
+    rival = f"offer IS DISTINCT FROM own.guess AND levenshtein(own.text, offer, {edits('length(offer)')}) >= 0"
+    promising = f"{fits} AND ({edits(nearest)} > {_MAX_PRUNING_EDITS} OR exists(_members, offer -> {rival}))"
+    tiles = _spread(join_null_safe(drifted, offers, scope).where(f"exists(_asking, own -> {fits})"))
+    # Exploding a list of one works the costly filter out once, where a plain condition on it would repeat it.
+    kept = f"explode(filter(array(filter(_asking, own -> {promising}).text), texts -> size(texts) > 0)) AS _drifted"
+    return tiles.selectExpr(*scope, kept, "_members AS _labels")
+
+
+def _in_blocks(labels: DataFrame, scope: Sequence[str], member: Column, block_size: int) -> DataFrame:
+    """Hash the labels of each scope and ``_band`` of lengths into arrays, ``_members``, of about ``block_size``."""
+    banded, keys = labels.withColumn("_band", F.expr(f"length(_label) div {_LENGTHS_PER_BAND}")), [*scope, "_band"]
+    counts = banded.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
+    block = F.pmod(F.xxhash64("_label"), "_blocks").alias("_block")
+    return join_null_safe(banded, counts, keys).groupBy(*keys, block).agg(F.collect_list(member).alias("_members"))

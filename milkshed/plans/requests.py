@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from milkshed.operators.checks import check_volume
 from milkshed.operators.extracts import normalize_columns, select_series
-from milkshed.operators.joins import broadcast_if_small
+from milkshed.operators.groups import piece_rows
+from milkshed.operators.joins import fits_broadcast, salted_join
 from milkshed.operators.matching import resolve_labels
 from milkshed.schemas import RAW_ALIASES, RAW_COLUMNS
 from milkshed.series import REGULAR_PROGRAMME
@@ -35,15 +36,19 @@ def resolve_requests(requests: DataFrame, observations: DataFrame) -> DataFrame:
 def pull_requests(resolved: DataFrame, observations: DataFrame) -> DataFrame:
     """For each resolved request, all its observations in the nine raw columns.
 
-    A few series hold most rows, so the requests go to the observations while they are few enough. Beyond
-    that, the join being an inner one lets Spark split the heavy series of either side over several tasks.
+    A few series hold most rows, so the requests, which must be stored, go to the observations while they are
+    small enough. Beyond that, the rows of each heavy series are dealt over as many tasks as its result needs.
     """
+    keys = [*SUBJECT, "freq_desc", "short_desc"]
     wanted = resolved.selectExpr(
         "request_id", *SUBJECT, "class_desc AS wanted_class", "freq_desc", "resolved_label AS short_desc"
-    )
-    matches = pullable(observations).join(broadcast_if_small(wanted), [*SUBJECT, "freq_desc", "short_desc"])
-    matches = matches.where("wanted_class IS NULL OR wanted_class = class_desc")
-    return normalize_columns(matches, ["request_id", *RAW_COLUMNS], RAW_ALIASES)
+    ).where("short_desc IS NOT NULL")
+    rows = normalize_columns(pullable(observations), [*SCOPE, *RAW_COLUMNS], RAW_ALIASES)
+    if fits_broadcast(wanted):
+        matches = rows.join(F.broadcast(wanted), keys)
+    else:
+        matches = salted_join(rows, wanted, keys, piece_rows(rows.sparkSession))
+    return matches.where("wanted_class IS NULL OR wanted_class = class_desc").select("request_id", *RAW_COLUMNS)
 
 
 def volume_problems(requests: DataFrame, observations: DataFrame, cap: int = DOWNLOAD_ROW_CAP) -> DataFrame:

@@ -1,5 +1,6 @@
 """Label repair and pulls from the source, against a brute-force version."""
 
+import random
 from dataclasses import asdict
 
 import pytest
@@ -8,13 +9,14 @@ from hypothesis import strategies as st
 
 from milkshed.functions.similarity import best_matches
 from milkshed.jobs import ingest
-from milkshed.operators.matching import resolve_labels
-from milkshed.plans.requests import volume_problems
+from milkshed.operators import joins
+from milkshed.operators.matching import resolve_labels, tiles_to_score
+from milkshed.plans.requests import pull_requests, volume_problems
 from milkshed.series import HERDS
 from milkshed.sources.inputs import read_input
 from milkshed.sources.warehouse import Warehouse
 from tests.plain_matching import closest, serve
-from tests.support import assert_same_rows, frame, input_rows, observation, rows_of, write_input
+from tests.support import assert_same_rows, frame, input_rows, observation, rows_of, rows_per_task, write_input
 
 LABELS = st.text("ab 𝔸-", max_size=9)
 
@@ -48,6 +50,47 @@ def test_ties_go_to_the_greatest_label_across_blocks(spark):
     )
 
 
+def drifting_labels(offers, drifts):
+    """Made-up labels, and copies of them that are garbled on purpose by one to three slips."""
+    draw = random.Random(0)
+    words = ["".join(draw.choices("ABCDEILMNORSTU", k=draw.randint(3, 9))) for _ in range(60)]
+    offered = sorted({" ".join(draw.choices(words, k=draw.randint(4, 8))) for _ in range(offers)})
+    drifted = set()
+    for label in draw.choices(offered, k=drifts):
+        for place in draw.sample(range(len(label) - 3), draw.randint(1, 3)):
+            label = label[:place] + draw.choice(["", "x", "-" + label[place]]) + label[place + 1 :]
+        drifted.add(label)
+    return offered, sorted(drifted - set(offered))
+
+
+def test_bounds_in_a_large_scope_lose_no_best_match(spark):
+    offered, drifted = drifting_labels(120, 40)
+    offered += [offered[0] + ending for ending in "ABC"]
+    drifted += [offered[0] + "D", offered[1].lower(), offered[2][:12], offered[3][::-1], "", "?"]
+    sides = [frame(spark, [(None, label) for label in side], "scope int, label string") for side in (drifted, offered)]
+    resolved = resolve_labels(*sides, ["scope"], "label", block_size=8)
+    expected = [(label, *closest(label, offered)) for label in drifted]
+    assert_same_rows(resolved.select("label", "similarity", "resolved_label"), expected)
+
+
+def test_few_pairs_of_a_large_scope_are_scored(spark):
+    offered, drifted = drifting_labels(3000, 500)
+    rows = [(1, label, True) for label in offered] + [(1, label, False) for label in drifted]
+    tiles = tiles_to_score(frame(spark, rows, "scope int, _label string, _offered boolean"), ["scope"], 0.4, 256)
+    ((pairs,),) = rows_of(tiles.selectExpr("sum(size(_drifted) * size(_labels))"))
+    assert len(drifted) <= pairs < 0.2 * len(offered) * len(drifted)
+
+
+def test_without_a_broadcast_the_rows_of_one_label_are_spread_over_tasks(spark, tmp_path, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    write_input(tmp_path, "observations", [observation(HERDS, f"S{number}", 2020, "YEAR") for number in range(400)])
+    write_input(tmp_path, "series_requests", [asdict(HERDS) | {"request_id": number} for number in range(3)])
+    requests, observations = (read_input(spark, str(tmp_path), name) for name in ("series_requests", "observations"))
+    pulled = pull_requests(requests.selectExpr("*", "short_desc AS resolved_label"), observations)
+    assert_same_rows(pulled.select("request_id", "state_alpha"), [(one, f"S{n}") for one in range(3) for n in range(400)])
+    assert rows_per_task(pulled)[0] < 300
+
+
 @pytest.mark.parametrize("tables", ["messy_dir", "small_dir"])
 def test_requests_are_resolved_and_served(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
