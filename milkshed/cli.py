@@ -3,12 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from milkshed.jobs import analyses, build, checks, export, ingest, reports, revisions, source, tables
+from milkshed.jobs import analyses, build, checks, export, ingest, published, reports, revisions, source, tables
 from milkshed.session import get_spark
 from milkshed.streaming import downloads as download_streams
 from milkshed.streaming import revisions as revision_streams
@@ -33,7 +33,8 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOBS = _jobs_in(
-    ingest, tables, build, export, reports, checks, source, revisions, analyses, download_streams, revision_streams
+    *(ingest, tables, build, export, published, reports, checks, source, revisions, analyses),
+    *(download_streams, revision_streams),
 )
 
 # Steps that start from delivered files or from what an earlier command left behind.
@@ -43,14 +44,18 @@ STEPS: dict[str, Job] = {
     "build_from_snapshots": ingest.build_from_snapshots,
     "check_warehouse": build.check_warehouse,
     "query_warehouse": build.query_warehouse,
+    "trace_production": published.trace_production,
+    "write_reports": published.write_reports,
+    "store_failures": published.store_failures,
+    "write_catalog": published.write_catalog,
     "export_marts": export.export_marts,
     "write_dashboard_views": export.write_dashboard_views,
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS | STEPS) -> int:
     """Run one command. The exit status is 1 if a check or gate failed, and 2 if something to read is missing."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("milkshed").setLevel(logging.INFO)
@@ -73,10 +78,10 @@ def _reports_failure(result: DataFrame) -> bool:
     return is_verdicts and not result.where("status IN ('fail', 'failed')").isEmpty()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="milkshed", description="Dairy statistics on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="milkshed", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, job in (JOBS | STEPS).items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -98,6 +98,11 @@ def impute_suppressed_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.impute_yield(read_input(spark, data_dir, "raw_yield"))
 
 
+def disaggregate_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly production estimated for states that report by quarter, keeping every published quarter's total."""
+    return estimates.split_quarters(read_input(spark, data_dir, "raw_production"))
+
+
 def cluster_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five peer groups of states with a similar yield level and seasonal shape."""
     return estimates.peer_groups(read_input(spark, data_dir, "raw_yield"))

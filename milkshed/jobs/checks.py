@@ -1,18 +1,22 @@
-"""Checks run straight from the inputs: a layer's verdicts, or the offending rows behind one verdict."""
+"""A layer's verdicts, or the offending rows behind one verdict.
+
+Checks run straight from the inputs. Given ``warehouse_dir``, those of the warehouse's relations read only what
+it has published, so they show what ``check_warehouse`` counts.
+"""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.jobs.ingest import download_records
-from milkshed.jobs.tables import derive, derive_nation
+from milkshed.jobs.tables import derive, derive_nation, published
 from milkshed.operators import checks
 from milkshed.operators.filters import filter_scope
 from milkshed.operators.joins import as_lookup, stack
 from milkshed.plans import audits, profiling, quality, requests
 from milkshed.plans.relations import INTERMEDIATE, MARTS, RAW, STAGING, layer_names
 from milkshed.schemas import CELL
-from milkshed.series import MONTHLY_SERIES
+from milkshed.series import ALL_SERIES, MONTHLY_SERIES
 from milkshed.session import concurrently
 from milkshed.sources.inputs import read_input, read_raw
 from milkshed.sources.warehouse import Warehouse
@@ -20,64 +24,78 @@ from milkshed.sources.warehouse import Warehouse
 VALIDATION = "validation"
 
 
-def _check_layer(spark: SparkSession, data_dir: str, layer: str, shared: Collection[str] = ()) -> DataFrame:
-    relations = derive(spark, data_dir, shared)
+def _check_layer(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, layer: str, shared: Collection[str] = ()
+) -> DataFrame:
+    relations = published(spark, warehouse_dir) if warehouse_dir else derive(spark, data_dir, shared)
     return stack(quality.check_relation(name, relations) for name in layer_names(layer)).drop("layer")
 
 
-def check_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_raw_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Verdicts on the four raw tables: null keys and repeated cells."""
-    return _check_layer(spark, data_dir, RAW)
+    return _check_layer(spark, data_dir, warehouse_dir, RAW)
 
 
-def check_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_staging_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Verdicts on the four staging views: null keys, wrong units and repeated periods."""
-    return _check_layer(spark, data_dir, STAGING)
+    return _check_layer(spark, data_dir, warehouse_dir, STAGING)
 
 
-def check_intermediate_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_intermediate_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Verdicts on the four intermediate tables: keys, ranges, links to staging and the national total."""
-    return _check_layer(spark, data_dir, INTERMEDIATE, shared=["monthly_panel", "annual_panel"])
+    return _check_layer(spark, data_dir, warehouse_dir, INTERMEDIATE, shared=["monthly_panel", "annual_panel"])
 
 
-def check_mart_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_mart_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Verdicts on the three marts: keys, ranges, links upstream, and plausible yields and herd sizes."""
-    return _check_layer(spark, data_dir, MARTS, shared=["monthly_panel", "annual_panel"])
+    return _check_layer(spark, data_dir, warehouse_dir, MARTS, shared=["monthly_panel", "annual_panel"])
 
 
-def check_yield_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_yield_band(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The monthly yields outside the physically plausible band."""
     check = quality.check_yield_band()
-    # The panel is built only for the state years in which staging already shows such a yield.
-    suspects = check.offenders(derive(spark, data_dir)["stage_yield"]).select("state_alpha", "year")
-    years = as_lookup(suspects.distinct())
-    panel = derive(spark, data_dir, narrow=lambda rows: rows.join(years, years.columns, "left_semi"))["monthly_panel"]
-    return check.offenders(panel).select("state_alpha", "month_date", "milk_per_cow_lb")
-
-
-def check_herd_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    if warehouse_dir:
+        months = published(spark, warehouse_dir)["production_trends"]
+    else:
+        # The panel is built only for the state years in which staging already shows such a yield.
+        suspects = check.offenders(derive(spark, data_dir)["stage_yield"]).select("state_alpha", "year")
+        years = as_lookup(suspects.distinct())
+        narrowed = derive(spark, data_dir, narrow=lambda rows: rows.join(years, years.columns, "left_semi"))
+        months = narrowed["monthly_panel"]
+    return check.offenders(months).select("state_alpha", "month_date", "milk_per_cow_lb")
+
+
+def check_herd_size(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The state years whose cows per herd is not positive or implausibly large."""
-    offenders = quality.check_herd_size().offenders(derive(spark, data_dir)["herd_counts"])
+    if warehouse_dir:
+        herds = published(spark, warehouse_dir)["herd_consolidation"]
+    else:
+        herds = derive(spark, data_dir)["herd_counts"]
+    offenders = quality.check_herd_size().offenders(herds)
     return offenders.select("state_alpha", "year", "licensed_herds", "avg_milk_cow_head", "cows_per_herd")
 
 
-def check_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The months in which the states' production is not 90 to 100 percent of the national total."""
+    if warehouse_dir:
+        return quality.check_reconciliation().offenders(published(spark, warehouse_dir)["monthly_panel"])
     states = filter_scope(derive(spark, data_dir).condensed_panel(), "parts")
     return quality.check_reconciliation().offenders(stack([states, derive_nation(spark, data_dir)["monthly_panel"]]))
 
 
-def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_relationship(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The panel's states that have yield or inventory rows but never appear in staged production."""
-    relations = derive(spark, data_dir)
+    relations = published(spark, warehouse_dir) if warehouse_dir else derive(spark, data_dir)
+    panel = relations["monthly_panel"].selectExpr("*", "1L AS panel_rows") if warehouse_dir else relations.condensed_panel()
     details = ["sum(panel_rows) AS orphan_rows", "min(month_date) AS first_month", "max(month_date) AS last_month"]
     check = checks.check_relationship("state_alpha", relations["stage_production"], details=details)
-    return check.offenders(relations.condensed_panel()).drop("row_count")
+    return check.offenders(panel).drop("row_count")
 
 
-def check_accepted_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_units(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The unexpected units in each staged series, with how many rows and states they touch."""
-    return audits.unexpected_units(read_raw(spark, data_dir))
+    relations = published(spark, warehouse_dir) if warehouse_dir else derive(spark, data_dir)
+    return audits.unexpected_units({series: relations[series.raw_table] for series in ALL_SERIES})
 
 
 def check_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

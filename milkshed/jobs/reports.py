@@ -1,56 +1,69 @@
-"""The dashboard's tables, worked out from the raw tables."""
+"""The dashboard's tables, one at a time.
+
+Given ``warehouse_dir``, a report reads only that warehouse's stored marts, revisions included. Otherwise it is
+worked out from the raw tables by the shortest way.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milkshed.jobs.tables import derive, derive_nation
+from milkshed.jobs.tables import derive, derive_nation, published
 from milkshed.operators.joins import stack
 from milkshed.plans import reports
 from milkshed.series import MONTHLY_SERIES
 from milkshed.session import concurrently
 
 
-def consolidation_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidation_movers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The states that lost herds fastest: the latest year's counts, herd size and index, lowest index first."""
-    relations = derive(spark, data_dir, shared=["annual_panel", "herd_consolidation"])
+    shared = ["annual_panel", "herd_consolidation"]
+    relations = published(spark, warehouse_dir) if warehouse_dir else derive(spark, data_dir, shared)
     return reports.consolidation_movers(relations["herd_consolidation"])
 
 
-def latest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_leaderboard(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The latest ranked year's states in rank order, with the peer mean, z-score and outlier flag."""
-    return reports.latest_leaderboard(derive(spark, data_dir)["productivity_ranking"])
+    relations = published(spark, warehouse_dir) if warehouse_dir else derive(spark, data_dir)
+    return reports.latest_leaderboard(relations["productivity_ranking"])
 
 
-def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row of national headline figures: trailing production and yield, herds, and their changes."""
-    nation = derive_nation(spark, data_dir)
-    marts = concurrently(spark, lambda name: nation[name], ["production_trends", "herd_consolidation"])
+    relations = published(spark, warehouse_dir) if warehouse_dir else derive_nation(spark, data_dir)
+    marts = concurrently(spark, lambda name: relations[name], ["production_trends", "herd_consolidation"])
     return reports.kpi_snapshot(*marts)
 
 
-def national_herd_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_herd_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The nation's licensed herds against its cows per herd, year by year."""
+    if warehouse_dir:
+        return reports.national_herd_series(published(spark, warehouse_dir)["herd_consolidation"])
     return reports.national_herd_series(derive_nation(spark, data_dir)["herd_counts"])
 
 
-def production_pivot(spark: SparkSession, data_dir: str, states: Sequence[str] = reports.CHART_STATES) -> DataFrame:
+def production_pivot(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, states: Sequence[str] = reports.CHART_STATES
+) -> DataFrame:
     """Monthly production with one column per selected state, for charting."""
-    return reports.production_pivot(_month_rows(spark, data_dir), states)
+    return reports.production_pivot(_month_rows(spark, data_dir, warehouse_dir), states)
 
 
-def distinct_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_states(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The states that the trends mart offers for selection, in order."""
-    return reports.distinct_states(_month_rows(spark, data_dir))
+    return reports.distinct_states(_month_rows(spark, data_dir, warehouse_dir))
 
 
-def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_labels(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Display text for the month, yield, production and change of every row of the trends mart."""
-    labelled = reports.report_labels(derive(spark, data_dir)["production_trends"], reports.TREND_LABELS)
+    relations = published(spark, warehouse_dir) if warehouse_dir else derive(spark, data_dir)
+    labelled = reports.report_labels(relations["production_trends"], reports.TREND_LABELS)
     return labelled.selectExpr("state_alpha", "month_date", *reports.TREND_LABELS)
 
 
-def _month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged monthly rows. They hold the same states, months and figures as the trends mart, unjoined."""
+def _month_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """The stored trends mart, or else the staged monthly rows, which hold the same states, months and figures."""
+    if warehouse_dir:
+        return published(spark, warehouse_dir)["production_trends"]
     relations = derive(spark, data_dir)
     return stack(relations[series.staging_view] for series in MONTHLY_SERIES)

@@ -1,23 +1,25 @@
 """Data checks. A check lists a table's offending rows; none means that it passes.
 
-``check.offenders(table)`` gives those rows, and ``quality_report`` counts them for a whole suite.
+``check.offenders(table)`` gives those rows. For a whole suite, ``quality_report`` counts the failures and
+``list_failures`` lists them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milkshed.operators.joins import join_null_safe, stack
+from milkshed.operators.joins import as_lookup, join_null_safe, stack
 
 
 @dataclass(frozen=True)
 class RowCheck:
-    """Offenders are the rows for which a SQL condition is true."""
+    """Offenders are the rows for which a SQL condition is true. ``observed`` is the number that it judges."""
 
     name: str
     condition: str
+    observed: str = "NULL"
 
     def offenders(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.condition)
@@ -30,6 +32,7 @@ class KeyCheck:
     name: str
     keys: Sequence[str]
     condition: str = "true"
+    observed = "row_count"
 
     def offenders(self, rows: DataFrame) -> DataFrame:
         counts = rows.where(self.condition).groupBy(*self.keys).agg(F.count("*").alias("row_count"))
@@ -38,11 +41,16 @@ class KeyCheck:
 
 @dataclass(frozen=True)
 class QueryCheck:
-    """Offenders come from any function of the table. Each counts as ``weight`` failures, a SQL expression."""
+    """Offenders come from any function of the table, and ``observed`` is the number that each shows.
+
+    An offender is one failure. With ``rows_by``, it is a value of that column with its ``row_count``, and
+    every row that holds it is a failure.
+    """
 
     name: str
     offenders: Callable[[DataFrame], DataFrame]
-    weight: str = "1"
+    observed: str = "NULL"
+    rows_by: str | None = None
 
 
 Check = RowCheck | KeyCheck | QueryCheck
@@ -57,7 +65,8 @@ def check_not_null(column: str) -> RowCheck:
 
 def check_range(column: str, low: float, high: float, where: str = "true", name: str | None = None) -> RowCheck:
     """Rows that meet ``where`` and lie outside the bounds. The bounds themselves and nulls pass."""
-    return RowCheck(name or f"range:{column}", f"({where}) AND (`{column}` < {low} OR `{column}` > {high})")
+    outside = f"({where}) AND (`{column}` < {low} OR `{column}` > {high})"
+    return RowCheck(name or f"range:{column}", outside, observed=f"`{column}`")
 
 
 def check_unique(column: str) -> KeyCheck:
@@ -76,7 +85,7 @@ def check_accepted_values(column: str, values: Sequence, details: Sequence[str]
     def offenders(rows: DataFrame) -> DataFrame:
         return _count_by(rows.where(~F.col(column).isin(*values)), column, details)
 
-    return QueryCheck(f"accepted_values:{column}", offenders)
+    return QueryCheck(f"accepted_values:{column}", offenders, observed="row_count")
 
 
 def check_relationship(
@@ -91,7 +100,7 @@ def check_relationship(
         known = parent.selectExpr(f"`{field or column}` AS `{column}`").distinct()
         return _count_by(rows.where(f"`{column}` IS NOT NULL"), column, details).join(known, column, "left_anti")
 
-    return QueryCheck(f"relationship:{column}", offenders, weight="row_count")
+    return QueryCheck(f"relationship:{column}", offenders, rows_by=column)
 
 
 def check_volume(expected: DataFrame, counts: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
@@ -122,12 +131,37 @@ def quality_report(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return stack(verdicts).selectExpr("check_name", "failures", "IF(failures > 0, 'fail', 'pass') AS status")
 
 
+def list_failures(rows: DataFrame, checks: Sequence[Check], shown: Collection[str]) -> DataFrame:
+    """One row per failure that ``quality_report`` counts: its ``check_name`` and the ``observed`` number.
+
+    It also has those of the ``shown`` columns that any offenders have. All row checks share a single scan.
+    """
+
+    def listed(offenders: DataFrame, *verdict: str | Column) -> DataFrame:
+        return offenders.select(*[name for name in offenders.columns if name in shown], *verdict)
+
+    def verdict(check: Check) -> list[Column]:
+        return [F.lit(check.name).alias("check_name"), F.expr(f"double({check.observed}) AS observed")]
+
+    failures = []
+    if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
+        suspects = rows.where(" OR ".join(f"({check.condition})" for check in row_checks))
+        failed = F.array(*[F.when(F.expr(check.condition), F.struct(*verdict(check))) for check in row_checks])
+        failures.append(listed(suspects, F.inline(F.array_compact(failed))))
+    for check in [check for check in checks if not isinstance(check, RowCheck)]:
+        offenders = check.offenders(rows)
+        if isinstance(check, QueryCheck) and check.rows_by:
+            offenders = rows.join(as_lookup(offenders.select(check.rows_by)), check.rows_by, "left_semi")
+        failures.append(listed(offenders, *verdict(check)))
+    return stack(failures)
+
+
 def _count_by(rows: DataFrame, column: str, details: Sequence[str]) -> DataFrame:
     return rows.groupBy(column).agg(*map(F.expr, ["count(*) AS row_count", *details]))
 
 
 def _count_offenders(rows: DataFrame, check: Check) -> DataFrame:
-    weight = check.weight if isinstance(check, QueryCheck) else "1"
+    weight = "row_count" if isinstance(check, QueryCheck) and check.rows_by else "1"
     failures = check.offenders(rows).selectExpr(f"coalesce(sum({weight}), 0L) AS failures")
     return failures.withColumn("check_name", F.lit(check.name))
 

@@ -15,9 +15,10 @@ from milkshed.operators.joins import stack
 from milkshed.operators.latest import latest_period
 from milkshed.operators.timeseries import fit_trend_and_season, level_shifts
 from milkshed.plans.intermediate import ANNUAL_YIELD, yield_peers
+from milkshed.plans.production import quarter_figures
 from milkshed.plans.quality import YIELD_BAND
 from milkshed.plans.staging import monthly_figures, stage
-from milkshed.series import HERDS, INVENTORY, PRODUCTION, YIELD, Series
+from milkshed.series import HERDS, INVENTORY, NATIONAL_TOTAL, PRODUCTION, YIELD, Series
 from milkshed.sources.folders import materialize
 
 FORECAST_MONTHS = 12
@@ -137,6 +138,64 @@ def impute_yield(per_cow: DataFrame) -> DataFrame:
     return targets.select("state_alpha", "month_date", "kind", F.col("figure").alias("actual_lb"), estimate)
 
 
+def split_quarters(production: DataFrame) -> DataFrame:
+    """Each published quarter of a state as three estimated months that add up to it, beside any actual months.
+
+    A month's share follows its days, the usual course of its quarter, and a parabola through the amounts by
+    which the state's steps from the quarter before and to the quarter after depart from the usual ones. What
+    is usual is learned from the nation and from quarters that are published only as three months, so the
+    actual months of the result never reach an estimate.
+    """
+    places = (1, 2, 3)
+    days = {f"days{place}": f"day(last_day(make_date(year, quarter * 3 + {place - 3}, 1)))" for place in places}
+    in_turn = "OVER (PARTITION BY state_alpha ORDER BY year * 4 + quarter RANGE BETWEEN {0} AND {0})"
+    quarters = materialize(
+        quarter_figures(production, "number > 0")
+        .withColumns({name: F.expr(count) for name, count in days.items()})
+        .selectExpr("*", "figure1 + figure2 + figure3 AS summed", "days1 + days2 + days3 AS days")
+        .selectExpr("*", "ln(coalesce(figure0, summed) / days) AS level")
+        .selectExpr(
+            *("state_alpha", "year", "quarter", "figure0", "figure1", "figure2", "figure3", *days),
+            *[f"ln(figure{place} / summed * days / days{place}) AS course{place}" for place in places],
+            f"level - max(level) {in_turn.format('1 PRECEDING')} AS step_in",
+            f"max(level) {in_turn.format('1 FOLLOWING')} - level AS step_out",
+        )
+    )
+
+    def usual(value: str, limit: float) -> Column:
+        # Whole billionths add up exactly in any order, so every run gets the same means.
+        plausible = f"bigint(IF(abs({value}) <= {limit}, {value}, NULL) * 1e9)"
+        return F.expr(f"try_divide(sum({plausible}), count({plausible})) / 1e9 AS usual_{value}")
+
+    teachers = quarters.where(f"figure0 IS NULL OR state_alpha = '{NATIONAL_TOTAL}'")
+    steps = [usual(step, 2 * MAX_RESIDUAL) for step in ("step_in", "step_out")]
+    seasons = teachers.groupBy("quarter").agg(*[usual(f"course{place}", MAX_RESIDUAL) for place in places], *steps)
+
+    def departure(step: str) -> str:
+        amount = f"{step} - coalesce(usual_{step}, 0)"
+        return f"IF(abs({amount}) <= {MAX_RESIDUAL}, {amount}, 0) AS own_{step}"
+
+    def weight(place: int) -> str:
+        offset = (place - 2) / 3
+        parabola = f"(own_step_out + own_step_in) * {offset / 2}D + (own_step_out - own_step_in) * {offset**2 / 2}D"
+        return f"days{place} * exp(coalesce(usual_course{place}, 0) + {parabola}) AS weight{place}"
+
+    def month(place: int) -> str:
+        estimate = f"figure0 * (weight{place} / (weight1 + weight2 + weight3))"
+        return f"make_date(year, quarter * 3 + {place - 3}, 1), figure0, figure{place}, {estimate}"
+
+    # One row per quarter of the year, so small enough to broadcast at any scale.
+    published = quarters.where(f"figure0 IS NOT NULL AND state_alpha <> '{NATIONAL_TOTAL}'")
+    return (
+        published.join(F.broadcast(seasons), "quarter", "left")
+        .selectExpr("*", departure("step_in"), departure("step_out"))
+        .selectExpr("*", *map(weight, places))
+        .selectExpr(
+            "state_alpha", f"stack(3, {', '.join(map(month, places))}) AS (month_date, quarter_lb, actual_lb, estimate_lb)"
+        )
+    )
+
+
 def peer_groups(per_cow: DataFrame, groups: int = 5) -> DataFrame:
     """States clustered by their profile: the median yield of each of the twelve calendar months."""
     figures = _figures(YIELD, per_cow, keep="figure IS NOT NULL")

@@ -47,17 +47,24 @@ def calendar_trends(production: DataFrame) -> DataFrame:
     return with_trends(calendar, Grouping.bounded("state_alpha"), ["month_date"], trends)
 
 
-def quarterly_panel(production: DataFrame) -> DataFrame:
-    """Production by state and quarter: the ``published`` figure, else the sum of all three ``months``."""
+def quarter_figures(production: DataFrame, keep: str = "true") -> DataFrame:
+    """Per state, year and quarter, its own figure as ``figure0`` and its months' as ``figure1`` to ``figure3``.
+
+    ``keep`` is a SQL condition on each row's ``number``.
+    """
     month = period_to_month(PERIOD)
     quarter = F.coalesce(period_to_quarter(PERIOD), ((month + 2) / 3).cast("int"))
-    # Slot 0 is the quarter's own figure, and 1 to 3 are its months.
     slots = production.where(F.col(PERIOD).isin(*MONTHS, *QUARTERS)).withColumns(
         {"quarter": quarter, "slot": F.coalesce((month - 1) % 3 + 1, F.lit(0)), "number": parse_number("value")}
     )
-    figures = [F.expr(f"max(IF(slot = {slot}, number, NULL)) AS figure{slot}") for slot in range(4)]
+    figures = [F.expr(f"max(IF(slot = {slot} AND {keep}, number, NULL)) AS figure{slot}") for slot in range(4)]
+    return slots.groupBy("state_alpha", "year", "quarter").agg(*figures)
+
+
+def quarterly_panel(production: DataFrame) -> DataFrame:
+    """Production by state and quarter: the ``published`` figure, else the sum of all three ``months``."""
     keys = ["state_alpha", "year", "quarter"]
-    quarters = slots.groupBy(*keys).agg(*figures).selectExpr("*", "figure1 + figure2 + figure3 AS summed")
+    quarters = quarter_figures(production).selectExpr("*", "figure1 + figure2 + figure3 AS summed")
     panel = quarters.selectExpr(
         *keys,
         "coalesce(figure0, summed) AS production_lb",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.operators.checks import (
+    UNIQUE_KEY,
     Check,
     QueryCheck,
     RowCheck,
@@ -15,6 +16,7 @@ from milkshed.operators.checks import (
     check_relationship,
     check_unique,
     check_unique_key,
+    list_failures,
     quality_report,
 )
 from milkshed.operators.filters import filter_scope
@@ -36,7 +38,7 @@ def check_yield_band(band: tuple[float, float] = YIELD_BAND) -> RowCheck:
 
 def check_herd_size(limit: float = MAX_HERD_SIZE) -> RowCheck:
     """Herd sizes that are not positive or exceed the limit, which point to a join or unit error."""
-    return RowCheck("herd_size", f"cows_per_herd <= 0 OR cows_per_herd > {limit}")
+    return RowCheck("herd_size", f"cows_per_herd <= 0 OR cows_per_herd > {limit}", observed="cows_per_herd")
 
 
 def check_reconciliation(band: tuple[float, float] = COVERAGE_BAND) -> QueryCheck:
@@ -52,7 +54,7 @@ def check_reconciliation(band: tuple[float, float] = COVERAGE_BAND) -> QueryChec
         pairs = coverage_ratio(parts, totals, ["month_date"], part, total)
         return pairs.where(F.isnull("coverage_ratio") | ~in_coverage_band("coverage_ratio", band))
 
-    return QueryCheck("reconciliation", offenders)
+    return QueryCheck("reconciliation", offenders, observed="coverage_ratio")
 
 
 def _grain(period: str, *also_filled: str) -> list[Check]:
@@ -98,11 +100,40 @@ LINKS = {
 }
 
 
-def check_relation(name: str, relations: Mapping[str, DataFrame], extra: Sequence[Check] = ()) -> DataFrame:
-    """One verdict per check of the named relation, and per ``extra`` check of your own."""
-    checks = [*CHECKS[name], *extra]
-    if name in LINKS:
+def check_names(name: str) -> list[str]:
+    """The names of the relation's checks."""
+    return [check.name for check in CHECKS[name]] + ([f"relationship:{LINKS[name][0]}"] if name in LINKS else [])
+
+
+def checks_of(name: str, relations: Mapping[str, DataFrame], only: str | None = None) -> list[Check]:
+    """All checks of a relation, or ``only`` the one of that name. A parent is opened only if a check needs it."""
+    checks = [check for check in CHECKS[name] if only in (None, check.name)]
+    if name in LINKS and only in (None, check_names(name)[-1]):
         column, parent = LINKS[name]
         checks.append(check_relationship(column, relations[parent]))
-    report = quality_report(relations[name], checks)
+    return checks
+
+
+def check_relation(name: str, relations: Mapping[str, DataFrame], extra: Sequence[Check] = ()) -> DataFrame:
+    """One verdict per check of the named relation, and per ``extra`` check of your own."""
+    report = quality_report(relations[name], [*checks_of(name, relations), *extra])
     return report.selectExpr(f"'{RELATIONS[name].layer}' AS layer", f"'{name}' AS relation", "*")
+
+
+def relation_failures(name: str, relations: Mapping[str, DataFrame], only: str | None = None) -> DataFrame:
+    """One row per failure of the ``checks_of`` a relation, with its state and period where it has them.
+
+    ``label`` is a wrong unit, or the period label of a raw table's repeated key.
+    """
+    kinds = {"state_alpha": "string", "year": "int", "month_date": "date", PERIOD: "string", "unit_desc": "string"}
+    failures = list_failures(relations[name], checks_of(name, relations, only), kinds)
+    absent = {column: F.lit(None).cast(kind) for column, kind in kinds.items() if column not in failures.columns}
+    return failures.withColumns(absent).selectExpr(
+        f"'{name}' AS relation",
+        "check_name",
+        "state_alpha",
+        "coalesce(year(month_date), year) AS year",
+        "month_date",
+        f"CASE check_name WHEN 'accepted_values:unit_desc' THEN unit_desc WHEN '{UNIQUE_KEY}' THEN {PERIOD} END AS label",
+        "observed",
+    )

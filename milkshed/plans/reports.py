@@ -76,6 +76,28 @@ def kpi_snapshot(trends: DataFrame, consolidation: DataFrame) -> DataFrame:
     return snapshot.where("month_date IS NOT NULL AND year IS NOT NULL")
 
 
+# Each report, and the marts that it reads.
+MART_REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
+    "consolidation_movers": (consolidation_movers, ("herd_consolidation",)),
+    "kpi_snapshot": (kpi_snapshot, ("production_trends", "herd_consolidation")),
+    "latest_leaderboard": (latest_leaderboard, ("productivity_ranking",)),
+    "national_herd_series": (national_herd_series, ("herd_consolidation",)),
+    "production_pivot": (production_pivot, ("production_trends",)),
+    "distinct_states": (distinct_states, ("production_trends",)),
+}
+
+
+def long_form(name: str, report: DataFrame) -> DataFrame:
+    """A report with one row per row and ``measure``, flags counting as 1 or 0. Without measures, a row comes once."""
+    kinds, keys = dict(report.dtypes), {"state_alpha": "string", "year": "int", "month_date": "date"}
+    pairs = [f"'{column}', double(`{column}`)" for column, kind in kinds.items() if kind in ("double", "bigint", "boolean")]
+    return report.selectExpr(
+        f"'{name}' AS report",
+        *[key if key in kinds else f"{kind}(NULL) AS {key}" for key, kind in keys.items()],
+        f"stack({len(pairs) or 1}, {', '.join(pairs) or 'string(NULL), double(NULL)'}) AS (measure, amount)",
+    )
+
+
 def report_labels(rows: DataFrame, formats: Formats) -> DataFrame:
     """Add display text. ``formats`` maps each new column to a label function and the column it shows."""
     return rows.withColumns({name: label(source) for name, (label, source) in formats.items()})

@@ -101,10 +101,15 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which lasts until the application ends."""
+def own_scratch(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder under ``spark.checkpoint.dir``, which lasts until it is removed or the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return f"{_application_scratch(spark, shared)}/{unique_name(purpose)}"
+    return _application_scratch(spark, shared).new_folder(purpose)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new ``own_scratch`` folder."""
+    return str(own_scratch(spark, purpose))
 
 
 @cache
@@ -116,13 +121,13 @@ def _application_scratch(spark: SparkSession, shared: str | None) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute rows once into shared scratch space, for results that are read more than once.
 
     The copy survives the loss of executors, fixes values that could differ on recomputation, and has a
     known size, from which Spark decides whether it may be broadcast.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
+    path = str(folder or own_scratch(rows.sparkSession, "rows"))
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -149,6 +154,12 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     swap()
 
 
+def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """``replace_folder`` with rows as Parquet files; returns them as read back."""
+    replace_folder(rows.sparkSession, path, rows.write.parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def current_folder(spark: SparkSession, path: str) -> str | None:
     """Where the complete contents of ``path`` are, even if ``replace_folder`` stopped halfway; None if nowhere."""
     parent, name = _parent_and_name(spark, path)

@@ -15,7 +15,7 @@ from milkshed.operators.effects import entity_levels
 from milkshed.operators.groups import Grouping
 from milkshed.plans import estimates
 from milkshed.statements import expand
-from tests.support import assert_same_rows, frame, month_rows, raw_frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, month_rows, raw_frame, raw_row, rows_of, run_sql
 
 
 def member_figures(data_dir, series):
@@ -226,3 +226,21 @@ def test_only_lasting_shifts_are_breaks(spark):
 )
 def test_no_figures_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_split_quarters_keep_their_totals_and_beat_equal_thirds_threefold(spark, medium_dir):
+    months = analyses.disaggregate_quarters(spark, medium_dir).toPandas()
+    quarters = months.groupby(["state_alpha", pd.PeriodIndex(months.month_date, freq="Q")])
+    assert (quarters.size() == 3).all() and (months.estimate_lb > 0).all() and "US" not in set(months.state_alpha)
+    assert np.allclose(quarters.estimate_lb.sum(), quarters.quarter_lb.first(), rtol=1e-12)
+    assert median_error(months.estimate_lb, months.actual_lb) < median_error(months.quarter_lb / 3, months.actual_lb) / 3
+
+
+def test_actual_months_and_repeated_rows_never_change_a_split(spark):
+    def split(actual, copies):
+        quarters = [raw_row("OT", 2021, "JAN THRU MAR", 900), raw_row("OT", 2021, "APR THRU JUN", 0)]
+        rows = raw_frame(spark, quarters * copies, month_rows("OT", 2021, actual), month_rows("WI", 2021, [31, 28, 31]))
+        return estimates.split_quarters(rows).selectExpr("month(month_date)", "estimate_lb", "actual_lb")
+
+    assert_same_rows(split([305, 285, 310], 1), [(1, 310.0, 305.0), (2, 280.0, 285.0), (3, 310.0, 310.0)])
+    assert_same_rows(split([9, -1, ...], 2), [(1, 310.0, 9.0), (2, 280.0, None), (3, 310.0, None)])
