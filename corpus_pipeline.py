@@ -2,16 +2,23 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. Its result is stored
 as Parquet and read again, so no stage is computed twice and none depends on the executors that ran another.
+
+Every stage reads whole texts, takes a null text as an empty one, and judges rows with null or repeated ids one
+by one. All but the last return exactly the columns that they were given, whatever these are called, and an empty
+table stays empty. As a command: ``python corpus_pipeline.py run DATA --output-dir TOKENS``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from milkshed.cli import main
 from milkshed.llm.decontamination import drop_contaminated
 from milkshed.llm.mixing import mix_sources
 from milkshed.llm.quality import drop_low_quality
 from milkshed.llm.queries import learn_quality, on_all_cores, read_table, store_and_audit_tokens
 from milkshed.llm.simhash import drop_near_duplicates
-from milkshed.sources.folders import materialize
+from milkshed.sources.folders import materialize, own_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,9 +60,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. The token store goes to ``output_dir``, or else to scratch space."""
-    *filters, (_, deliver) = STAGES
-    docs = read_table(spark, data_dir, "documents")
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, data_dir))
-    return materialize(deliver(spark, docs, data_dir, output_dir))
+    """Apply all stages to ``documents``. The token store goes to ``output_dir``, or else to scratch space.
+
+    A stage's stored result is removed once the next one's is complete, so at most two take up scratch space.
+    """
+    docs, previous = read_table(spark, data_dir, "documents"), None
+    for name, stage in STAGES:
+        folder, destination = own_scratch(spark, name), [output_dir] if stage is tokenize else []
+        docs = materialize(stage(spark, docs, data_dir, *destination), folder)
+        if previous:
+            previous.remove()
+        previous = folder
+    return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))

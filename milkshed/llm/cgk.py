@@ -18,6 +18,7 @@ from milkshed.llm.texts import MIXER, offsets_of, run_starts, spans
 LONGEST_WINDOW = 32
 SAMPLED_STEPS = 6
 RECALL_TRIALS = 1000
+LONGEST_TRIAL = 4 * LONGEST_WINDOW
 
 _CANDIDATES_AT_ONCE = 1 << 16
 _CELLS_AT_ONCE = 1 << 20
@@ -167,9 +168,11 @@ def _walks_for_recall(
     """Draw walks until they catch the target share of simulated passages with all their edits used up.
 
     The simulation takes the hardest length for this window: the one with the fewest shifts for each edit.
+    Of a very long passage it takes only a stretch, which is harder to catch than the whole.
     """
     hardest = np.argmin((lengths - window + 1) / (max_edits + 1e-9))
-    length, edits, random = lengths[hardest], max_edits[hardest], np.random.default_rng([seed, window])
+    length, random = min(lengths[hardest], LONGEST_TRIAL), np.random.default_rng([seed, window])
+    edits = -(-max_edits[hardest] * length // lengths[hardest])
     originals = np.arange(1, RECALL_TRIALS * length + 1)
     edited = [_edited(passage, edits, random) + [0] * window for passage in originals.reshape(-1, length).tolist()]
     text = np.concatenate(edited)

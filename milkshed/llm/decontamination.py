@@ -1,17 +1,18 @@
 """Benchmark decontamination: finding documents that quote a test item, even with some words changed."""
 
 import math
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.llm.cgk import PassageIndex
-from milkshed.llm.tasks import share, utf8
+from milkshed.llm.tasks import join_by_row, number_repeats, share, spare_name, utf8
 from milkshed.llm.texts import piece_batches, split_words
+from milkshed.operators.joins import as_lookup, stack
 from milkshed.sources.folders import materialize
 
 BLOCK_BYTES = 4 << 20
@@ -63,15 +64,9 @@ class LeakFinder:
         return [[(distance, self._item_ids[item]) for item, distance in known.items()] for known in distances]
 
 
-def benchmark_leaks(
-    benchmark: DataFrame,
-    text: str | Column = "text",
-    max_edit_rate: float = 0.1,
-    target_recall: float = 0.95,
-    min_words: int = 5,
-    block_bytes: int = BLOCK_BYTES,
-) -> Column:
-    """The ``edit_distance`` and ``item_id`` of each benchmark item that a whole text quotes, closest first.
+@dataclass(frozen=True)
+class QuoteSearch:
+    """What counts as quoting a benchmark item, and how quotes are searched for.
 
     A text quotes an item if some run of its words can be made from the item's by inserting, deleting or
     replacing at most ``max_edit_rate`` of them, ignoring case and punctuation. A window sized to the item
@@ -81,49 +76,64 @@ def benchmark_leaks(
 
     Items with a null ``item_id`` or fewer than ``min_words`` words say nothing about a text and are left
     out; of items with the same ``text``, the smallest id is reported. The benchmark is indexed and broadcast
-    in blocks of about ``block_bytes``, each of which reads the text once.
+    in blocks of about ``block_bytes``, one at a time, and each block reads the texts once.
     """
-    if not (0 <= max_edit_rate <= 0.25 and 0 < target_recall < 1):
-        raise ValueError("max_edit_rate must lie in [0, 0.25] and target_recall in (0, 1)")
-    found = [F.array().cast(_LEAKS)]
-    for items in _blocks(benchmark, block_bytes):
+
+    max_edit_rate: float = 0.1
+    target_recall: float = 0.95
+    min_words: int = 5
+    block_bytes: int = BLOCK_BYTES
+
+    def __post_init__(self):
+        if not (0 <= self.max_edit_rate <= 0.25 and 0 < self.target_recall < 1):
+            raise ValueError("max_edit_rate must lie in [0, 0.25] and target_recall in (0, 1)")
+
+    def with_leaks(self, docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
+        """Add a column with the ``edit_distance`` and ``item_id`` of each item that a text quotes, closest first."""
+        named = benchmark.where("item_id IS NOT NULL")
+        items = materialize(named.groupBy(utf8().alias("text")).agg(F.min("item_id").alias("item_id")))
+        blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / self.block_bytes)
+        if blocks <= 1:
+            return docs.withColumn(name, F.sort_array(self._leaks_of(items)))
+
+        repeat, found, hits = spare_name("repeat"), spare_name("found"), []
+        numbered = number_repeats(docs, repeat)
+        for block in range(blocks):
+            leaks = self._leaks_of(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block))
+            searched = numbered.select("doc_id", F.col(repeat).alias("repeat"), F.explode_outer(leaks).alias("leak"))
+            hits.append(materialize(searched.where("leak IS NOT NULL")))
+        gathered = as_lookup(stack(hits).groupBy("doc_id", "repeat").agg(F.collect_list("leak").alias(found)))
+        joined = join_by_row(numbered, repeat, gathered, "left")
+        return joined.withColumn(name, F.sort_array(F.coalesce(found, F.array()))).drop(repeat, found)
+
+    def _leaks_of(self, block: DataFrame) -> Column:
+        items = block.toArrow().sort_by("text")
         words, offsets = plain_words(items["text"].to_pylist())
         lengths = np.diff(offsets)
-        if (telling := lengths >= max(min_words, 1)).any():
-            item_ids, words = items["item_id"].to_numpy()[telling], words.filter(np.repeat(telling, lengths))
-            finder = LeakFinder(item_ids, words, lengths[telling], max_edit_rate, target_recall)
-            found.append(_leaks_by(benchmark.sparkSession, finder, utf8(text)))
-    return F.sort_array(F.concat(*found))
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    named = benchmark.where("item_id IS NOT NULL")
-    items = materialize(named.groupBy(utf8().alias("text")).agg(F.min("item_id").alias("item_id")))
-    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_bytes)
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().sort_by("text")
-
-
-def _leaks_by(spark: SparkSession, finder: LeakFinder, text: Column) -> Column:
-    shared = share(spark, finder)
+        if not (telling := lengths >= max(self.min_words, 1)).any():
+            return F.array().cast(_LEAKS)
+        item_ids, words = items["item_id"].to_numpy()[telling], words.filter(np.repeat(telling, lengths))
+        finder = LeakFinder(item_ids, words, lengths[telling], self.max_edit_rate, self.target_recall)
+        shared = share(block.sparkSession, finder)
 
-    @F.arrow_udf(_LEAKS)
-    def leaks(texts: pa.Array) -> pa.Array:
-        return pa.array(shared().leaks(texts), _ARROW_LEAKS)
+        @F.arrow_udf(_LEAKS)
+        def leaks(texts: pa.Array) -> pa.Array:
+            return pa.array(shared().leaks(texts), _ARROW_LEAKS)
 
-    return leaks(text)
+        return leaks(utf8())
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Add ``leaks``, the ``benchmark_leaks`` of each ``text`` under the given options, and ``contaminated``.
+def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
+    """Add the ``leaks`` that a ``QuoteSearch`` with these settings finds in each whole ``text``, and ``contaminated``.
 
     Null and empty texts are clean, as is everything under an empty benchmark. Every row stays, repeated or
-    not, and so do other columns, except any with the two new names. Nothing is shuffled.
+    not, and so do other columns, except any with the two new names. With one block, no text is shuffled.
     """
-    searched = docs.withColumn("leaks", benchmark_leaks(benchmark, **options))
+    searched = QuoteSearch(**settings).with_leaks(docs, benchmark, "leaks")
     return searched.withColumn("contaminated", F.size("leaks") > 0)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows, unchanged, whose ``text`` has no ``benchmark_leaks``."""
-    return docs.where(F.size(benchmark_leaks(benchmark, **options)) == 0)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
+    """The rows, unchanged and with all their columns, that ``find_contamination`` would call clean."""
+    leaks = spare_name("leaks")
+    return QuoteSearch(**settings).with_leaks(docs, benchmark, leaks).where(F.size(leaks) == 0).drop(leaks)

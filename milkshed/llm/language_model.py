@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.llm import gru
-from milkshed.llm.tasks import share, utf8
+from milkshed.llm.tasks import number_repeats, share, utf8
 from milkshed.llm.texts import MIXER, buffers, from_buffers, lower_ascii, offsets_of, row_slices, split_words
 from milkshed.sources.folders import materialize
 
@@ -62,9 +62,11 @@ def score_documents(
     seen in training; ``train_tokens``; ``base_score``, the log10 probability under the training counts alone,
     each plus a half; and ``score``, the log10 probability under the recurrent model.
 
-    Counts of the ``common_words`` most frequent words are broadcast. The others are joined, and since these
-    are rare, no key of that join is hot. A null text is just the end token. Rows are scored and counted one by
-    one, also if ids are null or repeat. With nothing to learn from, no token is known. Other columns are ignored.
+    Counts of the ``common_words`` most frequent words of up to 64 bytes are broadcast, and the others are joined.
+    Only a longer word, or one that training hardly saw, can be frequent there; adaptive execution splits it.
+
+    A null text is just the end token. Rows are scored and counted one by one, also if ids are null or repeat.
+    With nothing to learn from, no token is known. Other columns are ignored.
     """
     learned = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = docs.select("doc_id", learned.alias("learned"), utf8().alias("text"))
@@ -168,14 +170,17 @@ def _encode(texts: DataFrame, lexicon: _Lexicon, settings: NetworkSettings) -> D
             "log_counts": np.add.reduceat(np.log10(counts + _SMOOTHING), offsets[:-1]),
             "rare_words": pa.ListArray.from_arrays(offsets_of(ranks < 0)[word_offsets], words.filter(ranks < 0)),
         }
-        return pa.record_batch({"doc_id": batch["doc_id"], "learned": batch["learned"], **columns})
+        return pa.record_batch({name: batch[name] for name in ("doc_id", "learned", "draw")} | columns)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (encode_slice(batch[rows]) for batch in batches for rows in row_slices(batch["text"], _BYTES_AT_ONCE))
 
-    schema = "doc_id long, learned boolean, symbols binary, n_common long, log_counts double, rare_words array<binary>"
-    encoded = texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(encode, schema)
-    return encoded.withColumns({"row": F.monotonically_increasing_id(), "draw": F.xxhash64("doc_id", "symbols")})
+    drawn = number_repeats(texts, "repeat").selectExpr(
+        "bigint(doc_id) AS doc_id", "learned", "xxhash64(doc_id, repeat) AS draw", "text"
+    )
+    added = "symbols binary, n_common long, log_counts double, rare_words array<binary>"
+    encoded = drawn.mapInArrow(encode, f"doc_id long, learned boolean, draw long, {added}")
+    return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
 def _symbols_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

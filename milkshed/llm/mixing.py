@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milkshed.llm.tasks import look_up, spare_name, utf8
+from milkshed.llm.tasks import look_up, number_repeats, spare_name, utf8
+from milkshed.operators.joins import fits_broadcast, join_null_safe
 from milkshed.sources.folders import materialize
 
 PARTITION_BYTES = 128 << 20
@@ -72,12 +73,13 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat or drop rows so that each ``source`` is expected to have its share in the ``mixing_plan``.
 
-    A hash of the seed, ``doc_id`` and ``text`` picks a quantile of the Poisson distribution whose mean is
-    the source's rate, and the row appears that often, numbered from 0 in ``copy``. Each copy then draws a
-    ``shuffle_key`` in [0, 1), by which the whole result is ordered. No draw depends on partitions or retries.
+    A hash of the seed and ``doc_id`` picks a quantile of the Poisson distribution whose mean is the source's
+    rate, and the row appears that often, numbered from 0 in ``copy``. Each copy then draws a ``shuffle_key`` in
+    [0, 1), by which the whole result is ordered. No draw depends on partitions or retries.
 
-    Null ids, texts and sources are values like any other. Repeated rows draw the same count. Other columns
-    stay, except any with the two new names; without ``annotate``, the columns are exactly the input's.
+    Null ids, texts and sources are values like any other. Rows with the same id each draw for themselves. An
+    empty table gives an empty mix. Other columns stay, except any with the two new names; without ``annotate``,
+    the columns are exactly the input's.
     """
     plan = mixing_plan(docs, weights, exponent, epochs)
     mixed_bytes, top_rate = plan.agg(F.sum(F.col("n_bytes") * F.col("rate")), F.max("rate")).first()
@@ -89,16 +91,22 @@ def mix_sources(
         kind = pa.struct([("least", pa.int64()), ("cumulative", pa.list_(pa.float64()))])
         return pa.array([poisson_table(rate) for rate in rates.to_pylist()], kind)
 
-    table, uses, identity, count, first, copy = map(spare_name, ["table", "uses", "identity", "count", "first", "copy"])
+    table, uses, repeat, identity = map(spare_name, ["table", "uses", "repeat", "identity"])
     tables = materialize(plan.select("source", F.col("n_docs").alias(uses), distributions("rate").alias(table)))
+    seeded = number_repeats(docs, repeat).withColumn(identity, F.xxhash64(F.lit(seed), "doc_id", repeat))
+    if fits_broadcast(tables):
+        rated = join_null_safe(seeded, F.broadcast(tables), ["source"])
+    else:
+        rated = look_up(seeded, tables, "source", uses)
+
+    count, first, copy = map(spare_name, ["count", "first", "copy"])
     quantile = _uniform(F.col(identity))
     inverted = F.col(table).least + F.size(F.filter(F.col(table).cumulative, lambda mass: mass <= quantile))
     counted = (
-        look_up(docs.withColumn(identity, F.xxhash64(F.lit(seed), "doc_id", "text")), tables, "source", uses)
-        .withColumn(count, inverted)
+        rated.withColumn(count, inverted)
         .where(F.col(count) > 0)
         .withColumn(first, F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(COPIES_PER_TASK))))
-        .drop(table)
+        .drop(table, uses, repeat)
     )
     if (top_rate or 0) > COPIES_PER_TASK:
         # A tiny source with a large share would otherwise be multiplied by the few tasks that read it.

@@ -24,7 +24,7 @@ TILE_ROWS = 1 << 16
 
 _NUMBERS_AT_ONCE = 1 << 20
 _ROUNDING_MARGIN = 1e-12
-_SQUARED_LENGTH = "aggregate(vector, 0D, (total, x) -> total + x * x)"
+_SQUARED_LENGTH = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
 
 
 def nearest_neighbours(
@@ -47,10 +47,11 @@ def nearest_neighbours(
     Rows with a null id take no part, nor do vectors that are null, zero, or hold a null or non-finite number.
     A shorter vector counts as padded with zeros. Repeated rows count once, and other columns are ignored.
     """
-    # Of equal vectors, only the k + 1 smallest ids can ever be among the first k of any query.
+    # Of equal vectors, only the k + 1 smallest ids can ever be among the first k of any query. Spark applies such
+    # a limit in every task before the shuffle, so a very common vector is no hot key.
     alike = Window.partitionBy("vector").orderBy("vec_id")
-    contenders = _usable(vectors).withColumn("turn", F.dense_rank().over(alike)).where(F.col("turn") <= k + 1)
-    rows = materialize(contenders.drop("turn").distinct())
+    contenders = _usable(vectors).distinct().withColumn("turn", F.row_number().over(alike))
+    rows = materialize(contenders.where(F.col("turn") <= k + 1).drop("turn"))
     asking = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     count, dimensions, radius = rows.selectExpr("count(*)", "max(size(vector))", f"sqrt(max({_SQUARED_LENGTH}))").first()
     query_dimensions = asking.agg(F.max(F.size("vector"))).first()[0]
@@ -81,7 +82,9 @@ def nearest_neighbours(
 
 
 def _usable(frame: DataFrame) -> DataFrame:
-    vectors = frame.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    # Floats travel as they are, at half the bytes, and are widened without loss where they are multiplied.
+    kind = "array<float>" if frame.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    vectors = frame.selectExpr("CAST(vec_id AS long) AS vec_id", f"CAST(embedding AS {kind}) AS vector")
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
     return vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 

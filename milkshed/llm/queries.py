@@ -129,3 +129,20 @@ def token_files(
 ) -> DataFrame:
     """Store the token ids of all documents by ascending id, and describe each document as the files hold it."""
     return store_and_audit_tokens(read_table(spark, data_dir, "documents"), True, output_dir, tokenizer_dir)
+
+
+COMMANDS = {
+    job.__name__: job
+    for job in (
+        embedding_neighbours,
+        document_languages,
+        near_duplicate_groups,
+        document_quality,
+        benchmark_contamination,
+        document_shards,
+        repeated_passages,
+        source_mix,
+        language_model_scores,
+        token_files,
+    )
+}

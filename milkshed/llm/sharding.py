@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milkshed.llm.histogram_sort import RANGE_BYTES, balanced_ranges
-from milkshed.llm.tasks import spare_name, utf8
+from milkshed.llm.tasks import number_repeats, spare_name, utf8
 from milkshed.sources.folders import replace_folder
 
 
@@ -15,7 +15,7 @@ def shard_documents(
 ) -> DataFrame:
     """Add each row's ``size`` (the bytes of its ``text`` plus 1), its ``shard``, and its ``slot`` there, from 0.
 
-    Rows are ordered by a seeded hash of the text and then by ``doc_id``, and shards are stretches of that
+    Rows are ordered by a seeded hash of the text and then by one of the id, and shards are stretches of that
     order, so each is a random mix of the corpus. Their sizes are within ``tolerance`` of the mean, or within
     the size of the largest row if that is more. Equal texts lie side by side, and are divided between shards
     only where keeping them together would break that promise.
@@ -23,24 +23,24 @@ def shard_documents(
     The rows are exchanged once. A large shard is cut into ranges of about ``range_bytes``, and the histogram
     says how many rows precede each, so slots are gapless without any task seeing a whole shard.
 
-    A null text counts as empty and a null id as 0. Repeated rows get neighbouring slots. With too few rows,
-    some shards stay empty. Other columns stay, except any with the three new names.
+    A null text counts as empty. Rows with null or repeated ids are placed one by one like any others, however
+    many they are. With too few rows, some shards stay empty. Other columns stay, except any with the new names.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    major, minor = F.xxhash64(F.lit(seed), utf8()), F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    size = F.length(utf8()).cast("long") + 1
+    repeat, draw, number = map(spare_name, ["repeat", "draw", "range"])
+    docs, size = number_repeats(docs, repeat), F.length(utf8()).cast("long") + 1
+    major, minor = F.xxhash64(F.lit(seed), utf8()), F.xxhash64("doc_id", repeat)
     ranges = balanced_ranges(docs, major, minor, size, shards, tolerance, range_bytes)
     per_shard, before = len(ranges) // shards, ranges.rows_before
     first_slots = [rows - before[number - number % per_shard] for number, rows in enumerate(before)]
 
-    draw, number = spare_name("draw"), spare_name("range")
     keyed = docs.withColumns({"size": size, draw: major})
     located = keyed.withColumn(number, ranges.locate(docs.sparkSession, F.col(draw), minor))
     turn = F.row_number().over(Window.partitionBy(number).orderBy(draw, minor)) - 1
     slot = F.from_json(F.lit(json.dumps(first_slots)), "array<long>")[F.col(number)] + turn
     placed = {"shard": F.floor(F.col(number) / per_shard).cast("int"), "slot": slot}
-    return located.repartitionById(len(ranges), number).withColumns(placed).drop(draw, number)
+    return located.repartitionById(len(ranges), number).withColumns(placed).drop(repeat, draw, number)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, **options) -> None:

@@ -4,15 +4,15 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from milkshed.llm.components import connected_components
-from milkshed.llm.tasks import look_up, spare_name, utf8
+from milkshed.llm.tasks import join_by_row, look_up, number_repeats, spare_name, utf8
 from milkshed.llm.texts import pieces
 from milkshed.llm.trie_join import BITS, SUBTRIE_LEAVES, hamming_links
-from milkshed.operators.joins import broadcast_if_small
+from milkshed.operators.joins import as_lookup
 from milkshed.sources.folders import materialize
 
 HASH_SEED = 42
@@ -48,39 +48,37 @@ def simhash_components(
     Null and blank texts share the fingerprint 0. A repeated row gives a repeated result. A row without an
     id links like any other but names no component. Other columns are ignored.
     """
+    led = _with_leaders(docs, F.lit(0), shingle_words, max_distance, subtrie_leaves)
+    return led.selectExpr("row.doc_id", "fingerprint", "leader.doc_id AS component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """Exactly one row, unchanged, from each of the ``simhash_components``: the one with the smallest ``doc_id``.
+
+    Every row is judged by its own text, also if its id repeats. Null ids come after all others, and of rows with
+    the same id a hash of the text picks one. Null and blank texts are one component. All columns stay.
+    """
+    number = spare_name("repeat")
+    numbered = number_repeats(docs, number)
+    led = _with_leaders(numbered, F.col(number), shingle_words, max_distance, SUBTRIE_LEAVES)
+    followers = as_lookup(led.where("row != leader").select("row.doc_id", "row.repeat"))
+    return join_by_row(numbered, number, followers, "left_anti").drop(number)
+
+
+def _with_leaders(docs: DataFrame, number: Column, shingle_words: int, max_distance: int, leaves: int) -> DataFrame:
+    """Each ``row``, as its id and its number among that id's, its ``fingerprint``, and its component's least row."""
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    printed = materialize(docs.select("doc_id", fingerprints(utf8()).alias("fingerprint")))
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
-    linked = connected_components(hamming_links(distinct, max_distance, subtrie_leaves))
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", number.alias("repeat"))
+    printed = materialize(docs.select(row.alias("row"), fingerprints(utf8()).alias("fingerprint")))
+    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("row").alias("first"), F.count("*").alias("n")))
+    linked = connected_components(hamming_links(distinct, max_distance, leaves))
     members = materialize(distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint"))
-    names = members.groupBy("component").agg(F.min("first").alias("name"), F.count("*").alias("size"))
-    named = look_up(members, materialize(names), "component", "size").select("fingerprint", "name")
-    components = distinct.join(named, "fingerprint", "left")
-    components = components.select("fingerprint", "n", F.coalesce("name", "first").alias("component_id"))
+    leaders = members.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("size"))
+    led = look_up(members, materialize(leaders), "component", "size").select("fingerprint", "leader")
+    components = distinct.join(led, "fingerprint", "left")
+    components = components.select("fingerprint", "n", F.coalesce("leader", "first").alias("leader"))
     return look_up(printed, materialize(components), "fingerprint", "n")
-
-
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row, unchanged, from each of the ``simhash_components``: the one with the smallest ``doc_id``.
-
-    Rows with the same id are one document, and its row with the least text stays. Rows without an id cannot
-    be told apart and all stay.
-    """
-    components = simhash_components(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
-    verdicts = components.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS stays"), F.count("*").alias("n"))
-    exceptions = materialize(verdicts.where("NOT stays OR n > 1"))
-
-    def among(ids: DataFrame, how: str) -> DataFrame:
-        twin = spare_name("id")
-        return docs.join(broadcast_if_small(ids.select(F.col("doc_id").alias(twin))), F.expr(f"doc_id = {twin}"), how)
-
-    kept, repeated = among(exceptions, "left_anti"), exceptions.where("stays")
-    if repeated.isEmpty():
-        return kept
-    turn, in_order = spare_name("turn"), Window.partitionBy("doc_id").orderBy("text")
-    firsts = among(repeated, "left_semi").withColumn(turn, F.row_number().over(in_order)).where(F.col(turn) == 1)
-    return kept.union(firsts.drop(turn))

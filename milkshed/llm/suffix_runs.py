@@ -6,7 +6,7 @@ windows have it at the same offset, and neighbouring windows mostly share it (Ro
 
 A run is all consecutive windows with one anchor. Its record is a row of bytes: the suffix from the anchor,
 the bytes before the anchor, the anchor's offset in the first window, the number of windows, and then the
-document and the first window's position. Bytes that no window of the run covers are zero. Any two equal
+first window's position and the document. Bytes that no window of the run covers are zero. Any two equal
 windows are therefore in records that begin with the same ``lead_words``.
 """
 
@@ -51,8 +51,8 @@ class SuffixRuns:
     def mean_windows(self) -> float:
         return (self.reach + 2) / 2
 
-    def records(self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> Iterator[np.ndarray]:
-        """Blocks of the records of all texts that meet at ``offsets`` in ``data``."""
+    def records(self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Blocks of the records of all texts that meet at ``offsets`` in ``data``, with positions from ``starts`` on."""
         length, reach = self.length, self.reach
         suffix_masks = np.tri(length + 1, length, -1, np.uint8)
         context_masks = np.tri(reach + 1, reach, -1, np.uint8)[:, ::-1].copy()
@@ -72,7 +72,7 @@ class SuffixRuns:
             records[:, length : length + reach] = around[:, :reach] * context_masks.take(anchors - firsts, axis=0)
             records[:, self._offset_column], records[:, self._count_column] = anchors - firsts, lasts - firsts + 1
             places = records.view(np.int64)
-            places[:, -2], places[:, -1] = docs[texts], firsts + origin - offsets[texts]
+            places[:, -2], places[:, -1] = starts[texts] + firsts + origin - offsets[texts], docs[texts]
             yield records
 
     def _anchors(self, block: np.ndarray) -> np.ndarray:
@@ -89,7 +89,7 @@ class SuffixRuns:
     def judge(self, records: np.ndarray) -> Iterator[Verdicts]:
         """Sort one bucket, a contiguous range of all records, and find the windows that an earlier document has."""
         order, shared = multikey_quicksort(records[:, : self._content_bytes])
-        docs, starts = records.view(np.int64)[order, -2:].T
+        starts, docs = records.view(np.int64)[order, -2:].T
         copied = docs > _least_in_runs(docs, shared < self._content_bytes // WORD_BYTES)
         counts = records[order[copied], self._count_column].astype(np.int64)
         yield Verdicts(docs[copied], starts[copied], starts[copied] + counts - 1 + self.length)
@@ -105,7 +105,7 @@ class SuffixRuns:
     def _judge_windows(self, records: np.ndarray, leads: np.ndarray, at_edge: np.ndarray) -> Iterator[Verdicts]:
         """Unpack runs and sort their single windows, apart for each offset of the anchor, as only those can match."""
         length, reach, lead_bytes = self.length, self.reach, self.lead_words * WORD_BYTES
-        docs, starts = records.view(np.int64)[:, -2:].T
+        starts, docs = records.view(np.int64)[:, -2:].T
         first_offsets, counts = records[:, [self._offset_column, self._count_column]].astype(np.int64).T
         texts = np.hstack([records[:, length : length + reach], records[:, :length]])
         flanks = np.hstack([texts[:, :reach], texts[:, reach + lead_bytes :]])

@@ -1,46 +1,44 @@
 """Removing repeated passages with a distributed suffix array.
 
-Sampled splitters range-partition the suffixes by their leading bytes. Each bucket is sorted by multikey
-quicksort, which brings equal windows side by side, and the windows at the two ends of every bucket are then
-compared across the boundaries. Suffixes travel in runs (see ``suffix_runs``); the result is exact.
+Sampled splitters range-partition the suffixes by their leading bytes (see ``suffix_buckets``). Each bucket is
+sorted by multikey quicksort, which brings equal windows side by side, and the windows at the two ends of every
+bucket are then compared across the boundaries. Suffixes travel in runs (see ``suffix_runs``); the result is exact.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from milkshed.llm.suffix_buckets import SuffixBuckets, unpacked
 from milkshed.llm.suffix_runs import SuffixRuns
-from milkshed.llm.tasks import share, spare_name, utf8
-from milkshed.llm.texts import buffers, from_buffers, run_starts
+from milkshed.llm.tasks import join_by_row, number_repeats, spare_name, utf8
+from milkshed.llm.texts import from_rows
 from milkshed.operators.joins import stack
 from milkshed.sources.folders import materialize
 
-BUCKET_RECORDS = 1 << 18
-MAX_BUCKETS_PER_PASS = 1 << 19
-MAX_FAN_OUT = 1 << 10
-
-_SAMPLES_PER_BUCKET = 64
-_RUNS_PER_SAMPLED_PIECE = 4
-_RECORDS_PER_SHIPMENT = 1 << 18
-_PARCELS = "bucket int, parcel binary"
+# A text has fewer than 2^31 bytes. Higher bits of a position say which of the rows with one id it is in.
+_POSITION_BITS = 31
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, **options) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, passes: int = 2, **bucketing) -> DataFrame:
     """Cut from each ``text`` every byte in a window of ``length`` bytes that a smaller ``doc_id`` also has.
 
     Adds ``removed``, the maximal ranges that were cut (``start`` and ``end`` in bytes), and ``kept``, the other
     bytes. ``kept`` is binary, as a cut can fall inside a character. Windows are judged on the input, and
-    repeats within one document stay. The options are those of ``repeated_ranges``.
+    repeats within one document stay.
+
+    The suffixes are worked off in parts, each of which reads the texts again and frees its shuffle space before
+    the next begins. That space is about one exchange of all suffixes divided by ``passes``, at any size of
+    corpus. ``bucketing`` holds the settings of ``SuffixBuckets``.
 
-    A null text counts as empty. Rows with a null id take no part and stay whole. Rows with the same id are one
-    document and get the same cuts. Other columns stay, except any with the two new names.
+    A null text counts as empty. Rows with a null id take no part and stay whole. Rows with the same id are each
+    cut by their own text, and never by one another. Other columns stay, except any with the two new names.
     """
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
@@ -49,43 +47,38 @@ def remove_repeats(docs: DataFrame, length: int = 50, **options) -> DataFrame:
         results = [_cut(text.as_py(), own.values.to_numpy()) if own.is_valid else None for text, own in zip(texts, marks)]
         return pa.array(results, pa.struct([("removed", pa.list_(span)), ("kept", pa.binary())]))
 
-    twin, marks, result = map(spare_name, ["id", "marks", "result"])
-    ranges = repeated_ranges(docs, length, **options).repartition("doc_id")
-    marked = ranges.groupBy("doc_id").agg(F.expr("collect_list(shiftleft(start, 32) | end)")).toDF(twin, marks)
-    joined = docs.join(marked.hint("merge"), F.expr(f"doc_id = {twin}"), "left")
+    repeat, marks, result = map(spare_name, ["repeat", "marks", "result"])
+    numbered, positions = number_repeats(docs, repeat), 1 << _POSITION_BITS
+    texts = numbered.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), (F.col(repeat) * positions).alias("start"), utf8().alias("text")
+    )
+    ranges = _repeated_ranges(texts, SuffixRuns(length), passes, bucketing).selectExpr(
+        "doc_id", f"start div {positions} AS repeat", f"start % {positions} * {positions} + end % {positions} AS mark"
+    )
+    marked = ranges.repartition("doc_id", "repeat").groupBy("doc_id", "repeat").agg(F.collect_list("mark").alias(marks))
+    joined = join_by_row(numbered, repeat, marked.hint("merge"), "left")
     # A text without marks need not visit Python.
     joined = joined.withColumn(result, cut(F.when(F.col(marks).isNotNull(), utf8()), marks))
     outcome = {"removed": F.coalesce(F.col(result).removed, F.array()), "kept": F.coalesce(F.col(result).kept, utf8())}
-    return joined.withColumns(outcome).drop(twin, marks, result)
+    return joined.withColumns(outcome).drop(repeat, marks, result)
 
 
 def _cut(text: bytes, marks: np.ndarray) -> tuple[list[tuple[int, int]], bytes]:
-    starts, ends = np.divmod(np.sort(marks), 1 << 32)
+    starts, ends = np.divmod(np.sort(marks), 1 << _POSITION_BITS)
     ends = np.maximum.accumulate(ends)
     firsts = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
-    merged = zip(starts[firsts].tolist(), np.append(ends[firsts[1:] - 1], ends[-1]).tolist())
-    removed = [(start, min(end, len(text))) for start, end in merged if start < len(text)]
+    removed = list(zip(starts[firsts].tolist(), np.append(ends[firsts[1:] - 1], ends[-1]).tolist()))
     gaps = pairwise([(0, 0), *removed, (len(text), len(text))])
     return removed, b"".join(text[before[1] : after[0]] for before, after in gaps)
 
 
-def repeated_ranges(
-    docs: DataFrame, length: int = 50, passes: int = 2, bucket_records: int = BUCKET_RECORDS, fan_out: int = MAX_FAN_OUT
-) -> DataFrame:
-    """Byte ranges (``doc_id``, ``start``, ``end``), which may overlap, that cover exactly the repeated windows.
-
-    The range of all suffixes is worked off in at least ``passes`` parts. Each reads the texts again, and frees
-    its shuffle space before the next begins, so more passes need less disk. A bucket holds about
-    ``bucket_records`` runs, however common a passage is, because splitters also tell equal runs apart.
-    """
-    spark, runs = docs.sparkSession, SuffixRuns(length)
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    judged = []
-    for splitters in _splitters_by_pass(texts, runs, bucket_records, passes):
-        with _freeing_shuffles(spark):
-            judged.append(materialize(_judged(_distributed(texts, runs, splitters, fan_out), runs)))
+def _repeated_ranges(texts: DataFrame, runs: SuffixRuns, passes: int, bucketing: dict) -> DataFrame:
+    """Byte ranges (``doc_id``, ``start``, ``end``), which may overlap, that cover exactly the repeated windows."""
+    buckets, judged = SuffixBuckets(texts, runs, **bucketing), []
+    for part in buckets.parts(passes):
+        with _freeing_shuffles(texts.sparkSession):
+            judged.append(materialize(_judged(buckets.gather(part), runs)))
     verdicts = stack(judged)
-    # A bucket passes on a window for its earliest document only, so no window is frequent here.
     undecided = verdicts.where("undecided_window IS NOT NULL")
     earliest = undecided.groupBy("undecided_window").agg(F.min("doc_id").alias("earliest"))
     across = undecided.join(earliest, "undecided_window").where("doc_id > earliest")
@@ -102,87 +95,14 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _records_of_texts(batches: Iterator[pa.RecordBatch], runs: SuffixRuns) -> Iterator[np.ndarray]:
-    for batch in batches:
-        yield from runs.records(*buffers(batch["text"]), batch["doc_id"].to_numpy())
-
-
-def _records_of_parcels(batches: Iterable[pa.RecordBatch], runs: SuffixRuns) -> Iterator[np.ndarray]:
-    unpacker = zstandard.ZstdDecompressor()
-    for batch in batches:
-        for parcel in batch["parcel"]:
-            yield np.frombuffer(unpacker.decompress(parcel.as_buffer()), np.uint8).reshape(-1, runs.width)
-
-
-def _as_binary(rows: np.ndarray) -> pa.Array:
-    return from_buffers(rows, np.arange(len(rows) + 1) * rows.shape[1])
-
-
-def _splitters_by_pass(texts: DataFrame, runs: SuffixRuns, bucket_records: int, passes: int) -> Iterator[np.ndarray]:
-    """For each pass, the records at which its buckets begin, and the one at which its last bucket ends."""
-    stride = max(1, round(bucket_records * runs.mean_windows * _RUNS_PER_SAMPLED_PIECE / _SAMPLES_PER_BUCKET))
-    piece = runs.length + round(runs.mean_windows * (_RUNS_PER_SAMPLED_PIECE - 1))
-    drawn = texts.withColumn("first", F.pmod(F.xxhash64("doc_id"), F.lit(stride)) + 1).where("first <= length(text)")
-    pieces = f"explode(transform(sequence(first, length(text), {stride}), at -> substring(text, int(at), {piece})))"
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"record": _as_binary(records)}) for records in _records_of_texts(batches, runs))
-
-    sampled = materialize(drawn.selectExpr("doc_id", f"{pieces} AS text").mapInArrow(sample, "record binary"))
-    numbered = sampled.orderBy("record").withColumn("number", F.monotonically_increasing_id())
-    splitters = materialize(numbered.where(F.col("number") % _SAMPLES_PER_BUCKET == 0).select("record"))
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    per_pass, low = min(max(splitters.count() // passes + 1, 2 * cores), MAX_BUCKETS_PER_PASS), b""
-    while low is not None:
-        later = splitters.where(F.col("record") > F.lit(low)).orderBy("record").limit(per_pass)
-        page = later.toArrow()["record"].to_pylist()
-        is_last = len(page) < per_pass
-        yield np.array([low, *page, *[b"\xff" * runs.width] * is_last], f"S{runs.width}")
-        low = None if is_last else page[-1]
-
-
-def _distributed(texts: DataFrame, runs: SuffixRuns, splitters: np.ndarray, fan_out: int) -> DataFrame:
-    """The records between the first and last splitter, in compressed parcels, with one partition per bucket.
-
-    A parcel for each of very many buckets would be tiny, so records then go through coarser buckets first.
-    """
-    shared, buckets = share(texts.sparkSession, splitters), len(splitters) - 1
-    source, read = texts, _records_of_texts
-    if buckets > fan_out:
-        coarser = np.append(splitters[:-1:fan_out], splitters[-1:])
-        source, read = _distributed(texts, runs, coarser, fan_out), _records_of_parcels
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for records in read(batches, runs):
-            homes = shared().searchsorted(records.view(shared().dtype).ravel(), "right") - 1
-            wanted = np.flatnonzero((homes >= 0) & (homes < buckets))
-            held.append((homes.take(wanted), records.take(wanted, axis=0)))
-            if (count := count + len(wanted)) >= _RECORDS_PER_SHIPMENT:
-                yield _parcels(held)
-                held, count = [], 0
-        if count:
-            yield _parcels(held)
-
-    return source.mapInArrow(pack, _PARCELS).repartitionById(buckets, "bucket")
-
-
-def _parcels(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    homes, records = map(np.concatenate, zip(*held))
-    order, packer = np.argsort(homes, kind="stable"), zstandard.ZstdCompressor(level=1)
-    firsts = run_starts(homes[order])
-    parcels = [packer.compress(records.take(members, axis=0)) for members in np.split(order, firsts[1:])]
-    return pa.record_batch({"bucket": pa.array(homes[order[firsts]], pa.int32()), "parcel": parcels})
-
-
-def _judged(parcels: DataFrame, runs: SuffixRuns) -> DataFrame:
+def _judged(buckets: GroupedData, runs: SuffixRuns) -> DataFrame:
     def judge(bucket: pa.Table) -> pa.Table:
         found = []
-        for verdicts in runs.judge(np.concatenate(list(_records_of_parcels(bucket.to_batches(), runs)))):
+        for verdicts in runs.judge(np.concatenate(list(unpacked(bucket["parcel"], runs)))):
             windows = verdicts.undecided_windows
-            windows = pa.nulls(len(verdicts.docs), pa.binary()) if windows is None else _as_binary(windows)
+            windows = pa.nulls(len(verdicts.docs), pa.binary()) if windows is None else from_rows(windows)
             columns = {"doc_id": verdicts.docs, "start": verdicts.starts, "end": verdicts.ends}
             found.append(pa.record_batch(columns | {"undecided_window": windows}))
         return pa.Table.from_batches(found).combine_chunks()
 
-    return parcels.groupBy("bucket").applyInArrow(judge, "doc_id long, start long, end long, undecided_window binary")
+    return buckets.applyInArrow(judge, "doc_id long, start long, end long, undecided_window binary")

@@ -9,10 +9,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milkshed.operators.joins import join_null_safe
+from milkshed.operators.groups import Grouping, Groups
+from milkshed.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
+from milkshed.sources.folders import materialize
 
 Value = TypeVar("Value")
 
+MIN_HOT_USES = 100
 MAX_HOT_KEYS = 50_000
 
 
@@ -42,13 +45,46 @@ def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
 def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str, hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Inner-join a stored table with one row per key to rows among which a key may be very frequent.
 
-    The table's column ``uses`` says how many of the rows have each key, and is dropped. The ``hot_keys``
-    most used keys are broadcast, so their rows stay in place. The rest are shuffled, and none of these
-    keys can hold more than one row in ``hot_keys``. A null key matches a null key.
+    The table's column ``uses`` says how many of the rows have each key, and is dropped. The most used keys, at
+    most ``hot_keys`` and no more than are measured to fit, are broadcast, so their rows stay in place. The rest
+    are shuffled, and none of these is more frequent than any that was broadcast. A null key matches a null key.
     """
-    if table.count() <= hot_keys:
-        return join_null_safe(rows, F.broadcast(table.drop(uses)), [key])
-    hot = table.orderBy(F.desc(uses), key).limit(hot_keys).drop(uses)
+    keys, frequent = table.agg(F.count("*"), F.count_if(F.col(uses) >= MIN_HOT_USES)).first()
+    if not frequent:
+        return join_null_safe(rows, table.drop(uses), [key])
+    taken = min(frequent, hot_keys)
+    while not fits_broadcast(hot := table.orderBy(F.desc(uses), key).limit(taken).drop(uses)):
+        taken //= 2
     hot_rows = join_null_safe(rows, F.broadcast(hot), [key])
+    if taken == keys:
+        return hot_rows
     cold_rows = join_null_safe(rows, F.broadcast(hot.select(key)), [key], "left_anti")
     return hot_rows.union(join_null_safe(cold_rows, table.drop(uses), [key]))
+
+
+def number_repeats(docs: DataFrame, repeat: str) -> DataFrame:
+    """Number the rows that share a ``doc_id``, null included, from 0 in a new column ``repeat``.
+
+    An id and this number tell any two rows apart, so together they are a key that is never hot. Numbers follow
+    a hash of the ``text``, not the way in which the rows lie. Unless an id repeats, only the ids are read.
+    """
+    repeated = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("row_count")).where("row_count > 1"))
+    firsts = docs.withColumn(repeat, F.lit(0).cast("long"))
+    if repeated.isEmpty():
+        return firsts
+
+    def number(rows: DataFrame, ids: Groups) -> DataFrame:
+        return ids.with_totals_before(rows, {repeat: F.lit(1)}, ["draw"])
+
+    twin = spare_name("id")
+    twins, same_id = broadcast_if_small(repeated.select(F.col("doc_id").alias(twin))), F.expr(f"doc_id <=> {twin}")
+    packed = docs.join(twins, same_id, "left_semi").selectExpr("doc_id", "xxhash64(text) AS draw", "struct(*) AS row")
+    numbered = materialize(Grouping.from_counts(repeated, ["doc_id"]).apply(packed, number))
+    return firsts.join(twins, same_id, "left_anti").union(numbered.select("row.*", repeat))
+
+
+def join_by_row(docs: DataFrame, repeat: str, facts: DataFrame, how: str) -> DataFrame:
+    """Join ``facts`` about single rows, named by ``doc_id`` and ``repeat``, to the result of ``number_repeats``."""
+    twins = {"doc_id": spare_name("id"), "repeat": spare_name("repeat")}
+    same_row = F.expr(f"doc_id <=> {twins['doc_id']} AND {repeat} = {twins['repeat']}")
+    return docs.join(facts.withColumnsRenamed(twins), same_row, how).drop(*twins.values())

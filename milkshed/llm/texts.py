@@ -14,6 +14,8 @@ PIECE_BYTES = 1 << 18
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _WHITE_SPACE = re.compile(rb"\s+")
+_ASCII_SIGN = re.compile(rb"[^0-9A-Za-z\x80-\xff]")
+_CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
 
 
 def pieces(text: bytes, overlap: int = 0, size: int = PIECE_BYTES) -> Iterator[bytes]:
@@ -29,11 +31,25 @@ def pieces(text: bytes, overlap: int = 0, size: int = PIECE_BYTES) -> Iterator[b
     yield text[start:]
 
 
+def bounded_pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """Cut a text into pieces of at most twice ``size`` bytes, all but the last of which have at least ``size``.
+
+    A cut lies at white space if there is any in reach, else at an ASCII sign, else between two characters.
+    """
+    start = 0
+    while len(text) - start > 2 * size:
+        places = (cut.search(text, start + size, start + 2 * size) for cut in (_WHITE_SPACE, _ASCII_SIGN, _CHARACTER_START))
+        end = next((place.start() for place in places if place), start + size)
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def piece_batches(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """The ``pieces`` of all texts in batches of about ``size`` bytes, with the row that each comes from."""
+    """The ``bounded_pieces`` of all texts in batches of about ``size`` bytes, with the row that each comes from."""
     rows, batch, held = [], [], 0
     for row, text in enumerate(texts):
-        for piece in pieces(text.as_py(), size=size):
+        for piece in bounded_pieces(text.as_py(), size):
             rows.append(row)
             batch.append(piece)
             held += len(piece)
@@ -57,6 +73,11 @@ def from_buffers(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, parts)
 
 
+def from_rows(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix of bytes as a binary array."""
+    return from_buffers(rows, np.arange(len(rows) + 1) * rows.shape[1])
+
+
 def row_slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Runs of whole texts that hold about ``size`` bytes each."""
     firsts = run_starts(buffers(texts)[1][:-1] // size)

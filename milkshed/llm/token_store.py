@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milkshed.llm.histogram_sort import RANGE_BYTES, balanced_ranges
-from milkshed.llm.tasks import share, utf8
+from milkshed.llm.tasks import number_repeats, share, utf8
 from milkshed.llm.texts import offsets_of, row_slices, run_starts
 from milkshed.llm.tokenizing import TextEncoder
 from milkshed.sources.folders import SharedPath
@@ -172,7 +172,7 @@ def write_token_store(
     they stay in the order of the files or partitions that they come from, and nothing is shuffled.
 
     A null text is just the end id. Null ids come last. Every row is stored, repeated or not, and rows with the
-    same id are ordered by text. An empty input gives a store without parts. Other columns are ignored.
+    same id follow a hash of their text. An empty input gives a store without parts. Other columns are ignored.
     """
     spark, folder = docs.sparkSession, SharedPath(docs.sparkSession, path)
     if folder.names("*"):
@@ -211,10 +211,11 @@ def write_token_store(
 
 def _by_doc_id(texts: DataFrame, part_bytes: int) -> DataFrame:
     """Sort into ranges of ids with equal bytes. ``place`` names a row's part, and sorts as the parts do."""
-    key = (F.coalesce("doc_id", F.lit(_LAST_ID)), F.when(F.col("doc_id").isNull(), F.crc32("text")).otherwise(-1))
+    texts = number_repeats(texts, "repeat")
+    key = (F.coalesce("doc_id", F.lit(_LAST_ID)), F.expr(f"IF(doc_id IS NULL, repeat, repeat - {_LAST_ID})"))
     ranges = balanced_ranges(texts, *key, F.length("text") + 1, tolerance=0.2, range_bytes=part_bytes)
     dealt = texts.withColumn("range", ranges.locate(texts.sparkSession, *key)).repartitionById(len(ranges), "range")
-    ordered = dealt.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+    ordered = dealt.sortWithinPartitions(*key)
     return ordered.select(F.format_string("%010d", "range").alias("place"), "doc_id", "text")
 
 

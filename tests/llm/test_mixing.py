@@ -57,11 +57,17 @@ def test_one_document_can_be_repeated_thousands_of_times_in_one_global_order(spa
     assert list(keys) == sorted(keys) and len(set(tasks)) > 1
 
 
+def test_rows_that_repeat_in_full_draw_for_themselves_and_are_shuffled_apart(spark):
+    keys = rows_of(mix_sources(documents(spark, [{"doc_id": None, "text": "x"}] * 2000)), "shuffle_key")
+    assert 1800 < len(set(keys)) == len(keys) < 2200
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, {"doc_id": None}, {"doc_id": 3, "text": "one"}]))
     mixed = mix_sources(docs, epochs=30, annotate=False)
     counts = Counter(rows_of(mixed))
-    assert mixed.columns == docs.columns and set(counts) == set(rows_of(docs)) and counts[rows_of(docs)[3]] % 2 == 0
+    assert mixed.columns == docs.columns and set(counts) == set(rows_of(docs))
+    assert counts.most_common(1)[0][0] == rows_of(docs)[3]
     assert dict(mix_sources(docs).dtypes)["copy"] == "bigint"
     assert mix_sources(documents(spark, [])).collect() == []
 

@@ -27,6 +27,11 @@ def test_a_text_with_a_third_of_the_rows_is_divided_in_a_single_exchange(spark):
     assert_same_rows(shard_documents(docs.repartition(5), 8, range_bytes=10_000), sharded)
 
 
+def test_one_row_that_repeats_for_a_third_of_the_table_is_divided_too(spark):
+    docs = documents(spark, [prose(number, 10) if number % 3 else {"doc_id": 0, "text": "x" * 70} for number in range(900)])
+    assert_balanced(rows_of(shard_documents(docs, 8), "shard", "slot", "size"), 8)
+
+
 def test_odd_rows_are_all_placed(spark):
     repeated = [{"doc_id": 3, "text": "one"}, {"doc_id": None, "text": "one"}, {"doc_id": -(2**63), "text": "one"}]
     docs = with_clashing_columns(documents(spark, ODD_TEXTS + repeated * 2))

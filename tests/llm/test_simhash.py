@@ -79,11 +79,13 @@ def test_groups_of_the_sample_documents(spark, medium_dir):
 
 def test_one_row_of_each_group_stays(spark):
     original, other = prose(0, 4000), prose(1, 50)
-    odd = [{"doc_id": 5, "text": other}, {"doc_id": None, "text": other}]
+    odd = [{"doc_id": 5, "text": other}, {"doc_id": None, "text": other}, {"doc_id": 3, "text": prose(2, 50)}]
+    odd += [{"doc_id": None, "text": prose(3, 50)}] * 2
     docs = with_clashing_columns(documents(spark, [None, "", original, original.upper(), original + " x", other, *odd]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "n"), [(0, "mine"), (2, "mine"), (5, "mine"), (None, "mine")])
+    assert_same_rows(kept.select("doc_id", "n"), [(doc_id, "mine") for doc_id in (0, 2, 3, 5, None)])
+    assert_same_rows(kept.select("text"), [(text,) for text in (None, original, prose(2, 50), other, prose(3, 50))])
 
 
 def test_an_empty_table_has_no_components(spark):

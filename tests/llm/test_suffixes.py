@@ -4,13 +4,14 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from milkshed.llm import suffixes
 from milkshed.llm.multikey import multikey_quicksort
 from milkshed.llm.queries import repeated_passages
+from milkshed.llm.suffix_buckets import SuffixBuckets, unpacked
 from milkshed.llm.suffix_runs import SuffixRuns
 from milkshed.llm.suffixes import remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -66,20 +67,25 @@ def test_cuts_are_exact_however_the_suffixes_are_partitioned(spark, length, alph
 def test_odd_rows_long_texts_and_repeats_just_at_the_limit(spark):
     long_text = prose(0, 60_000)
     texts = [*ODD_TEXTS, long_text, "a" * 60, f"<{long_text[65_500:65_549]}>", f"<{long_text[65_500:65_550]}>", long_text]
-    odd = [{"doc_id": 11, "text": "a" * 60}, {"doc_id": None, "text": "a" * 60}]
+    odd = [{"doc_id": 11, "text": "a" * 60}, *[{"doc_id": 11, "text": "b" * 60}] * 2, {"doc_id": None, "text": "a" * 60}]
     result = remove_repeats(with_clashing_columns(documents(spark, texts + odd)))
     expected = [(doc_id, kept, "mine") for doc_id, (kept, _) in enumerate(plain_cuts(texts, 50))]
     assert [len(kept) for _, kept, _ in expected[-4:]] == [0, 51, 2, 0]
-    assert_same_rows(result.select("doc_id", "kept", "`a.b`"), expected + [(11, b"", "mine"), (None, b"a" * 60, "mine")])
+    expected += [(11, b"", "mine"), *[(11, b"b" * 60, "mine")] * 2, (None, b"a" * 60, "mine")]
+    assert_same_rows(result.select("doc_id", "kept", "`a.b`"), expected)
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
-def test_a_passage_in_every_document_is_spread_over_buckets(spark):
-    runs, docs = SuffixRuns(50), documents(spark, ["=" * 300] * 200)
-    texts = docs.selectExpr("doc_id", "binary(text) AS text")
-    (splitters,) = suffixes._splitters_by_pass(texts, runs, bucket_records=2000, passes=1)
-    records = np.concatenate(list(runs.records(np.full(60_000, ord("="), np.uint8), 300 * np.arange(201), np.arange(200))))
-    assert np.bincount(splitters.searchsorted(records.view(splitters.dtype).ravel())).max() < len(records) / 8
+@pytest.mark.parametrize("texts", [["=" * 300] * 200, ["=" * 60_000], [prose(0, 15)] * 9000], ids=["short", "long", "copies"])
+def test_a_passage_that_fills_the_corpus_is_spread_over_buckets(spark, texts):
+    runs, rows = SuffixRuns(50), documents(spark, texts).selectExpr("doc_id", "0L AS start", "binary(text) AS text")
+    buckets = SuffixBuckets(rows, runs, bucket_records=2000)
+
+    def measure(bucket: pa.Table) -> pa.Table:
+        return pa.table({"records": [sum(map(len, unpacked(bucket["parcel"], runs)))]})
+
+    sizes = np.array(rows_of(buckets.gather(*buckets.parts(1)).applyInArrow(measure, "records long")))
+    assert sizes.max() < sizes.sum() / 8
 
 
 def test_the_sample_documents(spark, small_dir):

@@ -1,12 +1,10 @@
-"""Long texts are cut without losing a word, and lookups survive hot keys."""
+"""Long texts are cut without losing a word or a byte."""
 
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from milkshed.llm.tasks import look_up
-from milkshed.llm.texts import piece_batches, pieces, row_slices, split_words
-from tests.support import assert_same_rows, frame
+from milkshed.llm.texts import bounded_pieces, piece_batches, pieces, row_slices, split_words
 
 TEXTS = st.text("ab \n\x0bé ", max_size=60).map(str.encode)
 
@@ -24,19 +22,18 @@ def test_every_run_of_words_lies_in_exactly_one_piece(text, overlap, size):
 
 @given(st.lists(TEXTS, max_size=6), st.integers(1, 40))
 def test_batches_and_slices_cover_all_texts_in_order(texts, size):
-    column, words = pa.array([b"sliced off", *texts], pa.binary())[1:], [[] for _ in texts]
+    column, joined = pa.array([b"sliced off", *texts], pa.binary())[1:], [b""] * len(texts)
     for rows, batch in piece_batches(column, size):
         for row, piece in zip(rows, batch):
-            words[row] += piece.split()
-    assert words == [text.split() for text in texts]
+            assert len(piece) <= 2 * size
+            joined[row] += piece
+    assert joined == texts
     assert [text for rows in row_slices(column, size) for text in texts[rows]] == texts
-    split, offsets = split_words(column)
+    (split, offsets), words = split_words(column), [text.split() for text in texts]
     assert [split[start:end].to_pylist() for start, end in zip(offsets, offsets[1:])] == words
 
 
-def test_a_lookup_gives_the_same_rows_whichever_keys_are_broadcast(spark):
-    keys = [None, 1, 1, 1, 1, 2, 2, 3, 4]
-    rows = frame(spark, [(key,) for key in keys], "key long")
-    table = frame(spark, [(key, f"is {key}", keys.count(key)) for key in (None, 1, 2, 3)], "key long, name string, n long")
-    for hot_keys in (1, 3, 4):
-        assert_same_rows(look_up(rows, table, "key", "n", hot_keys), [(key, f"is {key}") for key in keys[:-1]])
+def test_a_cut_prefers_white_space_to_a_sign_and_never_divides_a_character():
+    assert list(bounded_pieces(b"aaaa,a bbb", 4)) == [b"aaaa,a", b" bbb"]
+    assert list(bounded_pieces(b"aaaaa,bbbb", 4)) == [b"aaaaa", b",bbbb"]
+    assert [piece.decode() for piece in bounded_pieces("一二三四五".encode(), 4)] == ["一二", "三四", "五"]

@@ -66,6 +66,12 @@ def test_odd_rows_make_the_round_trip_in_id_order(spark, tmp_path):
     assert with_dictionary < 0.8 * sum(len(zstandard.compress(np.array(plain_ids(text), "<u2"))) for text in texts[10:210])
 
 
+def test_the_rows_of_one_id_are_spread_over_parts(spark, tmp_path):
+    docs = documents(spark, [{"doc_id": 7, "text": "x" * 99}] * 400)
+    store = write_token_store(docs, str(tmp_path), str(BY_WORDS), 1, part_bytes=10_000)
+    assert sum(part.n_docs for part in store.parts) == 400 and max(part.n_docs for part in store.parts) <= 120
+
+
 def test_the_order_of_stored_rows_can_be_kept(spark, tmp_path):
     texts = [prose(number, 1 + number**2 // 50) for number in range(100)]
     backwards = documents(spark, texts).selectExpr("*", "-doc_id % 7 AS turn")
