@@ -93,11 +93,12 @@ def balanced_ranges(
 
     while True:
         below = [0, *accumulate(own.size for own in bins)]
-        cuts, unsettled = [], Counter()
+        cuts, edges, unsettled = [], set(), Counter()
         for target in targets:
             own = bins[at := bisect_right(below, target) - 1]
             miss, cut = min((target - below[at], at), (below[at + 1] - target, at + 1))
             cuts.append(cut)
+            edges |= {at, at + 1} - {len(bins)}
             if miss > slack and (own.low < own.high or own.low_minor < own.high_minor and miss > largest / 2):
                 unsettled[at] += 1
         beginnings = [probes[own.bin - 1] if own.bin else 0 for own in bins]
@@ -105,10 +106,10 @@ def balanced_ranges(
             rows_below = [0, *accumulate(own.rows for own in bins)]
             splitters = [beginnings[cut] for cut in cuts if cut < len(bins)]
             return KeyRanges(splitters, [0, *[rows_below[cut] for cut in cuts]])
-        useful = {*cuts, *unsettled, *[at + 1 for at in unsettled]} - {len(bins)}
+        # Both edges of every target's bin stay, so those bins can only shrink and the refinement must end.
         each = max(2, min(_PROBES_PER_CUT, _PROBES_PER_PASS // unsettled.total()))
         finer = [probe for at, inside in unsettled.items() for probe in _probes_within(bins[at], inside * each)]
-        probes = sorted({*[beginnings[at] for at in useful], *finer})
+        probes = sorted({*[beginnings[at] for at in edges], *finer})
         bins = _histogram(keys, probes)
 
 
