@@ -28,7 +28,6 @@ FAN_OUT = 1 << 10
 MAX_TASKS = 1 << 18
 
 _SAMPLES_PER_BUCKET = 64
-_RUNS_PER_SAMPLED_PIECE = 4
 _RECORDS_PER_SHIPMENT = 1 << 18
 _PARCELS = "bucket long, parcel binary"
 
@@ -51,18 +50,20 @@ class SuffixBuckets:
 
     def gather(self, buckets: range) -> GroupedData:
         """Read the texts, and group the parcels of some consecutive buckets by bucket."""
-        splitters = self._splitters.withColumn("bucket", F.col("bucket") - buckets.start)
-        span = next(self._fan_out**depth for depth in count() if self._fan_out ** (depth + 1) >= len(buckets))
-        coarsest = splitters.where(f"bucket BETWEEN 0 AND {len(buckets)} AND bucket % {span} = 0 OR bucket = {len(buckets)}")
-        bounds = [b""] * (buckets.start == 0) + sorted(coarsest.toArrow()["record"].to_pylist())
-        parcels = _dealt(self._texts, self._runs, bounds, range(0, len(buckets), span))
-
-        tasks = min(len(buckets), MAX_TASKS)
-        task = F.expr(f"int(bucket * {tasks} div {len(buckets)})")
+        size, bucket = len(buckets), F.col("bucket")
+        splitters = self._splitters.withColumn("bucket", bucket - buckets.start).where(bucket.between(0, size))
+        span = next(self._fan_out**depth for depth in count() if self._fan_out ** (depth + 1) >= size)
+        coarsest = splitters.where((bucket % span == 0) | (bucket == size)).toArrow()["record"].to_pylist()
+        bounds = [b""] * (buckets.start == 0) + sorted(coarsest)
+        parcels = _dealt(self._texts, self._runs, bounds, range(0, size, span))
+
+        tasks = min(size, MAX_TASKS)
+        task = F.expr(f"int(bucket * {tasks} div {size})")
         while span > 1:
-            step, lanes = span // self._fan_out, math.ceil(span * tasks / len(buckets))
-            finer = splitters.where(f"bucket BETWEEN 0 AND {len(buckets) - 1} AND bucket % {step} = 0 AND bucket % {span} > 0")
-            guides = finer.groupBy(F.expr(f"bucket - bucket % {span}").alias("bucket")).agg(F.collect_list("record").alias("guide"))
+            step, lanes = span // self._fan_out, math.ceil(span * tasks / size)
+            finer = splitters.where((bucket < size) & (bucket % step == 0) & (bucket % span > 0))
+            by_range = finer.groupBy((bucket - bucket % span).alias("bucket"))
+            guides = by_range.agg(F.collect_list("record").alias("guide"))
             parcels, span = _refined(_in_lanes(parcels, guides, task, lanes, tasks), self._runs, step), step
         return parcels.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "bucket")
 
@@ -80,20 +81,30 @@ def _records(batches: Iterator[pa.RecordBatch], runs: SuffixRuns) -> Iterator[np
 
 
 def _sampled_splitters(texts: DataFrame, runs: SuffixRuns, bucket_records: int) -> DataFrame:
-    """The ``record`` at which each ``bucket`` but the first begins, from pieces at even strides through all texts."""
-    stride = round(bucket_records * runs.mean_windows * _RUNS_PER_SAMPLED_PIECE / _SAMPLES_PER_BUCKET) | 1
-    size = runs.length + round(runs.mean_windows * (_RUNS_PER_SAMPLED_PIECE - 1))
-    drawn = texts.withColumn("first", F.pmod(F.xxhash64("doc_id", "start"), F.lit(stride))).where("first < length(text)")
-    piece = f"struct(start + at AS start, substring(text, int(at) + 1, {size}) AS text)"
-    pieces = drawn.selectExpr("doc_id", f"inline(transform(sequence(first, length(text) - 1, {stride}), at -> {piece}))")
+    """The ``record`` at which each ``bucket`` but the first begins.
+
+    The sample is the runs that begin in short stretches at even strides through all texts, so every run has the
+    same chance. Only those stretches reach Python, with enough text around them that their runs are whole.
+    """
+    stretch = round(runs.mean_windows)
+    stride = max(stretch * bucket_records // _SAMPLES_PER_BUCKET, stretch + runs.reach + runs.length) | 1
+    phase = f"pmod(xxhash64(doc_id), {stride})"
+    drawn = texts.selectExpr("*", f"pmod({stretch - 1} - start - {phase}, {stride}) - {stretch - 1} AS first")
+    around = f"substring(text, int(greatest(at, 1)), {stretch + runs.reach + runs.length})"
+    piece = f"struct(start + greatest(at - 1, 0) AS start, {around} AS text)"
+    strided = f"inline(transform(sequence(first, length(text) - 1, {stride}), at -> {piece}))"
+    pieces = drawn.where("first < length(text)").selectExpr("doc_id", strided)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"record": from_rows(records)}) for records in _records(batches, runs))
+        for records in _records(batches, runs):
+            yield pa.record_batch([from_rows(records), *runs.places(records)], ["record", "start", "doc_id"])
 
     def rank(rows: DataFrame, everything: Groups) -> DataFrame:
         return everything.with_totals_before(rows, {"rank": F.lit(1)}, ["record"])
 
-    ranked = SlicedGroups(["all"]).apply(pieces.mapInArrow(sample, "record binary").withColumn("all", F.lit(0)), rank)
+    nearby = pieces.mapInArrow(sample, "record binary, start long, doc_id long")
+    sampled = nearby.where(f"(start + {phase}) % {stride} < {stretch}").selectExpr("record", "0 AS corpus")
+    ranked = SlicedGroups(["corpus"]).apply(sampled, rank)
     chosen = ranked.where(f"rank > 0 AND rank % {_SAMPLES_PER_BUCKET} = 0")
     return materialize(chosen.selectExpr(f"rank div {_SAMPLES_PER_BUCKET} AS bucket", "record"))
 

@@ -75,6 +75,11 @@ class SuffixRuns:
             places[:, -2], places[:, -1] = starts[texts] + firsts + origin - offsets[texts], docs[texts]
             yield records
 
+    @staticmethod
+    def places(records: np.ndarray) -> np.ndarray:
+        """The position of each record's first window, and below it each record's document."""
+        return np.ascontiguousarray(records.view(np.int64)[:, -2:].T)
+
     def _anchors(self, block: np.ndarray) -> np.ndarray:
         """The anchor of each window of a block, as a sliding minimum over hashes with positions in their low half."""
         positions = len(block) - self.length + 1 + self.reach
@@ -89,7 +94,7 @@ class SuffixRuns:
     def judge(self, records: np.ndarray) -> Iterator[Verdicts]:
         """Sort one bucket, a contiguous range of all records, and find the windows that an earlier document has."""
         order, shared = multikey_quicksort(records[:, : self._content_bytes])
-        starts, docs = records.view(np.int64)[order, -2:].T
+        starts, docs = self.places(records).take(order, axis=1)
         copied = docs > _least_in_runs(docs, shared < self._content_bytes // WORD_BYTES)
         counts = records[order[copied], self._count_column].astype(np.int64)
         yield Verdicts(docs[copied], starts[copied], starts[copied] + counts - 1 + self.length)
@@ -105,7 +110,7 @@ class SuffixRuns:
     def _judge_windows(self, records: np.ndarray, leads: np.ndarray, at_edge: np.ndarray) -> Iterator[Verdicts]:
         """Unpack runs and sort their single windows, apart for each offset of the anchor, as only those can match."""
         length, reach, lead_bytes = self.length, self.reach, self.lead_words * WORD_BYTES
-        starts, docs = records.view(np.int64)[:, -2:].T
+        starts, docs = self.places(records)
         first_offsets, counts = records[:, [self._offset_column, self._count_column]].astype(np.int64).T
         texts = np.hstack([records[:, length : length + reach], records[:, :length]])
         flanks = np.hstack([texts[:, :reach], texts[:, reach + lead_bytes :]])

@@ -66,7 +66,7 @@ def test_cuts_are_exact_however_the_suffixes_are_partitioned(spark, length, alph
 
 def test_odd_rows_long_texts_and_repeats_just_at_the_limit(spark):
     long_text = prose(0, 60_000)
-    texts = [*ODD_TEXTS, long_text, "a" * 60, f"<{long_text[65_500:65_549]}>", f"<{long_text[65_500:65_550]}>", long_text]
+    texts = [*ODD_TEXTS, long_text, "a" * 60, f"<{long_text[65_500:65_549]}>", f"[{long_text[65_500:65_550]}]", long_text]
     odd = [{"doc_id": 11, "text": "a" * 60}, *[{"doc_id": 11, "text": "b" * 60}] * 2, {"doc_id": None, "text": "a" * 60}]
     result = remove_repeats(with_clashing_columns(documents(spark, texts + odd)))
     expected = [(doc_id, kept, "mine") for doc_id, (kept, _) in enumerate(plain_cuts(texts, 50))]
