@@ -86,7 +86,10 @@ def check_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str
 def check_relationship(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The panel's states that have yield or inventory rows but never appear in staged production."""
     relations = published(spark, warehouse_dir) if warehouse_dir else derive(spark, data_dir)
-    panel = relations["monthly_panel"].selectExpr("*", "1L AS panel_rows") if warehouse_dir else relations.condensed_panel()
+    if warehouse_dir:
+        panel = relations["monthly_panel"].selectExpr("*", "1L AS panel_rows")
+    else:
+        panel = relations.condensed_panel()
     details = ["sum(panel_rows) AS orphan_rows", "min(month_date) AS first_month", "max(month_date) AS last_month"]
     check = checks.check_relationship("state_alpha", relations["stage_production"], details=details)
     return check.offenders(panel).drop("row_count")

@@ -40,7 +40,8 @@ class RevisedRawLayer:
         def prepare(series: Series) -> Callable[[], object]:
             table, own = self.tables[series], won.where(F.col("series") == series.name)
             version = table.version()
-            touched = years[series.name] if version.partition_by == RAW_LAYOUT.partition_by else table.partitions_of(own)
+            by_year = version.partition_by == RAW_LAYOUT.partition_by
+            touched = years[series.name] if by_year else table.partitions_of(own)
             return table.prepare_merge(touched, lambda stored: plans.absorb(stored, own), version.built_from)
 
         for publish in concurrently(self.spark, prepare, [series for series in self.tables if series.name in years]):

@@ -80,4 +80,5 @@ def _squared_distances(vector: str, centres: np.ndarray) -> Column:
 def _nearest(vector: str, centres: np.ndarray) -> Column:
     """The number of the nearest centre; of equally near ones, the first."""
     distances = _squared_distances(vector, centres.round(_CENTRE_DECIMALS))
-    return F.array_min(F.transform(distances, lambda distance, index: F.struct(distance, index.alias("index"))))["index"]
+    numbered = F.transform(distances, lambda distance, index: F.struct(distance, index.alias("index")))
+    return F.array_min(numbered)["index"]

@@ -17,7 +17,9 @@ _SCOPES: dict[Scope, str] = {
 }
 
 
-def rollup_flags_sql(code: str = "state_alpha", total: str = NATIONAL_TOTAL, other: str = OTHER_STATES) -> dict[str, str]:
+def rollup_flags_sql(
+    code: str = "state_alpha", total: str = NATIONAL_TOTAL, other: str = OTHER_STATES
+) -> dict[str, str]:
     """The flags of ``flag_rollup_rows`` by name, as SQL text."""
     return {"is_us_total": f"`{code}` = {total!r}", "is_other_states": f"`{code}` = {other!r}"}
 

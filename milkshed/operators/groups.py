@@ -197,7 +197,7 @@ def _sums_before(amounts: Amounts, window: WindowSpec) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Grouping:
-    """Key columns, and the keys of the groups that are too large for one task (None if none is) with their total rows."""
+    """Key columns, the keys of the groups that are too large for one task (None if none is), and their total rows."""
 
     keys: Sequence[str]
     oversized: DataFrame | None = None

@@ -56,7 +56,8 @@ def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], piece_r
 
     The ``rows`` of such a key are dealt out by a hash of all their columns, and its ``others`` go to every piece.
     """
-    counts = [side.groupBy(*keys).agg(F.count("*").alias(name)) for side, name in ((rows, "_rows"), (others, "_others"))]
+    sides = {"_rows": rows, "_others": others}
+    counts = [side.groupBy(*keys).agg(F.count("*").alias(name)) for name, side in sides.items()]
     salts = F.expr(f"least(ceil(_rows / {piece_rows} * _others), _rows) AS _salts")
     frequent = as_lookup(counts[0].join(counts[1], list(keys)).select(*keys, salts).where("_salts > 1"))
 

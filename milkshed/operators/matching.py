@@ -59,7 +59,10 @@ def tiles_to_score(labels: DataFrame, scope: Sequence[str], cutoff: float, block
     ``labels`` is a stored table of each scope's distinct values of ``_label``, and whether they are ``_offered``.
     """
     large = Grouping.measure(labels, scope, limit=2 * block_size)
-    sides = ["collect_list(IF(_offered, NULL, _label)) AS _drifted", "collect_list(IF(_offered, _label, NULL)) AS _labels"]
+    sides = [
+        "collect_list(_label) FILTER (WHERE NOT _offered) AS _drifted",
+        "collect_list(_label) FILTER (WHERE _offered) AS _labels",
+    ]
     whole = large.ordinary_rows(labels).groupBy(*scope).agg(*map(F.expr, sides))
     tiles = [_spread(whole.where("size(_drifted) > 0 AND size(_labels) > 0"))]
     if large.oversized is not None:
@@ -87,7 +90,7 @@ def _likely_tiles(labels: DataFrame, scope: Sequence[str]) -> DataFrame:
     hashes = "array_distinct(transform(_trigrams, trigram -> xxhash64(trigram, seed)))"
     sketch = f"xxhash64(slice(sort_array({hashes}), 1, size))"
     sketched = _spread(labels).withColumn("_trigrams", F.expr(trigrams))
-    sketched = sketched.withColumn("_sketch", F.expr(f"explode(transform(array{_SKETCH_SIZES}, (size, seed) -> {sketch}))"))
+    sketched = sketched.selectExpr("*", f"explode(transform(array{_SKETCH_SIZES}, (size, seed) -> {sketch})) _sketch")
     offers = sketched.where("_offered").groupBy(*scope, "_sketch").agg(F.max("_label").alias("_offer"))
     met = join_null_safe(sketched.where("NOT _offered"), offers, [*scope, "_sketch"])
     return met.groupBy(*scope, F.array("_label").alias("_drifted")).agg(F.collect_set("_offer").alias("_labels"))

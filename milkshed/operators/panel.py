@@ -18,7 +18,8 @@ def key_spine(frames: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
 def crowded_keys(frames: Sequence[DataFrame], keys: Sequence[str]) -> Grouping:
     """The keys for which left-joining all other frames to the first gives more rows than one task should make."""
     tagged = stack(frame.select(*keys, F.lit(axis).alias("_axis")) for axis, frame in enumerate(frames))
-    factors = ["double(count_if(_axis = 0))", *[f"greatest(count_if(_axis = {axis}), 1)" for axis in range(1, len(frames))]]
+    factors = ["double(count_if(_axis = 0))"]
+    factors += [f"greatest(count_if(_axis = {axis}), 1)" for axis in range(1, len(frames))]
     return Grouping.from_counts(tagged.groupBy(*keys).agg(F.expr(f"{' * '.join(factors)} AS row_count")), keys)
 
 
@@ -36,12 +37,16 @@ def align_series(
     def align(parts: Sequence[DataFrame], groups: Groups) -> DataFrame:
         if not isinstance(groups, SlicedGroups):
             return _align_ordinary(parts, keys, attributes, measures, groups)
-        return _join_in_tiles(key_spine(parts, [*keys, *attributes]), [part.drop(*attributes) for part in parts], keys, groups)
+        spine = key_spine(parts, [*keys, *attributes])
+        return _join_in_tiles(spine, [part.drop(*attributes) for part in parts], keys, groups)
 
-    return (sized or crowded_keys([key_spine(frames, [*keys, *attributes]), *frames], keys)).apply_jointly(frames, align)
+    sized = sized or crowded_keys([key_spine(frames, [*keys, *attributes]), *frames], keys)
+    return sized.apply_jointly(frames, align)
 
 
-def _join_in_tiles(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], groups: SlicedGroups) -> DataFrame:
+def _join_in_tiles(
+    base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], groups: SlicedGroups
+) -> DataFrame:
     return tiled_left_join(base, others, keys, piece_rows(base.sparkSession), groups.tasks(base.sparkSession))
 
 

@@ -191,7 +191,8 @@ def split_quarters(production: DataFrame) -> DataFrame:
         .selectExpr("*", departure("step_in"), departure("step_out"))
         .selectExpr("*", *map(weight, places))
         .selectExpr(
-            "state_alpha", f"stack(3, {', '.join(map(month, places))}) AS (month_date, quarter_lb, actual_lb, estimate_lb)"
+            "state_alpha",
+            f"stack(3, {', '.join(map(month, places))}) AS (month_date, quarter_lb, actual_lb, estimate_lb)",
         )
     )
 

@@ -30,7 +30,8 @@ def crowded_states(*staged: DataFrame) -> Grouping:
 
     years = pack_months(tagged, [*STATE, "year"], counts).groupBy("state_alpha", "year")
     sizes = years.agg(F.expr(f"{' + '.join(map(panel_rows, range(1, 13)))} AS year_rows"))
-    return Grouping.from_counts(sizes.groupBy("state_alpha").agg(F.sum("year_rows").alias("row_count")), ["state_alpha"])
+    states = sizes.groupBy("state_alpha").agg(F.sum("year_rows").alias("row_count"))
+    return Grouping.from_counts(states, ["state_alpha"])
 
 
 def monthly_panel(

@@ -134,6 +134,7 @@ def relation_failures(name: str, relations: Mapping[str, DataFrame], only: str |
         "state_alpha",
         "coalesce(year(month_date), year) AS year",
         "month_date",
-        f"CASE check_name WHEN 'accepted_values:unit_desc' THEN unit_desc WHEN '{UNIQUE_KEY}' THEN {PERIOD} END AS label",
+        f"""CASE check_name WHEN 'accepted_values:unit_desc' THEN unit_desc
+            WHEN '{UNIQUE_KEY}' THEN {PERIOD} END AS label""",
         "observed",
     )

@@ -90,7 +90,8 @@ MART_REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 def long_form(name: str, report: DataFrame) -> DataFrame:
     """A report with one row per row and ``measure``, flags counting as 1 or 0. Without measures, a row comes once."""
     kinds, keys = dict(report.dtypes), {"state_alpha": "string", "year": "int", "month_date": "date"}
-    pairs = [f"'{column}', double(`{column}`)" for column, kind in kinds.items() if kind in ("double", "bigint", "boolean")]
+    measures = [column for column, kind in kinds.items() if kind in ("double", "bigint", "boolean")]
+    pairs = [f"'{column}', double(`{column}`)" for column in measures]
     return report.selectExpr(
         f"'{name}' AS report",
         *[key if key in kinds else f"{kind}(NULL) AS {key}" for key, kind in keys.items()],

@@ -169,7 +169,9 @@ class StoredTable:
         self._last_seen = last
         return last
 
-    def _scan(self, version: Version, partitions: Collection[int] | None = None, bookkeeping: bool = False) -> DataFrame:
+    def _scan(
+        self, version: Version, partitions: Collection[int] | None = None, bookkeeping: bool = False
+    ) -> DataFrame:
         if version.view:
             raise ValueError(f"{self.path} is a view; read it through its warehouse")
         names = [name for name, partition in version.folders.items() if partitions is None or partition in partitions]

@@ -15,7 +15,8 @@ DEFAULT_LAYER = "main"
 
 _TEXT_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
 _LAYER_AND_NAME = re.compile(
-    rf"{_TEXT_OR_COMMENT}|(?<![\w.`])(`?)(?P<layer>[a-z]\w*)\1\s*\.\s*(`?)(?P<name>[a-z]\w*)\3", re.DOTALL | re.IGNORECASE
+    rf"{_TEXT_OR_COMMENT}|(?<![\w.`])(`?)(?P<layer>[a-z]\w*)\1\s*\.\s*(`?)(?P<name>[a-z]\w*)\3",
+    re.DOTALL | re.IGNORECASE,
 )
 _GLOBAL_VIEWS = Lock()
 

@@ -86,7 +86,8 @@ def stream_trailing_production(spark: SparkSession, data_dir: str, warehouse_dir
         """Revisions add months but never take one away, so older months and outranked facts cannot matter again."""
         won = latest_observation(logged, _STATE_MONTH, [*PRECEDENCE, PRODUCTION.measure])
         age = F.row_number().over(Window.partitionBy("state_alpha").orderBy(F.desc("month_date"))) - 1
-        return won.withColumn("age", age).where(f"age <= {max(trend.lookback for trend in trends.values())}").drop("age")
+        lookback = max(trend.lookback for trend in trends.values())
+        return won.withColumn("age", age).where(f"age <= {lookback}").drop("age")
 
     summary = RunningSummary("trailing_production", ["state_alpha"], _production_facts, summarise, prune=recent_winners)
     return summary.catch_up(Warehouse(spark, warehouse_dir), data_dir, _production_snapshot(spark, data_dir))
@@ -108,7 +109,9 @@ def stream_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str
         status = status.when(in_coverage_band(ratio), "pass").otherwise("fail")
         return sums.withColumns({"coverage_ratio": ratio, "status": status})
 
-    summary = RunningSummary("reconciliation", ["month_date"], _production_facts, summarise, _BY_MONTH, calendar_sized=True)
+    summary = RunningSummary(
+        "reconciliation", ["month_date"], _production_facts, summarise, _BY_MONTH, calendar_sized=True
+    )
     return summary.catch_up(Warehouse(spark, warehouse_dir), data_dir, _production_snapshot(spark, data_dir))
 
 
@@ -123,7 +126,8 @@ def stream_yield_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     def raise_alerts(batch: DataFrame) -> None:
         suspects = check_yield_band().offenders(_month_facts(batch, YIELD))
-        stored = figures.read(figures.partitions_of(suspects)).withColumnRenamed(YIELD.measure, "stored_milk_per_cow_lb")
+        stored = figures.read(figures.partitions_of(suspects))
+        stored = stored.withColumnRenamed(YIELD.measure, "stored_milk_per_cow_lb")
         raised = materialize(join_null_safe(suspects.distinct(), stored, _STATE_MONTH, "left"))
         append_unseen(alerts, raised, "revision_id", Layout("year(load_time) * 100 + month(load_time)"))
 

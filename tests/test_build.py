@@ -150,14 +150,16 @@ def test_a_resumed_build_carries_upserted_revisions_into_the_marts(spark, clean_
 def test_a_refreshed_mart_is_not_reused_over_a_panel_that_lacks_its_revisions(spark, clean_dir, warehouse, tmp_path):
     arrival = dict.fromkeys(("load_time", "received_at"), datetime(2021, 2, 1))
     write_clean_tables(tmp_path / "in")
-    write_input(tmp_path / "in", "revisions", [raw_row("S00", 2021, "JAN", 1950, series="yield", revision_id=1, **arrival)])
+    new_month = raw_row("S00", 2021, "JAN", 1950, series="yield", revision_id=1, **arrival)
+    write_input(tmp_path / "in", "revisions", [new_month])
     assert incremental_trends_refresh(spark, str(tmp_path / "in"), warehouse.root).count() == 301
 
     resumed = build.resume_warehouse_build(spark, clean_dir, warehouse.root)
 
     assert rows_of(resumed.where("action = 'built'"), "relation") == [("production_trends",)]
     relations = build.Published(warehouse)
-    assert_same_rows(relations["production_trends"].select(relations["monthly_panel"].columns), relations["monthly_panel"])
+    panel = relations["monthly_panel"]
+    assert_same_rows(relations["production_trends"].select(panel.columns), panel)
 
 
 def test_commands_check_export_and_write_the_dashboard(spark, warehouse, tmp_path, capsys):

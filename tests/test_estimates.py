@@ -233,7 +233,8 @@ def test_split_quarters_keep_their_totals_and_beat_equal_thirds_threefold(spark,
     quarters = months.groupby(["state_alpha", pd.PeriodIndex(months.month_date, freq="Q")])
     assert (quarters.size() == 3).all() and (months.estimate_lb > 0).all() and "US" not in set(months.state_alpha)
     assert np.allclose(quarters.estimate_lb.sum(), quarters.quarter_lb.first(), rtol=1e-12)
-    assert median_error(months.estimate_lb, months.actual_lb) < median_error(months.quarter_lb / 3, months.actual_lb) / 3
+    in_thirds = median_error(months.quarter_lb / 3, months.actual_lb)
+    assert median_error(months.estimate_lb, months.actual_lb) < in_thirds / 3
 
 
 def test_actual_months_and_repeated_rows_never_change_a_split(spark):

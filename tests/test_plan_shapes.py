@@ -25,7 +25,8 @@ def test_after_its_states_are_counted_the_trends_mart_takes_one_shuffle_and_no_j
 
 def write_ordinary_states(data_dir):
     for series in MONTHLY_SERIES:
-        write_input(data_dir, series.raw_table, [row for state in ("CA", "WI") for row in month_rows(state, 2015, range(36))])
+        rows = [row for state in ("CA", "WI") for row in month_rows(state, 2015, range(36))]
+        write_input(data_dir, series.raw_table, rows)
 
 
 def test_seventy_copies_of_a_row_change_nothing_about_how_the_trends_are_made(spark, tmp_path):
@@ -48,7 +49,8 @@ def test_a_state_whose_rows_multiply_is_spread_while_the_others_keep_their_plan(
         rows = derive(spark, str(tmp_path))[name]
         loads = rows_per_task(rows)
         assert sum(loads) == 10 * 33**3 + 72 and loads[0] <= DEFAULT_MAX_GROUP_ROWS
-        scratch = spark.read.schema("state_alpha string").parquet(*[file for file in rows.inputFiles() if "/rows-" in file])
+        scratch_files = [file for file in rows.inputFiles() if "/rows-" in file]
+        scratch = spark.read.schema("state_alpha string").parquet(*scratch_files)
         assert set(rows_of(scratch.dropna().distinct())) == {("TX",)}
 
 

@@ -39,7 +39,8 @@ def revised(spark, messy_dir):
 
 @pytest.fixture(scope="module")
 def verdicts(spark, revised):
-    return {row[:2]: row[2] for row in rows_of(build.check_warehouse(spark, revised.root), "relation", "check_name", "failures")}
+    report = build.check_warehouse(spark, revised.root).collect()
+    return {(row.relation, row.check_name): row.failures for row in report}
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +61,8 @@ def test_every_check_stores_as_many_rows_as_it_has_failures(spark, revised, verd
 
 
 def test_failures_show_their_keys_labels_and_numbers(spark, tmp_path):
-    write_input(tmp_path, "raw_production", [raw_row("WI", 2020, "MAY", 50, unit_desc="TONS"), raw_row("US", 2020, "MAY", 100)])
+    production = [raw_row("WI", 2020, "MAY", 50, unit_desc="TONS"), raw_row("US", 2020, "MAY", 100)]
+    write_input(tmp_path, "raw_production", production)
     write_input(tmp_path, "raw_yield", [raw_row("ID", 2020, "MAY", 9000), *[raw_row("WI", 2020, None, 1)] * 3])
     write_input(tmp_path, "raw_inventory", [raw_row("WI", 2020, "MAY", 12_000)])
     write_input(tmp_path, "raw_herds", [raw_row("WI", 2020, "YEAR", 2)])
@@ -104,13 +106,15 @@ def test_reports_are_written_from_the_marts_alone_and_replace_earlier_ones(spark
 
 
 def test_the_catalog_describes_every_published_column(spark, revised, tmp_path):
-    catalog = {(row.relation, row.column_name): row for row in published.write_catalog(spark, revised.root, str(tmp_path)).collect()}
+    entries = published.write_catalog(spark, revised.root, str(tmp_path)).collect()
+    catalog = {(entry.relation, entry.column_name): entry for entry in entries}
     assert len(catalog) == 159
     for name in RELATIONS:
         rows = build.Published(revised)[name]
         for (column, kind), values in zip(rows.dtypes, rows.toArrow().to_pydict().values()):
             distinct = None if kind == "double" else len(set(values) - {None})
-            assert (catalog[name, column].data_type, *catalog[name, column][-3:]) == (kind, len(values), values.count(None), distinct)
+            assert catalog[name, column].data_type == kind
+            assert catalog[name, column][-3:] == (len(values), values.count(None), distinct)
     assert catalog["herd_counts", "state_alpha"][:7] == (
         *("intermediate", "herd_counts", "state_alpha", "string"),
         ["annual_panel", "stage_herds"],

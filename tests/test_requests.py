@@ -87,7 +87,8 @@ def test_without_a_broadcast_the_rows_of_one_label_are_spread_over_tasks(spark,
     write_input(tmp_path, "series_requests", [asdict(HERDS) | {"request_id": number} for number in range(3)])
     requests, observations = (read_input(spark, str(tmp_path), name) for name in ("series_requests", "observations"))
     pulled = pull_requests(requests.selectExpr("*", "short_desc AS resolved_label"), observations)
-    assert_same_rows(pulled.select("request_id", "state_alpha"), [(one, f"S{n}") for one in range(3) for n in range(400)])
+    expected = [(request, f"S{number}") for request in range(3) for number in range(400)]
+    assert_same_rows(pulled.select("request_id", "state_alpha"), expected)
     assert rows_per_task(pulled)[0] < 300
 
 

@@ -163,7 +163,8 @@ def test_quarantine_gives_the_first_reason_and_stores_one_good_row_per_cell(spar
         ],
     )
     accepted = Warehouse(spark, str(tmp_path / "out")).scan_table(VALIDATION, "accepted_rows")
-    assert_same_rows(accepted.select("reference_period_desc", "value"), [("FEB", "5"), ("APR", "1,000"), ("MAY", " (Z)")])
+    good = [("FEB", "5"), ("APR", "1,000"), ("MAY", " (Z)")]
+    assert_same_rows(accepted.select("reference_period_desc", "value"), good)
 
 
 def test_a_restatement_tells_the_four_kinds_of_change_apart(run):
@@ -203,9 +204,10 @@ def test_calendar_trends_fill_gaps_and_need_twelve_numbers_for_a_sum(run):
 
 def test_a_published_quarter_outranks_its_months_unless_it_is_suppressed(run):
     quarters = [(2020, "JAN THRU MAR", 10), (2020, "APR THRU JUN", "(D)"), (2021, "APR THRU JUN", 9)]
+    quarters.append((2022, "JAN THRU MAR", 20))
     rows = month_rows("WI", 2020, [1, 1, 1, 2, 2, 2, 3, 3, "(D)"]) + [raw_row("WI", *quarter) for quarter in quarters]
     assert_same_rows(
-        run("quarterly_production", raw_production=[*rows, raw_row("WI", 2022, "JAN THRU MAR", 20)]).drop("state_alpha"),
+        run("quarterly_production", raw_production=rows).drop("state_alpha"),
         [
             (2020, 1, 10.0, "published", None),
             (2020, 2, 6.0, "months", None),
@@ -228,7 +230,8 @@ def test_states_are_scored_against_the_benchmark_that_is_already_stored(spark, r
 
 
 def test_monthly_outliers_use_middle_averages_and_a_month_without_spread_has_none(run):
-    values = {"AA": [1, 5], "BB": [2, 5], "CC": [3, 5], "DD": [100, 900], "EE": ["(D)", 5], "US": [900, 5], "OT": [900, 5]}
+    values = {"AA": [1, 5], "BB": [2, 5], "CC": [3, 5], "DD": [100, 900], "EE": ["(D)", 5]}
+    values |= dict.fromkeys(["US", "OT"], [900, 5])
     rows = [row for state, months in values.items() for row in month_rows(state, 2020, months)]
     outlier = ("DD", date(2020, 1, 1), 100.0, 4, 2.5, 1.0, 0.6745 * 97.5)
     assert_same_rows(run("monthly_robust_outliers", raw_yield=rows), [outlier])
