@@ -94,7 +94,8 @@ class _Recurrence:
             gradients.state_to_gates[:] += by_drive @ before.T
             later = (by_state - by_mix + self._weights.state_to_gates.T @ by_drive) * going_on
         for feature, values in enumerate(by_embedded):
-            gradients.embedding[:, feature] += np.bincount(self._inputs.ravel(), values.ravel(), len(gradients.embedding))
+            by_symbol = np.bincount(self._inputs.ravel(), values.ravel(), len(gradients.embedding))
+            gradients.embedding[:, feature] += by_symbol
 
 
 class _Prediction:
@@ -112,7 +113,8 @@ class _Prediction:
         class_scores += weights.class_bias
         member_scores = np.empty((weights.member_bias.shape[1], targets.size), states.dtype)
         for own, group in self._groups:
-            np.add(weights.member_weights[own] @ self._states[:, group], weights.member_bias[own], member_scores[:, group])
+            unbiased = weights.member_weights[own] @ self._states[:, group]
+            np.add(unbiased, weights.member_bias[own], out=member_scores[:, group])
         self._factors, log_probabilities = [], 0
         for scores, true in ((class_scores, classes), (member_scores, members)):
             scores -= scores.max(axis=0)

@@ -76,7 +76,8 @@ def score_documents(
     weights = _train(encoded.where("learned"), lexicon, settings)
 
     rare = encoded.select("row", F.explode("rare_words").alias("word")).join(vocabulary, "word")
-    rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") / _SMOOTHING + 1)).alias("lift"))
+    lift = F.sum(F.log10(F.col("n") / _SMOOTHING + 1))
+    rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), lift.alias("lift"))
     log_counts = F.col("log_counts") + F.coalesce("lift", F.lit(0.0))
     all_mass = lexicon.tokens + _SMOOTHING * (lexicon.distinct + 1)
     return (
@@ -194,7 +195,8 @@ def _train(encoded: DataFrame, lexicon: _Lexicon, settings: NetworkSettings) ->
     tasks = max(1, math.ceil(lexicon.tokens / settings.stages / TOKENS_PER_TASK))
     for stage in range(settings.stages):
         own = encoded.select("draw", "symbols").where(F.pmod("draw", F.lit(settings.stages)) == stage)
-        dealt = own.withColumn("task", F.pmod(F.xxhash64("draw"), F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+        task = F.pmod(F.xxhash64("draw"), F.lit(tasks)).cast("int")
+        dealt = own.withColumn("task", task).repartitionById(tasks, "task")
         weights = _train_stage(dealt, weights, settings.window, settings.learning_rate * (1 - stage / settings.stages))
     return weights
 

@@ -53,7 +53,8 @@ def nearest_neighbours(
     contenders = _usable(vectors).distinct().withColumn("turn", F.row_number().over(alike))
     rows = materialize(contenders.where(F.col("turn") <= k + 1).drop("turn"))
     asking = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    count, dimensions, radius = rows.selectExpr("count(*)", "max(size(vector))", f"sqrt(max({_SQUARED_LENGTH}))").first()
+    extent = rows.selectExpr("count(*)", "max(size(vector))", f"sqrt(max({_SQUARED_LENGTH}))")
+    count, dimensions, radius = extent.first()
     query_dimensions = asking.agg(F.max(F.size("vector"))).first()[0]
     if not count or not query_dimensions:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -65,7 +66,8 @@ def nearest_neighbours(
     def sample(frame: DataFrame) -> DataFrame:
         return frame.orderBy(F.xxhash64("vec_id")).limit(sample_size)
 
-    truth = search(sample(asking), HashTables(sphere)).join(F.broadcast(sample(asking).toDF("query_id", "query")), "query_id")
+    trials = sample(asking)
+    truth = search(trials, HashTables(sphere)).join(F.broadcast(trials.toDF("query_id", "query")), "query_id")
     truth = rows.join(F.broadcast(truth), "vec_id").toArrow()
     pairs = (_matrix(truth["query"], sphere), _matrix(truth["vector"], sphere))
     if not len(truth):

@@ -33,10 +33,14 @@ _PARCELS = "bucket long, parcel binary"
 
 
 class SuffixBuckets:
-    """The buckets of some texts. Each holds about ``bucket_records``, however common a passage is, because
-    splitters also tell equal runs apart."""
+    """The buckets of some texts.
 
-    def __init__(self, texts: DataFrame, runs: SuffixRuns, bucket_records: int = BUCKET_RECORDS, fan_out: int = FAN_OUT):
+    Each holds about ``bucket_records``, however common a passage is, because splitters also tell equal runs apart.
+    """
+
+    def __init__(
+        self, texts: DataFrame, runs: SuffixRuns, bucket_records: int = BUCKET_RECORDS, fan_out: int = FAN_OUT
+    ):
         self._texts, self._runs, self._fan_out = texts, runs, fan_out
         self._splitters = _sampled_splitters(texts, runs, bucket_records)
         self._count = self._splitters.count() + 1
@@ -138,7 +142,7 @@ def _refined(guided: DataFrame, runs: SuffixRuns, step: int) -> DataFrame:
 
 
 def _shipments(blocks: Iterable[np.ndarray], bounds: list[bytes], buckets: range) -> Iterator[pa.RecordBatch]:
-    """Parcels for the buckets that begin at the bounds. Records before them, or from a further bound on, are left out."""
+    """Parcels for the buckets that begin at the bounds. If there is one more bound, the last bucket ends there."""
     held, size, starts = [], 0, np.array(bounds, "S")
     for records in blocks:
         homes = starts.searchsorted(records.view(f"S{records.shape[1]}").ravel(), "right") - 1

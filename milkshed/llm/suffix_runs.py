@@ -51,8 +51,10 @@ class SuffixRuns:
     def mean_windows(self) -> float:
         return (self.reach + 2) / 2
 
-    def records(self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """Blocks of the records of all texts that meet at ``offsets`` in ``data``, with positions from ``starts`` on."""
+    def records(
+        self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, starts: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Blocks of the records of all texts that meet at ``offsets`` in ``data`` and begin at ``starts``."""
         length, reach = self.length, self.reach
         suffix_masks = np.tri(length + 1, length, -1, np.uint8)
         context_masks = np.tri(reach + 1, reach, -1, np.uint8)[:, ::-1].copy()

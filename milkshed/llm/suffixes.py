@@ -44,7 +44,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, passes: int = 2, **bucketi
 
     @F.arrow_udf("struct<removed: array<struct<start: long, end: long>>, kept: binary>")
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        results = [_cut(text.as_py(), own.values.to_numpy()) if own.is_valid else None for text, own in zip(texts, marks)]
+        results = [
+            _cut(text.as_py(), own.values.to_numpy()) if own.is_valid else None for text, own in zip(texts, marks)
+        ]
         return pa.array(results, pa.struct([("removed", pa.list_(span)), ("kept", pa.binary())]))
 
     repeat, marks, result = map(spare_name, ["repeat", "marks", "result"])

@@ -38,7 +38,8 @@ def bounded_pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
     """
     start = 0
     while len(text) - start > 2 * size:
-        places = (cut.search(text, start + size, start + 2 * size) for cut in (_WHITE_SPACE, _ASCII_SIGN, _CHARACTER_START))
+        reach = (start + size, start + 2 * size)
+        places = (cut.search(text, *reach) for cut in (_WHITE_SPACE, _ASCII_SIGN, _CHARACTER_START))
         end = next((place.start() for place in places if place), start + size)
         yield text[start:end]
         start = end

@@ -77,7 +77,8 @@ class PartFormat:
     def write(self, documents: Iterable[tuple[int | None, np.ndarray]]) -> Part:
         """Write documents under a new name, so that two attempts at one task never meet in a file."""
         name, folder, entries = f"part-{uuid.uuid4().hex}", _folder(self.path), []
-        packer = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(self.dictionary), None, True)
+        dictionary = zstandard.ZstdCompressionDict(self.dictionary)
+        packer = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary, write_checksum=True)
         with folder.open_output_stream(f"{name}.bin", buffer_size=1 << 20) as file:
             offset = file.write(self.header)
             for doc_id, ids in documents:

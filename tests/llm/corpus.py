@@ -48,5 +48,6 @@ def documents(spark: SparkSession, texts: Iterable[str | None | dict]) -> DataFr
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """Add columns that are named like the operators' working columns and results, or are hard to quote."""
-    names = "score lang_pred predicted fingerprint n size shard slot range copy count kept leaks place draw row repeat a.b"
+    names = """score lang_pred predicted fingerprint n size shard slot range copy count kept leaks place draw row
+        repeat a.b"""
     return docs.withColumns({name: F.lit("mine") for name in names.split()})

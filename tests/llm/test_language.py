@@ -11,7 +11,9 @@ from milkshed.llm.queries import document_languages, read_table
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
-TRAINING = [{"text": prose(seed, 40, lang), "lang": lang} for lang in SYLLABLES for seed in range(5 + 20 * (lang == "aa"))]
+TRAINING = [
+    {"text": prose(seed, 40, lang), "lang": lang} for lang in SYLLABLES for seed in range(5 + 20 * (lang == "aa"))
+]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,8 @@ def test_odd_rows_get_defined_answers_and_whole_texts_count(spark, identifier):
 
 def test_ties_and_empty_tables(spark):
     twins = documents(spark, [{"text": "same", "lang": "zz"}, {"text": "same", "lang": "yy"}])
-    assert rows_of(identify_language(twins, train_language_identifier(twins)), "lang_pred", "score") == [("yy", 0.5)] * 2
+    tied = identify_language(twins, train_language_identifier(twins))
+    assert rows_of(tied, "lang_pred", "score") == [("yy", 0.5)] * 2
     ignorant = train_language_identifier(documents(spark, []))
     assert rows_of(identify_language(twins, ignorant), "lang_pred", "score") == [("und", 0.0)] * 2
     assert identify_language(documents(spark, []), ignorant).collect() == []

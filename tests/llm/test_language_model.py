@@ -67,7 +67,8 @@ def test_training_learns_a_dependency_across_several_steps():
 
 
 def test_counts_and_base_scores_are_exact_also_for_words_that_are_not_broadcast(spark):
-    rows = [{"doc_id": number, "text": text} for number, text in enumerate(ODD_TEXTS + [prose(n, 80) for n in range(60)])]
+    texts = ODD_TEXTS + [prose(number, 80) for number in range(60)]
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
     rows += [rows[20], {"doc_id": None, "text": prose(0, 80)}, {"doc_id": 99, "text": prose(99, 12_000)}]
     tokens = [[*(row["text"] or "").encode().lower().split(), "end"] for row in rows]
     learned = [row["doc_id"] is not None and row["doc_id"] % 3 > 0 for row in rows]
@@ -103,5 +104,5 @@ def test_with_nothing_to_learn_from(spark):
 
 def test_the_model_beats_word_counts_on_held_out_documents(spark, medium_dir):
     held_out = language_model_scores(spark, medium_dir).where("held_out")
-    ((gain, wins),) = rows_of(held_out.selectExpr("sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))"))
+    gain, wins = held_out.selectExpr("sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))").first()
     assert gain > 0.2 and wins > 0.9

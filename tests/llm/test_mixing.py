@@ -43,9 +43,11 @@ def test_counts_are_poisson_and_copies_are_shuffled_among_all_rows(corpus):
     counts = np.bincount([doc_id for doc_id, *_ in mixed], minlength=10_000)
     for own, rate in ((counts[:8000], 0.5), (counts[8000:9000], 3.0), (counts[9000:], 1.0)):
         assert own.mean() == pytest.approx(rate, abs=4 * math.sqrt(rate / len(own)))
-        assert own.var() == pytest.approx(rate, rel=0.2) and (own == 0).mean() == pytest.approx(math.exp(-rate), abs=0.05)
+        assert own.var() == pytest.approx(rate, rel=0.2)
+        assert (own == 0).mean() == pytest.approx(math.exp(-rate), abs=0.05)
     assert sorted(row[:2] for row in mixed) == [(doc_id, copy) for doc_id, n in enumerate(counts) for copy in range(n)]
-    assert mixed == sorted(mixed, key=lambda row: row[2]) and (np.abs(np.corrcoef(np.array(mixed).T)[2, :2]) < 0.05).all()
+    assert mixed == sorted(mixed, key=lambda row: row[2])
+    assert (np.abs(np.corrcoef(np.array(mixed).T)[2, :2]) < 0.05).all()
     assert rows_of(mix_sources(corpus.repartition(7), weights), "doc_id", "copy", "shuffle_key") == mixed
     assert rows_of(mix_sources(corpus, weights, seed=1), "doc_id", "copy", "shuffle_key") != mixed
 

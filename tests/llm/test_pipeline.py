@@ -17,11 +17,13 @@ CLEAN, JUNK, COPIES, QUOTES = range(100), range(100, 140), range(140, 150), rang
 def data_dir(spark, tmp_path_factory):
     """Clean texts, then made-up junk, copies of clean texts, and texts that quote the one benchmark item."""
     texts = [prose(number, 60) for number in CLEAN] + [prose(number, 60).replace(" ", "### ") for number in JUNK]
-    texts += [prose(number - 140, 60) + "\n" for number in COPIES] + [f"{prose(number, 60)} {ITEM}" for number in QUOTES]
+    texts += [prose(number - 140, 60) + "\n" for number in COPIES]
+    texts += [f"{prose(number, 60)} {ITEM}" for number in QUOTES]
+    labels = [(number, int(number in CLEAN)) for number in range(30, 130)]
     rows = [{"text": text, "source": "large" if number % 5 else "small"} for number, text in enumerate(texts)]
     tables = {
         "documents": documents(spark, rows),
-        "labels": frame(spark, [(number, int(number in CLEAN)) for number in range(30, 130)], "doc_id long, quality int"),
+        "labels": frame(spark, labels, "doc_id long, quality int"),
         "benchmark": frame(spark, [(0, ITEM)], "item_id long, text string"),
     }
     folder = tmp_path_factory.mktemp("corpus")
@@ -50,7 +52,9 @@ def test_each_stage_removes_its_own_cases_and_the_store_keeps_the_order_of_the_m
     assert sum(part.n_docs for part in TokenStore(str(tmp_path)).parts) == len(ids["mixing"])
 
 
-@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, {"doc_id": None, "text": prose(0, 60)}, {"doc_id": 3, "text": "one"}]])
+@pytest.mark.parametrize(
+    "texts", [[], [*ODD_TEXTS, {"doc_id": None, "text": prose(0, 60)}, {"doc_id": 3, "text": "one"}]]
+)
 def test_stages_keep_the_columns_of_empty_and_odd_tables(spark, data_dir, texts):
     docs = with_clashing_columns(documents(spark, texts))
     *filtered, stored = stage_by_stage(spark, docs, data_dir).values()

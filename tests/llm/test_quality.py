@@ -50,7 +50,8 @@ def test_unseen_junk_is_dropped_and_odd_rows_are_scored(spark, labelled):
     classifier = quality.train_quality_classifier(*labelled)
     fresh = with_clashing_columns(documents(spark, [spam(200), spam(201), prose(202, 40), prose(202, 40)]))
     assert rows_of(drop_low_quality(fresh, classifier)) == rows_of(fresh)[2:]
-    scored = rows_of(score_quality(with_clashing_columns(documents(spark, ODD_TEXTS)), classifier), "score", "predicted")
+    odd = with_clashing_columns(documents(spark, ODD_TEXTS))
+    scored = rows_of(score_quality(odd, classifier), "score", "predicted")
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for score, predicted in scored)
     assert scored[0] == scored[1] == scored[2]
 
@@ -75,6 +76,7 @@ def test_without_examples_every_text_scores_one_half(spark, labelled):
 
 
 def test_held_out_accuracy_in_both_classes(spark, medium_dir):
-    result = document_quality(spark, medium_dir).where("held_out").join(read_table(spark, medium_dir, "labels"), "doc_id")
+    labels = read_table(spark, medium_dir, "labels")
+    result = document_quality(spark, medium_dir).where("held_out").join(labels, "doc_id")
     accepted = dict(rows_of(result.groupBy("quality").avg("predicted")))
     assert accepted[0] <= 0.15 and accepted[1] >= 0.97

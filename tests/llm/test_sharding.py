@@ -28,7 +28,7 @@ def test_a_text_with_a_third_of_the_rows_is_divided_in_a_single_exchange(spark):
 
 
 def test_one_row_that_repeats_for_a_third_of_the_table_is_divided_too(spark):
-    docs = documents(spark, [prose(number, 10) if number % 3 else {"doc_id": 0, "text": "x" * 70} for number in range(900)])
+    docs = documents(spark, [prose(number, 10) for number in range(600)] + [{"doc_id": 0, "text": "x" * 70}] * 300)
     assert_balanced(rows_of(shard_documents(docs, 8), "shard", "slot", "size"), 8)
 
 

@@ -66,8 +66,9 @@ def test_cuts_are_exact_however_the_suffixes_are_partitioned(spark, length, alph
 
 def test_odd_rows_long_texts_and_repeats_just_at_the_limit(spark):
     long_text = prose(0, 60_000)
-    texts = [*ODD_TEXTS, long_text, "a" * 60, f"<{long_text[65_500:65_549]}>", f"[{long_text[65_500:65_550]}]", long_text]
-    odd = [{"doc_id": 11, "text": "a" * 60}, *[{"doc_id": 11, "text": "b" * 60}] * 2, {"doc_id": None, "text": "a" * 60}]
+    at_the_limit = [f"<{long_text[65_500:65_549]}>", f"[{long_text[65_500:65_550]}]"]
+    texts = [*ODD_TEXTS, long_text, "a" * 60, *at_the_limit, long_text]
+    odd = [{"doc_id": doc_id, "text": letter * 60} for doc_id, letter in [(11, "a"), (11, "b"), (11, "b"), (None, "a")]]
     result = remove_repeats(with_clashing_columns(documents(spark, texts + odd)))
     expected = [(doc_id, kept, "mine") for doc_id, (kept, _) in enumerate(plain_cuts(texts, 50))]
     assert [len(kept) for _, kept, _ in expected[-4:]] == [0, 51, 2, 0]
@@ -76,7 +77,9 @@ def test_odd_rows_long_texts_and_repeats_just_at_the_limit(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("texts", [["=" * 300] * 200, ["=" * 60_000], [prose(0, 15)] * 9000], ids=["short", "long", "copies"])
+@pytest.mark.parametrize(
+    "texts", [["=" * 300] * 200, ["=" * 60_000], [prose(0, 15)] * 9000], ids=["short", "long", "copies"]
+)
 def test_a_passage_that_fills_the_corpus_is_spread_over_buckets(spark, texts):
     runs, rows = SuffixRuns(50), documents(spark, texts).selectExpr("doc_id", "0L AS start", "binary(text) AS text")
     buckets = SuffixBuckets(rows, runs, bucket_records=2000)
@@ -91,7 +94,7 @@ def test_a_passage_that_fills_the_corpus_is_spread_over_buckets(spark, texts):
 def test_the_sample_documents(spark, small_dir):
     docs = sorted(input_rows(small_dir, "documents"), key=lambda row: row["doc_id"])
     expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(gone), hashlib.sha256(kept).hexdigest())
+        (row["doc_id"], n := len(row["text"].encode()), n - len(kept), len(gone), hashlib.sha256(kept).hexdigest())
         for row, (kept, gone) in zip(docs, plain_cuts([row["text"] for row in docs], 50))
     ]
     assert_same_rows(repeated_passages(spark, small_dir), expected)

@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, frame, plan_of, rows_of, rows_per_ta
 def test_a_lookup_gives_the_same_rows_whichever_keys_are_broadcast(spark):
     keys = [None, 1, 1, 1, 1, 2, 2, 3] * MIN_HOT_USES + [4]
     rows = frame(spark, [(key,) for key in keys], "key long")
-    table = frame(spark, [(key, f"is {key}", keys.count(key)) for key in (None, 1, 2, 3)], "key long, name string, n long")
+    entries = [(key, f"is {key}", keys.count(key)) for key in (None, 1, 2, 3)]
+    table = frame(spark, entries, "key long, name string, n long")
     for hot_keys in (1, 3, 4):
         assert_same_rows(look_up(rows, table, "key", "n", hot_keys), [(key, f"is {key}") for key in keys[:-1]])
 

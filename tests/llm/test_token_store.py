@@ -47,7 +47,8 @@ def test_encoding_word_by_word_changes_no_id(texts):
 def test_a_tokenizer_that_keeps_spaces_and_case_gets_whole_texts():
     encoder, text = TextEncoder(BY_BYTES.read_text(encoding="utf-8")), "Two  Spaces, kept."
     assert not encoder.goes_by_words
-    assert encoder.encode(pa.array([text.encode()])).to_pylist() == [Tokenizer.from_file(str(BY_BYTES)).encode(text).ids]
+    expected = Tokenizer.from_file(str(BY_BYTES)).encode(text).ids
+    assert encoder.encode(pa.array([text.encode()])).to_pylist() == [expected]
 
 
 def test_odd_rows_make_the_round_trip_in_id_order(spark, tmp_path):
@@ -63,7 +64,8 @@ def test_odd_rows_make_the_round_trip_in_id_order(spark, tmp_path):
     with pytest.raises(KeyError):
         reopened.document(999)
     ((with_dictionary,),) = rows_of(store.scan(spark).where("doc_id BETWEEN 10 AND 209").groupBy().sum("n_bytes"))
-    assert with_dictionary < 0.8 * sum(len(zstandard.compress(np.array(plain_ids(text), "<u2"))) for text in texts[10:210])
+    without = sum(len(zstandard.compress(np.array(plain_ids(text), "<u2"))) for text in texts[10:210])
+    assert with_dictionary < 0.8 * without
 
 
 def test_the_rows_of_one_id_are_spread_over_parts(spark, tmp_path):
@@ -107,5 +109,7 @@ def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
 def test_the_sample_documents(spark, small_dir):
     docs = sorted((row["doc_id"], plain_ids(row["text"])) for row in input_rows(small_dir, "documents"))
     starts = accumulate((len(ids) for _, ids in docs), initial=0)
-    expected = [(doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (doc_id, ids), start in zip(docs, starts)]
+    expected = [
+        (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (doc_id, ids), start in zip(docs, starts)
+    ]
     assert_same_rows(token_files(spark, small_dir).select("doc_id", "start", "n_tokens", "ids_crc32"), expected)
