@@ -15,8 +15,8 @@ MAX_REMEMBERED_BYTES = 48 << 20
 # Made-up text with every feature that encoding word by word could get wrong.
 _TRIAL_TEXTS = [
     "The quick,  brown FOX's den;\tit'LL do...\r\nWon't it? x=1+22 (a_b) e.g.'s A1b2 !'t unbelievably",
-    " Été Straße é ́a ΣΟΣ 中文",
-    "no break \U0001f600! \x00 \x0b\x0c ",
+    " \u00c9t\u00e9 Stra\u00dfe e\u0301 \u0301a \u03a3\u039f\u03a3 \u4e2d\u6587",
+    "no\u00a0break \U0001f600! \x00 \x0b\x0c ",
 ]
 
 
