@@ -113,7 +113,6 @@ def test_a_stopped_build_resumes_without_redoing_finished_work(spark, clean_dir,
         patched.setattr(Warehouse, "publish_table", stop_within_trends)
         build.build_warehouse(spark, clean_dir, warehouse.root)
     assert not warehouse.table(MARTS, "production_trends").exists()
-    assert not list(tmp_path.glob("marts/production_trends/*"))
     finished_files = set(tmp_path.glob("intermediate/*_panel/**/*.parquet"))
 
     resumed = build.resume_warehouse_build(spark, clean_dir, warehouse.root).collect()
@@ -122,6 +121,8 @@ def test_a_stopped_build_resumes_without_redoing_finished_work(spark, clean_dir,
     assert built == {"peer_benchmark", "herd_counts", *MART_SCHEMAS}
     assert {row.relation: row.row_count for row in resumed} == {row.relation: row.row_count for row in first_build[1]}
     assert set(tmp_path.glob("intermediate/*_panel/**/*.parquet")) == finished_files
+    on_disk = {f"file://{file}" for file in tmp_path.glob("marts/production_trends/**/*.parquet")}
+    assert on_disk == set(warehouse.scan_table(MARTS, "production_trends").inputFiles())
 
 
 def test_changed_input_is_rebuilt_with_all_that_reads_it(spark, tmp_path):

@@ -16,7 +16,7 @@ def table(spark, tmp_path):
 
 def test_a_table_that_was_never_finished_cannot_be_read(spark, table):
     with pytest.raises(Exception, match="stopped"):
-        table.replace(spark.range(9, numPartitions=3).where("id < 8 OR raise_error('stopped')"))
+        table.replace(spark.range(9, numPartitions=1).where("id < 8 OR raise_error('stopped')"))
     assert not table.exists() and not table.path.names("*")
     with pytest.raises(FileNotFoundError, match="no table has been published"):
         table.read()
