@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.llm import gru
-from milkshed.llm.tasks import number_repeats, share, utf8
+from milkshed.llm.tasks import MAX_TASKS, number_repeats, share, utf8
 from milkshed.llm.texts import MIXER, buffers, from_buffers, lower_ascii, offsets_of, row_slices, split_words
 from milkshed.sources.folders import materialize
 
@@ -196,7 +196,7 @@ def _train(encoded: DataFrame, lexicon: _Lexicon, settings: NetworkSettings) ->
     for stage in range(settings.stages):
         own = encoded.select("draw", "symbols").where(F.pmod("draw", F.lit(settings.stages)) == stage)
         task = F.pmod(F.xxhash64("draw"), F.lit(tasks)).cast("int")
-        dealt = own.withColumn("task", task).repartitionById(tasks, "task")
+        dealt = own.withColumn("task", task).repartitionById(min(tasks, MAX_TASKS), "task")
         weights = _train_stage(dealt, weights, settings.window, settings.learning_rate * (1 - stage / settings.stages))
     return weights
 

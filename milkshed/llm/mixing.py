@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milkshed.llm.tasks import look_up, number_repeats, spare_name, utf8
+from milkshed.llm.tasks import MAX_TASKS, look_up, number_repeats, spare_name, utf8
 from milkshed.operators.joins import fits_broadcast, join_null_safe
 from milkshed.sources.folders import materialize
 
@@ -84,7 +84,8 @@ def mix_sources(
     plan = mixing_plan(docs, weights, exponent, epochs)
     mixed_bytes, top_rate = plan.agg(F.sum(F.col("n_bytes") * F.col("rate")), F.max("rate")).first()
     cores, mixed_bytes = docs.sparkSession.sparkContext.defaultParallelism, mixed_bytes or 1
-    partitions = math.ceil(max(mixed_bytes / PARTITION_BYTES, min(mixed_bytes / _SMALLEST_TASK_BYTES, 4 * cores)))
+    wanted = max(mixed_bytes / PARTITION_BYTES, min(mixed_bytes / _SMALLEST_TASK_BYTES, 4 * cores))
+    partitions = min(math.ceil(wanted), MAX_TASKS)
 
     @F.arrow_udf("struct<least: long, cumulative: array<double>>")
     def distributions(rates: pa.Array) -> pa.Array:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milkshed.llm.suffix_runs import SuffixRuns
+from milkshed.llm.tasks import MAX_TASKS
 from milkshed.llm.texts import buffers, from_rows, run_starts
 from milkshed.operators.groups import Groups, SlicedGroups
 from milkshed.operators.joins import stack
@@ -25,7 +26,6 @@ from milkshed.sources.folders import materialize
 
 BUCKET_RECORDS = 1 << 18
 FAN_OUT = 1 << 10
-MAX_TASKS = 1 << 18
 
 _SAMPLES_PER_BUCKET = 64
 _RECORDS_PER_SHIPMENT = 1 << 18

@@ -17,6 +17,8 @@ Value = TypeVar("Value")
 
 MIN_HOT_USES = 100
 MAX_HOT_KEYS = 50_000
+# A shuffle gets no more partitions than this. Beyond it, a task works through several groups, or spills.
+MAX_TASKS = 1 << 18
 
 
 def utf8(text: str | Column = "text") -> Column:
