@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from milkshed.llm.suffix_buckets import SuffixBuckets, unpacked
 from milkshed.llm.suffix_runs import SuffixRuns
-from milkshed.llm.tasks import join_by_row, number_repeats, spare_name, utf8
+from milkshed.llm.tasks import join_by_row, look_up, number_repeats, spare_name, utf8
 from milkshed.llm.texts import from_rows
 from milkshed.operators.joins import stack
 from milkshed.sources.folders import materialize
@@ -82,8 +82,9 @@ def _repeated_ranges(texts: DataFrame, runs: SuffixRuns, passes: int, bucketing:
             judged.append(materialize(_judged(buckets.gather(part), runs)))
     verdicts = stack(judged)
     undecided = verdicts.where("undecided_window IS NOT NULL")
-    earliest = undecided.groupBy("undecided_window").agg(F.min("doc_id").alias("earliest"))
-    across = undecided.join(earliest, "undecided_window").where("doc_id > earliest")
+    # A bucket passes a window on for its earliest document only, but that one may repeat it very often.
+    earliest = undecided.groupBy("undecided_window").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("uses"))
+    across = look_up(undecided, materialize(earliest), "undecided_window", "uses").where("doc_id > earliest")
     return stack(part.select("doc_id", "start", "end") for part in (verdicts.where("undecided_window IS NULL"), across))
 
 
