@@ -22,6 +22,8 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 # The records of a larger file are spread over the cluster before their fields are read.
 LARGE_FILE_BYTES = 4 * 2**20
+# A larger snapshot file is worth a first pass that finds out whether several tasks can share it.
+LARGE_SNAPSHOT_BYTES = 128 * 2**20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -38,14 +40,22 @@ def scan_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Headed CSV under a pinned schema. Empty text reads as null.
 
     Reading fails on a header that differs from the schema or a field that does not fit its type, where
-    Spark's defaults would swap columns or put in nulls.
+    Spark's defaults would swap columns or put in nulls. A large file is read by many tasks, unless a quoted
+    field holds a line break, which leaves no way to tell from the middle of a file where a record begins.
     """
     if not (found := current_folder(spark, path)):
         raise FileNotFoundError(f"there is no CSV snapshot at {path}")
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True)
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=not _should_split(spark, found))
     return reader.options(enforceSchema=False, mode="FAILFAST").csv(found)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_SNAPSHOT_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def scan_extracts(
     spark: SparkSession, paths: Sequence[str], columns: Sequence[str], aliases: Mapping[str, Sequence[str]]
 ) -> DataFrame:

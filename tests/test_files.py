@@ -15,7 +15,7 @@ from milkshed.sources.folders import replace_folder
 from milkshed.sources.inputs import read_input
 from milkshed.sources.json_files import audit_json, export_json, scan_json
 from tests.messy_data import ODD_NAMES, ODD_VALUES
-from tests.support import assert_same_rows, frame, input_rows, rows_of, settings
+from tests.support import assert_same_rows, frame, input_rows, rows_of, rows_per_task, settings
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -45,6 +45,18 @@ def test_typed_csv_reads_windows_line_ends(spark, tmp_path):
     assert rows_of(scan_typed_csv(spark, str(tmp_path), "year int, value string")) == [(2020, "1,200"), (2021, "007")]
 
 
+@pytest.mark.parametrize(("text", "shared"), [('1,200 "lb"', True), ("two\nlines", False)])
+def test_a_large_snapshot_file_is_shared_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, text, shared):
+    monkeypatch.setattr("milkshed.sources.csv_files.LARGE_SNAPSHOT_BYTES", 1000)
+    rows = [(year, text) for year in range(1000, 2000)]
+    with (tmp_path / "in.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("year", "value"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        scanned = scan_typed_csv(spark, str(tmp_path), "year int, value string")
+        assert_same_rows(scanned, rows)
+        assert (len(rows_per_task(scanned)) > 1) == shared
+
+
 @pytest.mark.parametrize(
     "text", ["value,year\n1,2020\n", "year\n2020\n", "year,value\n20x0,1\n", "year,value\n2020.5,1\n"]
 )
