@@ -27,7 +27,7 @@ def append_unseen(
     An id that is delivered again must fall into the same partition, as no other is searched for it.
     """
     if not table.exists():
-        table.replace(rows, layout, gather=True)
+        table.store(rows, layout)
     elif partitions := table.partitions_of(rows):
         known = table.read(partitions).select(id_column).join(rows.select(id_column).distinct(), id_column, "left_semi")
         table.append(rows.join(known.distinct(), id_column, "left_anti"))

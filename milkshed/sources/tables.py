@@ -102,19 +102,21 @@ class StoredTable:
         return {partition for (partition,) in rows.select(version.partition()).distinct().collect()}
 
     def replace(
-        self,
-        rows: DataFrame,
-        layout: Layout = Layout(),
-        built_from: Mapping[str, str] | None = None,
-        gather: bool = False,
+        self, rows: DataFrame, layout: Layout = Layout(), built_from: Mapping[str, str] | None = None
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored. ``built_from`` is kept in the version record.
+        """``store`` rows from the tasks that they are in, and return them as stored."""
+        return self._scan(self.store(rows, layout, built_from, gather=False))
 
-        Every task writes a file for each partition that it meets. With many partitions, ``gather`` them first.
+    def store(
+        self, rows: DataFrame, layout: Layout, built_from: Mapping[str, str] | None = None, gather: bool = True
+    ) -> Version:
+        """Make ``rows`` the whole table. ``built_from`` is kept in the version record.
+
+        Every task writes a file for each partition that it meets, so by default the rows ``gather`` by partition.
         """
         shape = Version(layout.partition_by, layout.bookkeeping, built_from=built_from or {})
         version = replace(shape, schema=rows.drop(*_bookkeeping(shape).names).schema.jsonValue())
-        return self._scan(self._commit(version, self._write(rows, version, gather)))
+        return self._commit(version, self._write(rows, version, gather))
 
     def declare_view(self, schema: StructType, view: Mapping, built_from: Mapping[str, str] | None = None) -> None:
         """Record a version that has a definition instead of rows."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from milkshed.operators.joins import as_lookup, join_null_safe
 from milkshed.operators.upserts import append_unseen, replace_keys
-from milkshed.session import literal_rows
+from milkshed.session import concurrently, literal_rows
 from milkshed.sources.folders import materialize
 from milkshed.sources.inputs import stream_input
 from milkshed.sources.tables import Change, Layout
@@ -71,18 +71,25 @@ class RunningSummary:
         log, summary = warehouse.table(STREAMS, f"{self.name}_facts"), warehouse.table(STREAMS, self.name)
         if start is not None and not log.exists():
             start = self.prune(start) if self.partition_by else materialize(self.prune(start))
-            log.replace(start, self._layout(start), gather=True)
+            log.store(start, self._layout(start))
+
+        def begin_summary(facts: DataFrame, layout: Layout) -> None:
+            summary.store(self.summarise(facts), Layout() if self.calendar_sized else layout)
 
         def take_in(batch: DataFrame) -> None:
-            facts = self.facts(batch)
-            layout = log.version() if log.exists() else self._layout(facts)
-            append_unseen(log, facts.distinct(), "revision_id", layout, self.prune)
+            facts = self.facts(batch).distinct()
+            if not log.exists():
+                # The first batch is the whole history, and a replay makes up for whichever table a stop cut off.
+                layout = self._layout(facts)
+                concurrently(warehouse.spark, lambda begin: begin(facts, layout), [log.store, begin_summary])
+                return
+            append_unseen(log, facts, "revision_id", prune=self.prune)
             if summary.exists():
                 scope = as_lookup(facts.select(*self.keys).distinct())
                 touched = join_null_safe(log.read(log.partitions_of(scope)), scope, self.keys, "left_semi")
                 replace_keys(summary, scope, self.summarise(touched))
             else:
-                summary.replace(self.summarise(log.read()), Layout() if self.calendar_sized else layout, gather=True)
+                begin_summary(log.read(), log.version())
 
         return consume(warehouse, self.name, data_dir, "revisions", take_in)
 

@@ -32,7 +32,7 @@ def test_a_stopped_write_leaves_the_previous_version(spark, table):
 @pytest.mark.parametrize("width", [8, 2003])
 def test_a_merge_rewrites_only_the_partitions_that_it_touches_whatever_the_session(spark, table, width):
     with settings(spark, {"spark.sql.shuffle.partitions": width}):
-        table.replace(spark.range(100).selectExpr("id", "'old' AS mark"), Layout("id div 10"), gather=True)
+        table.store(spark.range(100).selectExpr("id", "'old' AS mark"), Layout("id div 10"))
         before = set(table.read().inputFiles())
         replace_keys(table, spark.range(5, 6), spark.range(5, 6).selectExpr("id", "explode(array('a', 'b')) AS mark"))
     after = set(table.read().inputFiles())
