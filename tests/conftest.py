@@ -15,9 +15,9 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone with daylight saving time, on which no result may depend."""
+    """A session in a zone with daylight saving time, on which no result may depend. A failed task is retried once."""
     session = get_spark(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",

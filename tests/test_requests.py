@@ -78,7 +78,7 @@ def test_few_pairs_of_a_large_scope_are_scored(spark):
     rows = [(1, label, True) for label in offered] + [(1, label, False) for label in drifted]
     tiles = tiles_to_score(frame(spark, rows, "scope int, _label string, _offered boolean"), ["scope"], 0.4, 256)
     ((pairs,),) = rows_of(tiles.selectExpr("sum(size(_drifted) * size(_labels))"))
-    assert len(drifted) <= pairs < 0.2 * len(offered) * len(drifted)
+    assert len(drifted) <= pairs < 0.1 * len(offered) * len(drifted)
 
 
 def test_without_a_broadcast_the_rows_of_one_label_are_spread_over_tasks(spark, tmp_path, tiny_tasks, monkeypatch):
