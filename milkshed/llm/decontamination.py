@@ -126,8 +126,10 @@ class QuoteSearch:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """Add the ``leaks`` that a ``QuoteSearch`` with these settings finds in each whole ``text``, and ``contaminated``.
 
-    Null and empty texts are clean, as is everything under an empty benchmark. Every row stays, repeated or
-    not, and so do other columns, except any with the two new names. With one block, no text is shuffled.
+    Null and empty texts are clean, as is everything under an empty benchmark. A very long text is searched in
+    overlapping pieces, and equally close items come in the order of their ids. Every row stays, repeated or not,
+    and so do other columns, except any with the two new names. An empty table stays empty. With one block, no
+    text is shuffled.
     """
     searched = QuoteSearch(**settings).with_leaks(docs, benchmark, "leaks")
     return searched.withColumn("contaminated", F.size("leaks") > 0)

@@ -118,8 +118,9 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFr
     """Add ``lang_pred``, the likeliest language of each whole ``text``, and ``score``, its probability.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if nothing was learned. A
-    tie goes to the language that sorts first. Every row stays, repeated or not, and so do other columns,
-    except any with the two new names. Nothing is shuffled.
+    tie goes to the language that sorts first. A very long text is summed up piece by piece. Every row stays,
+    repeated or not, and so do other columns, except any with the two new names. An empty table stays empty.
+    Nothing is shuffled.
     """
     shared = share(docs.sparkSession, identifier)
 

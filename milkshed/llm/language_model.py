@@ -66,7 +66,8 @@ def score_documents(
     Only a longer word, or one that training hardly saw, can be frequent there; adaptive execution splits it.
 
     A null text is just the end token. Rows are scored and counted one by one, also if ids are null or repeat.
-    With nothing to learn from, no token is known. Other columns are ignored.
+    The state is carried through a text of any length. With nothing to learn from, no token is known, and an empty
+    table gives an empty result. Other columns are ignored.
     """
     learned = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = docs.select("doc_id", learned.alias("learned"), utf8().alias("text"))

@@ -77,9 +77,9 @@ def mix_sources(
     rate, and the row appears that often, numbered from 0 in ``copy``. Each copy then draws a ``shuffle_key`` in
     [0, 1), by which the whole result is ordered. No draw depends on partitions or retries.
 
-    Null ids, texts and sources are values like any other. Rows with the same id each draw for themselves. An
-    empty table gives an empty mix. Other columns stay, except any with the two new names; without ``annotate``,
-    the columns are exactly the input's.
+    Null ids, texts and sources are values like any other. Rows with the same id each draw for themselves, and
+    a very long text is repeated whole. An empty table gives an empty mix. Other columns stay, except any with
+    the two new names; without ``annotate``, the columns are exactly the input's.
     """
     plan = mixing_plan(docs, weights, exponent, epochs)
     mixed_bytes, top_rate = plan.agg(F.sum(F.col("n_bytes") * F.col("rate")), F.max("rate")).first()

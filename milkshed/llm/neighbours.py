@@ -45,7 +45,8 @@ def nearest_neighbours(
     fewer than ``k`` rows is compared with all.
 
     Rows with a null id take no part, nor do vectors that are null, zero, or hold a null or non-finite number.
-    A shorter vector counts as padded with zeros. Repeated rows count once, and other columns are ignored.
+    A shorter vector counts as padded with zeros. Repeated rows count once; an id with several vectors is found by
+    its best one and asks with its least. An empty input gives an empty result. Other columns are ignored.
     """
     # Of equal vectors, only the k + 1 smallest ids can ever be among the first k of any query. Spark applies such
     # a limit in every task before the shuffle, so a very common vector is no hot key.

@@ -199,7 +199,8 @@ def quality_score(spark: SparkSession, classifier: QualityClassifier, text: str
 def score_quality(docs: DataFrame, classifier: QualityClassifier, threshold: float = 0.3) -> DataFrame:
     """Add the ``quality_score`` as ``score``, and ``predicted``: 1 from the threshold on, else 0.
 
-    Every row stays, repeated or not, and so do other columns, except any with the two new names.
+    Null, empty and blank texts get one and the same score, and a very long text is read to its end. Every row
+    stays, repeated or not, and so do other columns, except any with the two new names. An empty table stays empty.
     """
     scored = docs.withColumn("score", quality_score(docs.sparkSession, classifier))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

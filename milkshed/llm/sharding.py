@@ -24,7 +24,8 @@ def shard_documents(
     says how many rows precede each, so slots are gapless without any task seeing a whole shard.
 
     A null text counts as empty. Rows with null or repeated ids are placed one by one like any others, however
-    many they are. With too few rows, some shards stay empty. Other columns stay, except any with the new names.
+    many they are. A very long text is never divided. With too few rows, or none, shards stay empty. Other columns
+    stay, except any with the three new names.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -46,7 +46,8 @@ def simhash_components(
     id that links reach. Equal fingerprints are merged first, so copies cost nothing however many there are.
 
     Null and blank texts share the fingerprint 0. A repeated row gives a repeated result. A row without an
-    id links like any other but names no component. Other columns are ignored.
+    id links like any other but names no component. A very long text is hashed piece by piece. An empty table
+    gives an empty result. Other columns are ignored.
     """
     led = _with_leaders(docs, F.lit(0), shingle_words, max_distance, subtrie_leaves)
     return led.selectExpr("row.doc_id", "fingerprint", "leader.doc_id AS component_id")

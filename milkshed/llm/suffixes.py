@@ -38,7 +38,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, passes: int = 2, **bucketi
     corpus. ``bucketing`` holds the settings of ``SuffixBuckets``.
 
     A null text counts as empty. Rows with a null id take no part and stay whole. Rows with the same id are each
-    cut by their own text, and never by one another. Other columns stay, except any with the two new names.
+    cut by their own text, and never by one another. A very long text spreads over the buckets like many short
+    ones. An empty table stays empty. Other columns stay, except any with the two new names.
     """
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 

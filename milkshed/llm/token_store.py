@@ -173,7 +173,8 @@ def write_token_store(
     they stay in the order of the files or partitions that they come from, and nothing is shuffled.
 
     A null text is just the end id. Null ids come last. Every row is stored, repeated or not, and rows with the
-    same id follow a hash of their text. An empty input gives a store without parts. Other columns are ignored.
+    same id follow a hash of their text. A very long text is still one frame. An empty input gives a store without
+    parts. Other columns are ignored.
     """
     spark, folder = docs.sparkSession, SharedPath(docs.sparkSession, path)
     if folder.names("*"):
