@@ -45,7 +45,7 @@ _LONGEST_SAMPLE = 8 << 10
 _SAMPLE_TO_DICTIONARY = 10
 _LEAST_SAMPLES, _LEAST_DICTIONARY_BYTES = 16, 1 << 10
 _COMPRESSION_LEVEL = 3
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _TOKENS_AT_ONCE = 1 << 21
 _LAST_ID = (1 << 63) - 1
 _INDEX = pa.schema({"doc_id": pa.int64(), "offset": pa.int64(), "n_bytes": pa.int64(), "n_tokens": pa.int64()})
