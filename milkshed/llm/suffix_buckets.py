@@ -41,6 +41,8 @@ class SuffixBuckets:
     def __init__(
         self, texts: DataFrame, runs: SuffixRuns, bucket_records: int = BUCKET_RECORDS, fan_out: int = FAN_OUT
     ):
+        if fan_out < 2:
+            raise ValueError("a task must deal into at least two ranges")
         self._texts, self._runs, self._fan_out = texts, runs, fan_out
         self._splitters = _sampled_splitters(texts, runs, bucket_records)
         self._count = self._splitters.count() + 1

@@ -41,6 +41,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, passes: int = 2, **bucketi
     cut by their own text, and never by one another. A very long text spreads over the buckets like many short
     ones. An empty table stays empty. Other columns stay, except any with the two new names.
     """
+    if passes < 1:
+        raise ValueError("there must be at least one pass")
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     @F.arrow_udf("struct<removed: array<struct<start: long, end: long>>, kept: binary>")
