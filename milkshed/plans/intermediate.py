@@ -1,10 +1,12 @@
 """The intermediate layer: staged series combined into panels, and the yearly peer benchmark."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.operators.filters import filter_eligible_peers, flag_rollup_rows
-from milkshed.operators.groups import Grouping, Groups
+from milkshed.operators.groups import Grouping, Groups, max_group_rows
 from milkshed.operators.joins import stack
 from milkshed.operators.panel import align_series, enrich_ratio, pack_months, period_completeness, rollup_period
 from milkshed.operators.peers import peer_statistics
@@ -18,11 +20,13 @@ MONTHLY_MEASURES = tuple(series.measure for series in MONTHLY_SERIES)
 def crowded_states(*staged: DataFrame) -> Grouping:
     """The states whose part of the monthly panel has more rows than one task should make.
 
-    A month gives its number of names and FIPS codes times each series' number of rows. That is worked out
-    exactly from counts, which travel as one row per series and state year.
+    A month gives its number of names and FIPS codes times each series' number of rows. Unless a cheap bound
+    clears all states, that is worked out exactly from counts, which travel as one row per series and state year.
     """
     tagged = stack(rows.selectExpr(*STATE, "year", "month_num", f"{axis} AS axis") for axis, rows in enumerate(staged))
     counts = {f"rows{axis}": f"count_if(axis = {axis})" for axis in range(len(staged))}
+    if _most_panel_rows(tagged, counts).where(F.col("row_count") > max_group_rows(tagged.sparkSession)).isEmpty():
+        return Grouping(["state_alpha"])
 
     def panel_rows(month: int) -> str:
         factors = [f"greatest(sum({name}[{month - 1}]), 1)" for name in counts]
@@ -34,6 +38,16 @@ def crowded_states(*staged: DataFrame) -> Grouping:
     return Grouping.from_counts(states, ["state_alpha"])
 
 
+def _most_panel_rows(tagged: DataFrame, counts: Mapping[str, str]) -> DataFrame:
+    """Each state's panel rows at the worst, which is when all of a year's surplus rows fall into one month."""
+    totals = [f"{count} AS {name}" for name, count in counts.items()]
+    months = [f"bit_or(shiftleft(int(axis = {axis}), month_num)) AS {name}_in" for axis, name in enumerate(counts)]
+    variants = tagged.groupBy(*STATE, "year").agg(*map(F.expr, totals + months))
+    fullest_month = " * ".join(f"(1D + sum({name}) - bit_count(bit_or({name}_in)))" for name in counts)
+    years = variants.groupBy("state_alpha", "year").agg(F.expr(f"count(*) * (11 + {fullest_month}) AS year_rows"))
+    return years.groupBy("state_alpha").agg(F.sum("year_rows").alias("row_count"))
+
+
 def monthly_panel(
     production: DataFrame, per_cow: DataFrame, inventory: DataFrame, states: Grouping | Groups | None = None
 ) -> DataFrame:
