@@ -1,6 +1,7 @@
 """Joins on keys that may be null or very frequent."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from milkshed.session import concurrently, shuffle_width
 from milkshed.sources.folders import materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+# A Bloom filter that is this full lets about one absent key in two hundred through.
+KEYS_PER_WORD, BITS_PER_KEY = 4, 4
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -51,6 +54,58 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """Keys by which to pick or drop the rows of a much larger table, whose other rows are never shuffled.
+
+    Keys that are too many to broadcast come with a ``sieve``: a Bloom filter of ``words`` 64-bit words, which
+    is broadcast in their place. Only the rows that it cannot rule out go on to the exact join. Nulls are equal.
+    """
+
+    keys: DataFrame
+    sieve: DataFrame | None = None
+    words: int = 0
+
+    @classmethod
+    def measure(cls, keys: DataFrame) -> "KeySet":
+        """Choose the way by the size of ``keys``, which must be stored."""
+        if fits_broadcast(keys):
+            return cls(F.broadcast(keys))
+        # A word takes 16 bytes with its number. Beyond the limit the filter fills up and lets more rows through.
+        words = min(keys.count() // KEYS_PER_WORD, MAX_BROADCAST_BYTES // 16) or 1
+        word, bits = _sieve_place(keys.columns, words)
+        sieve = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        return cls(keys, F.broadcast(sieve), words)
+
+    def listed_rows(self, rows: DataFrame) -> DataFrame:
+        suspects = self._sift(rows, suspect=True) if self._can_sift(rows) else rows
+        return join_null_safe(suspects, self.keys, self.keys.columns, "left_semi")
+
+    def other_rows(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows that are not listed. Those that a sieve let through by mistake come as a second part."""
+        if not self._can_sift(rows):
+            return [join_null_safe(rows, self.keys, self.keys.columns, "left_anti")]
+        mistaken = join_null_safe(self._sift(rows, suspect=True), self.keys, self.keys.columns, "left_anti")
+        return [self._sift(rows, suspect=False), mistaken]
+
+    def _can_sift(self, rows: DataFrame) -> bool:
+        # Equal values of different types do not hash alike.
+        return self.sieve is not None and set(self.keys.dtypes) <= set(rows.dtypes)
+
+    def _sift(self, rows: DataFrame, suspect: bool) -> DataFrame:
+        word, bits = _sieve_place(self.keys.columns, self.words)
+        all_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        probed = rows.join(self.sieve, word == F.col("_word"), "left")
+        return probed.where(all_set if suspect else ~all_set).drop("_word", "_bits")
+
+
+def _sieve_place(keys: Sequence[str], words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a key falls into, and the bits that it sets there."""
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    bits = [f"shiftleft(1L, int(shiftright({digest}, {58 - 6 * turn}) & 63))" for turn in range(BITS_PER_KEY)]
+    return F.expr(f"pmod({digest}, {words})"), F.expr(" | ".join(bits))
+
+
 def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
     """An inner join that cuts the result of each frequent key into pieces of about ``piece_rows`` rows.
 

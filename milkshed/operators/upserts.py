@@ -1,17 +1,25 @@
 """Changing part of a table. Doing any of this twice is the same as doing it once."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from milkshed.operators.joins import join_null_safe
+from milkshed.operators.joins import KeySet
 from milkshed.sources.tables import Change, Layout, StoredTable
 
 # Every append adds a folder to each partition that it touches; beyond this many they are gathered into one.
 MAX_APPENDED_FOLDERS = 16
 
 
-def overlay(rows: DataFrame, scope: DataFrame, replacements: DataFrame) -> DataFrame:
-    """``rows``, with ``replacements`` in place of all those whose keys are listed in ``scope``."""
-    return join_null_safe(rows, scope, scope.columns, "left_anti").unionByName(replacements)
+def overlay(rows: DataFrame, scope: DataFrame | KeySet, replacements: DataFrame, gather_by: str = "") -> DataFrame:
+    """``rows``, with ``replacements`` in place of all those whose keys are listed in ``scope``.
+
+    ``gather_by`` may name a column by which the rows that move anyway come together, to be written to few files.
+    """
+    replaced = scope if isinstance(scope, KeySet) else KeySet(scope)
+    in_place, *shuffled = replaced.other_rows(rows)
+    moved = reduce(DataFrame.unionByName, shuffled, replacements)
+    return in_place.unionByName(moved.hint("rebalance", gather_by) if gather_by else moved)
 
 
 def replace_keys(table: StoredTable, scope: DataFrame, replacements: DataFrame) -> None:

@@ -13,7 +13,7 @@ from milkshed.functions.measures import is_outlier, relative_change, zscore
 from milkshed.functions.parsing import parse_number
 from milkshed.operators.filters import filter_monthly_grain
 from milkshed.operators.groups import Grouping, Groups
-from milkshed.operators.joins import as_lookup, broadcast_if_small, join_null_safe, stack
+from milkshed.operators.joins import KeySet, as_lookup, broadcast_if_small, join_null_safe, stack
 from milkshed.operators.latest import latest_observation
 from milkshed.operators.peers import peer_moments, peer_rank
 from milkshed.operators.upserts import overlay
@@ -52,10 +52,10 @@ def absorb(stored: DataFrame, won: DataFrame) -> DataFrame:
     A winner replaces all rows of its cell, unless the cell already holds a revision that outranks it.
     """
     cell = [name for name in CELL if name != "series"]
-    cells = broadcast_if_small(won.select(*cell))
-    rivals = join_null_safe(stored.where("revision_id IS NOT NULL"), cells, cell, "left_semi")
+    cells = KeySet.measure(won.select(*cell))
+    rivals = cells.listed_rows(stored.where("revision_id IS NOT NULL"))
     contenders = rivals.unionByName(won.select(*stored.columns))
-    return overlay(stored, cells, latest_observation(contenders, cell, [*PRECEDENCE, *_CONTENT]))
+    return overlay(stored, cells, latest_observation(contenders, cell, [*PRECEDENCE, *_CONTENT]), gather_by="year")
 
 
 def revised_relations(raw: Mapping[Series, DataFrame], revisions: DataFrame, scope: DataFrame | None = None) -> Derived:

@@ -3,12 +3,15 @@
 import re
 import statistics
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 
 from milkshed.jobs.build import RawSource, WarehouseBuild
 from milkshed.jobs.revisions import RevisedRawLayer, incremental_trends_refresh, ranking_as_of, upsert_revisions
+from milkshed.operators import joins
 from milkshed.plans.relations import MARTS, RAW_SERIES
+from milkshed.plans.revisions import absorb, winners, without_revision
 from milkshed.sources.inputs import read_input
 from milkshed.sources.warehouse import Warehouse
 from milkshed.statements import statement
@@ -20,6 +23,7 @@ from tests.support import (
     plan_of,
     raw_row,
     rows_of,
+    settings,
     write_input,
 )
 
@@ -81,3 +85,51 @@ def test_an_earlier_ranking_knows_only_the_revisions_published_by_then(spark, me
     as_of = statistics.median_low(row["load_time"] for row in revisions)
     write_input(feed_dir, "revisions", [row for row in revisions if row["load_time"] <= as_of])
     assert_matches_sql(ranking_as_of(spark, messy_dir, str(as_of)), feed_dir, statement("revised_ranking"))
+
+
+@pytest.mark.parametrize("limit", [0, 4000], ids=["full filter", "sparse filter"])
+def test_keys_too_many_to_broadcast_still_pick_exactly_their_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows = spark.range(6000).selectExpr("int(id % 3000) AS code", "nullif(id % 3, 0) AS kind")
+    listed = rows.where("code % 10 = 0")
+    for keys in (listed, listed.selectExpr("bigint(code) AS code", "kind")):
+        known = joins.KeySet.measure(keys)
+        assert_same_rows(known.listed_rows(rows), listed)
+        assert_same_rows(joins.stack(known.other_rows(rows)), rows.where("code % 10 > 0"))
+
+
+def write_many_revisions(data_dir):
+    """Made-up states, in two files of descending codes. One in five has its May revised twice."""
+    codes = [f"S{number:03d}" for number in reversed(range(500))]
+    for name in RAW_SERIES:
+        for part, states in {"upper": codes[:250], "lower": codes[250:]}.items():
+            write_input(data_dir, name, [raw_row(state, 2024, "MAY", 1) for state in states], part)
+    times = {day: dict.fromkeys(("load_time", "received_at"), datetime(2025, 1, day)) for day in (2, 3)}
+    revisions = [
+        raw_row(state, 2024, "MAY", day, series="production", revision_id=1000 * day + place, **times[day])
+        for day in times
+        for place, state in enumerate(codes[::5])
+    ]
+    write_input(data_dir, "revisions", revisions)
+
+
+@pytest.fixture
+def large_feed_dir(spark, tmp_path, monkeypatch):
+    """Inputs whose revised cells are too many to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    write_many_revisions(tmp_path / "in")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield str(tmp_path / "in")
+
+
+def assert_not_shuffled(unrevised):
+    """Nearly all 400 unrevised rows still follow each other as they do in their files."""
+    codes = rows_of(unrevised, "state_alpha")
+    assert len(codes) == 400 and sum(earlier > later for earlier, later in pairwise(codes)) > 380
+
+
+def test_a_large_batch_is_absorbed_without_shuffling_unrevised_rows(spark, large_feed_dir):
+    stored = without_revision(read_input(spark, large_feed_dir, "raw_production"))
+    merged = absorb(stored, winners(read_input(spark, large_feed_dir, "revisions")))
+    assert_same_rows(merged.groupBy("value").count(), [("1", 400), ("3", 100)])
+    assert_not_shuffled(merged.where("value = '1'"))
