@@ -42,7 +42,9 @@ class RevisedRawLayer:
             version = table.version()
             by_year = version.partition_by == RAW_LAYOUT.partition_by
             touched = years[series.name] if by_year else table.partitions_of(own)
-            return table.prepare_merge(touched, lambda stored: plans.absorb(stored, own), version.built_from)
+            return table.prepare_merge(
+                touched, lambda stored: plans.absorb(stored, own), version.built_from, gather=False
+            )
 
         for publish in concurrently(self.spark, prepare, [series for series in self.tables if series.name in years]):
             publish()

@@ -1,8 +1,11 @@
 """Creating a Spark session, and small conveniences that need one."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +27,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_DEFAULTS_IN_USE: Counter[tuple[SparkSession, str]] = Counter()
+_DEFAULTS_LOCK = Lock()
+
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` unset under ``spark-submit``."""
@@ -36,6 +42,25 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that the user has left open a value, until the last thread that needs it is done."""
+    key = (spark, name)
+    with _DEFAULTS_LOCK:
+        if is_open := key in _DEFAULTS_IN_USE or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _DEFAULTS_IN_USE[key] += 1
+    try:
+        yield
+    finally:
+        if is_open:
+            with _DEFAULTS_LOCK:
+                _DEFAULTS_IN_USE[key] -= 1
+                if not _DEFAULTS_IN_USE[key]:
+                    del _DEFAULTS_IN_USE[key]
+                    spark.conf.unset(name)
+
+
 class JobPool(ThreadPoolExecutor):
     """Threads that submit Spark jobs under the caller's job group, so a small job does not idle the cluster."""
 

@@ -9,6 +9,7 @@ import json
 import math
 from collections import Counter, deque
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, fields, replace
 from functools import partial
 
@@ -16,13 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milkshed.session import literal_rows
+from milkshed.session import default_setting, literal_rows
 from milkshed.sources.folders import OwnFolder, SharedPath, unique_name
 
 # Files that a run wrote and then superseded itself stay for this many versions, for readers under way.
 VERSIONS_KEPT = 10
 ROWS_PER_HASH_PARTITION = 1_000_000
 HASH_PARTITIONS = (16, 4096)
+# With a file open for each partition, a task need not hold and sort all its rows before it writes them.
+OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "32")
 
 _PARTITION = "table_partition"
 
@@ -136,14 +139,17 @@ class StoredTable:
         self.prepare_merge(partitions, combine, built_from={})()
 
     def prepare_merge(
-        self, partitions: Collection[int], combine: Change, built_from: Mapping[str, str]
+        self, partitions: Collection[int], combine: Change, built_from: Mapping[str, str], gather: bool = True
     ) -> Callable[[], object]:
-        """Write the files of a ``merge``, and return the small last step that publishes them."""
+        """Write the files of a ``merge``, and return the small last step that publishes them.
+
+        Without ``gather``, rows that ``combine`` passes on are written by the tasks that read them.
+        """
         if not partitions:
             return lambda: None
         version = replace(self.version(), built_from=built_from)
         untouched = {name: partition for name, partition in version.folders.items() if partition not in partitions}
-        rewritten = self._write(combine(self._scan(version, partitions, bookkeeping=True)), version)
+        rewritten = self._write(combine(self._scan(version, partitions, bookkeeping=True)), version, gather)
         return partial(self._commit, version, untouched | rewritten)
 
     def compact(self, max_folders: int, prune: Change = lambda rows: rows) -> None:
@@ -189,7 +195,8 @@ class StoredTable:
             labelled = rows.withColumn(_PARTITION, version.partition())
             writer = (labelled.hint("rebalance", _PARTITION) if gather else labelled).write.partitionBy(_PARTITION)
         folder = self.path.new_folder("data")
-        folder.fill(writer.parquet)
+        with default_setting(rows.sparkSession, *OPEN_FILES) if version.partition_by and not gather else nullcontext():
+            folder.fill(writer.parquet)
         self._own_folders.append(folder)
         if not version.partition_by:
             return {folder.name: 0}

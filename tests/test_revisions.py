@@ -10,7 +10,7 @@ import pytest
 from milkshed.jobs.build import RawSource, WarehouseBuild
 from milkshed.jobs.revisions import RevisedRawLayer, incremental_trends_refresh, ranking_as_of, upsert_revisions
 from milkshed.operators import joins
-from milkshed.plans.relations import MARTS, RAW_SERIES
+from milkshed.plans.relations import MARTS, RAW, RAW_SERIES
 from milkshed.plans.revisions import absorb, winners, without_revision
 from milkshed.sources.inputs import read_input
 from milkshed.sources.warehouse import Warehouse
@@ -133,3 +133,12 @@ def test_a_large_batch_is_absorbed_without_shuffling_unrevised_rows(spark, large
     merged = absorb(stored, winners(read_input(spark, large_feed_dir, "revisions")))
     assert_same_rows(merged.groupBy("value").count(), [("1", 400), ("3", 100)])
     assert_not_shuffled(merged.where("value = '1'"))
+
+
+def test_unrevised_rows_are_written_by_the_tasks_that_read_them(spark, large_feed_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    stored = upsert_revisions(spark, large_feed_dir, warehouse.root)
+    assert_matches_sql(stored, large_feed_dir, statement("upsert_revisions"))
+    unrevised = warehouse.scan_table(RAW, "raw_production").where("value = '1'")
+    files = unrevised.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(rows_of(files, "count")) <= (200,)

@@ -2,7 +2,7 @@ from threading import Barrier
 
 import pytest
 
-from milkshed.session import concurrently, literal_rows
+from milkshed.session import concurrently, default_setting, literal_rows
 from tests.support import rows_of
 
 
@@ -28,3 +28,16 @@ def test_one_failure_lets_the_other_work_finish(spark):
 def test_literal_rows_take_their_types_from_the_schema(spark):
     rows = literal_rows(spark, [{"name": "it's \"é\"", "size": 2**40}, {"name": ""}], "name string, size bigint")
     assert rows_of(rows) == [("it's \"é\"", 2**40), ("", None)]
+
+
+def test_a_default_setting_lasts_until_its_last_user_is_done_and_yields_to_a_chosen_value(spark):
+    session, name = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    with default_setting(session, name, "32"):
+        with default_setting(session, name, "32"):
+            pass
+        assert session.conf.get(name) == "32"
+    assert session.conf.get(name, None) is None
+    session.conf.set(name, "0")
+    with default_setting(session, name, "32"):
+        assert session.conf.get(name) == "0"
+    assert session.conf.get(name, None) == "0"
