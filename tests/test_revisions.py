@@ -8,7 +8,14 @@ from itertools import pairwise
 import pytest
 
 from milkshed.jobs.build import RawSource, WarehouseBuild
-from milkshed.jobs.revisions import RevisedRawLayer, incremental_trends_refresh, ranking_as_of, upsert_revisions
+from milkshed.jobs.published import report_stored_marts
+from milkshed.jobs.revisions import (
+    RevisedRawLayer,
+    incremental_trends_refresh,
+    ranking_as_of,
+    revised_warehouse,
+    upsert_revisions,
+)
 from milkshed.operators import joins
 from milkshed.plans.relations import MARTS, RAW, RAW_SERIES
 from milkshed.plans.revisions import absorb, winners, without_revision
@@ -142,3 +149,10 @@ def test_unrevised_rows_are_written_by_the_tasks_that_read_them(spark, large_fee
     unrevised = warehouse.scan_table(RAW, "raw_production").where("value = '1'")
     files = unrevised.selectExpr("input_file_name() AS file").groupBy("file").count()
     assert max(rows_of(files, "count")) <= (200,)
+
+
+def test_the_warehouse_behind_the_reports_takes_in_a_large_feed_in_place(spark, large_feed_dir):
+    warehouse = revised_warehouse(spark, large_feed_dir)
+    assert_not_shuffled(warehouse.scan_table(RAW, "raw_production").where("value = '1'"))
+    reports = report_stored_marts(spark, large_feed_dir, warehouse.root)
+    assert_matches_sql(reports, large_feed_dir, statement("report_stored_marts"))
