@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milkshed.operators.groups import aggregate_small_groups
 from milkshed.operators.joins import as_lookup, join_null_safe, stack
 
 
@@ -149,7 +150,8 @@ def list_failures(rows: DataFrame, checks: Sequence[Check], shown: Collection[st
         failed = F.array(*[F.when(F.expr(check.condition), F.struct(*verdict(check))) for check in row_checks])
         failures.append(listed(suspects, F.inline(F.array_compact(failed))))
     for check in [check for check in checks if not isinstance(check, RowCheck)]:
-        offenders = check.offenders(rows)
+        by_key = isinstance(check, KeyCheck)
+        offenders = aggregate_small_groups(rows, check.keys, check.offenders) if by_key else check.offenders(rows)
         if isinstance(check, QueryCheck) and check.rows_by:
             offenders = rows.join(as_lookup(offenders.select(check.rows_by)), check.rows_by, "left_semi")
         failures.append(listed(offenders, *verdict(check)))

@@ -26,6 +26,10 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 PIECES_PER_TASK = 8
 # Large groups get tasks by their size, but not for fewer rows than this each, and not without end.
 MIN_TASK_ROWS, MAX_TASKS = 5_000, 50_000
+# Ordinary groups share a task until they have this many times the rows that one group may have.
+GROUPS_PER_TASK = 5
+# A key with a larger share of all rows than this is aggregated before it is shuffled.
+FREQUENT_SHARE = 0.001
 
 Amounts = Mapping[str, ColumnOrName]
 Order = Sequence[ColumnOrName]
@@ -42,6 +46,41 @@ def piece_rows(spark: SparkSession) -> int:
     return max(max_group_rows(spark) // PIECES_PER_TASK, 2)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The rows of many groups that a single task is given on average."""
+    return max(GROUPS_PER_TASK * max_group_rows(spark), MIN_TASK_ROWS)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], expected_rows: float) -> DataFrame:
+    """Bring each key's rows together, in as many tasks as ``expected_rows`` call for.
+
+    Spark would go by compressed bytes and stop at the session's width, so that tasks grow with the table.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(expected_rows / task_rows(spark))
+    if needed <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, min(needed, MAX_TASKS)), *keys)
+
+
+def aggregate_small_groups(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``aggregate(rows)``, which must group by the ``keys``, for a table with nearly as many keys as rows.
+
+    Aggregating before the shuffle would only fill each task with all that it reads. So the rows are ``spread``
+    first, except those of frequent keys, which do shrink that way and would otherwise crowd one task.
+    """
+    row_count = rows.count()
+    if row_count <= task_rows(rows.sparkSession):
+        return aggregate(rows)
+    digest = F.xxhash64(*keys)
+    found = rows.select(digest.alias("digest")).freqItems(["digest"], FREQUENT_SHARE)
+    frequent = as_lookup(found.select(F.explode("digest_freqItems").alias("_digest")))
+    ordinary, crowded = (rows.join(frequent, digest == F.col("_digest"), how) for how in ("left_anti", "left_semi"))
+    return aggregate(spread(ordinary, keys, row_count)).unionByName(aggregate(crowded))
+
+
 @dataclass(frozen=True)
 class Groups(ABC):
     """Operations that add columns to every row from the rows that share its ``keys``."""

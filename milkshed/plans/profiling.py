@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milkshed.functions.parsing import parse_number, trim_ascii
 from milkshed.operators.extracts import profile_extract
+from milkshed.operators.groups import aggregate_small_groups
 from milkshed.plans.observations import AREA, SOURCE_CELL
 from milkshed.schemas import PERIOD
 from milkshed.series import SUPPRESSION_CODES
@@ -39,9 +40,12 @@ def approx_coverage(observations: DataFrame) -> DataFrame:
 def repeated_cells(observations: DataFrame) -> DataFrame:
     """Cells with more than one row. ``distinct_values`` is 1 for plain repeats and more for conflicts."""
     cell = ["source_desc", *SOURCE_CELL]
-    texts = observations.groupBy(*cell, "value").agg(F.count("*").alias("copies"))
-    cells = texts.groupBy(*cell).agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_values"))
-    return cells.where("row_count > 1")
+
+    def count_cells(rows: DataFrame) -> DataFrame:
+        texts = rows.groupBy(*cell, "value").agg(F.count("*").alias("copies"))
+        return texts.groupBy(*cell).agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_values"))
+
+    return aggregate_small_groups(observations, cell, count_cells).where("row_count > 1")
 
 
 def value_kinds(observations: DataFrame) -> DataFrame:

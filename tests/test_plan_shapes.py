@@ -1,14 +1,18 @@
 """Properties of the physical plans that decide whether they scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from milkshed.cli import JOBS
 from milkshed.jobs.tables import derive
-from milkshed.operators.groups import DEFAULT_MAX_GROUP_ROWS
+from milkshed.operators.groups import DEFAULT_MAX_GROUP_ROWS, MIN_TASK_ROWS
+from milkshed.plans.observations import SOURCE_CELL
+from milkshed.plans.profiling import repeated_cells
 from milkshed.plans.quality import check_relation
 from milkshed.series import MONTHLY_SERIES
+from milkshed.sources.folders import materialize
 from tests.support import jobs_run, month_rows, plan_of, raw_row, rows_of, rows_per_task, settings, write_input
 
 
@@ -83,3 +87,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
 )
 def test_no_python_and_no_cross_join(spark, small_dir, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(JOBS[name](spark, small_dir)))
+
+
+def test_source_cells_get_tasks_by_their_number_and_a_frequent_one_is_counted_in_full(spark, tiny_tasks):
+    blank = [f"string(NULL) AS {name}" for name in ("source_desc", *SOURCE_CELL) if name != "year"]
+    rows = spark.range(250_000).selectExpr(*blank, "int(least(id div 2, 100000)) AS year", "nullif(id % 3, 0) AS value")
+    cells = repeated_cells(materialize(rows))
+    assert Counter(rows_of(cells, "row_count", "distinct_values")) == {(2, 2): 100_000, (50_000, 3): 1}
+    assert rows_per_task(cells)[0] <= MIN_TASK_ROWS
