@@ -83,9 +83,13 @@ def aggregate_small_groups(
 
 @dataclass(frozen=True)
 class Groups(ABC):
-    """Operations that add columns to every row from the rows that share its ``keys``."""
+    """Operations that add columns to every row from the rows that share its ``keys``.
+
+    ``expected_rows`` may say how many rows all groups have together, so that they get enough tasks.
+    """
 
     keys: Sequence[str]
+    expected_rows: float = 0
 
     def apply(self, rows: DataFrame, compute: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
         """``Grouping.apply`` for rows whose groups are all of this kind."""
@@ -148,14 +152,8 @@ class WholeGroups(Groups):
         return rows.withColumns(columns(self._window().orderBy(*order)))
 
 
-@dataclass(frozen=True)
 class SlicedGroups(Groups):
-    """For groups of any size. No task sees more than a slice of a group, even if all its rows are equal.
-
-    ``expected_rows`` may say how many rows all groups have together, so that they get enough tasks.
-    """
-
-    expected_rows: float = 0
+    """For groups of any size. No task sees more than a slice of a group, even if all its rows are equal."""
 
     def tasks(self, spark: SparkSession) -> int:
         """Enough tasks that each gets half the limit on average, which leaves room for uneven dealing."""
@@ -236,11 +234,15 @@ def _sums_before(amounts: Amounts, window: WindowSpec) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Grouping:
-    """Key columns, the keys of the groups that are too large for one task (None if none is), and their total rows."""
+    """Key columns, the keys of the groups that are too large for one task (None if none is), and their total rows.
+
+    ``ordinary_total`` may say how many rows the other groups have at most.
+    """
 
     keys: Sequence[str]
     oversized: DataFrame | None = None
     oversized_total: float = 0
+    ordinary_total: float = 0
 
     @classmethod
     def bounded(cls, *keys: str) -> "Grouping":
@@ -276,7 +278,8 @@ class Grouping:
 
     def apply_jointly(self, frames: Sequence[DataFrame], compute: JointComputation) -> DataFrame:
         """``apply`` for a computation on several frames. Ordinary groups keep their plan whatever the others need."""
-        result = WholeGroups(self.keys).apply_jointly(list(map(self.ordinary_rows, frames)), compute)
+        ordinary = WholeGroups(self.keys, self.ordinary_total)
+        result = ordinary.apply_jointly(list(map(self.ordinary_rows, frames)), compute)
         if self.oversized is None:
             return result
         large = SlicedGroups(self.keys, self.oversized_total)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milkshed.functions.measures import safe_ratio
-from milkshed.operators.groups import Grouping, Groups, SlicedGroups, piece_rows
+from milkshed.operators.groups import Grouping, Groups, SlicedGroups, piece_rows, spread
 from milkshed.operators.joins import stack, tiled_left_join
 
 
@@ -68,7 +68,8 @@ def _align_ordinary(
     # The first row of each distinct set of attributes stands for the spine.
     on_spine = F.row_number().over(by_attributes) == F.rank().over(by_attributes)
 
-    aligned = stacked.repartition(*groups.keys).withColumns({**gathered, "_on_spine": on_spine}).where("_on_spine")
+    together = spread(stacked, groups.keys, groups.expected_rows)
+    aligned = together.withColumns({**gathered, "_on_spine": on_spine}).where("_on_spine")
     for slot in slots:
         aligned = aligned.selectExpr("*", f"inline_outer({slot})")
     return aligned.drop("_on_spine", *slots)

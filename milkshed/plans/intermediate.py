@@ -1,6 +1,7 @@
 """The intermediate layer: staged series combined into panels, and the yearly peer benchmark."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,16 @@ def crowded_states(*staged: DataFrame) -> Grouping:
 
     A month gives its number of names and FIPS codes times each series' number of rows. Unless a cheap bound
     clears all states, that is worked out exactly from counts, which travel as one row per series and state year.
+    The bound also tells how many tasks the other states need.
     """
     tagged = stack(rows.selectExpr(*STATE, "year", "month_num", f"{axis} AS axis") for axis, rows in enumerate(staged))
     counts = {f"rows{axis}": f"count_if(axis = {axis})" for axis in range(len(staged))}
-    if _most_panel_rows(tagged, counts).where(F.col("row_count") > max_group_rows(tagged.sparkSession)).isEmpty():
-        return Grouping(["state_alpha"])
+    limit, bounds = max_group_rows(tagged.sparkSession), _most_panel_rows(tagged, counts)
+    in_doubt, most_rows = bounds.selectExpr(f"count_if(row_count > {limit})", f"sum(least(row_count, {limit}))").first()
+    # The series travel as separate rows, and none has more of them than the panel.
+    ordinary_total = len(staged) * (most_rows or 0)
+    if not in_doubt:
+        return Grouping(["state_alpha"], ordinary_total=ordinary_total)
 
     def panel_rows(month: int) -> str:
         factors = [f"greatest(sum({name}[{month - 1}]), 1)" for name in counts]
@@ -35,7 +41,7 @@ def crowded_states(*staged: DataFrame) -> Grouping:
     years = pack_months(tagged, [*STATE, "year"], counts).groupBy("state_alpha", "year")
     sizes = years.agg(F.expr(f"{' + '.join(map(panel_rows, range(1, 13)))} AS year_rows"))
     states = sizes.groupBy("state_alpha").agg(F.sum("year_rows").alias("row_count"))
-    return Grouping.from_counts(states, ["state_alpha"])
+    return replace(Grouping.from_counts(states, ["state_alpha"]), ordinary_total=ordinary_total)
 
 
 def _most_panel_rows(tagged: DataFrame, counts: Mapping[str, str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -11,9 +12,22 @@ from milkshed.operators.groups import DEFAULT_MAX_GROUP_ROWS, MIN_TASK_ROWS
 from milkshed.plans.observations import SOURCE_CELL
 from milkshed.plans.profiling import repeated_cells
 from milkshed.plans.quality import check_relation
-from milkshed.series import MONTHLY_SERIES
+from milkshed.plans.revisions import revised_relations
+from milkshed.series import ALL_SERIES, MONTHLY_SERIES
 from milkshed.sources.folders import materialize
-from tests.support import jobs_run, month_rows, plan_of, raw_row, rows_of, rows_per_task, settings, write_input
+from milkshed.sources.inputs import read_input, read_raw
+from milkshed.statements import statement
+from tests.support import (
+    assert_matches_sql,
+    jobs_run,
+    month_rows,
+    plan_of,
+    raw_row,
+    rows_of,
+    rows_per_task,
+    settings,
+    write_input,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -95,3 +109,24 @@ def test_source_cells_get_tasks_by_their_number_and_a_frequent_one_is_counted_in
     cells = repeated_cells(materialize(rows))
     assert Counter(rows_of(cells, "row_count", "distinct_values")) == {(2, 2): 100_000, (50_000, 3): 1}
     assert rows_per_task(cells)[0] <= MIN_TASK_ROWS
+
+
+def write_many_states(data_dir):
+    """A year of months for each of 2,000 made-up states, all of which are revised."""
+    states, arrival = [f"S{number}" for number in range(2000)], datetime(2025, 1, 1)
+    for series in ALL_SERIES:
+        write_input(data_dir, series.raw_table, [row for state in states for row in month_rows(state, 2024, range(12))])
+    revised = {"series": "yield", "load_time": arrival, "received_at": arrival}
+    revisions = [raw_row(state, 2024, "MAY", 99, revision_id=id, **revised) for id, state in enumerate(states)]
+    write_input(data_dir, "revisions", revisions)
+
+
+def test_revised_states_are_recomputed_in_tasks_of_bounded_size(spark, tmp_path, tiny_tasks):
+    write_many_states(tmp_path)
+    revisions = read_input(spark, str(tmp_path), "revisions")
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        redone = revised_relations(read_raw(spark, str(tmp_path), MONTHLY_SERIES), revisions)["production_trends"]
+        loads = rows_per_task(redone)
+        mart = JOBS["incremental_trends_refresh"](spark, str(tmp_path))
+    assert sum(loads) == 24_000 and loads[0] <= MIN_TASK_ROWS
+    assert_matches_sql(mart, tmp_path, statement("incremental_trends_refresh"))
