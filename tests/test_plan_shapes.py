@@ -130,3 +130,11 @@ def test_revised_states_are_recomputed_in_tasks_of_bounded_size(spark, tmp_path,
         mart = JOBS["incremental_trends_refresh"](spark, str(tmp_path))
     assert sum(loads) == 24_000 and loads[0] <= MIN_TASK_ROWS
     assert_matches_sql(mart, tmp_path, statement("incremental_trends_refresh"))
+
+
+def test_the_trends_mart_gets_tasks_by_its_size_whatever_the_width_of_the_session(spark, tmp_path, tiny_tasks):
+    write_many_states(tmp_path)
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        mart = JOBS["production_trends"](spark, str(tmp_path))
+    assert max(Counter(rows_of(mart.selectExpr("input_file_name()"))).values()) <= MIN_TASK_ROWS
+    assert_matches_sql(mart, tmp_path, statement("production_trends"))
