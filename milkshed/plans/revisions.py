@@ -13,7 +13,7 @@ from milkshed.functions.measures import is_outlier, relative_change, zscore
 from milkshed.functions.parsing import parse_number
 from milkshed.operators.filters import filter_monthly_grain
 from milkshed.operators.groups import Grouping, Groups
-from milkshed.operators.joins import KeySet, as_lookup, broadcast_if_small, join_null_safe, stack
+from milkshed.operators.joins import KeySet, as_lookup, join_null_safe, stack
 from milkshed.operators.latest import latest_observation
 from milkshed.operators.peers import peer_moments, peer_rank
 from milkshed.operators.upserts import overlay
@@ -42,7 +42,7 @@ def without_revision(rows: DataFrame) -> DataFrame:
 def revise(raw: DataFrame, series: Series, won: DataFrame) -> DataFrame:
     """A series' raw table, with the ``winners`` among ``won`` in place of all rows of their cells."""
     own = won.where(F.col("series") == series.name)
-    cells = broadcast_if_small(own.select("state_alpha", "year", PERIOD))
+    cells = KeySet.measure(own.select("state_alpha", "year", PERIOD))
     return overlay(raw, cells, own.selectExpr(*RAW_COLUMNS))
 
 

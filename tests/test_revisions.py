@@ -18,8 +18,8 @@ from milkshed.jobs.revisions import (
 )
 from milkshed.operators import joins
 from milkshed.plans.relations import MARTS, RAW, RAW_SERIES
-from milkshed.plans.revisions import absorb, winners, without_revision
-from milkshed.sources.inputs import read_input
+from milkshed.plans.revisions import absorb, revised_relations, winners, without_revision
+from milkshed.sources.inputs import read_input, read_raw
 from milkshed.sources.warehouse import Warehouse
 from milkshed.statements import statement
 from tests.support import (
@@ -156,3 +156,14 @@ def test_the_warehouse_behind_the_reports_takes_in_a_large_feed_in_place(spark,
     assert_not_shuffled(warehouse.scan_table(RAW, "raw_production").where("value = '1'"))
     reports = report_stored_marts(spark, large_feed_dir, warehouse.root)
     assert_matches_sql(reports, large_feed_dir, statement("report_stored_marts"))
+
+
+def test_a_ranking_under_many_revisions_leaves_unrevised_rows_where_they_are(spark, large_feed_dir):
+    relations = revised_relations(read_raw(spark, large_feed_dir), read_input(spark, large_feed_dir, "revisions"))
+    assert_same_rows(relations["raw_production"].groupBy("value").count(), [("1", 400), ("3", 100)])
+    assert_not_shuffled(relations["raw_production"].where("value = '1'"))
+
+
+def test_a_ranking_is_the_same_when_its_revised_cells_cannot_be_broadcast(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 200)
+    assert_matches_sql(ranking_as_of(spark, messy_dir, "2100-01-01"), messy_dir, statement("revised_ranking"))
