@@ -14,12 +14,13 @@ MAX_APPENDED_FOLDERS = 16
 def overlay(rows: DataFrame, scope: DataFrame | KeySet, replacements: DataFrame, gather_by: str = "") -> DataFrame:
     """``rows``, with ``replacements`` in place of all those whose keys are listed in ``scope``.
 
-    ``gather_by`` may name a column by which the rows that move anyway come together, to be written to few files.
+    The replacements stay in their tasks. ``gather_by`` may name a column by which the few kept rows that had to
+    move come together, to be written to few files.
     """
     replaced = scope if isinstance(scope, KeySet) else KeySet(scope)
     in_place, *shuffled = replaced.other_rows(rows)
-    moved = reduce(DataFrame.unionByName, shuffled, replacements)
-    return in_place.unionByName(moved.hint("rebalance", gather_by) if gather_by else moved)
+    moved = [part.hint("rebalance", gather_by) if gather_by else part for part in shuffled]
+    return reduce(DataFrame.unionByName, [in_place, replacements, *moved])
 
 
 def replace_keys(table: StoredTable, scope: DataFrame, replacements: DataFrame) -> None:

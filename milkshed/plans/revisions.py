@@ -4,7 +4,7 @@ A cell's winning revision is the one loaded last, then the one with the greatest
 maximum, the outcome is the same however revisions are batched, delayed or redelivered.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from milkshed.functions.measures import is_outlier, relative_change, zscore
 from milkshed.functions.parsing import parse_number
 from milkshed.operators.filters import filter_monthly_grain
-from milkshed.operators.groups import Grouping, Groups
+from milkshed.operators.groups import Grouping, Groups, aggregate_small_groups, spread
 from milkshed.operators.joins import KeySet, as_lookup, join_null_safe, stack
 from milkshed.operators.latest import latest_observation
 from milkshed.operators.peers import peer_moments, peer_rank
@@ -31,7 +31,11 @@ _CONTENT = tuple(name for name in RAW_COLUMNS if name not in CELL)
 
 def winners(revisions: DataFrame) -> DataFrame:
     """Each cell's winning revision: its series, the raw columns, ``load_time`` and ``revision_id``."""
-    return latest_observation(revisions, CELL, [*PRECEDENCE, *_CONTENT])
+    return aggregate_small_groups(revisions, CELL, lambda rows: _highest_ranked(rows, CELL))
+
+
+def _highest_ranked(revisions: DataFrame, cell: Sequence[str]) -> DataFrame:
+    return latest_observation(revisions, cell, [*PRECEDENCE, *_CONTENT])
 
 
 def without_revision(rows: DataFrame) -> DataFrame:
@@ -54,8 +58,9 @@ def absorb(stored: DataFrame, won: DataFrame) -> DataFrame:
     cell = [name for name in CELL if name != "series"]
     cells = KeySet.measure(won.select(*cell))
     rivals = cells.listed_rows(stored.where("revision_id IS NOT NULL"))
-    contenders = rivals.unionByName(won.select(*stored.columns))
-    return overlay(stored, cells, latest_observation(contenders, cell, [*PRECEDENCE, *_CONTENT]), gather_by="year")
+    # A winner has one rival at most, so nothing would shrink by being sorted before the shuffle.
+    contenders = spread(rivals.unionByName(won.select(*stored.columns)), cell, 2 * won.count())
+    return overlay(stored, cells, _highest_ranked(contenders, cell), gather_by="year")
 
 
 def revised_relations(raw: Mapping[Series, DataFrame], revisions: DataFrame, scope: DataFrame | None = None) -> Derived:

@@ -17,8 +17,10 @@ from milkshed.jobs.revisions import (
     upsert_revisions,
 )
 from milkshed.operators import joins
+from milkshed.operators.groups import MIN_TASK_ROWS
 from milkshed.plans.relations import MARTS, RAW, RAW_SERIES
 from milkshed.plans.revisions import absorb, revised_relations, winners, without_revision
+from milkshed.sources.folders import materialize
 from milkshed.sources.inputs import read_input, read_raw
 from milkshed.sources.warehouse import Warehouse
 from milkshed.statements import statement
@@ -30,6 +32,7 @@ from tests.support import (
     plan_of,
     raw_row,
     rows_of,
+    rows_per_task,
     settings,
     write_input,
 )
@@ -158,6 +161,28 @@ def test_the_warehouse_behind_the_reports_takes_in_a_large_feed_in_place(spark,
     assert_matches_sql(reports, large_feed_dir, statement("report_stored_marts"))
 
 
+def test_winners_are_chosen_and_absorbed_in_tasks_of_bounded_size(spark, tmp_path, tiny_tasks):
+    # Made-up states: 15,000 with two revisions of their May, and one with 10,000.
+    shared = {"series": "yield", **dict.fromkeys(("load_time", "received_at"), datetime(2025, 1, 1))}
+    feed = [raw_row(f"S{min(id // 2, 15_000)}", 2024, "MAY", id, revision_id=id, **shared) for id in range(40_000)]
+    write_input(tmp_path, "revisions", feed)
+    write_input(tmp_path, "raw_yield", [raw_row("S0", 2024, "MAY", 0)])
+    expected = [*[(f"S{number}", str(2 * number + 1)) for number in range(15_000)], ("S15000", "39999")]
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        won = winners(read_input(spark, str(tmp_path), "revisions"))
+        merged = absorb(without_revision(read_input(spark, str(tmp_path), "raw_yield")), materialize(won))
+        for rows in (won, merged):
+            assert rows_per_task(rows)[0] <= MIN_TASK_ROWS
+            assert_same_rows(rows.select("state_alpha", "value"), expected)
+
+
+def test_a_merge_shuffles_and_sorts_revised_rows_only_once(spark, messy_dir):
+    won = materialize(winners(read_input(spark, messy_dir, "revisions"))).where("series = 'production'")
+    plan = plan_of(absorb(without_revision(read_input(spark, messy_dir, "raw_production")), won))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
+
+
 def test_a_ranking_under_many_revisions_leaves_unrevised_rows_where_they_are(spark, large_feed_dir):
     relations = revised_relations(read_raw(spark, large_feed_dir), read_input(spark, large_feed_dir, "revisions"))
     assert_same_rows(relations["raw_production"].groupBy("value").count(), [("1", 400), ("3", 100)])
