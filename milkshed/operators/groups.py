@@ -95,6 +95,10 @@ class Groups(ABC):
         """``Grouping.apply`` for rows whose groups are all of this kind."""
         return self.apply_jointly([rows], lambda frames, groups: compute(*frames, groups))
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Give the rows tasks of bounded size, if the operations would not do so themselves."""
+        return rows
+
     @abstractmethod
     def apply_jointly(self, frames: Sequence[DataFrame], compute: "JointComputation") -> DataFrame:
         """``Grouping.apply_jointly`` for frames whose groups are all of this kind."""
@@ -129,6 +133,10 @@ class WholeGroups(Groups):
     def apply_jointly(self, frames, compute):
         return compute(frames, self)
 
+    def arrange(self, rows):
+        fits_one_task = self.expected_rows <= task_rows(rows.sparkSession)
+        return rows if fits_one_task else spread(rows, self.keys, self.expected_rows)
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys)
 
@@ -261,10 +269,14 @@ class Grouping:
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], limit: int | None = None) -> "Grouping":
         """The same from each group's ``row_count``, where that is known already."""
         limit = limit or max_group_rows(counts.sparkSession)
-        oversized = materialize(counts.where(f"row_count > {limit}").select(*keys, "row_count"))
-        if oversized.isEmpty():
-            return cls(keys)
-        return cls(keys, broadcast_if_small(oversized.drop("row_count")), oversized.agg(F.sum("row_count")).first()[0])
+        # Ordinary groups lose their keys, and so add up to a single row beside the oversized ones.
+        large = F.col("row_count") > limit
+        labels = [large.alias("_large"), *[F.when(large, F.col(key)).alias(key) for key in keys]]
+        sizes = materialize(counts.groupBy(*labels).agg(F.sum("row_count").alias("row_count")))
+        totals = [f"sum(row_count) FILTER (WHERE {kind})" for kind in ("_large", "NOT _large")]
+        oversized_total, ordinary_total = (total or 0 for total in sizes.selectExpr(*totals).first())
+        oversized = broadcast_if_small(sizes.where("_large").select(*keys)) if oversized_total else None
+        return cls(keys, oversized, oversized_total, ordinary_total)
 
     def ordinary_rows(self, rows: DataFrame) -> DataFrame:
         return rows if self.oversized is None else join_null_safe(rows, self.oversized, self.keys, "left_anti")

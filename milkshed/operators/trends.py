@@ -71,10 +71,17 @@ def baseline_index(value: str) -> Trend:
 
 
 def with_trends(rows: DataFrame, entities: Grouping | Groups, order: Order, trends: Mapping[str, Trend]) -> DataFrame:
-    """Add the named trends, all from one sort of each entity's rows."""
+    """Add the named trends, all from one sort of each entity's rows.
+
+    Measured entities get tasks by their number of rows. Whoever hands in ``Groups`` arranges the rows beforehand.
+    """
     lookback = max(trend.lookback for trend in trends.values())
 
     def columns(history: WindowSpec) -> dict[str, Column]:
         return {name: trend.over(history) for name, trend in trends.items()}
 
-    return entities.apply(rows, lambda part, groups: groups.with_history(part, order, lookback, columns))
+    def extend(part: DataFrame, groups: Groups) -> DataFrame:
+        arranged = groups.arrange(part) if isinstance(entities, Grouping) else part
+        return groups.with_history(arranged, order, lookback, columns)
+
+    return entities.apply(rows, extend)

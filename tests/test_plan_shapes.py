@@ -12,6 +12,7 @@ from milkshed.operators.groups import DEFAULT_MAX_GROUP_ROWS, MIN_TASK_ROWS
 from milkshed.plans.observations import SOURCE_CELL
 from milkshed.plans.profiling import repeated_cells
 from milkshed.plans.quality import check_relation
+from milkshed.plans.relations import RELATIONS
 from milkshed.plans.revisions import revised_relations
 from milkshed.series import ALL_SERIES, MONTHLY_SERIES
 from milkshed.sources.folders import materialize
@@ -138,3 +139,16 @@ def test_the_trends_mart_gets_tasks_by_its_size_whatever_the_width_of_the_sessio
         mart = JOBS["production_trends"](spark, str(tmp_path))
     assert max(Counter(rows_of(mart.selectExpr("input_file_name()"))).values()) <= MIN_TASK_ROWS
     assert_matches_sql(mart, tmp_path, statement("production_trends"))
+
+
+@pytest.mark.parametrize("long_history", [0, 30], ids=["ordinary states", "one oversized state"])
+def test_trends_from_a_stored_panel_get_tasks_by_its_size(spark, tmp_path, tiny_tasks, long_history):
+    write_many_states(tmp_path)
+    write_input(tmp_path, "raw_production", month_rows("TX", 2020, range(long_history)), "long")
+    panel = materialize(derive(spark, str(tmp_path))["monthly_panel"])
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        mart = materialize(RELATIONS["production_trends"].build(panel))
+    loads = Counter(rows_of(mart.where("state_alpha <> 'TX'").selectExpr("input_file_name()")))
+    # Hashing deals the states out a little unevenly.
+    assert loads.total() == 24_000 and max(loads.values()) <= 1.2 * MIN_TASK_ROWS
+    assert_matches_sql(mart, tmp_path, statement("production_trends"))
